@@ -27,7 +27,7 @@ from bridgeflow.sources.inputs import Inputs
 def bridge_legs(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every decoded deposit and fill of all seven bridges in one form, before any matching."""
     legs = all_legs(Inputs(spark, data_dir), every_fill=True)
-    return legs.drop("scope", "pending_chain", "pending_token")
+    return legs.drop("scope", "wallet", "pending_chain", "pending_token")
 
 
 def distinct_tokens(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -32,10 +32,7 @@ class Folder:
         """The names of the files and folders directly inside; none if the folder is missing."""
         if not self.exists():
             return []
-        jvm = self.spark._jvm
-        paths = jvm.org.apache.hadoop.fs.FileUtil.stat2Paths(self._fs.listStatus(self._root))
-        listing = jvm.org.apache.commons.lang3.StringUtils.join(paths, "\n")
-        return sorted(path.rpartition("/")[2] for path in listing.splitlines())
+        return sorted(status.getPath().getName() for status in self._fs.listStatus(self._root))
 
     def read_text(self, name: str) -> str:
         """The content of a file; empty if it is missing."""

@@ -1,32 +1,36 @@
 """Plain DuckDB statements of what the queries return, against which the tests compare them.
 
 Each `sql/<name>.sql` beside a query module is one SELECT over the input tables. It may read from
-other such files, which its first line then lists as `-- uses: name, name`.
+other such files, which its first line then lists as `-- uses: name, name`. To evaluate another
+file on changed premises, it defines those itself and embeds `{name given premise}`.
 """
 
+import re
 from functools import cache
 from pathlib import Path
 
 _USES = "-- uses:"
+_EMBEDDED = re.compile(r"\{(\w+) given (\w+)\}")
+
+
+def sql_for(name: str, given: str | None = None) -> str | None:
+    """A statement for the query `name`, or None if SQL cannot state its result."""
+    if name not in _files():
+        return None
+    parts = ",\n".join(f"{part} AS (\n{_files()[part]})" for part in (*_uses(name, given), name))
+    statement = f"WITH {parts}\nSELECT * FROM {name}"
+    return _EMBEDDED.sub(lambda found: f"({sql_for(*found.groups())})", statement)
 
 
 @cache
 def _files() -> dict[str, str]:
-    return {path.stem: path.read_text("utf-8") for path in Path(__file__).parent.glob("*/sql/*.sql")}
+    paths = Path(__file__).parent.glob("*/sql/*.sql")
+    return {path.stem: path.read_text("utf-8") for path in paths}
 
 
-def _uses(name: str) -> list[str]:
+def _uses(name: str, given: str | None) -> list[str]:
     """The files that `name` depends on, each after those that it needs itself."""
     first_line = _files()[name].partition("\n")[0]
-    if not first_line.startswith(_USES):
-        return []
-    direct = first_line.removeprefix(_USES).replace(",", " ").split()
-    return list(dict.fromkeys(part for used in direct for part in (*_uses(used), used)))
-
-
-def sql_for(name: str) -> str | None:
-    """A self-contained statement for the query `name`, or None if SQL cannot state its result."""
-    if name not in _files():
-        return None
-    parts = ",\n".join(f"{part} AS (\n{_files()[part]})" for part in (*_uses(name), name))
-    return f"WITH {parts}\nSELECT * FROM {name}"
+    listed = re.findall(r"\w+", first_line.partition(_USES)[2])
+    direct = [used for used in listed if used != given]
+    return list(dict.fromkeys(part for used in direct for part in (*_uses(used, given), used)))
