@@ -2,8 +2,8 @@
 
 from dataclasses import replace
 
-from bridgeflow.bridges.definitions import Bridge, Decoder, Side
-from bridgeflow.functions.abi import amount, integer, low_integer, topic_address, word, word_address
+from bridgeflow.bridges.definitions import Amount, Bridge, Decoder, Side
+from bridgeflow.functions.abi import integer, low_integer, topic_address, word, word_address
 from bridgeflow.functions.chains import CHAIN_IDS, UNKNOWN_CHAIN, chain_name
 from bridgeflow.functions.literals import literal, translate
 
@@ -14,8 +14,8 @@ _OTHER_CHAIN_ID = low_integer("topic1")
 _TERMS = {
     "input_token": word_address(word(0)),
     "output_token": word_address(word(1)),
-    "input_amount": amount(word(2)),
-    "output_amount": amount(word(3)),
+    "input_amount": Amount(word(2)),
+    "output_amount": Amount(word(3)),
 }
 
 DEPOSITS = Decoder(

@@ -2,9 +2,8 @@
 
 from collections.abc import Mapping
 
-from bridgeflow.bridges.definitions import TRANSFER, Bridge, Decoder, Sibling, Side
+from bridgeflow.bridges.definitions import TRANSFER, Amount, Bridge, Decoder, Sibling, Side
 from bridgeflow.functions.abi import (
-    amount,
     integer,
     low_integer,
     prefixed,
@@ -46,8 +45,8 @@ def _field(layouts: Mapping[str, Mapping[str, str]], name: str) -> str:
     return choose("event_name", {event: layout[name] for event, layout in layouts.items()})
 
 
-def _raw_amount(layouts: Mapping[str, Mapping[str, str]]) -> str:
-    return amount(_TRANSFER.word(0), _field(layouts, "amount"))
+def _raw_amount(layouts: Mapping[str, Mapping[str, str]]) -> Amount:
+    return Amount(_TRANSFER.word(0), _field(layouts, "amount"))
 
 
 SENT = Decoder(

@@ -5,14 +5,14 @@ from bridgeflow.bridges.definitions import (
     PAYEE,
     SENDER,
     TRANSFER,
+    Amount,
     Bridge,
     Decoder,
     Sibling,
     Side,
-    paid_amount,
     paid_token,
 )
-from bridgeflow.functions.abi import amount, prefixed, word
+from bridgeflow.functions.abi import prefixed, word
 from bridgeflow.functions.chains import NATIVE_TOKEN, ZERO_ADDRESS
 from bridgeflow.functions.literals import translate
 
@@ -34,7 +34,7 @@ CREATED = Decoder(
         "order_id": _ORDER_ID,
         "sender": SENDER,
         "token_sent_address": paid_token(_PAYMENT),
-        "amount_sent": paid_amount(_PAYMENT.word(0)),
+        "amount_sent": Amount(_PAYMENT.word(0), or_native_value=True),
     },
 )
 
@@ -48,7 +48,7 @@ FULFILLED = Decoder(
         "order_id": _ORDER_ID,
         "fulfiller": SENDER,
         "token_received_address": f"coalesce({_SWAPPED_TOKEN}, {paid_token(FIRST_TRANSFER)})",
-        "amount_received": amount(word(2), word(1)),
+        "amount_received": Amount(word(2), word(1)),
     },
 )
 

@@ -11,10 +11,12 @@ from pyspark.sql import DataFrame
 
 from bridgeflow.bridges.definitions import DEPOSIT, FILL, Bridge, Decoder, LogPattern, Sibling, Side
 from bridgeflow.bridges.logs import HAS_KEY, NEWEST_FIRST, normalized
-from bridgeflow.functions.literals import choose, literal, named, one_of
+from bridgeflow.functions import abi
+from bridgeflow.functions.literals import choose, first_known, literal, named, one_of
 from bridgeflow.operators.frames import aggregate, first_per, union_all
-from bridgeflow.operators.joins import KeySieve, lookup_join
+from bridgeflow.operators.joins import KEY_HASH, KeySieve, with_key_hash
 from bridgeflow.schemas import LEG, LOG_KEY, TRANSACTION_KEY, conform
+from bridgeflow.sources.chain_config import ROLES
 from bridgeflow.sources.inputs import Inputs
 from bridgeflow.sources.scratch import materialize
 
@@ -29,8 +31,9 @@ _LOG_COLUMNS = {
 }
 
 # Structs sort by their members in order, so the smallest is the newest version of the first log.
-_SIBLING = f"struct(log_index, {', '.join(NEWEST_FIRST)}, address, topic1, topic2, data)"
-_TRANSACTION = f"struct({', '.join(NEWEST_FIRST)}, from_address, value)"
+_AGE = ", ".join(NEWEST_FIRST)
+_SIBLING = f"struct(log_index, {_AGE}, address, topic1, topic2, data)"
+_TRANSACTION = f"struct({_AGE}, from_address, {abi.native_text('value')} AS value)"
 
 
 def decode(inputs: Inputs, staged: DataFrame, decoder: Decoder) -> DataFrame:
@@ -51,7 +54,10 @@ def decode_legs(
         fills = bridge.fills.decoder if every_fill else bridge.fills.decoder.first_row_only()
         outputs[bridge.deposits.decoder] = _leg_columns(bridge, DEPOSIT, bridge.deposits)
         outputs[fills] = _leg_columns(bridge, FILL, bridge.fills)
-    return conform(_decode_all(inputs, staged, outputs), LEG, "decoded legs")
+    # Reading an amount takes a long expression, so all decoders share one.
+    amount = first_known(abi.first_amount("amount_words"), abi.decimal_amount("native_text"))
+    legs = _decode_all(inputs, staged, outputs).selectExpr("*", f"{amount} AS amount")
+    return conform(legs, LEG, "decoded legs")
 
 
 def stated_ids(inputs: Inputs, staged: DataFrame, bridges: Iterable[Bridge]) -> DataFrame:
@@ -97,7 +103,8 @@ def _leg_columns(bridge: Bridge, kind: str, side: Side) -> dict[str, str]:
         "block_time": "block_timestamp",
         "wallet": fields[side.wallet] if side.wallet else "cast(NULL AS string)",
         "token": fields[side.token],
-        "amount": fields[side.amount],
+        "amount_words": f"array({', '.join(fields[side.amount].words)})",
+        "native_text": fields[side.amount].native_text,
         "pending_chain": f"cast({side.pending_chain} AS string)",
         "pending_token": f"cast({side.pending_token} AS string)",
     }
@@ -133,14 +140,15 @@ def _read_fields(logs: DataFrame, outputs: Outputs) -> DataFrame:
     if not any(d.once_per for d in outputs):
         return accepted.selectExpr(*_output_columns(outputs))
     bookkeeping = {
+        "_transaction": KEY_HASH,
         "_decoder": "decoder",
         "_identity": _per_decoder({d: f"cast({d.identity} AS string)" for d in outputs}),
         "_rank": _per_decoder({d: d.rank for d in outputs}),
         "_index": "log_index",
     }
     rows = accepted.selectExpr(*_output_columns(outputs), *named(bookkeeping))
-    unique = first_per(rows, ["tx_hash", "chain", "_decoder", "_identity"], ["_rank", "_index"])
-    return unique.drop(*bookkeeping)
+    repeats = ["_transaction", "tx_hash", "chain", "_decoder", "_identity"]
+    return first_per(rows, repeats, ["_rank", "_index"]).drop(*bookkeeping)
 
 
 def _output_columns(outputs: Outputs) -> list[str]:
@@ -173,10 +181,11 @@ def _logs_in_context(inputs: Inputs, staged: DataFrame, decoders: Sequence[Decod
         transactions = inputs.since_start("raw_transactions")
         candidates.append(transactions.selectExpr(*TRANSACTION_KEY, f"{_TRANSACTION} AS tx"))
         firsts["tx"] = "min(tx)"
-    if not firsts:
-        return union_all(parts)
-    context = aggregate(union_all(candidates), TRANSACTION_KEY, **firsts)
-    return lookup_join(union_all(parts), context, TRANSACTION_KEY)
+    logs = with_key_hash(union_all(parts).drop(*ROLES), TRANSACTION_KEY)
+    if firsts:
+        context = aggregate(union_all(candidates), TRANSACTION_KEY, **firsts)
+        logs = logs.join(with_key_hash(context, TRANSACTION_KEY), [KEY_HASH, *TRANSACTION_KEY], "left")
+    return inputs.config.with_roles(logs)
 
 
 def _repeated(logs: DataFrame, raw_logs: DataFrame, decoder: Decoder) -> DataFrame:

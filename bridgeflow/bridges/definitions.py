@@ -11,7 +11,7 @@ from typing import Self
 
 from bridgeflow.functions import abi
 from bridgeflow.functions.chains import NATIVE_TOKEN
-from bridgeflow.functions.literals import literal, one_of
+from bridgeflow.functions.literals import first_known, literal, one_of
 
 DEPOSIT = "deposit"
 FILL = "fill"
@@ -59,6 +59,17 @@ class Sibling(LogPattern):
         return abi.word(index, f"{self.name}.data")
 
 
+class Amount:
+    """The first of some hex words that reads as a number, else perhaps the native coin sent."""
+
+    def __init__(self, *words: str, or_native_value: bool = False):
+        self.words = words
+        self.native_text = "tx.value" if or_native_value else "cast(NULL AS string)"
+
+    def __str__(self) -> str:
+        return first_known(*map(abi.amount, self.words), abi.decimal_amount(self.native_text))
+
+
 @dataclass(frozen=True, eq=False)
 class Repeat:
     """One decoded row for each distinct `value` among all the logs that fit `sibling`."""
@@ -77,7 +88,7 @@ class Decoder(LogPattern):
     transaction, and the chosen log gives several rows.
     """
 
-    fields: Mapping[str, str]
+    fields: Mapping[str, str | Amount]
     siblings: tuple[Sibling, ...] = ()
     needs_transaction: bool = False
     requires: str = "true"
@@ -180,8 +191,3 @@ def payee(transfer: Sibling) -> str:
 def paid_token(transfer: Sibling) -> str:
     """The token of a Transfer; without one, the payment was in the native coin."""
     return f"coalesce({transfer.emitter}, {NATIVE})"
-
-
-def paid_amount(*words: str) -> str:
-    """The first of `words` that reads as an amount, else the transaction's native value."""
-    return f"coalesce({abi.amount(*words)}, {abi.native_value('tx.value')})"

@@ -96,7 +96,7 @@ def transaction_summaries(inputs: Inputs) -> DataFrame:
             "transaction_hash",
             "block_timestamp IS NOT NULL AS has_transaction",
             "lower(from_address) AS sender",
-            f"{abi.native_value('value')} AS native_value",
+            f"{abi.decimal_amount(abi.native_text('value'))} AS native_value",
             "staged_logs",
             "all_logs",
             "transfer_logs",

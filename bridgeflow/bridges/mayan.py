@@ -5,11 +5,11 @@ from bridgeflow.bridges.definitions import (
     PAYER,
     SENDER,
     TRANSFER,
+    Amount,
     Bridge,
     Decoder,
     Sibling,
     Side,
-    paid_amount,
     paid_token,
     payee,
 )
@@ -30,7 +30,7 @@ SENT = Decoder(
         "order_key": _ORDER_KEY,
         "sender": SENDER,
         "token_sent_address": paid_token(_PAYMENT),
-        "amount_sent": paid_amount(_PAYMENT.word(0)),
+        "amount_sent": Amount(_PAYMENT.word(0), or_native_value=True),
     },
 )
 
@@ -47,7 +47,7 @@ RECEIVED = Decoder(
         "order_key": _ORDER_KEY,
         "recipient": payee(_PAYOUT),
         "token_received_address": paid_token(_PAYOUT),
-        "amount_received": paid_amount(_PAYOUT.word(0)),
+        "amount_received": Amount(_PAYOUT.word(0), or_native_value=True),
     },
 )
 

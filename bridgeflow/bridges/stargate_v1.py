@@ -5,6 +5,7 @@ from bridgeflow.bridges.definitions import (
     NATIVE,
     PAYEE,
     SENDER,
+    Amount,
     Bridge,
     Decoder,
     Repeat,
@@ -12,7 +13,7 @@ from bridgeflow.bridges.definitions import (
     Side,
     payee,
 )
-from bridgeflow.functions.abi import amount, integer, prefixed, topic_address, word, word_address
+from bridgeflow.functions.abi import integer, prefixed, topic_address, word, word_address
 from bridgeflow.functions.literals import choose, first_known, literal, translate
 
 # The ids that the messaging layer gives to chains.
@@ -56,7 +57,7 @@ SENT = Decoder(
         "token_sent_address": f"coalesce({FIRST_TRANSFER.emitter}, address, {NATIVE})",
         "destination_chain_id": integer(_send_word("chain")),
         "destination_pool_id": integer(_send_word("pool")),
-        "amount_sent": amount(_send_word("amount")),
+        "amount_sent": Amount(_send_word("amount")),
     },
 )
 
@@ -100,7 +101,7 @@ RECEIVED = Decoder(
             *(log.emitter for log in (FIRST_TRANSFER, _SWAP, _REDEEM_REMOTE, _REDEEM_LOCAL)),
             NATIVE,
         ),
-        "amount_received": amount(
+        "amount_received": Amount(
             _RECEIVE.word(0),
             _FROM_CHAIN.word(0),
             _FROM_CHAIN.word(2),

@@ -4,13 +4,13 @@ from bridgeflow.bridges.definitions import (
     FIRST_TRANSFER,
     NATIVE,
     SENDER,
+    Amount,
     Bridge,
     Decoder,
     Sibling,
     Side,
-    paid_amount,
 )
-from bridgeflow.functions.abi import amount, integer, topic_address, word
+from bridgeflow.functions.abi import integer, topic_address, word
 
 _FROM_POOL = "array_contains(stargate_v2_pools, address)"
 _FROM_ROUTER = "address = stargate_v2_router"
@@ -34,7 +34,7 @@ SENT = Decoder(
         "sender": f"coalesce({topic_address('topic2')}, {SENDER})",
         "destination_endpoint_id": integer(word(0)),
         "token_sent_address": f"coalesce({FIRST_TRANSFER.emitter}, address)",
-        "amount_sent": paid_amount(_STATED_AMOUNT, FIRST_TRANSFER.word(0)),
+        "amount_sent": Amount(_STATED_AMOUNT, FIRST_TRANSFER.word(0), or_native_value=True),
     },
 )
 
@@ -51,7 +51,7 @@ RECEIVED = Decoder(
         "receiver": topic_address("topic3"),
         "source_endpoint_id": integer(word(0)),
         "token_received_address": f"coalesce({FIRST_TRANSFER.emitter}, address, {NATIVE})",
-        "amount_received": amount(word(1)),
+        "amount_received": Amount(word(1)),
     },
 )
 

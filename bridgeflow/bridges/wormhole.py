@@ -5,16 +5,16 @@ from bridgeflow.bridges.definitions import (
     PAYEE,
     SENDER,
     TRANSFER,
+    Amount,
     Bridge,
     Decoder,
     Repeat,
     Sibling,
     Side,
-    paid_amount,
     paid_token,
     payee,
 )
-from bridgeflow.functions.abi import amount, low_integer, topic_address, word
+from bridgeflow.functions.abi import low_integer, topic_address, word
 from bridgeflow.functions.chains import ZERO_ADDRESS
 from bridgeflow.functions.literals import literal
 
@@ -37,7 +37,7 @@ SENT = Decoder(
         "sequence": _SEQUENCE,
         "nonce": low_integer(word(1)),
         "token_sent_address": paid_token(FIRST_TRANSFER),
-        "amount_sent": paid_amount(FIRST_TRANSFER.word(0)),
+        "amount_sent": Amount(FIRST_TRANSFER.word(0), or_native_value=True),
     },
 )
 
@@ -54,7 +54,7 @@ RECEIVED = Decoder(
         "sequence": low_integer("topic3"),
         "recipient": payee(_PAYOUT),
         "token_received_address": _PAYOUT.emitter,
-        "amount_received": amount(_PAYOUT.word(0)),
+        "amount_received": Amount(_PAYOUT.word(0)),
     },
 )
 

@@ -47,24 +47,30 @@ def low_integer(text: str) -> str:
     return integer(f"substr({text}, -16)")
 
 
-def amount(text: str, *fallbacks: str) -> str:
+def amount(text: str) -> str:
     """Hex text as an exact decimal(38,0); null from 10^38 on.
 
-    With `fallbacks`, the first text that can be read counts. `conv` stops at 64 bits, so the
-    number is put together from two halves.
+    `conv` stops at 64 bits, so the number is put together from two halves.
     """
-    if fallbacks:
-        texts, unread = ", ".join([text, *fallbacks]), "cast(NULL AS decimal(38,0))"
-        return f"reduce(array({texts}), {unread}, (read, hex) -> coalesce(read, {amount('hex')}))"
     digits = _significant_digits(text, "[0-9a-f]{1,32}+")
     high = f"cast(conv(substr(lpad({digits}, 32, '0'), 1, 16), 16, 10) AS decimal(20,0))"
     low = f"cast(conv(substr({digits}, -16), 16, 10) AS decimal(20,0))"
     return f"try_add(try_multiply({high}, {2**64}BD), {low})"
 
 
-def native_value(value: str) -> str:
-    """The native coin that a transaction's `value` struct reports, as a decimal(38,0)."""
-    text = f"coalesce({value}.bignumeric_value, {value}.string_value)"
+def first_amount(texts: str) -> str:
+    """The first element of an array of hex texts that reads as an amount."""
+    unread = "cast(NULL AS decimal(38,0))"
+    return f"reduce({texts}, {unread}, (found, hex) -> coalesce(found, {amount('hex')}))"
+
+
+def native_text(value: str) -> str:
+    """The decimal text in which a transaction's `value` struct reports the native coin sent."""
+    return f"coalesce({value}.bignumeric_value, {value}.string_value)"
+
+
+def decimal_amount(text: str) -> str:
+    """Text of nothing but decimal digits as a decimal(38,0); null from 10^38 on."""
     return rf"if({text} RLIKE r'^0*[0-9]{{1,38}}\z', cast({text} AS decimal(38,0)), NULL)"
 
 

@@ -9,6 +9,7 @@ from bridgeflow.operators.frames import aggregate
 
 BROADCAST_LIMIT_BYTES = 16 << 20
 SIEVE_WORDS = 1 << 21
+KEY_HASH = "_key_hash"
 
 
 def is_small(frame: DataFrame, limit_bytes: int = BROADCAST_LIMIT_BYTES) -> bool:
@@ -32,11 +33,12 @@ def lookup_join(
     the keys as well gives it a shuffle of its own. That also shows Spark the reduced size, so a
     lookup that turns out small is broadcast instead.
     """
-    key_hash = f"xxhash64({', '.join(keys)}) AS _key_hash"
-    joined = rows.selectExpr("*", key_hash).join(
-        lookup.selectExpr("*", key_hash), ["_key_hash", *keys], how
-    )
-    return joined.drop("_key_hash")
+    joined = with_key_hash(rows, keys).join(with_key_hash(lookup, keys), [KEY_HASH, *keys], how)
+    return joined.drop(KEY_HASH)
+
+
+def with_key_hash(rows: DataFrame, keys: Sequence[str]) -> DataFrame:
+    return rows.selectExpr("*", f"xxhash64({', '.join(keys)}) AS {KEY_HASH}")
 
 
 class KeySieve:

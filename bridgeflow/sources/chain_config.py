@@ -9,6 +9,7 @@ from bridgeflow.operators.lookups import Lookup
 from bridgeflow.schemas import CONTRACT_ROLES
 
 CONFIG_TABLES = frozenset({"bridge_registry", "bridge_contracts", "event_signatures"})
+ROLES = (*CONTRACT_ROLES, "stargate_v2_pools")
 
 # What each kind of registry entry is compared with, in a raw log.
 REGISTRY_KINDS = {"contract": "address", "topic": "get(topics, 0)"}
