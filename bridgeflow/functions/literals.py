@@ -6,6 +6,9 @@ from datetime import UTC, datetime, timedelta
 EPOCH = datetime(1970, 1, 1, tzinfo=UTC)
 MICROSECOND = timedelta(microseconds=1)
 
+# A brace is escaped so that Spark does not take "${...}" for one of its settings.
+_ESCAPES = str.maketrans({"\\": "\\\\", "'": "\\'", "{": "\\{"})
+
 type Value = str | int | datetime | list[Value] | None
 
 
@@ -15,7 +18,7 @@ def literal(value: Value) -> str:
         case None:
             return "NULL"
         case str():
-            return "'" + value.replace("\\", "\\\\").replace("'", "\\'") + "'"
+            return f"'{value.translate(_ESCAPES)}'"
         case datetime():
             return f"timestamp_micros({(value - EPOCH) // MICROSECOND})"
         case int():

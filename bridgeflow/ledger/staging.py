@@ -1,11 +1,16 @@
 """Staging: keeping, of all logs of all chains, those that the bridge registry asks for."""
 
+from collections.abc import Mapping
+from datetime import datetime
+
 from pyspark.sql import DataFrame
 
 from bridgeflow.bridges.logs import newest_versions, normalized
 from bridgeflow.functions.literals import literal
 from bridgeflow.functions.times import from_micros, shifted
 from bridgeflow.operators.frames import aggregate, union_all
+from bridgeflow.operators.joins import having_keys
+from bridgeflow.schemas import LOG_KEY
 from bridgeflow.settings import OVERLAP
 from bridgeflow.sources.inputs import Inputs
 
@@ -20,17 +25,19 @@ def rows_since_start(inputs: Inputs) -> DataFrame:
     return registered(inputs, inputs.since_start("raw_logs"))
 
 
-def rows_since_high_water(inputs: Inputs, stored: DataFrame) -> DataFrame:
-    """The registered raw rows that an incremental run reads, given the `stored` staged logs.
-
-    The bounds, one per chain, become literals so that the scan can skip older files.
-    """
+def scan_starts(inputs: Inputs, stored: DataFrame) -> dict[str, datetime]:
+    """Where an incremental run begins on each chain, given the `stored` staged logs."""
     starts = staged_ranges(inputs, stored).selectExpr("chain", "unix_micros(next_scan_from)")
+    return {chain: from_micros(start) for chain, start in starts.collect()}
+
+
+def since(logs: DataFrame, starts: Mapping[str, datetime]) -> DataFrame:
+    """The logs from their chain's start on. As literals, the bounds let a scan skip older files."""
     bounds = [
-        f"chain = {literal(chain)} AND block_timestamp >= {literal(from_micros(start))}"
-        for chain, start in starts.collect()
+        f"chain = {literal(chain)} AND block_timestamp >= {literal(start)}"
+        for chain, start in starts.items()
     ]
-    return registered(inputs, inputs["raw_logs"].where(" OR ".join(bounds) or "false"))
+    return logs.where(" OR ".join(bounds) or "false")
 
 
 def staged_ranges(inputs: Inputs, staged: DataFrame) -> DataFrame:
@@ -54,6 +61,17 @@ def stage(rows: DataFrame) -> DataFrame:
     return normalized(newest_versions(rows))
 
 
+def not_yet_stored(logs: DataFrame, stored: DataFrame) -> DataFrame:
+    """The staged `logs` that are new, or newer than their `stored` version. Reads `logs` twice."""
+    version = "struct(block_timestamp, ingested_at)"
+    known = having_keys(stored, logs.selectExpr(*LOG_KEY))
+    return (
+        logs.join(known.selectExpr(*LOG_KEY, f"{version} AS stored"), list(LOG_KEY), "left")
+        .where(f"stored IS NULL OR stored < {version}")
+        .drop("stored")
+    )
+
+
 def staged_logs(inputs: Inputs) -> DataFrame:
     """All staged logs from the start date on."""
     return stage(rows_since_start(inputs))

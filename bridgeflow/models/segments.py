@@ -44,7 +44,9 @@ def train_segments(features: DataFrame, segments: int = SEGMENTS) -> PipelineMod
     points = materialize(PipelineModel(scaling).transform(distinct))
 
     def cluster(seed: int) -> KMeansModel:
-        return KMeans(k=segments, seed=seed, weightCol="wallets", predictionCol="segment").fit(points)
+        # The default solver fails when all wallets are alike.
+        kmeans = KMeans(k=segments, seed=seed, solver="block", weightCol="wallets")
+        return kmeans.setPredictionCol("segment").fit(points)
 
     fits = concurrently(features.sparkSession, [partial(cluster, seed) for seed in range(STARTS)])
     return PipelineModel([*scaling, min(fits, key=lambda fit: fit.summary.trainingCost)])

@@ -21,6 +21,7 @@ from bridgeflow.ledger.matching import HAS_ID, bridge_flows, ledger_flows
 from bridgeflow.ledger.quality import check_flows
 from bridgeflow.operators.assertions import enforce
 from bridgeflow.plans.warehouse import Warehouse
+from bridgeflow.schemas import LOG_KEY
 from bridgeflow.session import concurrently
 from bridgeflow.sources.inputs import Inputs
 from bridgeflow.sources.scratch import materialize
@@ -49,13 +50,17 @@ def update_staged_logs(inputs: Inputs, warehouse: Warehouse, full_refresh: bool
     """Stage from the start date, or from three days behind each chain's newest stored log."""
     table = warehouse.staged_logs
     if table.exists() and not full_refresh:
-        rows, store = staging.rows_since_high_water(inputs, table.read()), table.merge
+        stored = table.read()
+        starts = staging.scan_starts(inputs, stored)
+        rows = staging.registered(inputs, staging.since(inputs["raw_logs"], starts))
+        # Most of the overlap is stored already; leaving those versions out spares their days.
+        version = [*LOG_KEY, "ingested_at"]
+        logs = staging.stage(rows).join(staging.since(stored, starts), version, "left_anti")
+        store = partial(table.merge, logs)
     else:
-        rows, store = staging.rows_since_start(inputs), table.replace
-    concurrently(
-        inputs.spark,
-        [partial(store, staging.stage(rows)), partial(set_aside_keyless_logs, warehouse, rows)],
-    )
+        rows = staging.rows_since_start(inputs)
+        store = partial(table.replace, staging.stage(rows))
+    concurrently(inputs.spark, [store, partial(set_aside_keyless_logs, warehouse, rows)])
 
 
 def set_aside_keyless_logs(warehouse: Warehouse, rows: DataFrame) -> None:

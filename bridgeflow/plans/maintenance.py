@@ -8,9 +8,9 @@ from bridgeflow.bridges import BRIDGES
 from bridgeflow.bridges.decoding import decode_legs
 from bridgeflow.functions.literals import literal
 from bridgeflow.ledger import staging, tokens
-from bridgeflow.ledger.matching import ledger_flows
+from bridgeflow.ledger.matching import bridge_flows, ledger_flows
 from bridgeflow.ledger.reconciliation import stuck
-from bridgeflow.plans.layers import set_aside_keyless_logs
+from bridgeflow.plans import layers
 from bridgeflow.plans.warehouse import Warehouse
 from bridgeflow.schemas import FLOW_KEY
 from bridgeflow.settings import STUCK_AFTER
@@ -25,18 +25,28 @@ def backfill(
     previous_start: datetime,
     unknown_destination: str | None = None,
 ) -> DataFrame:
-    """Extend staged logs and ledger back to `inputs.start_date`; return each changed key's effect.
+    """Extend the stored layers back to `inputs.start_date`; return the ledger keys that changed.
 
-    An earlier deposit or fill can take over an id on any later day, so the whole ledger is matched
+    An earlier deposit or fill can take over an id on any later day, so everything is matched
     again, but only rows that come out differently are written.
     """
     earlier = staging.rows_since_start(inputs).where(f"block_timestamp < {literal(previous_start)}")
     warehouse.staged_logs.insert_new(staging.stage(earlier))
-    set_aside_keyless_logs(warehouse, earlier)
+    layers.set_aside_keyless_logs(warehouse, earlier)
 
     legs = materialize(decode_legs(inputs, warehouse.staged_logs.read(), BRIDGES))
     changes = warehouse.ledger.synchronize(ledger_flows(legs, BRIDGES, unknown_destination))
-    effect = "CASE WHEN old IS NULL THEN 'inserted' WHEN new IS NULL THEN 'withdrawn' ELSE 'updated' END"
+    for bridge in BRIDGES:
+        if (table := warehouse.flows(bridge)).exists():
+            table.synchronize(bridge_flows(legs.where(f"bridge_name = {literal(bridge.name)}")))
+    if warehouse.enriched.exists():
+        ledger = warehouse.ledger.read()
+        layers.extend_tokens(inputs, warehouse, ledger)
+        warehouse.enriched.synchronize(tokens.enrich(ledger, warehouse.tokens.read()))
+
+    effect = """CASE
+        WHEN old IS NULL THEN 'inserted' WHEN new IS NULL THEN 'withdrawn' ELSE 'updated'
+    END"""
     return changes.selectExpr(*FLOW_KEY, f"{effect} AS backfill_effect")
 
 

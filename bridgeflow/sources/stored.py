@@ -18,6 +18,7 @@ from bridgeflow.session import default_settings
 from bridgeflow.sources.folders import Folder, OwnFolder
 from bridgeflow.sources.scratch import materialize
 
+_STARTED = "_started"
 _COMPLETE = "_complete"
 _JOURNALS = "_journals"
 _PLAN = "_plan.json"
@@ -117,12 +118,15 @@ class StoredTable:
     def replace(self, rows: DataFrame) -> None:
         """Make `rows` the whole content of the table."""
         rows = self._with_partitions(rows)
-        if self.folder.exists():
+        if self.folder.has(_STARTED):
             rows = materialize(rows)
             _, shrinking = self._affected_partitions(self._scan_with_paths(), rows)
             self._rewrite(rows, shrinking)
+        elif self.folder.entries():
+            raise FileExistsError(f"{self.path} holds something other than this table")
         else:
-            self._write(rows, "errorifexists")
+            self.folder.write_text(_STARTED)
+            self._write(rows, "append")
         self.folder.write_text(_COMPLETE)
 
     def append(self, rows: DataFrame) -> None:

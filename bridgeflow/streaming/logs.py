@@ -16,7 +16,6 @@ from bridgeflow.ledger.matching import EARLIEST, MATCH_KEY, ledger_flows, matcha
 from bridgeflow.operators.frames import first_per, union_all
 from bridgeflow.operators.joins import having_keys
 from bridgeflow.plans.layers import set_aside_keyless_logs, set_aside_unidentified_legs
-from bridgeflow.schemas import LOG_KEY
 from bridgeflow.session import concurrently
 from bridgeflow.sources.inputs import INPUT_SCHEMAS, Inputs
 from bridgeflow.sources.scratch import materialize
@@ -41,13 +40,7 @@ class LiveStaging(StreamingJob):
         return staging.rows_since_start(streaming)
 
     def apply(self, batch: DataFrame) -> None:
-        version = "struct(block_timestamp, ingested_at)"
-        stored = having_keys(self.table.read(), batch.selectExpr(*LOG_KEY))
-        newer = (
-            staging.stage(batch)
-            .join(stored.selectExpr(*LOG_KEY, f"{version} AS stored"), list(LOG_KEY), "left")
-            .where(f"stored IS NULL OR stored < {version}")
-        )
+        newer = staging.not_yet_stored(staging.stage(batch), self.table.read())
         set_aside = partial(set_aside_keyless_logs, self.warehouse, batch)
         concurrently(self.inputs.spark, [partial(self.table.merge, newer), set_aside])
 

@@ -64,7 +64,8 @@ class StreamingJob:
             for name in self.streams
         }
         trigger = {"processingTime": interval} if interval else {"availableNow": True}
-        with default_settings(spark, _STATE_ON_DISK):
+        stores = {"spark.sql.shuffle.partitions": str(spark.sparkContext.defaultParallelism)}
+        with default_settings(spark, _STATE_ON_DISK | stores):
             return (
                 self.transform(self.inputs.with_tables(**sources))
                 .writeStream.outputMode("update")

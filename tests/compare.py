@@ -54,3 +54,19 @@ def _split_rows(table: pa.Table) -> list[tuple[str, list[float]]]:
         )
         for row in zip(*(column.to_pylist() for column in columns), strict=True)
     )
+
+
+def values(frame: DataFrame, *expressions: str) -> list[tuple]:
+    """The given SQL expressions of every row, sorted."""
+    return sorted(map(tuple, frame.selectExpr(*expressions).collect()), key=repr)
+
+
+def data_files(path: str) -> set[str]:
+    """The Parquet files of a stored table, relative to its folder."""
+    return {str(file.relative_to(path)) for file in Path(path).rglob("*.parquet")}
+
+
+def final_plan(frame: DataFrame) -> str:
+    """The physical plan with which `frame` was actually run."""
+    frame.collect()
+    return frame._jdf.queryExecution().executedPlan().toString().partition("Initial Plan")[0]
