@@ -40,12 +40,17 @@ def moment(text: str) -> datetime:
     return parsed if parsed.tzinfo else parsed.replace(tzinfo=UTC)
 
 
+def days(text: str) -> timedelta:
+    return timedelta(days=float(text))
+
+
 def daily(spark: SparkSession, args: argparse.Namespace) -> None:
     """Bring every layer up to date, from raw logs to the tested enriched ledger."""
     run = DailyRun(
         *_tables(spark, args),
         args.now,
         full_refresh=args.full_refresh,
+        lookback=args.lookback_days,
         retry_delay=timedelta(seconds=args.retry_delay),
     )
     run.run(stop_after=args.stop_after, resume=not args.start_over)
@@ -54,9 +59,9 @@ def daily(spark: SparkSession, args: argparse.Namespace) -> None:
 def flows(spark: SparkSession, args: argparse.Namespace) -> None:
     """Bring one bridge's flow table up to date from the stored staged logs."""
     chosen = [BRIDGES_BY_SLUG[args.bridge]]
-    layers.update_flows(
+    layers.FlowUpdate(
         *_tables(spark, args), args.now, chosen, ledger=False, full_refresh=args.full_refresh
-    )
+    ).run()
 
 
 def backfill(spark: SparkSession, args: argparse.Namespace) -> None:
@@ -67,8 +72,8 @@ def backfill(spark: SparkSession, args: argparse.Namespace) -> None:
 
 def catch_up(spark: SparkSession, args: argparse.Namespace) -> None:
     """Do every daily run of the feed ledger that is still missing up to now."""
-    days = range((args.now - args.first_run).days + 1)
-    feeds.catch_up(*_tables(spark, args), [args.first_run + timedelta(day) for day in days])
+    ages = range((args.now - args.first_run).days + 1)
+    feeds.catch_up(*_tables(spark, args), [args.first_run + timedelta(age) for age in ages])
 
 
 def stream(spark: SparkSession, args: argparse.Namespace) -> None:
@@ -81,7 +86,7 @@ def stuck(spark: SparkSession, args: argparse.Namespace) -> None:
     """Refresh the dead-letter table of long-pending transfers."""
     warehouse = Warehouse(spark, args.output)
     ledger = warehouse.ledger.read()
-    maintenance.refresh_stuck_flows(warehouse, ledger, args.now, timedelta(args.days))
+    maintenance.refresh_stuck_flows(warehouse, ledger, args.now, args.days)
 
 
 def load_tokens(spark: SparkSession, args: argparse.Namespace) -> None:
@@ -131,6 +136,7 @@ def build_parser() -> argparse.ArgumentParser:
     command = add(daily, reads, history, writes, clock)
     command.add_argument("--full-refresh", action="store_true", help="rebuild instead of merging")
     command.add_argument("--start-over", action="store_true", help="repeat finished stages")
+    command.add_argument("--lookback-days", type=days, help="raw history read before the windows")
     command.add_argument("--stop-after", metavar="STAGE")
     command.add_argument("--retry-delay", type=float, default=300, metavar="SECONDS")
 
@@ -154,7 +160,7 @@ def build_parser() -> argparse.ArgumentParser:
     command = add(catch_up, reads, history, writes, clock)
     command.add_argument("--first-run", type=moment, required=True)
 
-    add(stuck, writes, clock).add_argument("--days", type=float, default=STUCK_AFTER.days)
+    add(stuck, writes, clock).add_argument("--days", type=days, default=STUCK_AFTER)
     add(load_tokens, writes).add_argument("csv")
     add(export_tokens, writes).add_argument("csv")
     add(restate_tokens, writes)

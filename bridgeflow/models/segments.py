@@ -40,13 +40,15 @@ def train_segments(features: DataFrame, segments: int = SEGMENTS) -> PipelineMod
     assembler = VectorAssembler(inputCols=list(_FEATURES), outputCol="unscaled")
     scaler = StandardScaler(withMean=True, inputCol="unscaled", outputCol="features")
     scaling = [assembler, scaler.fit(assembler.transform(features))]
-    distinct = aggregate(features, list(_FEATURES), wallets="count(*)")
-    points = materialize(PipelineModel(scaling).transform(distinct))
+    distinct = materialize(aggregate(features, list(_FEATURES), wallets="count(*)"))
+    points = PipelineModel(scaling).transform(distinct)
+    if distinct.count() == 1:
+        # KMeans fails with a single centre, so it gets a second point that stands for no wallet.
+        points = points.union(points.withColumn("features", points.unscaled))
 
     def cluster(seed: int) -> KMeansModel:
-        # The default solver fails when all wallets are alike.
-        kmeans = KMeans(k=segments, seed=seed, solver="block", weightCol="wallets")
-        return kmeans.setPredictionCol("segment").fit(points)
+        kmeans = KMeans(k=segments, seed=seed, weightCol="wallets", predictionCol="segment")
+        return kmeans.fit(points)
 
     fits = concurrently(features.sparkSession, [partial(cluster, seed) for seed in range(STARTS)])
     return PipelineModel([*scaling, min(fits, key=lambda fit: fit.summary.trainingCost)])

@@ -68,4 +68,9 @@ def having_keys(rows: DataFrame, keys: DataFrame) -> DataFrame:
     """The `rows` that agree with some row of `keys`, without shuffling those that do not."""
     if is_small(keys):
         return rows.join(F.broadcast(keys), keys.columns, "left_semi")
-    return lookup_join(KeySieve(keys).sift(rows), keys, keys.columns, "left_semi")
+    return lookup_join(KeySieve(keys).sift(rows), keys.distinct(), keys.columns, "left_semi")
+
+
+def without_keys_of(rows: DataFrame, large: DataFrame, key: Sequence[str]) -> DataFrame:
+    """The `rows` whose `key` does not occur in a much larger table. Reads `rows` twice."""
+    return rows.join(having_keys(large, rows.selectExpr(*key)), list(key), "left_anti")

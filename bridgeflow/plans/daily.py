@@ -24,13 +24,17 @@ logger = logging.getLogger(__name__)
 
 @dataclass(frozen=True)
 class DailyRun:
-    """The run for the moment `now`. It is incremental wherever `warehouse` already has a table."""
+    """The run for the moment `now`. It is incremental wherever `warehouse` already has a table.
+
+    `lookback` bounds how much raw history an incremental run reads; see `layers.FlowUpdate`.
+    """
 
     inputs: Inputs
     warehouse: Warehouse
     now: datetime
     bridges: Sequence[Bridge] = BRIDGES
     full_refresh: bool = False
+    lookback: timedelta | None = None
     retry_delay: timedelta = timedelta(0)
 
     @property
@@ -68,14 +72,15 @@ class DailyRun:
         layers.update_staged_logs(self.inputs, self.warehouse, self.full_refresh)
 
     def merge_flows(self) -> None:
-        layers.update_flows(
+        layers.FlowUpdate(
             self.inputs,
             self.warehouse,
             self.now,
             self.bridges,
             unknown_destination=UNKNOWN_CHAIN,
             full_refresh=self.full_refresh,
-        )
+            lookback=self.lookback,
+        ).run()
 
     def check_ledger(self) -> None:
         staged, ledger = self.warehouse.staged_logs.read(), self.warehouse.ledger.read()

@@ -1,11 +1,12 @@
-"""One function per stored layer.
+"""The update of each stored layer.
 
 Each builds its table if there is none or `full_refresh` is set, and otherwise merges what has
 changed. All of them can be run again after a failure.
 """
 
-from collections.abc import Sequence
-from datetime import datetime
+from collections.abc import Iterator, Sequence
+from dataclasses import KW_ONLY, dataclass
+from datetime import datetime, timedelta
 from functools import partial
 
 from pyspark.sql import DataFrame
@@ -20,8 +21,9 @@ from bridgeflow.ledger.incremental import MergeWindow, logs_behind
 from bridgeflow.ledger.matching import HAS_ID, bridge_flows, ledger_flows
 from bridgeflow.ledger.quality import check_flows
 from bridgeflow.operators.assertions import enforce
+from bridgeflow.operators.joins import without_keys_of
 from bridgeflow.plans.warehouse import Warehouse
-from bridgeflow.schemas import LOG_KEY
+from bridgeflow.schemas import FLOW_KEY, LOG_KEY
 from bridgeflow.session import concurrently
 from bridgeflow.sources.inputs import Inputs
 from bridgeflow.sources.scratch import materialize
@@ -29,7 +31,10 @@ from bridgeflow.sources.stored import StoredTable
 
 
 class FlowTarget:
-    """A stored flow table together with the window of it that this run may change."""
+    """A stored flow table together with the window of it that this run may change.
+
+    A table that is not `windowed`, or is still empty, takes every candidate.
+    """
 
     def __init__(
         self, table: StoredTable, now: datetime, full_refresh: bool = False, windowed: bool = True
@@ -39,11 +44,17 @@ class FlowTarget:
         self.windowed = windowed
         self.window = MergeWindow.of(table, now) if windowed and not full_refresh else None
 
-    def store(self, candidates: DataFrame) -> None:
+    def store(self, candidates: DataFrame, settled_before: datetime | None = None) -> None:
+        """Merge `candidates`; a key stored with a deposit before `settled_before` keeps its row."""
+        if self.window:
+            candidates = self.window.changes(candidates)
+            if settled_before:
+                settled = self.table.read(until=settled_before)
+                candidates = without_keys_of(materialize(candidates), settled, FLOW_KEY)
         if self.full_refresh:
             self.table.replace(candidates)
         else:
-            self.table.merge(self.window.changes(candidates) if self.window else candidates)
+            self.table.merge(candidates)
 
 
 def update_staged_logs(inputs: Inputs, warehouse: Warehouse, full_refresh: bool = False) -> None:
@@ -67,47 +78,71 @@ def set_aside_keyless_logs(warehouse: Warehouse, rows: DataFrame) -> None:
     warehouse.set_aside("logs", rows.where(f"NOT ({HAS_KEY})"), "no_log_key", "block_timestamp")
 
 
-def update_flows(
-    inputs: Inputs,
-    warehouse: Warehouse,
-    now: datetime,
-    bridges: Sequence[Bridge] = BRIDGES,
-    *,
-    staged: DataFrame | None = None,
-    per_bridge: bool = True,
-    ledger: bool = True,
-    unknown_destination: str | None = None,
-    full_refresh: bool = False,
-) -> None:
-    """Decode once, then bring the table of each bridge and the ledger up to date side by side.
-
-    Every table has a merge window of its own; a bridge with one flow per transaction has all its
-    flows merged, whatever their age. `staged` stands in for the stored staged logs.
+@dataclass(frozen=True)
+class FlowUpdate:
+    """Decodes once, then brings the flow tables and the ledger up to date side by side.
+
+    `per_bridge` and `ledger` choose the tables. Each has a merge window of its own, except that a
+    bridge with one flow per transaction has all its flows merged, whatever their age.
     `unknown_destination` fills the ledger's destination_chain where no fill has named it yet.
+
+    Nothing bounds how far apart the logs of one transaction, or two uses of one id, can lie, so
+    the raw tables are searched from the start date on. With `lookback`, an incremental run reads
+    them only that far before its windows, and its cost stops growing with the history.
     """
-    spark = inputs.spark
-    tabled = bridges if per_bridge else ()
-    tables = [(warehouse.flows(bridge), not bridge.flow_per_transaction) for bridge in tabled]
-    tables += [(warehouse.ledger, True)] if ledger else []
-    targets = concurrently(
-        spark, (partial(FlowTarget, table, now, full_refresh, windowed) for table, windowed in tables)
-    )
-
-    staged = warehouse.staged_logs.read() if staged is None else staged
-    windows = [target.window for target in targets if target.windowed]
-    if windows and all(windows) and inputs.is_large("raw_logs"):
-        staged = logs_behind(windows, inputs, staged, bridges)
-    legs = materialize(decode_legs(inputs, staged, bridges))
-
-    candidates = []
-    if per_bridge:
-        flows = materialize(bridge_flows(legs, bridges))
-        enforce(check_flows(flows))
-        candidates += [flows.where(f"bridge_name = {literal(bridge.name)}") for bridge in bridges]
-    if ledger:
-        candidates.append(ledger_flows(legs, bridges, unknown_destination))
-    writes = [partial(t.store, rows) for t, rows in zip(targets, candidates, strict=True)]
-    concurrently(spark, [*writes, partial(set_aside_unidentified_legs, warehouse, legs)])
+
+    inputs: Inputs
+    warehouse: Warehouse
+    now: datetime
+    bridges: Sequence[Bridge] = BRIDGES
+    _: KW_ONLY
+    per_bridge: bool = True
+    ledger: bool = True
+    unknown_destination: str | None = None
+    full_refresh: bool = False
+    lookback: timedelta | None = None
+
+    def run(self, staged: DataFrame | None = None) -> None:
+        """Update from `staged` logs, by default the stored ones."""
+        inputs, targets, horizon = self.inputs, self._targets(), None
+        staged = self.warehouse.staged_logs.read() if staged is None else staged
+        windows = [target.window for target in targets if target.windowed]
+        if windows and all(windows):
+            if inputs.is_large("raw_logs"):
+                staged = logs_behind(windows, inputs, staged, self.bridges)
+            if self.lookback is not None:
+                horizon = min(window.begins for window in windows) - self.lookback
+                inputs = inputs.starting(max(horizon, inputs.start_date))
+
+        legs = materialize(decode_legs(inputs, staged, self.bridges))
+        writes = [
+            partial(target.store, rows, horizon)
+            for target, rows in zip(targets, self._candidates(legs), strict=True)
+        ]
+        writes.append(partial(set_aside_unidentified_legs, self.warehouse, legs))
+        concurrently(inputs.spark, writes)
+
+    def _targets(self) -> list[FlowTarget]:
+        stored = self.warehouse
+        bridges = self.bridges if self.per_bridge else ()
+        tables = [(stored.flows(bridge), not bridge.flow_per_transaction) for bridge in bridges]
+        if self.ledger:
+            tables.append((stored.ledger, True))
+        opening = [
+            partial(FlowTarget, table, self.now, self.full_refresh, windowed)
+            for table, windowed in tables
+        ]
+        return concurrently(stored.spark, opening)
+
+    def _candidates(self, legs: DataFrame) -> Iterator[DataFrame]:
+        """The tested rows for each of the targets, in their order."""
+        if self.per_bridge:
+            flows = materialize(bridge_flows(legs, self.bridges))
+            enforce(check_flows(flows))
+            for bridge in self.bridges:
+                yield flows.where(f"bridge_name = {literal(bridge.name)}")
+        if self.ledger:
+            yield ledger_flows(legs, self.bridges, self.unknown_destination)
 
 
 def set_aside_unidentified_legs(warehouse: Warehouse, legs: DataFrame) -> None:

@@ -36,7 +36,7 @@ def _two_runs(inputs: Inputs) -> Iterator[tuple[Inputs, datetime]]:
 
 def _bridge_table(spark: SparkSession, data_dir: str, bridge: Bridge) -> DataFrame:
     inputs, warehouse = Inputs(spark, data_dir), Warehouse(spark)
-    layers.update_flows(inputs, warehouse, NOW, [bridge], staged=staged_logs(inputs), ledger=False)
+    layers.FlowUpdate(inputs, warehouse, NOW, [bridge], ledger=False).run(staged_logs(inputs))
     return warehouse.flows(bridge).read()
 
 
@@ -44,13 +44,13 @@ def _merged_bridge_tables(inputs: Inputs, chosen: Sequence[Bridge]) -> DataFrame
     warehouse = Warehouse(inputs.spark)
     for seen, now in _two_runs(inputs):
         layers.update_staged_logs(seen, warehouse)
-        layers.update_flows(seen, warehouse, now, chosen, ledger=False)
+        layers.FlowUpdate(seen, warehouse, now, chosen, ledger=False).run()
     return warehouse.read_flows(chosen)
 
 
 def _update_ledger(inputs: Inputs, warehouse: Warehouse, now: datetime) -> None:
     layers.update_staged_logs(inputs, warehouse)
-    layers.update_flows(inputs, warehouse, now, per_bridge=False)
+    layers.FlowUpdate(inputs, warehouse, now, per_bridge=False).run()
 
 
 def daily_ledger_run(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -179,9 +179,9 @@ def ledger_backfill(
     spark: SparkSession, data_dir: str, start_date: datetime = BACKFILL_START
 ) -> DataFrame:
     """The ledger after moving its start back to `start_date`, with the effect on each row."""
-    warehouse = Warehouse(spark)
-    _update_ledger(Inputs(spark, data_dir), warehouse, NOW)
-    effects = maintenance.backfill(Inputs(spark, data_dir, start_date), warehouse, START_DATE)
+    inputs, warehouse = Inputs(spark, data_dir), Warehouse(spark)
+    _update_ledger(inputs, warehouse, NOW)
+    effects = maintenance.backfill(inputs.starting(start_date), warehouse, START_DATE)
     return (
         warehouse.ledger.read()
         .join(effects, list(FLOW_KEY), "left")

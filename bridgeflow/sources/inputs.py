@@ -75,6 +75,12 @@ class Inputs:
         earlier._delivered_before = moment
         return earlier
 
+    def starting(self, moment: datetime) -> Self:
+        """The same inputs with another start date."""
+        moved = copy(self)
+        moved.start_date = moment
+        return moved
+
     def with_tables(self, **tables: DataFrame) -> Self:
         """The same inputs, with some tables given as DataFrames."""
         changed = copy(self)

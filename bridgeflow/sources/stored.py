@@ -12,7 +12,7 @@ from pyspark.sql.types import StructType
 from bridgeflow import schemas
 from bridgeflow.functions.literals import literal, one_of
 from bridgeflow.functions.times import from_micros, utc_day
-from bridgeflow.operators.joins import having_keys, lookup_join
+from bridgeflow.operators.joins import having_keys, lookup_join, without_keys_of
 from bridgeflow.operators.frames import aggregate, side_by_side
 from bridgeflow.session import default_settings
 from bridgeflow.sources.folders import Folder, OwnFolder
@@ -140,9 +140,7 @@ class StoredTable:
     def insert_new(self, rows: DataFrame) -> None:
         """Append those `rows`, one per key, whose key is not stored yet."""
         if self.exists():
-            rows = materialize(rows)
-            known = having_keys(self.read(), rows.selectExpr(*self.layout.key))
-            rows = rows.join(known, list(self.layout.key), "left_anti")
+            rows = without_keys_of(materialize(rows), self.read(), self.layout.key)
         self.append(rows)
 
     def merge(self, rows: DataFrame, replacing: DataFrame | None = None) -> None:

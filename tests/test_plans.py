@@ -6,7 +6,8 @@ from unittest.mock import Mock
 import pytest
 
 from bridgeflow import cli
-from bridgeflow.bridges import ACROSS, BRIDGES
+from bridgeflow.bridges import ACROSS, BRIDGES, DEBRIDGE
+from bridgeflow.ledger.staging import staged_logs
 from bridgeflow.operators.assertions import DataTestFailure
 from bridgeflow.plans import feeds, layers
 from bridgeflow.plans.daily import DailyRun
@@ -17,7 +18,7 @@ from bridgeflow.settings import NOW, OVERLAP, PREVIOUS_RUN, RECHECK
 from bridgeflow.sources.inputs import Inputs
 from bridgeflow.sql_models import sql_for
 from tests.compare import assert_same_rows, data_files, duck, values
-from tests.rows import across_deposit, across_fill, address, day, log
+from tests.rows import across_deposit, across_fill, address, day, log, transaction
 
 
 def test_an_incremental_run_keeps_to_its_windows_and_a_repeat_writes_nothing(make_inputs, warehouse):
@@ -100,11 +101,27 @@ def test_decoding_only_the_relevant_logs_gives_the_same_tables(spark, hostile_di
     assert_same_rows(warehouse.read_flows(BRIDGES), duck(hostile_dir, flows))
 
 
-def test_a_backfill_reaches_every_stored_layer(spark, make_inputs, warehouse):
+def test_a_lookback_skips_old_raw_rows_and_keeps_old_flows(make_inputs, warehouse):
+    def order(order_id, tx, at):
+        return log("CreatedOrder", "debridge_source", words=[0, order_id], tx=tx, at=at)
+
+    times = {"0xold": day(1), "0xmark": day(49), "0xreused": day(55), "0xnew": day(55)}
+    inputs = make_inputs(
+        raw_logs=[*map(order, [1, 2, 1, 3], times, times.values()), order(4, "0xfar", day(55))],
+        raw_transactions=[transaction(tx, at=at) for tx, at in (times | {"0xfar": day(2)}).items()],
+    )
+    for seen, now in [(inputs.as_of(PREVIOUS_RUN), PREVIOUS_RUN), (inputs, NOW)]:
+        update = layers.FlowUpdate(seen, warehouse, now, [DEBRIDGE], ledger=False, lookback=OVERLAP)
+        update.run(staged_logs(seen))
+    stored = values(warehouse.flows(DEBRIDGE).read(), "deposit_tx_hash")
+    assert stored == [("0xmark",), ("0xnew",), ("0xold",)]
+
+
+def test_a_backfill_reaches_every_stored_layer(make_inputs, warehouse):
     logs = [across_deposit(1), across_fill(1, at=day(-1)), across_deposit(2, at=day(-1))]
     inputs = make_inputs(raw_logs=[*logs, across_deposit(3)])
     DailyRun(inputs, warehouse, NOW, [ACROSS]).run()
-    effects = backfill(Inputs(spark, inputs.folder, day(-1)), warehouse, inputs.start_date)
+    effects = backfill(inputs.starting(day(-1)), warehouse, inputs.start_date)
     assert values(effects, "correlation_id", "backfill_effect") == [
         ("1", "updated"),
         ("2", "inserted"),
