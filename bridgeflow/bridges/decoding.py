@@ -181,10 +181,14 @@ def _logs_in_context(inputs: Inputs, staged: DataFrame, decoders: Sequence[Decod
         transactions = inputs.since_start("raw_transactions")
         candidates.append(transactions.selectExpr(*TRANSACTION_KEY, f"{_TRANSACTION} AS tx"))
         firsts["tx"] = "min(tx)"
+
+    # This is a `lookup_join` that keeps its key hash, so that dropping repeats afterwards needs no
+    # further shuffle. The roles are cheaper to look up again than to carry through it.
     logs = with_key_hash(union_all(parts).drop(*ROLES), TRANSACTION_KEY)
     if firsts:
         context = aggregate(union_all(candidates), TRANSACTION_KEY, **firsts)
-        logs = logs.join(with_key_hash(context, TRANSACTION_KEY), [KEY_HASH, *TRANSACTION_KEY], "left")
+        keys = [KEY_HASH, *TRANSACTION_KEY]
+        logs = logs.join(with_key_hash(context, TRANSACTION_KEY), keys, "left")
     return inputs.config.with_roles(logs)
 
 

@@ -33,7 +33,7 @@ class LogPattern:
 
 @dataclass(frozen=True, eq=False)
 class Sibling(LogPattern):
-    """The first log of the same transaction that fits a pattern; all its parts are null without one.
+    """The first log of the same transaction that fits a pattern; null if there is none.
 
     Siblings are sought among all raw logs, or with `staged_only` among the staged ones.
     """

@@ -26,7 +26,7 @@ def newest_versions(rows: DataFrame) -> DataFrame:
 
 
 def normalized(raw_logs: DataFrame, *keep: str) -> DataFrame:
-    """Raw rows with lower-case hex and the first four topics as columns, plus the columns `keep`."""
+    """Raw rows in lower case, with four topic columns, and with the further columns `keep`."""
     return raw_logs.selectExpr(
         *_PLACE,
         "block_timestamp",

@@ -14,7 +14,7 @@ from bridgeflow.graphs.pagerank import pagerank
 from bridgeflow.graphs.reachability import earliest_arrivals
 from bridgeflow.ledger.matching import IS_COMPLETED
 from bridgeflow.operators.asof import best_offer
-from bridgeflow.operators.frames import aggregate, first_per
+from bridgeflow.operators.frames import aggregate, first_per, top_per
 from bridgeflow.operators.joins import lookup_join
 from bridgeflow.schemas import FLOW_KEY
 from bridgeflow.sources.scratch import materialize
@@ -75,7 +75,10 @@ def chain_journeys(flows: DataFrame, max_layover: timedelta = MAX_LAYOVER) -> Da
     flows = materialize(flows.selectExpr(*_MOVEMENT))
     key = f"struct({', '.join(FLOW_KEY)})"
     departures = flows.selectExpr(
-        f"{key} AS node", "user_address AS wallet", "source_chain AS chain", "deposit_timestamp AS at"
+        f"{key} AS node",
+        "user_address AS wallet",
+        "source_chain AS chain",
+        "deposit_timestamp AS at",
     )
     arrivals = flows.where(IS_COMPLETED).selectExpr(
         "recipient_address AS wallet",
@@ -105,21 +108,23 @@ def find_round_trips(flows: DataFrame, max_stay: timedelta = MAX_ROUND_TRIP_STAY
     """Completed flows whose recipient sends a flow back within `max_stay`, with the first such."""
     flows = materialize(flows.selectExpr(*_MOVEMENT))
     name = "struct(bridge_name, correlation_id)"
-    own_position = f"deposit_timestamp AS at, struct(false AS last, {name} AS flow) AS tie"
-    after_fill = "fill_timestamp AS at, struct(true AS last, NULL AS flow) AS tie"
-    returns = flows.selectExpr(
+    route = ["wallet", "away", "home"]
+    departures = flows.selectExpr(
         "user_address AS wallet",
         "source_chain AS away",
         "destination_chain AS home",
-        f"inline(array(struct({own_position})))",
+        "deposit_timestamp AS at",
         f"struct(deposit_timestamp, {name} AS flow) AS offer",
     )
+    returns = top_per(departures, [*route, "at"], ["offer"], 2)
 
-    # A flow that pays its own sender on the same chain ahead of its deposit would find itself,
-    # so it also asks for the flow that follows it.
+    # An arrival looks ahead from behind both places at its fill time. One that pays its own sender
+    # on the same chain before its deposit could find itself, so it also looks from its own place.
     meets_itself = """source_chain = destination_chain AND user_address = recipient_address
         AND deposit_timestamp > fill_timestamp"""
-    positions = f"array(struct({after_fill}), struct({own_position}))"
+    positions = """array(
+        struct(fill_timestamp AS at, 3 AS place), struct(deposit_timestamp AS at, 1 AS place)
+    )"""
     arrivals = flows.where(IS_COMPLETED).selectExpr(
         *FLOW_KEY,
         "fill_timestamp",
@@ -128,7 +133,7 @@ def find_round_trips(flows: DataFrame, max_stay: timedelta = MAX_ROUND_TRIP_STAY
         "source_chain AS home",
         f"inline(slice({positions}, 1, if({meets_itself}, 2, 1)))",
     )
-    found = best_offer(arrivals, returns, ["wallet", "away", "home"], ["at", "tie"], forward=True)
+    found = best_offer(arrivals, returns, route, ["at", "place"], forward=True)
     timely = found.where(
         f"offer.deposit_timestamp <= {shifted('fill_timestamp', max_stay)}"
         f" AND (away != home OR offer.flow != {name})"
@@ -169,7 +174,7 @@ def trace_funds(flows: DataFrame, origin: str | None = None) -> DataFrame:
 
 
 def rank_addresses(transfers: DataFrame) -> DataFrame:
-    """Each address's PageRank among token transfers; mints, burns and self-payments are left out."""
+    """Each address's PageRank among token transfers other than mints, burns and self-payments."""
     payments = transfers.where(f"payer != payee AND {literal(ZERO_ADDRESS)} NOT IN (payer, payee)")
     ranks = pagerank(payments.selectExpr("payer AS source", "payee AS target"))
     return ranks.withColumnRenamed("node", "address")

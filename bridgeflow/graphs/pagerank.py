@@ -26,8 +26,8 @@ def pagerank(edges: DataFrame, iterations: int = 20, damping: float = 0.85) -> D
     scores = links.selectExpr("target AS id").distinct().selectExpr("id", f"{even_share} AS score")
     for done in range(1, iterations + 1):
         shares = lookup_join(links, scores, ["id"], "inner")
-        received = aggregate(shares, ["target"], received="sum(score * weight)").toDF("id", "inflow")
-        scores = received.selectExpr(
+        received = aggregate(shares, ["target"], inflow="sum(score * weight)")
+        scores = received.withColumnRenamed("target", "id").selectExpr(
             "id", f"{1 - damping}D * {even_share} + {damping}D * inflow AS score"
         )
         if done % ITERATIONS_PER_JOB == 0 and done < iterations:
@@ -45,12 +45,8 @@ def _weighted_links(pairs: DataFrame, nodes: DataFrame, count: int) -> DataFrame
     sources = nodes.selectExpr("node AS source", "id", "out_edges")
     targets = nodes.selectExpr("node AS target", "id AS target_id", "out_edges = 0 AS is_dead_end")
     direct = pairs.join(sources, "source").join(targets, "target")
-    links = union_all(
-        [
-            direct.selectExpr("id", "target_id", "is_dead_end", "copies / out_edges AS weight"),
-            targets.selectExpr(f"{_POOL}L AS id", "target_id", "is_dead_end", f"1 / {count} AS weight"),
-        ]
-    )
+    payouts = targets.selectExpr("*", f"{_POOL}L AS id", f"1 / {count} AS weight")
+    links = union_all([direct.selectExpr("*", "copies / out_edges AS weight"), payouts])
     with_copies = links.selectExpr(
         "id",
         f"stack(2, target_id, weight, {_POOL}L, if(is_dead_end, weight, 0D)) AS (target, share)",

@@ -51,7 +51,8 @@ def _sweep_partitions(edges: DataFrame) -> DataFrame:
         table = pa.Table.from_batches(batches).sort_by("departs")
         never = np.iinfo(np.int64).max
         names = pc.unique(pa.chunked_array([*table["source"].chunks, *table["target"].chunks]))
-        sources, targets = (pc.index_in(table[end], names).to_numpy() for end in ("source", "target"))
+        sources = pc.index_in(table["source"], names).to_numpy()
+        targets = pc.index_in(table["target"], names).to_numpy()
         departs, arrives, known = (
             table[moment].cast(pa.int64()).fill_null(never).to_numpy()
             for moment in ("departs", "arrives", "source_reached")

@@ -49,7 +49,7 @@ def build_ledger(inputs: Inputs) -> DataFrame:
 
 
 def matchable_legs(legs: DataFrame, bridges: Iterable[Bridge] = BRIDGES) -> DataFrame:
-    """The legs that compete by their id alone: those that have one and stand for their transaction."""
+    """The legs with an id, less the deposits that another of their transaction stands for."""
     return union_all([*_deposits_by_grain(legs, bridges), legs.where(f"{IS_FILL} AND {HAS_ID}")])
 
 

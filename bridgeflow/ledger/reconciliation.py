@@ -24,6 +24,7 @@ from bridgeflow.operators.joins import lookup_join
 from bridgeflow.operators.running import Order, smallest_before
 from bridgeflow.schemas import FLOW_KEY
 from bridgeflow.settings import RECHECK
+from bridgeflow.sources.scratch import materialize
 
 MAX_UNLABELLED_GAP = timedelta(hours=24)
 
@@ -89,7 +90,7 @@ def orphans(legs: DataFrame) -> DataFrame:
 
 
 def stuck(ledger: DataFrame, now: datetime, limit: timedelta) -> DataFrame:
-    """Transfers pending for longer than `limit`, with their age and whether runs gave up on them."""
+    """Transfers pending for longer than `limit`, with their age and whether runs gave up."""
     return ledger.where(f"{IS_PENDING} AND deposit_timestamp < {literal(now - limit)}").selectExpr(
         "*",
         f"{seconds_between('deposit_timestamp', literal(now))} DIV 86400 AS age_days",
@@ -126,24 +127,25 @@ def propose_pairs(
 
     def open_rows(rows: DataFrame, others: DataFrame, name: str) -> DataFrame:
         ids = others.selectExpr(*TRANSFER_ID).distinct()
-        return lookup_join(rows, ids, TRANSFER_ID, "left_anti").selectExpr(
+        unpaired = lookup_join(rows, ids, TRANSFER_ID, "left_anti").selectExpr(
             "lower(user_address) AS user_address",
             "bridge_name",
             "destination_chain",
             "block_timestamp AS at",
             f"transaction_hash AS {name}",
-        ).dropna()
+        )
+        return unpaired.dropna()
 
     events = union_all([open_rows(deposits, fills, "deposit"), open_rows(fills, deposits, "fill")])
     instants = aggregate(events, [*route, "at"], deposit="min(deposit)", fill="min(fill)")
     instant = f"struct({latest_first('at')} AS recency, at, deposit, fill)"
-    neighbours = smallest_before(instants, route, Order.by_time("at"), previous=instant)
+    steps = smallest_before(materialize(instants), route, Order.by_time("at"), previous=instant)
     origin = f"""CASE
         WHEN deposit IS NOT NULL THEN {instant}
         WHEN previous.fill IS NULL THEN previous
     END"""
     return (
-        neighbours.selectExpr("*", f"{origin} AS origin")
+        steps.selectExpr("*", f"{origin} AS origin")
         .where(f"fill IS NOT NULL AND at <= {shifted('origin.at', max_gap)}")
         .selectExpr(
             "bridge_name",

@@ -68,7 +68,7 @@ def enrich(flows: DataFrame, dimension: DataFrame, *keep: str) -> DataFrame:
 
 
 def restatements(enriched: DataFrame, dimension: DataFrame) -> DataFrame:
-    """The enriched rows that `dimension` now describes otherwise, corrected, with `changed_side`."""
+    """The enriched rows that `dimension` changes, with their new values and `changed_side`."""
     as_flows, changed = {}, {}
     for side in SIDE_CHAINS:
         details = f"struct(token_{side}_symbol, token_{side}_decimals)"

@@ -8,7 +8,7 @@ from dataclasses import dataclass
 
 from pyspark.sql import DataFrame
 
-from bridgeflow.functions.literals import literal, named
+from bridgeflow.functions.literals import named
 from bridgeflow.ledger.tokens import UNKNOWN_SYMBOL, whole_tokens, with_both_tokens
 from bridgeflow.operators.frames import aggregate
 from bridgeflow.operators.joins import broadcast_if_small
@@ -39,7 +39,8 @@ def _peers(*traits: str) -> str:
 
 
 _SENT = whole_tokens("amount_deposited", "deposited")
-_ARRIVED = whole_tokens("greatest(amount_received, if(amount_received IS NULL, NULL, 1))", "received")
+# A payout of nothing counts as one smallest unit, so that it has a logarithm.
+_ARRIVED = whole_tokens("if(amount_received < 1, 1, amount_received)", "received")
 _ASSETS = (_asset("deposited"), _asset("received"))
 
 ASPECTS = {
@@ -105,7 +106,7 @@ def score_flows(described: DataFrame, norms: DataFrame) -> DataFrame:
     rarity = "coalesce(route_wider_norm.flows, 1) / coalesce(route_close_norm.flows, 0.5)"
     scores["route_score"] = f"sqrt(2 * ln({rarity}))"
 
-    ranked = ", ".join(f"struct({name}_score AS score, {literal(name)} AS name)" for name in _ALL_ASPECTS)
+    ranked = ", ".join(f"({name}_score AS score, '{name}' AS name)" for name in _ALL_ASPECTS)
     return described.selectExpr(*FLOW_KEY, *named(scores)).selectExpr(
         "*",
         f"sqrt({' + '.join(f'pow({score}, 2)' for score in scores)}) AS anomaly_score",

@@ -36,6 +36,7 @@ class Market:
 
     @classmethod
     def fit(cls, totals: dict[int, int]) -> Self:
+        """Fit weekday factors and trend in turns to one total per day; a missing day counts 0."""
         days = np.arange(min([*totals, -7]), 0)
         counts = np.array([totals.get(day, 0) for day in days], dtype=float)
         usual = np.array([np.median(counts[days % 7 == weekday]) for weekday in range(7)])[days % 7]
@@ -43,12 +44,13 @@ class Market:
         spike_days, days, counts = days[is_spike], days[~is_spike], counts[~is_spike]
         weights = 0.5 ** (-days / HALF_LIFE_DAYS)
 
-        level, slope = 1.0, 0.0
+        level, slope, weekdays = 1.0, 0.0, days % 7
         for _ in range(3):
             trend = np.maximum(level + slope * days, 1e-9)
-            factors = np.bincount(days % 7, weights * counts) / np.bincount(days % 7, weights * trend)
+            seen, expected = (np.bincount(weekdays, weights * each) for each in (counts, trend))
+            factors = seen / expected
             if len(totals) >= MIN_TREND_DAYS:
-                design = (np.sqrt(weights) * factors[days % 7])[:, None] * np.vander(days, 2)
+                design = (np.sqrt(weights) * factors[weekdays])[:, None] * np.vander(days, 2)
                 slope, level = np.linalg.lstsq(design, np.sqrt(weights) * counts)[0]
         return cls(float(level), float(slope), tuple(factors.tolist()), tuple(spike_days.tolist()))
 
@@ -58,9 +60,8 @@ class Market:
 
 def forecast(daily_counts: DataFrame, first_day: date, days: int) -> DataFrame:
     """`forecast_count` per series for `days` from `first_day`, learned from the days before it."""
-    history = daily_counts.selectExpr("*", f"datediff(report_day, DATE '{first_day}') AS day").where(
-        "day < 0"
-    )
+    numbered = daily_counts.selectExpr("*", f"datediff(report_day, DATE '{first_day}') AS day")
+    history = numbered.where("day < 0")
     market = Market.fit(dict(aggregate(history, ["day"], total="sum(deposit_count)").collect()))
     weight = f"if({one_of('day', market.spike_days)}, 0, pow(0.5, -day / {HALF_LIFE_DAYS}))"
     series = aggregate(history, SERIES, recent=f"sum(deposit_count * {weight})")

@@ -25,6 +25,8 @@ SLOW_AFTER_SECONDS = 86400
 HASH_BUCKETS = 1 << 14
 MAX_ITERATIONS = 40
 RISK_DIGITS = 5
+# How many examples' worth of doubt a feature must overcome before it moves a prediction.
+SHRINKAGE = 3.0
 
 _FEATURES = {
     "bridge": "bridge_name",
@@ -51,7 +53,7 @@ def deposit_features(flows: DataFrame, dimension: DataFrame) -> DataFrame:
 def train_fill_time(features: DataFrame) -> PipelineModel:
     """Regress the logarithm of the seconds; Huber loss keeps fills that took weeks from ruling."""
     examples = features.where("actual_seconds >= 0")
-    regression = LinearRegression(loss="huber", regParam=1e-3)
+    regression = LinearRegression(loss="huber")
     return _fit(regression, examples, "rint(log1p(actual_seconds) * 20) / 20")
 
 
@@ -74,7 +76,7 @@ def fill_time_error(predictions: DataFrame) -> DataFrame:
 
 def train_stuck_risk(features: DataFrame) -> PipelineModel:
     """A logistic regression for not being filled within a day."""
-    return _fit(LogisticRegression(regParam=1e-3, family="binomial"), features, "double(is_slow)")
+    return _fit(LogisticRegression(family="binomial"), features, "double(is_slow)")
 
 
 def predict_stuck_risk(model: PipelineModel, features: DataFrame) -> DataFrame:
@@ -85,7 +87,9 @@ def predict_stuck_risk(model: PipelineModel, features: DataFrame) -> DataFrame:
 def stuck_risk_error(predictions: DataFrame) -> DataFrame:
     """Area under the ROC curve, from the ranks of the slow flows, and mean risk against reality."""
     scale = 10**RISK_DIGITS
-    levels = predictions.selectExpr("'all' AS flows", f"bigint(rint(risk * {scale})) AS level", "is_slow")
+    levels = predictions.selectExpr(
+        "'all' AS flows", f"bigint(rint(risk * {scale})) AS level", "is_slow"
+    )
     slow, others = "double(sum(slow))", "double(sum(copies - slow))"
     rank_sum = "sum(slow * (before + (copies + 1) / 2))"
     return aggregate(
@@ -101,6 +105,13 @@ def _fit(estimator: Estimator, examples: DataFrame, label: str) -> PipelineModel
     counted = aggregate(examples, [*_FEATURES, f"{label} AS label"], weight="double(count(*))")
     # Two featureless examples of next to no weight let a bridge without history be fitted too.
     prior = examples.sparkSession.sql("SELECT explode(array(0D, 1D)) AS label, 1e-6 AS weight")
-    hasher = FeatureHasher(numFeatures=HASH_BUCKETS, inputCols=list(_FEATURES), outputCol="features")
-    estimator.setParams(weightCol="weight", standardization=False, maxIter=MAX_ITERATIONS)
-    return Pipeline(stages=[hasher, estimator]).fit(materialize(union_all([counted, prior])))
+    training = materialize(union_all([counted, prior]))
+    (weight,) = training.selectExpr("greatest(sum(weight), 1)").first()
+    estimator.setParams(
+        weightCol="weight",
+        regParam=SHRINKAGE / weight,
+        standardization=False,
+        maxIter=MAX_ITERATIONS,
+    )
+    hasher = FeatureHasher(inputCols=[*_FEATURES], outputCol="features", numFeatures=HASH_BUCKETS)
+    return Pipeline(stages=[hasher, estimator]).fit(training)

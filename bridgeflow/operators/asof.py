@@ -28,7 +28,8 @@ def best_offer(
     along it in buckets, and the rows look up their position. `rows` is read twice.
     """
     place = [*keys, *position]
-    marks = union_all([offers.selectExpr(*place, "offer"), rows.selectExpr(*place, "true AS asked")])
+    asks = rows.selectExpr(*place, "true AS asked")
+    marks = union_all([offers.selectExpr(*place, "offer"), asks])
     placed = marks.where(" AND ".join(f"{name} IS NOT NULL" for name in place))
     timeline = aggregate(placed, place, here="min(offer)", asked="bool_or(asked)")
     order = Order.by_time(*position, descending=forward)

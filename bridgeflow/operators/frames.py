@@ -14,23 +14,25 @@ def aggregate(frame: DataFrame, keys: Sequence[str], /, **measures: str) -> Data
     return frame.groupBy(*map(F.expr, keys)).agg(*map(F.expr, named(measures)))
 
 
-def top_per(frame: DataFrame, keys: Sequence[str], order: Sequence[str], count: int) -> DataFrame:
-    """The first `count` rows of each group in the SQL sort order `order`, numbered in `place`.
+def top_per(
+    frame: DataFrame, keys: Sequence[str], order: Sequence[str], count: int, name: str = "place"
+) -> DataFrame:
+    """The first `count` rows of each group in the SQL sort order `order`, numbered in `name`.
 
     Spark plans this as a group limit on both sides of the shuffle, so a hot key sends only
     `count` rows per map task.
     """
-    place = f"row_number() OVER (PARTITION BY {', '.join(keys)} ORDER BY {', '.join(order)})"
-    return frame.selectExpr("*", f"{place} AS place").where(f"place <= {count}")
+    number = f"row_number() OVER (PARTITION BY {', '.join(keys)} ORDER BY {', '.join(order)})"
+    return frame.selectExpr("*", f"{number} AS {name}").where(f"{name} <= {count}")
 
 
 def first_per(frame: DataFrame, keys: Sequence[str], order: Sequence[str]) -> DataFrame:
     """The first row of each group; like `top_per`, it is chosen on the map side first."""
-    return top_per(frame, keys, order, 1).drop("place")
+    return top_per(frame, keys, order, 1, "_place").drop("_place")
 
 
 def side_by_side(old: DataFrame, new: DataFrame, key: Sequence[str]) -> DataFrame:
-    """One row per key of either table: its row in each, `old` and `new`, and whether it `differs`."""
+    """Each key of either table, with its rows as `old` and `new` and whether it `differs`."""
     row = f"struct({', '.join(new.columns)})"
     pairs = old.selectExpr(*key, f"{row} AS old").join(
         new.selectExpr(*key, f"{row} AS new"), list(key), "full"

@@ -76,7 +76,7 @@ def stage_bridge_events(
 
 
 def stage_bridge_events_incremental(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The staged table after an incremental run, which misses logs that came over three days late."""
+    """The staged table after an incremental run, which misses logs older than its overlap."""
     warehouse = Warehouse(spark)
     for seen, _ in _two_runs(Inputs(spark, data_dir)):
         layers.update_staged_logs(seen, warehouse)

@@ -99,7 +99,9 @@ def indexing_lag(raw_logs: DataFrame) -> DataFrame:
         delivered="min(ingested_at)",
     )
     lags = first_deliveries.selectExpr(
-        "chain", f"{utc_day('mined')} AS block_day", f"{seconds_between('mined', 'delivered')} AS lag"
+        "chain",
+        f"{utc_day('mined')} AS block_day",
+        f"{seconds_between('mined', 'delivered')} AS lag",
     )
     return aggregate(
         ranked_values(lags, ["chain", "block_day"], "lag"),

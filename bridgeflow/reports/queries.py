@@ -86,7 +86,7 @@ def in_flight_peaks(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def fill_survival_curve(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The chance that a feed transfer is still unfilled after a minute, an hour, a day and so on."""
+    """The chance that a feed transfer is still unfilled at horizons from a minute to a month."""
     return settlement.survival_curve(feed_flows(Inputs(spark, data_dir)), NOW)
 
 
@@ -107,7 +107,7 @@ def top_wallets(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def wallet_profiles(spark: SparkSession, data_dir: str) -> DataFrame:
-    """One row per depositing wallet with its activity, reach, favourite bridge and longest pause."""
+    """Each depositing wallet's activity, reach, favourite bridge and longest pause."""
     return wallets.profiles(feed_flows(Inputs(spark, data_dir)))
 
 

@@ -25,11 +25,12 @@ def market_shares(fills: DataFrame) -> DataFrame:
     )
     tier, market = ["chain", "week_start", "fill_count"], "PARTITION BY chain, week_start"
     all_fills = f"sum(fill_count * relayers) OVER ({market})"
+    squares = f"sum(pow(fill_count, 2) * relayers) OVER ({market})"
     tiers = aggregate(relayers, tier, relayers="count(*)").selectExpr(
         *tier,
         f"fill_count / {all_fills} AS share",
         f"sum(relayers) OVER ({market} ORDER BY fill_count DESC) - relayers + 1 AS share_rank",
-        f"sum(pow(fill_count, 2) * relayers) OVER ({market}) / pow({all_fills}, 2) AS concentration",
+        f"{squares} / pow({all_fills}, 2) AS concentration",
     )
     return lookup_join(relayers, tiers, tier, "inner").selectExpr(
         *relayers.columns, "share", "share_rank", "concentration"
@@ -50,7 +51,7 @@ def deadline_outcomes(deposits: DataFrame, fills: DataFrame, now: datetime) -> D
             AND unix_seconds(fill_time) <= exclusivity_deadline THEN 'exclusivity_breach'
         ELSE 'on_time'
     END"""
-    deposits = deposits.selectExpr("*", f"bigint({translate('chain', CHAIN_IDS)}) AS origin_chain_id")
-    return lookup_join(deposits, first_fills, key).selectExpr(
-        "chain", "tx_hash", "log_index", "deposit_id", "fill_time", "relayer", f"{outcome} AS outcome"
-    )
+    origin = f"bigint({translate('chain', CHAIN_IDS)}) AS origin_chain_id"
+    paired = lookup_join(deposits.selectExpr("*", origin), first_fills, key)
+    shown = ["chain", "tx_hash", "log_index", "deposit_id", "fill_time", "relayer"]
+    return paired.selectExpr(*shown, f"{outcome} AS outcome")

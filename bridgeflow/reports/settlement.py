@@ -12,6 +12,8 @@ from bridgeflow.operators.frames import aggregate
 from bridgeflow.operators.quantiles import quantile, ranked_values
 from bridgeflow.operators.running import Order, sum_before, with_quiet_days
 
+# An estimated quantile is off by at most one in so many of the group's rows.
+RANK_ACCURACY = 1000
 # One and five minutes, an hour, and one, three, seven and thirty days.
 SURVIVAL_HORIZONS = (60, 300, 3600, 86400, 259200, 604800, 2592000)
 
@@ -56,7 +58,7 @@ def latency_estimates(flows: DataFrame, percents: Sequence[int] = (50, 90, 99))
         flows.where(IS_COMPLETED),
         ["bridge_name", "source_chain"],
         completed="count(*)",
-        estimates=f"percentile_approx(time_to_fill_seconds, array({fractions}))",
+        estimates=f"percentile_approx(time_to_fill_seconds, array({fractions}), {RANK_ACCURACY})",
     )
     rows = ", ".join(f"{p}, completed, estimates[{index}]" for index, p in enumerate(percents))
     return sketched.selectExpr(
@@ -112,7 +114,8 @@ def survival_curve(
         ended="count(*)",
         filled=f"count_if({IS_COMPLETED})",
     )
-    steps = sum_before(durations, ["bridge_name"], Order.by_integer("duration"), "ended").selectExpr(
+    ranked = sum_before(durations, ["bridge_name"], Order.by_integer("duration"), "ended")
+    steps = ranked.selectExpr(
         "*",
         "1 - filled / (total - before) AS factor",
         f"explode(cast({literal(list(horizons))} AS array<bigint>)) AS horizon_seconds",

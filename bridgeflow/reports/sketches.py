@@ -16,6 +16,8 @@ from bridgeflow.sources.stored import Layout
 LOG2_SLOTS = 14
 # A frequent-items sketch that tracks this many items is off by under 0.03% of all rows.
 TRACKED_ITEMS = 10_000
+# Every scan task makes a sketch. They are merged in two steps, so that no task receives them all.
+_MERGER = "spark_partition_id() % 512 AS merger"
 
 DAILY_WALLET_SKETCHES = Layout(
     schemas.struct(bridge_name=schemas.STRING, report_day=schemas.DATE, wallets=schemas.BINARY),
@@ -57,9 +59,12 @@ def bridge_overlap(deposits: DataFrame) -> DataFrame:
 
     Each bridge is reduced to one theta sketch first; only those few rows are paired.
     """
-    sketches = aggregate(
-        by_wallet(deposits), ["bridge_name"], wallets=f"theta_sketch_agg(wallet, {LOG2_SLOTS})"
+    parts = aggregate(
+        by_wallet(deposits).selectExpr("*", _MERGER),
+        ["bridge_name", "merger"],
+        wallets=f"theta_sketch_agg(wallet, {LOG2_SLOTS})",
     )
+    sketches = aggregate(parts, ["bridge_name"], wallets=f"theta_union_agg(wallets, {LOG2_SLOTS})")
     listed = sketches.selectExpr("sort_array(collect_list(struct(*))) AS bridges")
     pairs = listed.selectExpr("bridges", "posexplode(bridges) AS (index, bridge)").selectExpr(
         "bridge.*", "explode(slice(bridges, index + 2, size(bridges))) AS other"
@@ -80,30 +85,34 @@ def heavy_emitters(raw_logs: DataFrame, registry: DataFrame, min_share: float =
     The cut lies a tenth below `min_share`, so that the sketch's error loses none of them.
     """
     cut = 0.9 * min_share
-    contract = "concat(length(chain), ':', chain, lower(address))"
-    counted = aggregate(
-        raw_logs.where("address IS NOT NULL"),
-        [],
-        all_rows="count(*)",
-        leaders=f"approx_top_k({contract}, {math.ceil(1 / cut)}, {TRACKED_ITEMS})",
+    # The sketch counts text; the leading length tells where the chain's name ends.
+    contract = "concat(length(chain), ':', chain, lower(address)) AS contract"
+    parts = aggregate(
+        raw_logs.where("address IS NOT NULL").selectExpr(contract, _MERGER),
+        ["merger"],
+        part_rows="count(*)",
+        sketch=f"approx_top_k_accumulate(contract, {TRACKED_ITEMS})",
     )
+    # Without a group, an empty partition would yield an empty sketch, which Spark cannot combine.
+    merged = aggregate(
+        parts,
+        ["true AS whole"],
+        all_rows="sum(part_rows)",
+        sketch=f"approx_top_k_combine(sketch, {TRACKED_ITEMS})",
+    )
+    leaders = f"inline(approx_top_k_estimate(sketch, {math.ceil(1 / cut)}))"
+    length, text = "int(split_part(item, ':', 1))", "substr(item, instr(item, ':') + 1)"
     heavy = (
-        counted.selectExpr("all_rows", "inline(leaders)")
+        merged.selectExpr("all_rows", leaders)
         .where(f"count >= all_rows * {cut}D")
         .selectExpr(
-            "int(split_part(item, ':', 1)) AS chain_length",
-            "substr(item, instr(item, ':') + 1) AS text",
+            f"left({text}, {length}) AS chain",
+            f"substr({text}, {length} + 1) AS address",
             "count AS estimated_rows",
         )
-        .selectExpr(
-            "left(text, chain_length) AS chain",
-            "substr(text, chain_length + 1) AS address",
-            "estimated_rows",
-        )
     )
     listed = registry.where("kind = 'contract'").selectExpr(
         "chain", "lower(entry) AS address", "true AS listed"
     )
-    return heavy.join(broadcast_if_small(listed.distinct()), ["chain", "address"], "left").selectExpr(
-        *heavy.columns, "listed IS TRUE AS registered"
-    )
+    found = heavy.join(broadcast_if_small(listed.distinct()), ["chain", "address"], "left")
+    return found.selectExpr(*heavy.columns, "listed IS TRUE AS registered")

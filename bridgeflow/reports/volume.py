@@ -42,12 +42,13 @@ def usd_values(enriched: DataFrame, quotes: DataFrame) -> DataFrame:
 
     An unknown token gets its price but no value, since its decimals are a guess.
     """
+    is_known = f"token_deposited_symbol != {UNKNOWN_SYMBOL}"
     deposits = enriched.selectExpr(
         *FLOW_KEY,
         "destination_chain",
         "deposit_timestamp",
         f"{coin_id('source_chain', 'token_deposited_address')} AS coin_id",
-        f"if(token_deposited_symbol != {UNKNOWN_SYMBOL}, amount_deposited_normalized, NULL) AS tokens",
+        f"if({is_known}, amount_deposited_normalized, NULL) AS tokens",
     )
     prices = quotes.where("price > 0 AND price < double('infinity')").selectExpr(
         "coin_id",
@@ -105,15 +106,13 @@ def chain_balances(flows: DataFrame, dimension: DataFrame) -> DataFrame:
         inflow=f"sum(if(enters, {tokens}, 0))",
         outflow=f"sum(if(enters, 0, {tokens}))",
     )
-    return daily.selectExpr(
-        "*",
-        "inflow - outflow AS net",
-        "sum(inflow - outflow) OVER (PARTITION BY chain, symbol ORDER BY report_day) AS cumulative_net",
+    return daily.selectExpr("*", "inflow - outflow AS net").selectExpr(
+        "*", "sum(net) OVER (PARTITION BY chain, symbol ORDER BY report_day) AS cumulative_net"
     )
 
 
 def payout_ratios(flows: DataFrame, dimension: DataFrame) -> DataFrame:
-    """The share of a deposit that arrives, per route, symbol and bridge, where no swap is involved."""
+    """The share of a deposit that arrives, per route, symbol and bridge; swaps are left out."""
     keys = ["source_chain", "destination_chain", "symbol", "bridge_name"]
     like_for_like = (
         with_both_tokens(flows.where(_BOTH_AMOUNTS), dimension)
@@ -146,13 +145,14 @@ def infer_decimals(flows: DataFrame, dimension: DataFrame) -> DataFrame:
         subset=["token_deposited", "token_received", "destination_chain"]
     )
     gained = "cast(rint(log10(double(amount_received) / double(amount_deposited))) AS bigint)"
+    vote = f"if(deposited.mapped, deposited.decimals + {gained}, received.decimals - {gained})"
     ballots = (
         with_both_tokens(comparable, dimension)
         .where("deposited.mapped != received.mapped")
         .selectExpr(
             "if(deposited.mapped, token_received, token_deposited) AS token_address",
             "lower(if(deposited.mapped, destination_chain, source_chain)) AS blockchain",
-            f"if(deposited.mapped, deposited.decimals + {gained}, received.decimals - {gained}) AS vote",
+            f"{vote} AS vote",
         )
     )
     return aggregate(

@@ -2,7 +2,7 @@
 
 from pyspark.sql import DataFrame
 
-from bridgeflow.functions.times import latest_first, utc_day, week_start
+from bridgeflow.functions.times import latest_first, seconds_between, utc_day, week_start
 from bridgeflow.ledger.feeds import distinct_events
 from bridgeflow.ledger.matching import IS_COMPLETED
 from bridgeflow.operators.frames import aggregate, top_per
@@ -16,7 +16,7 @@ SPIKE_FACTOR = 2
 
 def by_wallet(deposits: DataFrame) -> DataFrame:
     """The feed deposits that name their depositor, with that address in lower case as `wallet`."""
-    return deposits.where("user_address IS NOT NULL").selectExpr("*", "lower(user_address) AS wallet")
+    return deposits.selectExpr("*", "lower(user_address) AS wallet").where("wallet IS NOT NULL")
 
 
 def daily_deposit_counts(deposits: DataFrame) -> DataFrame:
@@ -34,7 +34,8 @@ def deposit_spikes(deposits: DataFrame) -> DataFrame:
     week = f"""OVER (PARTITION BY bridge_name, source_chain ORDER BY report_day
         ROWS BETWEEN {BASELINE_DAYS} PRECEDING AND 1 PRECEDING)"""
     is_whole = f"count(*) {week} = {BASELINE_DAYS}"
-    is_high = f"deposit_count >= {SPIKE_MIN_DEPOSITS} AND deposit_count > {SPIKE_FACTOR} * baseline_mean"
+    is_high = f"""deposit_count >= {SPIKE_MIN_DEPOSITS}
+        AND deposit_count > {SPIKE_FACTOR} * baseline_mean"""
     return days.selectExpr(
         "*",
         f"if({is_whole}, avg(deposit_count) {week}, NULL) AS baseline_mean",
@@ -78,12 +79,13 @@ def wallet_activity(flows: DataFrame) -> DataFrame:
 
 def profiles(flows: DataFrame) -> DataFrame:
     """`wallet_activity` with each wallet's longest pause between two deposits."""
-    flows = materialize(
-        flows.selectExpr("user_address", "bridge_name", "source_chain", "status", "deposit_timestamp")
-    )
+    needed = ["user_address", "bridge_name", "source_chain", "status", "deposit_timestamp"]
+    flows = materialize(flows.selectExpr(*needed))
     instants = flows.selectExpr("user_address AS wallet", "deposit_timestamp AS at").distinct()
-    steps = smallest_before(instants, ["wallet"], Order.by_time("at"), previous=latest_first("at"))
-    pauses = aggregate(steps, ["wallet"], pause=f"max(previous - {latest_first('at')}) DIV 1000000")
+    latest = f"struct({latest_first('at')}, at)"
+    steps = smallest_before(instants, ["wallet"], Order.by_time("at"), previous=latest)
+    pause = seconds_between("previous.at", "at")
+    pauses = aggregate(steps, ["wallet"], pause=f"max({pause})")
     return (
         wallet_activity(flows)
         .join(pauses, "wallet")

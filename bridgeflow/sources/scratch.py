@@ -34,7 +34,7 @@ def shared_folder(spark: SparkSession) -> str:
 
 
 def scratch_folder(spark: SparkSession) -> str:
-    """A new path in the shared folder. It lasts until its `scratch_scope` or the application ends."""
+    """A new path in the shared folder, kept until its `scratch_scope` or the application ends."""
     folder, made = OwnFolder(spark, shared_folder(spark)), _made_in_scope.get()
     if made is None:
         folder.remove_at_exit()

@@ -203,7 +203,7 @@ class StoredTable:
     def _affected_partitions(
         self, leaving: DataFrame, arriving: DataFrame
     ) -> tuple[list[str], dict[str, str]]:
-        """The labels of partitions that gain or lose rows, and the folders of those that only lose."""
+        """The labels of all partitions that change, and the folders of those that only lose."""
         partitions = self.layout.partitions
         moves = leaving.selectExpr(*partitions, "_path").unionByName(
             arriving.selectExpr(*partitions), allowMissingColumns=True

@@ -1,4 +1,4 @@
-"""Streaming aggregations over the feeds. Spark keeps the state and emits the groups that changed."""
+"""Streaming aggregations of the feeds. Spark keeps the state and emits the groups that change."""
 
 from dataclasses import dataclass
 from datetime import timedelta
@@ -50,7 +50,12 @@ SESSIONS = Layout(
 )
 _SESSION_SLOTS = Layout(
     schemas.struct(
-        wallet=STRING, slot=LONG, first_at=TIMESTAMP, last_at=TIMESTAMP, deposits=LONG, bridges=STRINGS
+        wallet=STRING,
+        slot=LONG,
+        first_at=TIMESTAMP,
+        last_at=TIMESTAMP,
+        deposits=LONG,
+        bridges=STRINGS,
     ),
     ["wallet", "slot"],
     DayPartition("day", "first_at"),
@@ -134,8 +139,9 @@ class WalletSessions(StreamingJob):
         )
 
     def apply(self, batch: DataFrame) -> None:
-        slots, wallets = self.warehouse.table("live/session_slots", _SESSION_SLOTS), batch.select("wallet")
+        slots = self.warehouse.table("live/session_slots", _SESSION_SLOTS)
         slots.merge(batch)
+        wallets = batch.select("wallet")
         self.table.synchronize(self._sessions(having_keys(slots.read(), wallets)), within=wallets)
 
     def _sessions(self, slots: DataFrame) -> DataFrame:

@@ -100,7 +100,7 @@ class LiveLedger(StreamingJob):
 
     def _history(self, name: str, batch: DataFrame, touched: DataFrame) -> DataFrame:
         """Keep the batch's rows of one stream, and return all rows of the touched transactions."""
-        layout = Layout(INPUT_SCHEMAS[name], partition_by=["chain"], cluster_by=["transaction_hash"])
+        layout = Layout(INPUT_SCHEMAS[name], partition_by=["chain"], cluster_by=touched.columns)
         kept = self.warehouse.table(f"live/{name}", layout)
         kept.append(batch.where(f"{name} IS NOT NULL").select(f"{name}.*"))
         return materialize(having_keys(kept.read(), touched))

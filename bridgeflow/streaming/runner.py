@@ -1,5 +1,6 @@
 """Starting streaming jobs, on a landing folder or on a replay of stored history."""
 
+from abc import ABC, abstractmethod
 from collections.abc import Callable, Sequence
 from dataclasses import dataclass
 from functools import partial
@@ -25,29 +26,29 @@ _STATE_ON_DISK = {
 
 
 @dataclass
-class StreamingJob:
-    """Keeps `table` current from the input tables named in `streams`; other inputs are static.
-
-    A subclass says how the streams are combined, in `transform`, and how one batch of the result
-    is merged into the stored tables, in `apply`.
-    """
+class StreamingJob(ABC):
+    """Keeps `table` current from the input tables named in `streams`; the others are static."""
 
     inputs: Inputs
     warehouse: Warehouse
 
     @property
+    @abstractmethod
     def streams(self) -> Sequence[str]:
-        raise NotImplementedError
+        """The names of the input tables that are read as streams."""
 
     @property
+    @abstractmethod
     def table(self) -> StoredTable:
-        raise NotImplementedError
+        """The job's result. Its checkpoint lies beside it."""
 
+    @abstractmethod
     def transform(self, streaming: Inputs) -> DataFrame:
-        raise NotImplementedError
+        """The streams combined into one streaming DataFrame."""
 
+    @abstractmethod
     def apply(self, batch: DataFrame) -> None:
-        raise NotImplementedError
+        """Merge one batch of that DataFrame into the stored tables, in a repeatable way."""
 
     def start(
         self, landing_dir: str, interval: str | None = None, max_files: int | None = None
@@ -58,7 +59,9 @@ class StreamingJob:
         works off what is there, `max_files` per batch, and ends.
         """
         spark = self.inputs.spark
-        reader = spark.readStream.options(**({"maxFilesPerTrigger": max_files} if max_files else {}))
+        reader = spark.readStream
+        if max_files:
+            reader = reader.option("maxFilesPerTrigger", max_files)
         sources = {
             name: reader.schema(INPUT_SCHEMAS[name]).parquet(f"{landing_dir}/{name}")
             for name in self.streams

@@ -49,6 +49,8 @@ DIRTY_WORDS = [
     "é".rjust(64, "0"),
     "0abc",
 ]
+FEED_TOKENS = [None, NATIVE_TOKEN, *map(address, ["usd", "usd", "gold", "junk", "pool"])]
+FURTHER_ENTRIES = [("contract", "listed"), ("contract", "across_spoke"), ("note", "usd")]
 DAYS = [-4, -2, 0, 10, 29, 30, 31, 45, 46, 47, 49, 50, 53, 55, 57, 59]
 OFFSETS = [0, 0, 0.5, 1, 1800, 1800.5, 3600, 3601, 7200, 7200]
 DELAYS = [0.01] * 12 + [-0.01, 2, 4, 9, 25]
@@ -76,8 +78,10 @@ class Hostile(random.Random):
             "feed_fills": fills,
             "coin_quotes": [self.quote() for _ in range(60)],
         }
-        repeated = {name: table + self.sample(table, len(table) // 20) for name, table in made.items()}
-        return self.configuration() | {n: self.sample(t, len(t)) for n, t in repeated.items()}
+        for table in made.values():
+            table += self.sample(table, len(table) // 20)
+            self.shuffle(table)
+        return self.configuration() | made
 
     def rarely[T](self, odd: T, usual: T) -> T:
         return odd if self.random() < 0.06 else usual
@@ -117,9 +121,10 @@ class Hostile(random.Random):
                 words[4] = address("stargate_v1_bridge")[2:].ljust(64, "0")
             case "BusDriven":
                 topics = []
+        emitters = EMITTERS.get(event, OTHER_EMITTERS)
         row = rows.log(
             event,
-            self.rarely(self.choice([None, "junk"]), self.choice(EMITTERS.get(event, OTHER_EMITTERS))),
+            self.rarely(self.choice([None, "junk"]), self.choice(emitters)),
             self.rarely(topics[: self.randrange(3)], topics),
             self.rarely(self.choice([None, words[: self.randrange(5)]]), words),
             index=self.rarely(self.choice([None, 0]), self.randrange(12)),
@@ -136,9 +141,13 @@ class Hostile(random.Random):
 
     def transaction(self, at: datetime, place: dict) -> dict:
         texts = [None, None, "12", "007", "", " 5", "5\n", "-5", "1e3", "9" * 38, "1" + "0" * 38]
-        row = rows.transaction(sender=self.choice(PARTIES), at=at, delivered=self.delivery(at), **place)
+        sender = self.choice(PARTIES)
+        row = rows.transaction(sender=sender, at=at, delivered=self.delivery(at), **place)
         value = dict(zip(row["value"], self.choices(texts, k=2), strict=True))
-        return row | {"value": self.rarely(None, value), "from_address": self.any_case(row["from_address"])}
+        return row | {
+            "value": self.rarely(None, value),
+            "from_address": self.any_case(row["from_address"]),
+        }
 
     def feeds(self) -> tuple[list[dict], list[dict]]:
         deposits, fills = [], []
@@ -158,8 +167,9 @@ class Hostile(random.Random):
         return deposits, fills
 
     def feed_event(self, transfer_id: str, at: datetime, wallet: str) -> dict:
-        token = self.choice([None, NATIVE_TOKEN, *map(address, ["usd", "usd", "gold", "junk", "pool"])])
-        amount = self.rarely(self.choice([0, 10**38 - 1]), self.randrange(10 ** self.randrange(1, 20)))
+        token = self.choice(FEED_TOKENS)
+        extreme = self.choice([0, 10**38 - 1])
+        amount = self.rarely(extreme, self.randrange(10 ** self.randrange(1, 20)))
         return rows.feed_event(
             self.rarely(None, transfer_id),
             at,
@@ -190,7 +200,7 @@ class Hostile(random.Random):
         tables["bridge_registry"] += [
             {"chain": chain, "kind": kind, "entry": address(name).upper()}
             for chain in ("ethereum", "arbitrum", "no'logs")
-            for kind, name in [("contract", "listed"), ("contract", "across_spoke"), ("note", "usd")]
+            for kind, name in FURTHER_ENTRIES
         ]
         tables["dim_tokens"] += [
             rows.token("usd", "Ethereum", "USD", 4),

@@ -80,7 +80,7 @@ def across_deposit(deposit_id: int, token: str = "usd", **place) -> dict:
 def across_fill(deposit_id: int, origin: int = 1, **place) -> dict:
     words = [address("usd"), address("usd"), 2_000_000, 1_900_000]
     place = {"tx": f"0xf{deposit_id}", "chain": "arbitrum", **place}
-    return log("AcrossFill", "across_spoke", [origin, deposit_id, address("relayer")], words, **place)
+    return log("AcrossFill", "across_spoke", [origin, deposit_id, address("bot")], words, **place)
 
 
 def transaction(

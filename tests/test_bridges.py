@@ -37,7 +37,7 @@ def test_an_order_is_paid_by_the_first_transfer_to_the_contract_or_else_natively
         transfer("fee", "ann", "broker", 1, index=0),
         transfer("usd", "ann", "debridge_source", 500, index=1),
         transfer("gold", "ann", "debridge_source", 2, index=2),
-        *(log("CreatedOrder", "debridge_source", index=3, tx=tx) for tx in ("0xt1", "0xt2", "0xt3")),
+        *(log("CreatedOrder", "debridge_source", index=3, tx=f"0xt{n}") for n in (1, 2, 3)),
     ]
     assert decoded(debridge.CREATED, logs, "tx_hash", "token_sent_address", "amount_sent") == [
         ("0xt1", address("usd"), 500),
@@ -58,7 +58,9 @@ def test_the_most_telling_stargate_send_is_repeated_for_each_nonce(decoded):
     logs = [
         log("SendCredits", "pool", words=[1, 2, 3, 4], index=0),
         log("Swap", "pool", words=[1, 2, 3, 4], index=1),
-        *(log("Packet", "relay", words=[0, 0, n << 192], index=2 + i) for i, n in enumerate([8, 8, 9])),
+        log("Packet", "relay", words=[0, 0, 8 << 192], index=2),
+        log("Packet", "relay", words=[0, 0, 8 << 192], index=3),
+        log("Packet", "relay", words=[0, 0, 9 << 192], index=4),
         log("SendCredits", "pool", words=[1, 2, 3, 4], tx="0xt2"),
     ]
     assert decoded(stargate_v1.SENT, logs, "nonce", "event_type", "amount_sent") == [
@@ -112,9 +114,8 @@ def test_a_new_bridge_needs_only_a_declaration(make_inputs):
     bridges = [Bridge("Ferry", "ferry", *sides)]
     logs = [log("BusRode", "usd", [4], [10]), log("BusDriven", "usd", [4], [9], chain="polygon")]
     flows = ledger_flows(all_legs(make_inputs(raw_logs=logs), bridges), bridges)
-    assert values(flows, "bridge_name", "correlation_id", "destination_chain", "amount_received") == [
-        ("Ferry", "4", "polygon", 9)
-    ]
+    columns = "bridge_name", "correlation_id", "destination_chain", "amount_received"
+    assert values(flows, *columns) == [("Ferry", "4", "polygon", 9)]
 
 
 def test_sifting_large_tables_does_not_change_the_ledger(spark, hostile_dir):

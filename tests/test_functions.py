@@ -11,7 +11,8 @@ from bridgeflow.functions.literals import literal
 
 EDGES = [0, 1, 2**63 - 1, 2**63, 2**64 - 1, 2**64, 10**38 - 1, 10**38, 2**128 - 1, 2**256 - 1]
 # Made-up corrupted words.
-MALFORMED = [None, "", " ", "0x", " 0x ", "0x0x1", "0x 1", "1 2", "-1", "+1", "1\n", "1_0", "zz", "é"]
+WITHOUT_DIGITS = [None, "", " ", "0x", " 0x "]
+MALFORMED = ["0x0x1", "0x 1", "1 2", "-1", "+1", "1\n", "1_0", "zz", "é"]
 
 
 def number(text: str | None, limit: int) -> int | None:
@@ -23,7 +24,8 @@ def number(text: str | None, limit: int) -> int | None:
 def test_hex_numbers_are_exact_or_null(spark, configure, ansi):
     configure({"spark.sql.ansi.enabled": ansi})
     numbers = EDGES + [random.Random(bits).getrandbits(bits) for bits in range(1, 140)]
-    texts = MALFORMED + [form.format(n) for n in numbers for form in ("{:064x}", "{:x}", " 0x{:x} ")]
+    texts = [form.format(n) for n in numbers for form in ("{:064x}", "{:x}", " 0x{:x} ")]
+    texts += WITHOUT_DIGITS + MALFORMED
     read = spark.createDataFrame([(text,) for text in texts], "hex string").selectExpr(
         "hex", abi.amount("hex"), abi.integer("hex"), abi.low_integer("hex")
     )

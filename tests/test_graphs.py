@@ -21,11 +21,12 @@ def several_partitions(configure):
 
 
 def test_components_of_a_long_path_a_hub_and_loners(spark, several_partitions):
-    names = [f"{number:03}" for number in range(600)] + ["é", "\U0001f600", "￿"]
+    names = [f"{number:03}" for number in range(600)] + ["é", "\U0001f600", "\uffff"]
     random.Random(3).shuffle(names)
     path, star = names[:400], names[400:]
     edges = [*zip(path, path[1:], strict=False), *((star[0], leaf) for leaf in star * 2)]
-    frame = spark.createDataFrame([*edges, ("x", "x"), ("y", None), (None, None)], "a string, b string")
+    edges += [("x", "x"), ("y", None), (None, None)]
+    frame = spark.createDataFrame(edges, "a string, b string")
     expected = {node: min(group) for group in (path, star, ["x"], ["y"]) for node in group}
     assert sorted(connected_components(frame).collect()) == sorted(expected.items())
 

@@ -49,10 +49,11 @@ def test_stuck_risk_ranks_and_is_calibrated(spark, folder, tmp_path):
 
 
 def test_the_forecast_beats_repeating_the_last_week(spark, folder):
-    counts = duck(folder, sql_for("activity_spikes")).to_pylist()
-    known = {(c["bridge_name"], c["source_chain"], c["report_day"]): c["deposit_count"] for c in counts}
+    counts = duck(folder, sql_for("activity_spikes")).to_pandas()
+    known = counts.set_index(["bridge_name", "source_chain", "report_day"]).deposit_count.to_dict()
+    forecasts = queries.deposit_count_forecast(spark, folder).collect()
     error = naive_error = 0
-    for bridge, chain, when, actual, forecast in queries.deposit_count_forecast(spark, folder).collect():
+    for bridge, chain, when, actual, forecast in forecasts:
         assert actual == known.get((bridge, chain, when), 0)
         error += abs(actual - forecast)
         last_week = date(2026, 9, 14) + timedelta(when.weekday())
@@ -98,7 +99,8 @@ def test_planted_anomalies_get_the_highest_scores(spark, make_inputs):
         fills.append(feed_event(name, day(1, seconds=wait), raw_amount=Decimal(int(size * payout))))
     deposits.append(feed_event("route", day(1), raw_amount=None, destination_chain=None))
     inputs = make_inputs(feed_deposits=deposits, feed_fills=fills)
-    scores = queries.flow_anomaly_scores(spark, inputs.folder).toPandas().set_index("correlation_id")
+    scores = queries.flow_anomaly_scores(spark, inputs.folder).toPandas()
+    scores = scores.set_index("correlation_id")
     assert np.isfinite(scores.anomaly_score).all()
     assert set(scores.anomaly_score.nlargest(3).index) == set(planted)
     assert list(scores.main_reason[[*planted, "route"]]) == [*planted, "route"]

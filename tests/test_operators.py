@@ -45,9 +45,9 @@ def test_lookup_join_lets_spark_split_a_hot_key(spark, configure):
 
 def test_only_small_tables_are_broadcast(spark, configure):
     configure(NO_AUTOMATIC_BROADCAST)
-    rows = spark.range(10)
-    assert "Broadcast" in final_plan(rows.join(broadcast_if_small(spark.range(5)), "id"))
-    assert "Broadcast" not in final_plan(rows.join(broadcast_if_small(spark.range(3_000_000)), "id"))
+    rows, small, large = spark.range(10), spark.range(5), spark.range(3_000_000)
+    assert "Broadcast" in final_plan(rows.join(broadcast_if_small(small), "id"))
+    assert "Broadcast" not in final_plan(rows.join(broadcast_if_small(large), "id"))
 
 
 @pytest.mark.parametrize(("words", "at_most"), [(1, 20_000), (64, 600), (1 << 20, 201)])
@@ -91,7 +91,8 @@ def test_quantiles_equal_numpy(spark, configure, kind):
     pairs = [(name, value) for name, group in groups.items() for value in [*group, None]]
     rows = spark.createDataFrame(pairs, "name string, x bigint").selectExpr("name", f"{kind}(x) x")
     measures = {f"p{percent}": quantile(percent) for percent in (0, 1, 50, 90, 100)}
-    for name, *found in aggregate(ranked_values(rows, ["name"], "x"), ["name"], **measures).collect():
+    ranked = ranked_values(rows, ["name"], "x")
+    for name, *found in aggregate(ranked, ["name"], **measures).collect():
         assert found == pytest.approx(np.percentile(groups[name], [0, 1, 50, 90, 100]))
 
 
@@ -109,12 +110,12 @@ def test_best_offer_equals_brute_force(spark, forward, inclusive):
         return table.selectExpr("key", "timestamp_seconds(second) AS at", name)
 
     def expected(key, second):
-        distances = [((t - second) * (1 if forward else -1), n) for k, t, n in offers if k and k == key]
+        sign = 1 if forward else -1
+        distances = [((t - second) * sign, n) for k, t, n in offers if k and k == key]
         return min((n for d, n in distances if d > 0 or (inclusive and d == 0)), default=None)
 
-    found = best_offer(
-        frame(asks, "ask"), frame(offers, "offer"), ["key"], ["at"], forward=forward, inclusive=inclusive
-    )
+    tables = frame(asks, "ask"), frame(offers, "offer")
+    found = best_offer(*tables, ["key"], ["at"], forward=forward, inclusive=inclusive)
     assert dict(values(found, "ask", "offer")) == {n: expected(key, t) for key, t, n in asks}
 
 

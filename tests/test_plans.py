@@ -7,6 +7,7 @@ import pytest
 
 from bridgeflow import cli
 from bridgeflow.bridges import ACROSS, BRIDGES, DEBRIDGE
+from bridgeflow.functions.chains import NATIVE_TOKEN
 from bridgeflow.ledger.staging import staged_logs
 from bridgeflow.operators.assertions import DataTestFailure
 from bridgeflow.plans import feeds, layers
@@ -21,7 +22,7 @@ from tests.compare import assert_same_rows, data_files, duck, values
 from tests.rows import across_deposit, across_fill, address, day, log, transaction
 
 
-def test_an_incremental_run_keeps_to_its_windows_and_a_repeat_writes_nothing(make_inputs, warehouse):
+def test_a_run_keeps_to_its_windows_and_a_repeat_writes_nothing(make_inputs, warehouse):
     late = day(55)
     inputs = make_inputs(
         raw_logs=[
@@ -96,7 +97,8 @@ def test_decoding_only_the_relevant_logs_gives_the_same_tables(spark, hostile_di
     DailyRun(inputs, warehouse, NOW).run(stop_after="merge_flows")
     ledger = f"""SELECT * REPLACE (coalesce(destination_chain, 'unknown') AS destination_chain)
         FROM ({sql_for("unified_bridge_flows_incremental")})"""
-    flows = f"({sql_for('protocol_flows_incremental')}) UNION ALL ({sql_for('flow_allbridge_merge')})"
+    flows = f"""({sql_for("protocol_flows_incremental")})
+        UNION ALL ({sql_for("flow_allbridge_merge")})"""
     assert_same_rows(warehouse.ledger.read(), duck(hostile_dir, ledger))
     assert_same_rows(warehouse.read_flows(BRIDGES), duck(hostile_dir, flows))
 
@@ -133,12 +135,13 @@ def test_a_backfill_reaches_every_stored_layer(make_inputs, warehouse):
 
 def test_a_missing_token_dimension_counts_as_empty(spark, make_inputs, warehouse):
     flows = spark.createDataFrame(
-        [(address("usd"), "ethereum", None, None)],
-        "token_deposited string, source_chain string, token_received string, destination_chain string",
+        [(address("usd"), "ethereum", NATIVE_TOKEN, "arbitrum")],
+        ["token_deposited", "source_chain", "token_received", "destination_chain"],
     )
     for _ in range(2):
         layers.extend_tokens(make_inputs(), warehouse, flows)
-    assert values(warehouse.tokens.read(), "token_address", "origin") == [(address("usd"), "default")]
+    stored = warehouse.tokens.read()
+    assert values(stored, "token_address", "origin") == [(address("usd"), "default")]
 
 
 def flow_key(row: dict) -> tuple:
@@ -159,7 +162,8 @@ def replay_feed_runs(folder: str, run_times) -> dict[tuple, dict]:
             old, at = table.get(flow_key(row)), row["deposit_timestamp"]
             awaited = old and old["status"] == "PENDING"
             rechecked = awaited and min(at, old["deposit_timestamp"]) >= now - RECHECK
-            if (mark is None or at >= mark - OVERLAP or rechecked) and (not old or old | row != old):
+            is_due = mark is None or at >= mark - OVERLAP or rechecked
+            if is_due and (not old or old | row != old):
                 table[flow_key(row)] = row | {"changed_at": now}
     return table
 

@@ -34,10 +34,11 @@ def test_active_wallets_by_day_and_over_any_range(deposits):
 def test_overlap_of_every_pair_of_bridges(deposits):
     exact = {("a", "b"): (130_000, 30_000), ("a", "c"): (80_003, 0), ("b", "c"): (80_003, 0)}
     found = {row[:2]: row[2:] for row in sketches.bridge_overlap(deposits).collect()}
-    assert found == {pair: pytest.approx(sizes, abs=0.05 * sizes[0]) for pair, sizes in exact.items()}
+    assert found == {pair: pytest.approx(n, abs=0.05 * n[0]) for pair, n in exact.items()}
 
 
-def test_heavy_emitters_stand_out_from_a_long_tail(spark):
+def test_heavy_emitters_stand_out_from_a_long_tail(spark, configure):
+    configure({"spark.sql.adaptive.coalescePartitions.enabled": "false"})
     emitter = """CASE WHEN id % 1000 < 300 THEN 'HOT' WHEN id % 1000 < 305 THEN 'warm'
         WHEN id % 1000 < 308 THEN 'cool' ELSE string(id) END"""
     logs = spark.range(300_000).selectExpr(
@@ -48,6 +49,7 @@ def test_heavy_emitters_stand_out_from_a_long_tail(spark):
         ("a:b", "hot", pytest.approx(90_000, abs=300), False),
         ("a:b", "warm", pytest.approx(1500, abs=300), True),
     ]
+    assert sketches.heavy_emitters(logs.where("address IS NULL"), registry).isEmpty()
 
 
 def test_latency_estimates_are_within_one_percent_of_their_rank(spark, data_dir):
