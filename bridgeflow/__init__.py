@@ -1,3 +1 @@
 """A reconciled ledger of token transfers between blockchains, built with Spark from raw logs."""
-
-__version__ = "0.1.0"

@@ -20,7 +20,8 @@ from bridgeflow.sources.chain_config import ROLES
 from bridgeflow.sources.inputs import Inputs
 from bridgeflow.sources.scratch import materialize
 
-type Outputs = Mapping[Decoder, Mapping[str, str]]
+# For each decoder, the SQL of every output column.
+Outputs = Mapping[Decoder, Mapping[str, str]]
 
 _LOG_COLUMNS = {
     "chain": "chain",
@@ -83,10 +84,8 @@ def logs_for(inputs: Inputs, staged: DataFrame, decoders: Iterable[Decoder]) ->
 
 def rows_of_interest(inputs: Inputs, raw_logs: DataFrame, bridges: Iterable[Bridge]) -> DataFrame:
     """The raw rows, unchanged, that are registered or could be a sibling that `bridges` ask for."""
-    siblings = [s for bridge in bridges for d in bridge.decoders for s in d.raw_siblings]
-    flagged = inputs.config.with_registered_flag(raw_logs.selectExpr("*", "struct(*) AS raw"))
-    logs = _labelled(inputs, normalized(flagged, "registered", "raw"))
-    return logs.where(f"registered OR {_any_event(siblings)}").selectExpr("raw.*")
+    decoders = [decoder for bridge in bridges for decoder in bridge.decoders]
+    return _raw_rows_where(inputs, raw_logs, f"registered OR {_any_sibling(decoders)}")
 
 
 def _leg_columns(bridge: Bridge, kind: str, side: Side) -> dict[str, str]:
@@ -120,11 +119,7 @@ def _decode_all(inputs: Inputs, staged: DataFrame, outputs: Outputs) -> DataFram
     if sift or read_repeatedly:
         staged = materialize(logs_for(inputs, staged, outputs))
     if sift:
-        sieve = KeySieve(logs_for(inputs, staged, raw_readers).selectExpr(*TRANSACTION_KEY))
-        inputs = inputs.with_tables(
-            raw_logs=sieve.sift(inputs["raw_logs"]),
-            raw_transactions=sieve.sift(inputs["raw_transactions"]),
-        )
+        inputs = _sifted(inputs, staged, raw_readers)
     staged = _labelled(inputs, staged)
     parts = []
     if alone:
@@ -134,6 +129,21 @@ def _decode_all(inputs: Inputs, staged: DataFrame, outputs: Outputs) -> DataFram
     return union_all(parts)
 
 
+def _sifted(inputs: Inputs, staged: DataFrame, decoders: Sequence[Decoder]) -> Inputs:
+    """The raw tables without most rows of transactions that `decoders` have no log in.
+
+    A repeat reads the siblings again, so then they are kept, to scan the raw logs only once.
+    """
+    sieve = KeySieve(logs_for(inputs, staged, decoders).selectExpr(*TRANSACTION_KEY))
+    logs = sieve.sift(inputs.since_start("raw_logs"))
+    passes = sum(d.repeat is not None for d in decoders) + any(d.siblings for d in decoders)
+    if passes > 1:
+        logs = materialize(_raw_rows_where(inputs, logs, _any_sibling(decoders)))
+    if any(d.needs_transaction for d in decoders):
+        inputs = inputs.with_tables(raw_transactions=sieve.sift(inputs["raw_transactions"]))
+    return inputs.with_tables(raw_logs=logs)
+
+
 def _read_fields(logs: DataFrame, outputs: Outputs) -> DataFrame:
     """Apply each log's own decoder: its requirement, its fields, and its rule against repeats."""
     accepted = logs.where(_per_decoder({d: d.requirement for d in outputs}))
@@ -227,5 +237,16 @@ def _any_event(patterns: Sequence[LogPattern]) -> str:
     return " OR ".join([one_of("event_name", events), *others])
 
 
+def _any_sibling(decoders: Iterable[Decoder]) -> str:
+    return _any_event([sibling for decoder in decoders for sibling in decoder.raw_siblings])
+
+
+def _raw_rows_where(inputs: Inputs, raw_logs: DataFrame, condition: str) -> DataFrame:
+    """The raw rows, unchanged, that meet a condition on their labelled form or on `registered`."""
+    flagged = inputs.config.with_registered_flag(raw_logs.selectExpr("*", "struct(*) AS raw"))
+    logs = _labelled(inputs, normalized(flagged, "registered", "raw"))
+    return logs.where(condition).selectExpr("raw.*")
+
+
 def _labelled(inputs: Inputs, logs: DataFrame) -> DataFrame:
     return inputs.config.with_roles(inputs.config.with_event_names(logs))

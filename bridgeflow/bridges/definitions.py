@@ -53,6 +53,7 @@ class Sibling(LogPattern):
         return f"{self.name}.address"
 
     def topic_address(self, index: int) -> str:
+        """The address in topic 1 or 2; a sibling carries no other topics."""
         return abi.topic_address(f"{self.name}.topic{index}")
 
     def word(self, index: int) -> str:

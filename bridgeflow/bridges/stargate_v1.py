@@ -3,7 +3,6 @@
 from bridgeflow.bridges.definitions import (
     FIRST_TRANSFER,
     NATIVE,
-    PAYEE,
     SENDER,
     Amount,
     Bridge,

@@ -9,7 +9,7 @@ MICROSECOND = timedelta(microseconds=1)
 # A brace is escaped so that Spark does not take "${...}" for one of its settings.
 _ESCAPES = str.maketrans({"\\": "\\\\", "'": "\\'", "{": "\\{"})
 
-type Value = str | int | datetime | list[Value] | None
+Value = str | int | datetime | list | None
 
 
 def literal(value: Value) -> str:

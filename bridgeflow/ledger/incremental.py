@@ -1,6 +1,6 @@
 """Which rows an incremental run merges, and which input it must look at to get them right."""
 
-from collections.abc import Sequence
+from collections.abc import Collection, Sequence
 from dataclasses import dataclass
 from datetime import datetime
 from typing import Self
@@ -74,16 +74,20 @@ def _awaits_fill(recheck_from: datetime) -> str:
 
 
 def logs_behind(
-    windows: Sequence[MergeWindow], inputs: Inputs, staged: DataFrame, bridges: Sequence[Bridge]
+    windows: Sequence[MergeWindow],
+    inputs: Inputs,
+    staged: DataFrame,
+    bridges: Sequence[Bridge],
+    in_full: Collection[Bridge] = (),
 ) -> DataFrame:
     """The staged logs that can bear on a row inside one of `windows`.
 
     Ids are reused and fills may precede their deposit, so time alone does not tell. Kept is every
-    transaction, of any age, that states the id of a recent log or of a pending transfer. A bridge
-    that is always recomputed, or whose logs do not state their id, keeps all its transactions.
+    transaction, of any age, that states the id of a recent log or of a pending transfer. The
+    bridges `in_full`, and those whose flows do not follow from the stated ids, keep all of theirs.
     """
     is_recent = f"block_timestamp >= {literal(min(window.recent_from for window in windows))}"
-    whole = [b.name for b in bridges if b.flow_per_transaction or not b.states_ids]
+    whole = [b.name for b in bridges if b in in_full or b.flow_per_transaction or not b.states_ids]
     logs = materialize(stated_ids(inputs, staged, bridges))
     open_ids = union_all(
         [logs.where(is_recent).selectExpr(*TRANSFER_ID), *(w.pending_ids for w in windows)]

@@ -42,12 +42,14 @@ def train_segments(features: DataFrame, segments: int = SEGMENTS) -> PipelineMod
     scaling = [assembler, scaler.fit(assembler.transform(features))]
     distinct = materialize(aggregate(features, list(_FEATURES), wallets="count(*)"))
     points = PipelineModel(scaling).transform(distinct)
-    if distinct.count() == 1:
-        # KMeans fails with a single centre, so it gets a second point that stands for no wallet.
-        points = points.union(points.withColumn("features", points.unscaled))
+    # KMeans needs at least two centres and as many distinct points. If all wallets are alike, a
+    # second point is added that none of them is near.
+    centres = min(segments, distinct.count())
+    if centres == 1:
+        centres, points = 2, points.union(points.withColumn("features", points.unscaled))
 
     def cluster(seed: int) -> KMeansModel:
-        kmeans = KMeans(k=segments, seed=seed, weightCol="wallets", predictionCol="segment")
+        kmeans = KMeans(k=centres, seed=seed, weightCol="wallets", predictionCol="segment")
         return kmeans.fit(points)
 
     fits = concurrently(features.sparkSession, [partial(cluster, seed) for seed in range(STARTS)])

@@ -30,33 +30,6 @@ from bridgeflow.sources.scratch import materialize
 from bridgeflow.sources.stored import StoredTable
 
 
-class FlowTarget:
-    """A stored flow table together with the window of it that this run may change.
-
-    A table that is not `windowed`, or is still empty, takes every candidate.
-    """
-
-    def __init__(
-        self, table: StoredTable, now: datetime, full_refresh: bool = False, windowed: bool = True
-    ):
-        self.table = table
-        self.full_refresh = full_refresh
-        self.windowed = windowed
-        self.window = MergeWindow.of(table, now) if windowed and not full_refresh else None
-
-    def store(self, candidates: DataFrame, settled_before: datetime | None = None) -> None:
-        """Merge `candidates`; a key stored with a deposit before `settled_before` keeps its row."""
-        if self.window:
-            candidates = self.window.changes(candidates)
-            if settled_before:
-                settled = self.table.read(until=settled_before)
-                candidates = without_keys_of(materialize(candidates), settled, FLOW_KEY)
-        if self.full_refresh:
-            self.table.replace(candidates)
-        else:
-            self.table.merge(candidates)
-
-
 def update_staged_logs(inputs: Inputs, warehouse: Warehouse, full_refresh: bool = False) -> None:
     """Stage from the start date, or from three days behind each chain's newest stored log."""
     table = warehouse.staged_logs
@@ -78,6 +51,24 @@ def set_aside_keyless_logs(warehouse: Warehouse, rows: DataFrame) -> None:
     warehouse.set_aside("logs", rows.where(f"NOT ({HAS_KEY})"), "no_log_key", "block_timestamp")
 
 
+@dataclass(frozen=True)
+class FlowTarget:
+    """A stored table with the flows of `bridges`. Without a `window` it takes every candidate."""
+
+    table: StoredTable
+    bridges: Sequence[Bridge]
+    window: MergeWindow | None
+
+    def merge(self, candidates: DataFrame, settled_before: datetime | None = None) -> None:
+        """Merge `candidates`; a key stored with a deposit before `settled_before` keeps its row."""
+        if self.window:
+            candidates = self.window.changes(candidates)
+            if settled_before:
+                settled = self.table.read(until=settled_before)
+                candidates = without_keys_of(materialize(candidates), settled, FLOW_KEY)
+        self.table.merge(candidates)
+
+
 @dataclass(frozen=True)
 class FlowUpdate:
     """Decodes once, then brings the flow tables and the ledger up to date side by side.
@@ -106,32 +97,37 @@ class FlowUpdate:
         """Update from `staged` logs, by default the stored ones."""
         inputs, targets, horizon = self.inputs, self._targets(), None
         staged = self.warehouse.staged_logs.read() if staged is None else staged
-        windows = [target.window for target in targets if target.windowed]
-        if windows and all(windows):
+        windows = [target.window for target in targets if target.window]
+        if windows and all(target.table.exists() for target in targets):
             if inputs.is_large("raw_logs"):
-                staged = logs_behind(windows, inputs, staged, self.bridges)
+                in_full = [bridge for t in targets if not t.window for bridge in t.bridges]
+                staged = logs_behind(windows, inputs, staged, self.bridges, in_full)
             if self.lookback is not None:
                 horizon = min(window.begins for window in windows) - self.lookback
                 inputs = inputs.starting(max(horizon, inputs.start_date))
 
         legs = materialize(decode_legs(inputs, staged, self.bridges))
-        writes = [
-            partial(target.store, rows, horizon)
-            for target, rows in zip(targets, self._candidates(legs), strict=True)
-        ]
-        writes.append(partial(set_aside_unidentified_legs, self.warehouse, legs))
+        writes = [partial(set_aside_unidentified_legs, self.warehouse, legs)]
+        for target, rows in zip(targets, self._candidates(legs), strict=True):
+            if self.full_refresh:
+                writes.append(partial(target.table.replace, rows))
+            else:
+                writes.append(partial(target.merge, rows, horizon))
         concurrently(inputs.spark, writes)
 
     def _targets(self) -> list[FlowTarget]:
+        def target(table: StoredTable, bridges: Sequence[Bridge], windowed: bool) -> FlowTarget:
+            has_window = windowed and not self.full_refresh
+            window = MergeWindow.of(table, self.now) if has_window else None
+            return FlowTarget(table, bridges, window)
+
         stored = self.warehouse
-        bridges = self.bridges if self.per_bridge else ()
-        tables = [(stored.flows(bridge), not bridge.flow_per_transaction) for bridge in bridges]
-        if self.ledger:
-            tables.append((stored.ledger, True))
         opening = [
-            partial(FlowTarget, table, self.now, self.full_refresh, windowed)
-            for table, windowed in tables
+            partial(target, stored.flows(bridge), [bridge], not bridge.flow_per_transaction)
+            for bridge in (self.bridges if self.per_bridge else ())
         ]
+        if self.ledger:
+            opening.append(partial(target, stored.ledger, self.bridges, True))
         return concurrently(stored.spark, opening)
 
     def _candidates(self, legs: DataFrame) -> Iterator[DataFrame]:
@@ -164,6 +160,10 @@ def extend_tokens(inputs: Inputs, warehouse: Warehouse, flows: DataFrame) -> Non
 
 def update_enriched(warehouse: Warehouse, now: datetime, full_refresh: bool = False) -> None:
     """Enrich the stored ledger from the stored dimension, reading only the days that can change."""
-    target = FlowTarget(warehouse.enriched, now, full_refresh)
-    ledger = warehouse.ledger.read(since=target.window and target.window.begins)
-    target.store(tokens.enrich(ledger, warehouse.tokens.read()))
+    table, dimension = warehouse.enriched, warehouse.tokens.read()
+    window = None if full_refresh else MergeWindow.of(table, now)
+    if window:
+        recent = warehouse.ledger.read(since=window.begins)
+        table.merge(window.changes(tokens.enrich(recent, dimension)))
+    else:
+        table.replace(tokens.enrich(warehouse.ledger.read(), dimension))

@@ -76,7 +76,7 @@ class LiveFeedFlows(StreamingJob):
 class StuckAlerts(LiveFeedFlows):
     """Keeps the feed flows, and an alert for each one that is unfilled `limit` after its deposit.
 
-    The clock is the latest block time seen. A batch judges the flows it changed and those that
+    The clock is the latest block time seen. A batch looks at the flows it changed and those that
     fell due since the batch before, so it reads only a few days of the flow table.
     """
 
@@ -95,8 +95,8 @@ class StuckAlerts(LiveFeedFlows):
         alerts, due_before = self.table, clock - self.limit
         checked = alerts.folder.read_text(_CHECKED_UNTIL)
         since = datetime.fromisoformat(checked) if checked else None
-        judged = flows.unionByName(self.warehouse.feed_flows.read(since, until=due_before))
-        alerts.merge(self._alerts(judged, due_before), replacing=judged.selectExpr(*FLOW_KEY))
+        examined = flows.unionByName(self.warehouse.feed_flows.read(since, until=due_before))
+        alerts.merge(self._alerts(examined, due_before), replacing=examined.select(*FLOW_KEY))
         alerts.folder.write_text(_CHECKED_UNTIL, due_before.isoformat())
 
     def _alerts(self, flows: DataFrame, due_before: datetime) -> DataFrame:

@@ -83,7 +83,7 @@ class Hostile(random.Random):
             self.shuffle(table)
         return self.configuration() | made
 
-    def rarely[T](self, odd: T, usual: T) -> T:
+    def rarely(self, odd, usual):
         return odd if self.random() < 0.06 else usual
 
     def any_case(self, text: str | None) -> str | None:

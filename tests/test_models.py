@@ -88,6 +88,13 @@ def test_segments_explain_most_of_the_variation(spark, folder):
     assert (wallets.groupby("segment").wallet.transform("size") == wallets.segment_size).all()
 
 
+def test_fewer_kinds_of_wallet_than_segments(spark, make_inputs):
+    flow_counts = {"ann": 1, "bob": 1, "cy": 2, "dee": 9}
+    deposits = [feed_event(f"{w}{i}", day(1), w) for w, n in flow_counts.items() for i in range(n)]
+    segments = queries.wallet_segments(spark, make_inputs(feed_deposits=deposits).folder)
+    assert values(segments, "flow_count", "segment_size") == [(1, 2), (1, 2), (2, 1), (9, 1)]
+
+
 def test_planted_anomalies_get_the_highest_scores(spark, make_inputs):
     dice, deposits, fills = random.Random(5), [], []
     # Made-up exploits among ordinary transfers, named after what is wrong with them.

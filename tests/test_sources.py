@@ -6,11 +6,14 @@ from unittest.mock import Mock
 import pytest
 
 from bridgeflow import schemas
+from bridgeflow.functions.abi import native_text
+from bridgeflow.functions.times import seconds_between
 from bridgeflow.plans.maintenance import load_tokens
+from bridgeflow.sources.per_chain import combine_chains
 from bridgeflow.sources.scratch import materialize, scratch_scope, shared_folder
 from bridgeflow.sources.stored import DayPartition, Layout, StoredTable
 from tests.compare import data_files, values
-from tests.rows import day
+from tests.rows import day, transaction
 
 SCHEMA = schemas.struct(
     id=schemas.LONG, chain=schemas.STRING, at=schemas.TIMESTAMP, note=schemas.STRING
@@ -120,6 +123,17 @@ def test_a_folder_of_other_data_is_never_taken_over(spark, tmp_path, rows):
     assert spark.read.parquet(path).count() == 3
 
 
+def test_tables_of_single_chains_are_combined(spark):
+    full = spark.createDataFrame([transaction()], schemas.RAW_TRANSACTION)
+    bare = full.drop("chain", "ingested_at", "value").selectExpr("*", "120.000BD AS value")
+    combined = combine_chains("raw_transactions", {"ethereum": bare, "polygon": full})
+    delay = seconds_between("block_timestamp", "ingested_at")
+    assert values(combined, "chain", native_text("value"), delay) == [
+        ("ethereum", "120", 0),
+        ("polygon", "7", 60),
+    ]
+
+
 def test_scratch_lives_in_the_shared_folder_until_its_scope_ends(spark):
     shared = Path(spark.conf.get("spark.checkpoint.dir"))
     before = set(shared.iterdir())
