@@ -14,7 +14,7 @@ from bridgeflow.bridges.logs import HAS_KEY, NEWEST_FIRST, normalized
 from bridgeflow.functions import abi
 from bridgeflow.functions.literals import choose, first_known, literal, named, one_of
 from bridgeflow.operators.frames import aggregate, first_per, union_all
-from bridgeflow.operators.joins import KEY_HASH, KeySieve, with_key_hash
+from bridgeflow.operators.joins import KEY_HASH, estimated_bytes, having_keys, with_key_hash
 from bridgeflow.schemas import LEG, LOG_KEY, TRANSACTION_KEY, conform
 from bridgeflow.sources.chain_config import ROLES
 from bridgeflow.sources.inputs import Inputs
@@ -36,6 +36,9 @@ _AGE = ", ".join(NEWEST_FIRST)
 _SIBLING = f"struct(log_index, {_AGE}, address, topic1, topic2, data)"
 _TRANSACTION = f"struct({_AGE}, from_address, {abi.native_text('value')} AS value)"
 
+# Staged logs count as few below this share of the raw logs' size.
+_KEEP_SHARE = 0.1
+
 
 def decode(inputs: Inputs, staged: DataFrame, decoder: Decoder) -> DataFrame:
     """The rows of one decoder: where the log stands, followed by all its fields."""
@@ -114,12 +117,12 @@ def _decode_all(inputs: Inputs, staged: DataFrame, outputs: Outputs) -> DataFram
     alone = {d: columns for d, columns in outputs.items() if d.reads_log_alone}
     joined = {d: columns for d, columns in outputs.items() if d not in alone}
     raw_readers = [d for d in joined if d.reads_raw_tables]
-    sift = bool(raw_readers) and inputs.is_large("raw_logs")
+    narrow = bool(raw_readers) and inputs.is_large("raw_logs")
     read_repeatedly = (joined and len(outputs) > 1) or any(d.staged_siblings for d in joined)
-    if sift or read_repeatedly:
+    if narrow or read_repeatedly:
         staged = materialize(logs_for(inputs, staged, outputs))
-    if sift:
-        inputs = _sifted(inputs, staged, raw_readers)
+    if narrow:
+        inputs = _narrowed(inputs, staged, raw_readers)
     staged = _labelled(inputs, staged)
     parts = []
     if alone:
@@ -129,19 +132,23 @@ def _decode_all(inputs: Inputs, staged: DataFrame, outputs: Outputs) -> DataFram
     return union_all(parts)
 
 
-def _sifted(inputs: Inputs, staged: DataFrame, decoders: Sequence[Decoder]) -> Inputs:
-    """The raw tables without most rows of transactions that `decoders` have no log in.
+def _narrowed(inputs: Inputs, staged: DataFrame, decoders: Sequence[Decoder]) -> Inputs:
+    """The raw tables cut down to about the transactions in which `decoders` have a log.
 
-    A repeat reads the siblings again, so then they are kept, to scan the raw logs only once.
+    A repeat reads the siblings again. If they are few, keeping them is cheaper than another scan.
     """
-    sieve = KeySieve(logs_for(inputs, staged, decoders).selectExpr(*TRANSACTION_KEY))
-    logs = sieve.sift(inputs.since_start("raw_logs"))
-    passes = sum(d.repeat is not None for d in decoders) + any(d.siblings for d in decoders)
-    if passes > 1:
-        logs = materialize(_raw_rows_where(inputs, logs, _any_sibling(decoders)))
+    wanted = logs_for(inputs, staged, decoders).selectExpr(*TRANSACTION_KEY)
+    tables = {
+        "raw_logs": _raw_rows_where(inputs, inputs.since_start("raw_logs"), _any_sibling(decoders))
+    }
     if any(d.needs_transaction for d in decoders):
-        inputs = inputs.with_tables(raw_transactions=sieve.sift(inputs["raw_transactions"]))
-    return inputs.with_tables(raw_logs=logs)
+        tables["raw_transactions"] = inputs.since_start("raw_transactions")
+    tables = {name: having_keys(rows, wanted, exact=False) for name, rows in tables.items()}
+    passes = sum(d.repeat is not None for d in decoders) + any(d.siblings for d in decoders)
+    are_few = estimated_bytes(staged) < _KEEP_SHARE * estimated_bytes(inputs["raw_logs"])
+    if passes > 1 and are_few:
+        tables["raw_logs"] = materialize(tables["raw_logs"])
+    return inputs.with_tables(**tables)
 
 
 def _read_fields(logs: DataFrame, outputs: Outputs) -> DataFrame:

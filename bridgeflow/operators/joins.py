@@ -8,19 +8,20 @@ from pyspark.sql import functions as F
 from bridgeflow.operators.frames import aggregate
 
 BROADCAST_LIMIT_BYTES = 16 << 20
-SIEVE_WORDS = 1 << 21
+# A Bloom filter of this many words stays selective for about a gigabyte of keys.
+BLOOM_WORDS = 1 << 21
+BLOOM_LIMIT_BYTES = 1 << 30
 KEY_HASH = "_key_hash"
 
 
-def is_small(frame: DataFrame, limit_bytes: int = BROADCAST_LIMIT_BYTES) -> bool:
-    """Whether the planner, going by the size of the files behind `frame`, finds it small."""
-    estimate = frame._jdf.queryExecution().optimizedPlan().stats().sizeInBytes()
-    return int(str(estimate)) <= limit_bytes
+def estimated_bytes(frame: DataFrame) -> int:
+    """The planner's estimate, which starts from the size of the files behind `frame`."""
+    return int(str(frame._jdf.queryExecution().optimizedPlan().stats().sizeInBytes()))
 
 
 def broadcast_if_small(frame: DataFrame) -> DataFrame:
     """Mark `frame` for broadcast if it is small; a larger one joins by shuffle."""
-    return F.broadcast(frame) if is_small(frame) else frame
+    return F.broadcast(frame) if estimated_bytes(frame) <= BROADCAST_LIMIT_BYTES else frame
 
 
 def lookup_join(
@@ -41,34 +42,36 @@ def with_key_hash(rows: DataFrame, keys: Sequence[str]) -> DataFrame:
     return rows.selectExpr("*", f"xxhash64({', '.join(keys)}) AS {KEY_HASH}")
 
 
-class KeySieve:
-    """A Bloom filter over the rows of `wanted`, to thin out a large table before its shuffle.
+def bloom_filtered(rows: DataFrame, keys: DataFrame, words: int = BLOOM_WORDS) -> DataFrame:
+    """All `rows` that agree with some row of `keys`, and some others, without shuffling `rows`.
 
     Each key sets three bits in one of `words` 64-bit words. The filter is a table of those words,
-    so its size is bounded however many keys there are. It never rejects a wanted key; the more
-    keys it holds, the more others slip through to the exact join that follows.
+    so what is broadcast is bounded however many keys there are.
     """
+    key_hash = f"xxhash64({', '.join(keys.columns)})"
+    word = f"pmod({key_hash}, {words})"
+    bits = " | ".join(
+        f"shiftleft(1L, int(shiftright({key_hash}, {shift}) & 63))" for shift in (40, 46, 52)
+    )
+    bitmap = aggregate(keys, [f"{word} AS _word"], _bits=f"bit_or({bits})")
+    passes = F.expr(f"_word = {word} AND (~_bits & ({bits})) = 0")
+    return rows.join(F.broadcast(bitmap), passes, "left_semi")
 
-    def __init__(self, wanted: DataFrame, words: int = SIEVE_WORDS):
-        key_hash = f"xxhash64({', '.join(wanted.columns)})"
-        self._word = f"pmod({key_hash}, {words})"
-        self._bits = " | ".join(
-            f"shiftleft(1L, cast(shiftright({key_hash}, {shift}) & 63 AS int))"
-            for shift in (40, 46, 52)
-        )
-        self._words = aggregate(wanted, [f"{self._word} AS _word"], _bits=f"bit_or({self._bits})")
 
-    def sift(self, rows: DataFrame) -> DataFrame:
-        """All `rows` with a wanted key, and few others."""
-        passes = F.expr(f"_word = {self._word} AND (~_bits & ({self._bits})) = 0")
-        return rows.join(F.broadcast(self._words), passes, "left_semi")
+def having_keys(rows: DataFrame, keys: DataFrame, *, exact: bool = True) -> DataFrame:
+    """The `rows` of a large table that agree with some row of `keys`, which may be read twice.
 
-
-def having_keys(rows: DataFrame, keys: DataFrame) -> DataFrame:
-    """The `rows` that agree with some row of `keys`, without shuffling those that do not."""
-    if is_small(keys):
+    Few keys are broadcast. More go into a Bloom filter, and only the rows that pass it are
+    shuffled; without `exact` those are the result. Keys that would fill the filter are just joined.
+    """
+    size = estimated_bytes(keys)
+    if size <= BROADCAST_LIMIT_BYTES:
         return rows.join(F.broadcast(keys), keys.columns, "left_semi")
-    return lookup_join(KeySieve(keys).sift(rows), keys.distinct(), keys.columns, "left_semi")
+    if size <= BLOOM_LIMIT_BYTES:
+        rows = bloom_filtered(rows, keys)
+        if not exact:
+            return rows
+    return lookup_join(rows, keys.distinct(), keys.columns, "left_semi")
 
 
 def without_keys_of(rows: DataFrame, large: DataFrame, key: Sequence[str]) -> DataFrame:

@@ -8,7 +8,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from bridgeflow import schemas
 from bridgeflow.functions.literals import literal
-from bridgeflow.operators.joins import is_small
+from bridgeflow.operators.joins import estimated_bytes
 from bridgeflow.settings import START_DATE
 from bridgeflow.sources.chain_config import CONFIG_TABLES, ChainConfig
 
@@ -67,7 +67,7 @@ class Inputs:
         return self[name].where(f"block_timestamp >= {literal(self.start_date)}")
 
     def is_large(self, name: str) -> bool:
-        return not is_small(self[name], self.large_table_bytes)
+        return estimated_bytes(self[name]) > self.large_table_bytes
 
     def as_of(self, moment: datetime) -> Self:
         """The inputs without the rows delivered at or after `moment`, to reproduce a past run."""

@@ -75,7 +75,7 @@ class LiveLedger(StreamingJob):
 
     def apply(self, batch: DataFrame) -> None:
         spark, stored_legs = self.inputs.spark, self.warehouse.table("live/legs", _LEGS)
-        touched = materialize(batch.select("transaction_hash").distinct())
+        touched = batch.select("transaction_hash")
         histories = concurrently(
             spark, [partial(self._history, name, batch, touched) for name in self.streams]
         )

@@ -11,6 +11,7 @@ from bridgeflow.functions import abi
 from bridgeflow.functions.chains import NATIVE_TOKEN, ZERO_ADDRESS
 from bridgeflow.ledger.matching import all_legs, build_ledger, ledger_flows
 from bridgeflow.ledger.staging import staged_logs
+from bridgeflow.operators import joins
 from bridgeflow.sources.inputs import Inputs
 from bridgeflow.sql_models import sql_for
 from tests.compare import assert_same_rows, duck, final_plan, values
@@ -118,7 +119,14 @@ def test_a_new_bridge_needs_only_a_declaration(make_inputs):
     assert values(flows, *columns) == [("Ferry", "4", "polygon", 9)]
 
 
-def test_sifting_large_tables_does_not_change_the_ledger(spark, hostile_dir):
+@pytest.mark.parametrize(("bloom_limit", "keep_share"), [(0, 100), (joins.BLOOM_LIMIT_BYTES, 0)])
+def test_the_plans_for_large_tables_give_the_same_ledger(
+    spark, configure, monkeypatch, hostile_dir, bloom_limit, keep_share
+):
+    configure({"spark.sql.autoBroadcastJoinThreshold": "-1"})
+    monkeypatch.setattr(joins, "BROADCAST_LIMIT_BYTES", 0)
+    monkeypatch.setattr(joins, "BLOOM_LIMIT_BYTES", bloom_limit)
+    monkeypatch.setattr("bridgeflow.bridges.decoding._KEEP_SHARE", keep_share)
     ledger = build_ledger(Inputs(spark, hostile_dir, large_table_bytes=0))
     assert_same_rows(ledger, duck(hostile_dir, sql_for("unified_bridge_flows")))
 

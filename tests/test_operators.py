@@ -5,6 +5,7 @@ import random
 import numpy as np
 import pytest
 
+from bridgeflow.operators import joins
 from bridgeflow.operators.asof import best_offer
 from bridgeflow.operators.assertions import (
     DataTestFailure,
@@ -14,7 +15,7 @@ from bridgeflow.operators.assertions import (
     not_null,
 )
 from bridgeflow.operators.frames import aggregate, first_per
-from bridgeflow.operators.joins import KeySieve, broadcast_if_small, having_keys, lookup_join
+from bridgeflow.operators.joins import bloom_filtered, broadcast_if_small, having_keys, lookup_join
 from bridgeflow.operators.lookups import Lookup
 from bridgeflow.operators.quantiles import quantile, ranked_values
 from tests.compare import final_plan, values
@@ -51,17 +52,27 @@ def test_only_small_tables_are_broadcast(spark, configure):
 
 
 @pytest.mark.parametrize(("words", "at_most"), [(1, 20_000), (64, 600), (1 << 20, 201)])
-def test_sieve_keeps_every_wanted_row(spark, words, at_most):
-    sifted = KeySieve(spark.range(0, 20_000, 100), words).sift(spark.range(20_000))
+def test_bloom_filter_keeps_every_wanted_row(spark, words, at_most):
+    sifted = bloom_filtered(spark.range(20_000), spark.range(0, 20_000, 100), words)
     passed = {row.id for row in sifted.collect()}
     assert passed >= set(range(0, 20_000, 100))
     assert len(passed) <= at_most
 
 
-@pytest.mark.parametrize("key_count", [10, 3_000_000])
-def test_having_keys_is_exact_for_few_and_many_keys(spark, key_count):
-    kept = having_keys(spark.range(-5, 15), spark.range(0, 2 * key_count, 2))
+@pytest.mark.parametrize(
+    ("limits", "shuffles_rows", "uses_bloom"),
+    [((1000, 1000), False, False), ((0, 1000), True, True), ((0, 0), True, False)],
+)
+def test_having_keys_is_exact_at_every_size(
+    spark, configure, monkeypatch, limits, shuffles_rows, uses_bloom
+):
+    configure(NO_AUTOMATIC_BROADCAST)
+    monkeypatch.setattr(joins, "BROADCAST_LIMIT_BYTES", limits[0])
+    monkeypatch.setattr(joins, "BLOOM_LIMIT_BYTES", limits[1])
+    kept = having_keys(spark.range(-5, 15), spark.range(0, 40, 2))
     assert sorted(row.id for row in kept.collect()) == list(range(0, 15, 2))
+    plan = final_plan(kept)
+    assert ("SortMergeJoin" in plan, "bit_or" in plan) == (shuffles_rows, uses_bloom)
 
 
 @pytest.mark.parametrize("max_inline_rows", [0, 10])
