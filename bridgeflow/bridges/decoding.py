@@ -1,27 +1,23 @@
-"""Running decoders over staged logs.
+"""Running decoders over staged logs, one alone or many in a single pass."""
 
-However many decoders run together, the raw tables are reduced to one context row per transaction
-in a single aggregation, and the staged logs are joined to it once. A transaction with a thousand
-Transfers therefore never multiplies rows.
-"""
-
-from collections.abc import Iterable, Mapping, Sequence
+import statistics
+from collections.abc import Iterable, Mapping
 
 from pyspark.sql import DataFrame
 
-from bridgeflow.bridges.definitions import DEPOSIT, FILL, Bridge, Decoder, LogPattern, Sibling, Side
-from bridgeflow.bridges.logs import HAS_KEY, NEWEST_FIRST, normalized
+from bridgeflow.bridges.context import logs_in_context, narrowed_inputs
+from bridgeflow.bridges.definitions import DEPOSIT, FILL, Amount, Bridge, Decoder, Side
+from bridgeflow.bridges.selection import claimed, labelled, staged_logs_for
 from bridgeflow.functions import abi
-from bridgeflow.functions.literals import choose, first_known, literal, named, one_of
-from bridgeflow.operators.frames import aggregate, first_per, union_all
-from bridgeflow.operators.joins import KEY_HASH, estimated_bytes, having_keys, with_key_hash
-from bridgeflow.schemas import LEG, LOG_KEY, TRANSACTION_KEY, conform
-from bridgeflow.sources.chain_config import ROLES
+from bridgeflow.functions.literals import choose, first_known, literal, named
+from bridgeflow.operators.frames import first_per, union_all
+from bridgeflow.operators.joins import KEY_HASH
+from bridgeflow.schemas import LEG, TRANSACTION_KEY, conform
 from bridgeflow.sources.inputs import Inputs
 from bridgeflow.sources.scratch import materialize
 
 # For each decoder, the SQL of every output column.
-Outputs = Mapping[Decoder, Mapping[str, str]]
+Outputs = Mapping[Decoder, Mapping[str, str | Amount]]
 
 _LOG_COLUMNS = {
     "chain": "chain",
@@ -31,14 +27,6 @@ _LOG_COLUMNS = {
     "block_number": "block_number",
 }
 
-# Structs sort by their members in order, so the smallest is the newest version of the first log.
-_AGE = ", ".join(NEWEST_FIRST)
-_SIBLING = f"struct(log_index, {_AGE}, address, topic1, topic2, data)"
-_TRANSACTION = f"struct({_AGE}, from_address, {abi.native_text('value')} AS value)"
-
-# Staged logs count as few below this share of the raw logs' size.
-_KEEP_SHARE = 0.1
-
 
 def decode(inputs: Inputs, staged: DataFrame, decoder: Decoder) -> DataFrame:
     """The rows of one decoder: where the log stands, followed by all its fields."""
@@ -74,23 +62,10 @@ def stated_ids(inputs: Inputs, staged: DataFrame, bridges: Iterable[Bridge]) ->
                 "bridge_name": literal(bridge.name),
                 "correlation_id": f"cast({stated} AS string)",
             }
-    logs = _claimed(_labelled(inputs, staged), list(outputs))
+    logs = claimed(labelled(inputs, staged), list(outputs))
     return logs.selectExpr(*TRANSACTION_KEY, "block_timestamp", *_output_columns(outputs))
 
 
-def logs_for(inputs: Inputs, staged: DataFrame, decoders: Iterable[Decoder]) -> DataFrame:
-    """The staged logs whose event is of use to `decoders`, without the bulky topics array."""
-    patterns = [pattern for d in decoders for pattern in (d, *d.staged_siblings)]
-    labelled = inputs.config.with_event_names(staged.drop("topics"))
-    return labelled.where(_any_event(patterns)).drop("event_name")
-
-
-def rows_of_interest(inputs: Inputs, raw_logs: DataFrame, bridges: Iterable[Bridge]) -> DataFrame:
-    """The raw rows, unchanged, that are registered or could be a sibling that `bridges` ask for."""
-    decoders = [decoder for bridge in bridges for decoder in bridge.decoders]
-    return _raw_rows_where(inputs, raw_logs, f"registered OR {_any_sibling(decoders)}")
-
-
 def _leg_columns(bridge: Bridge, kind: str, side: Side) -> dict[str, str]:
     fields = side.decoder.fields
     scope = "".join(f", cast({fields[name]} AS string), '/'" for name in side.scope)
@@ -120,37 +95,18 @@ def _decode_all(inputs: Inputs, staged: DataFrame, outputs: Outputs) -> DataFram
     narrow = bool(raw_readers) and inputs.is_large("raw_logs")
     read_repeatedly = (joined and len(outputs) > 1) or any(d.staged_siblings for d in joined)
     if narrow or read_repeatedly:
-        staged = materialize(logs_for(inputs, staged, outputs))
+        staged = materialize(staged_logs_for(inputs, staged, outputs))
     if narrow:
-        inputs = _narrowed(inputs, staged, raw_readers)
-    staged = _labelled(inputs, staged)
+        inputs = narrowed_inputs(inputs, staged, raw_readers)
+    staged = labelled(inputs, staged)
     parts = []
     if alone:
-        parts.append(_read_fields(_claimed(staged, list(alone)), alone))
+        parts.append(_read_fields(claimed(staged, list(alone)), alone))
     if joined:
-        parts.append(_read_fields(_logs_in_context(inputs, staged, list(joined)), joined))
+        parts.append(_read_fields(logs_in_context(inputs, staged, list(joined)), joined))
     return union_all(parts)
 
 
-def _narrowed(inputs: Inputs, staged: DataFrame, decoders: Sequence[Decoder]) -> Inputs:
-    """The raw tables cut down to about the transactions in which `decoders` have a log.
-
-    A repeat reads the siblings again. If they are few, keeping them is cheaper than another scan.
-    """
-    wanted = logs_for(inputs, staged, decoders).selectExpr(*TRANSACTION_KEY)
-    tables = {
-        "raw_logs": _raw_rows_where(inputs, inputs.since_start("raw_logs"), _any_sibling(decoders))
-    }
-    if any(d.needs_transaction for d in decoders):
-        tables["raw_transactions"] = inputs.since_start("raw_transactions")
-    tables = {name: having_keys(rows, wanted, exact=False) for name, rows in tables.items()}
-    passes = sum(d.repeat is not None for d in decoders) + any(d.siblings for d in decoders)
-    are_few = estimated_bytes(staged) < _KEEP_SHARE * estimated_bytes(inputs["raw_logs"])
-    if passes > 1 and are_few:
-        tables["raw_logs"] = materialize(tables["raw_logs"])
-    return inputs.with_tables(**tables)
-
-
 def _read_fields(logs: DataFrame, outputs: Outputs) -> DataFrame:
     """Apply each log's own decoder: its requirement, its fields, and its rule against repeats."""
     accepted = logs.where(_per_decoder({d: d.requirement for d in outputs}))
@@ -173,87 +129,8 @@ def _output_columns(outputs: Outputs) -> list[str]:
     return named({name: _per_decoder({d: outputs[d][name] for d in outputs}) for name in names})
 
 
-def _per_decoder(expressions: Mapping[Decoder, str]) -> str:
+def _per_decoder(expressions: Mapping[Decoder, str | Amount]) -> str:
     """SQL that evaluates, for each log, the expression of the decoder that claimed it."""
-    listed = list(expressions.values())
-    usual = max(listed, key=listed.count)
-    return choose("decoder", {d.name: sql for d, sql in expressions.items() if sql != usual}, usual)
-
-
-def _logs_in_context(inputs: Inputs, staged: DataFrame, decoders: Sequence[Decoder]) -> DataFrame:
-    """The logs of `decoders`, with a struct column for their transaction and for each sibling."""
-    raw_logs = _labelled(inputs, normalized(inputs.since_start("raw_logs").where(HAS_KEY)))
-    parts = [_repeated(_claimed(staged, [d]), raw_logs, d) for d in decoders if d.repeat]
-    if single := [d for d in decoders if not d.repeat]:
-        parts.append(_claimed(staged, single))
-
-    siblings = list(dict.fromkeys(sibling for d in decoders for sibling in d.siblings))
-    candidates = [
-        _candidates(logs, wanted)
-        for logs, staged_only in ((raw_logs, False), (staged, True))
-        if (wanted := [sibling for sibling in siblings if sibling.staged_only == staged_only])
-    ]
-    firsts = {s.name: f"min(candidate) FILTER (WHERE {s.name})" for s in siblings}
-    if any(d.needs_transaction for d in decoders):
-        transactions = inputs.since_start("raw_transactions")
-        candidates.append(transactions.selectExpr(*TRANSACTION_KEY, f"{_TRANSACTION} AS tx"))
-        firsts["tx"] = "min(tx)"
-
-    # This is a `lookup_join` that keeps its key hash, so that dropping repeats afterwards needs no
-    # further shuffle. The roles are cheaper to look up again than to carry through it.
-    logs = with_key_hash(union_all(parts).drop(*ROLES), TRANSACTION_KEY)
-    if firsts:
-        context = aggregate(union_all(candidates), TRANSACTION_KEY, **firsts)
-        keys = [KEY_HASH, *TRANSACTION_KEY]
-        logs = logs.join(with_key_hash(context, TRANSACTION_KEY), keys, "left")
-    return inputs.config.with_roles(logs)
-
-
-def _repeated(logs: DataFrame, raw_logs: DataFrame, decoder: Decoder) -> DataFrame:
-    """Each transaction's chosen log, beside the first sibling with each distinct value."""
-    name, value = decoder.repeat.sibling.name, f"{decoder.repeat.value} AS _value"
-    versions = raw_logs.where(decoder.repeat.sibling.condition)
-    newest = aggregate(versions, LOG_KEY, **{name: f"min({_SIBLING})"})
-    distinct = aggregate(newest, [*TRANSACTION_KEY, value], **{name: f"min({name})"})
-    chosen = first_per(logs, TRANSACTION_KEY, [decoder.rank, "log_index"])
-    return chosen.join(distinct.drop("_value"), list(TRANSACTION_KEY), "left")
-
-
-def _candidates(logs: DataFrame, siblings: Sequence[Sibling]) -> DataFrame:
-    """The logs that could be one of `siblings`, with a flag for each."""
-    flags = named({sibling.name: sibling.condition for sibling in siblings})
-    return logs.where(_any_event(siblings)).selectExpr(
-        *TRANSACTION_KEY, f"{_SIBLING} AS candidate", *flags
-    )
-
-
-def _claimed(logs: DataFrame, decoders: Sequence[Decoder]) -> DataFrame:
-    """Each log once for every one of `decoders` that reads it, named in `decoder`."""
-    claims = ", ".join(f"if({d.condition}, {literal(d.name)}, NULL)" for d in decoders)
-    return (
-        logs.where(_any_event(decoders))
-        .selectExpr("*", f"explode(array({claims})) AS decoder")
-        .where("decoder IS NOT NULL")
-    )
-
-
-def _any_event(patterns: Sequence[LogPattern]) -> str:
-    """A quick test that lets through every log that could fit one of `patterns`."""
-    events = sorted({event for pattern in patterns for event in pattern.events})
-    others = [pattern.condition for pattern in patterns if not pattern.events]
-    return " OR ".join([one_of("event_name", events), *others])
-
-
-def _any_sibling(decoders: Iterable[Decoder]) -> str:
-    return _any_event([sibling for decoder in decoders for sibling in decoder.raw_siblings])
-
-
-def _raw_rows_where(inputs: Inputs, raw_logs: DataFrame, condition: str) -> DataFrame:
-    """The raw rows, unchanged, that meet a condition on their labelled form or on `registered`."""
-    flagged = inputs.config.with_registered_flag(raw_logs.selectExpr("*", "struct(*) AS raw"))
-    logs = _labelled(inputs, normalized(flagged, "registered", "raw"))
-    return logs.where(condition).selectExpr("raw.*")
-
-
-def _labelled(inputs: Inputs, logs: DataFrame) -> DataFrame:
-    return inputs.config.with_roles(inputs.config.with_event_names(logs))
+    branches = {decoder.name: str(sql) for decoder, sql in expressions.items()}
+    usual = statistics.mode(branches.values())
+    return choose("decoder", {name: sql for name, sql in branches.items() if sql != usual}, usual)

@@ -3,9 +3,10 @@
 from pyspark.sql import DataFrame, SparkSession
 
 from bridgeflow.bridges import across
-from bridgeflow.bridges.decoding import decode, logs_for
+from bridgeflow.bridges.decoding import decode
 from bridgeflow.bridges.logs import decode_transfers
 from bridgeflow.bridges.queries import across_fills
+from bridgeflow.bridges.selection import staged_logs_for
 from bridgeflow.ledger.feeds import feed_flows
 from bridgeflow.ledger.matching import build_ledger
 from bridgeflow.ledger.reconciliation import propose_pairs
@@ -124,7 +125,7 @@ def across_relayer_share(spark: SparkSession, data_dir: str) -> DataFrame:
 def across_deadline_audit(spark: SparkSession, data_dir: str) -> DataFrame:
     """Whether each Across deposit was filled within its deadline and its exclusivity terms."""
     inputs, decoders = Inputs(spark, data_dir), (across.DEPOSITS, across.FILLS)
-    staged = materialize(logs_for(inputs, staged_logs(inputs), decoders))
+    staged = materialize(staged_logs_for(inputs, staged_logs(inputs), decoders))
     deposits, fills = (decode(inputs, staged, decoder) for decoder in decoders)
     return relayers.deadline_outcomes(deposits, fills, NOW)
 

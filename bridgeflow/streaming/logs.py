@@ -8,8 +8,9 @@ from pyspark.sql import DataFrame
 
 from bridgeflow import schemas
 from bridgeflow.bridges import BRIDGES
-from bridgeflow.bridges.decoding import decode_legs, rows_of_interest
-from bridgeflow.bridges.definitions import Bridge
+from bridgeflow.bridges.decoding import decode_legs
+from bridgeflow.bridges.definitions import Bridge, Decoder
+from bridgeflow.bridges.selection import raw_logs_for
 from bridgeflow.ledger import staging
 from bridgeflow.ledger.feeds import TRANSFER_ID
 from bridgeflow.ledger.matching import EARLIEST, MATCH_KEY, ledger_flows, matchable_legs
@@ -56,9 +57,13 @@ class LiveLedger(StreamingJob):
 
     bridges: Sequence[Bridge] = BRIDGES
 
+    @property
+    def decoders(self) -> list[Decoder]:
+        return [decoder for bridge in self.bridges for decoder in bridge.decoders]
+
     @property
     def streams(self) -> Sequence[str]:
-        needs_transactions = any(d.needs_transaction for b in self.bridges for d in b.decoders)
+        needs_transactions = any(d.needs_transaction for d in self.decoders)
         return ("raw_logs", "raw_transactions") if needs_transactions else ("raw_logs",)
 
     @property
@@ -67,7 +72,7 @@ class LiveLedger(StreamingJob):
 
     def transform(self, streaming: Inputs) -> DataFrame:
         rows = {name: streaming.since_start(name) for name in self.streams}
-        rows["raw_logs"] = rows_of_interest(streaming, rows["raw_logs"], self.bridges)
+        rows["raw_logs"] = raw_logs_for(streaming, self.decoders, with_registered=True)
         return union_all(
             stream.selectExpr("transaction_hash", f"struct(*) AS {name}")
             for name, stream in rows.items()

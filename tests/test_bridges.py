@@ -126,7 +126,7 @@ def test_the_plans_for_large_tables_give_the_same_ledger(
     configure({"spark.sql.autoBroadcastJoinThreshold": "-1"})
     monkeypatch.setattr(joins, "BROADCAST_LIMIT_BYTES", 0)
     monkeypatch.setattr(joins, "BLOOM_LIMIT_BYTES", bloom_limit)
-    monkeypatch.setattr("bridgeflow.bridges.decoding._KEEP_SHARE", keep_share)
+    monkeypatch.setattr("bridgeflow.bridges.context.FEW_LOGS_SHARE", keep_share)
     ledger = build_ledger(Inputs(spark, hostile_dir, large_table_bytes=0))
     assert_same_rows(ledger, duck(hostile_dir, sql_for("unified_bridge_flows")))
 
