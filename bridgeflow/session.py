@@ -1,18 +1,26 @@
 """Spark session helpers: recommended settings and concurrent actions."""
 
-from collections.abc import Callable, Iterable, Iterator, Mapping
+from collections.abc import Callable, Iterable, Mapping
 from concurrent.futures import ThreadPoolExecutor
-from contextlib import contextmanager
 from contextvars import copy_context
 from typing import TypeVar
 
 from pyspark import inheritable_thread_target
 from pyspark.sql import SparkSession
 
+# What the jobs rely on. A session that was not made by `build_session` gets these on first use.
+JOB_SETTINGS = {
+    "spark.sql.adaptive.forceOptimizeSkewedJoin": "true",
+    # Spark pushes no filter into its default encoding of timestamps, INT96.
+    "spark.sql.parquet.outputTimestampType": "TIMESTAMP_MICROS",
+    # Writing many small days waits on file creation, so a small shuffle still gets several tasks.
+    "spark.sql.adaptive.coalescePartitions.minPartitionSize": "64k",
+}
+
 RECOMMENDED_SETTINGS = {
+    **JOB_SETTINGS,
     "spark.sql.session.timeZone": "UTC",
     "spark.sql.adaptive.enabled": "true",
-    "spark.sql.adaptive.forceOptimizeSkewedJoin": "true",
     # Decoding generates more classes than the default cache holds, and streams repeat it often.
     "spark.sql.codegen.cache.maxEntries": "5000",
     "spark.ui.enabled": "false",
@@ -33,21 +41,20 @@ def build_session(
     return builder.config(map={**RECOMMENDED_SETTINGS, **(settings or {})}).getOrCreate()
 
 
-@contextmanager
-def default_settings(spark: SparkSession, settings: Mapping[str, str]) -> Iterator[None]:
-    """Apply, inside the block, those tuning `settings` that the session leaves open."""
-    unset = [key for key in settings if spark.conf.get(key, None) is None]
-    for key in unset:
-        spark.conf.set(key, settings[key])
-    try:
-        yield
-    finally:
-        for key in unset:
-            spark.conf.unset(key)
+def adopt_defaults(spark: SparkSession, settings: Mapping[str, str] = JOB_SETTINGS) -> None:
+    """Give the session those `settings` that its owner left open.
+
+    They stay for good: settings are shared by all threads, so none may take back what another
+    still needs.
+    """
+    for key, value in settings.items():
+        if spark.conf.get(key, None) is None:
+            spark.conf.set(key, value)
 
 
 def concurrently(spark: SparkSession, actions: Iterable[Callable[[], Result]]) -> list[Result]:
     """Run independent Spark actions side by side, and raise the first failure once all ended."""
+    adopt_defaults(spark)
     with ThreadPoolExecutor(MAX_CONCURRENT_ACTIONS) as pool:
         futures = [
             pool.submit(copy_context().run, inheritable_thread_target(spark)(action))

@@ -22,6 +22,11 @@ class Folder:
     def scheme(self) -> str:
         return self._fs.getUri().getScheme()
 
+    @property
+    def uri(self) -> str:
+        """The absolute path with its file system, as a catalog needs it."""
+        return self._fs.makeQualified(self._root).toString()
+
     def exists(self) -> bool:
         return self._fs.exists(self._root)
 

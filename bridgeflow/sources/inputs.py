@@ -9,6 +9,7 @@ from pyspark.sql import DataFrame, SparkSession
 from bridgeflow import schemas
 from bridgeflow.functions.literals import literal
 from bridgeflow.operators.joins import estimated_bytes
+from bridgeflow.session import adopt_defaults
 from bridgeflow.settings import START_DATE
 from bridgeflow.sources.chain_config import CONFIG_TABLES, ChainConfig
 
@@ -44,6 +45,7 @@ class Inputs:
         large_table_bytes: int = LARGE_TABLE_BYTES,
         **tables: DataFrame,
     ):
+        adopt_defaults(spark)
         self.spark = spark
         self.folder = str(folder)
         self.start_date = start_date

@@ -1,20 +1,15 @@
 """Intermediate results, written to the cluster's shared folder so that they outlive executors."""
 
 import tempfile
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 from contextlib import contextmanager
 from contextvars import ContextVar
 
 from pyspark.sql import DataFrame, SparkSession
 
-from bridgeflow.session import default_settings
+from bridgeflow.session import adopt_defaults
 from bridgeflow.sources.folders import OwnFolder
 
-_SETTINGS = {
-    "spark.sql.adaptive.forceOptimizeSkewedJoin": "true",
-    "spark.sql.parquet.outputTimestampType": "TIMESTAMP_MICROS",
-}
-
 _made_in_scope: ContextVar[list[OwnFolder] | None] = ContextVar("made_in_scope", default=None)
 
 
@@ -55,14 +50,25 @@ def scratch_scope() -> Iterator[None]:
             folder.remove()
 
 
-def materialize(frame: DataFrame, reader: SparkSession | None = None) -> DataFrame:
+def materialize(frame: DataFrame, reader: SparkSession | None = None, **options: str) -> DataFrame:
     """Compute `frame` once and cut its lineage. `reader` hands the result to another session.
 
-    A Parquet table, unlike a checkpoint, lets later steps prune columns and tells the planner its
-    true size, on which broadcast decisions rest.
+    A Parquet table, unlike a checkpoint, lets later steps prune columns and count rows without
+    reading them. `options` go to its writer.
     """
-    spark = frame.sparkSession
+    return _saved(frame, scratch_folder(frame.sparkSession), reader, options)
+
+
+def materialize_only(spark: SparkSession, build: Callable[[], DataFrame]) -> DataFrame:
+    """Materialize the result of `build`, and give back the scratch space that it took on the way."""
     path = scratch_folder(spark)
-    with default_settings(spark, _SETTINGS):
-        frame.write.parquet(path)
-    return (reader or spark).read.schema(frame.schema).parquet(path)
+    with scratch_scope():
+        return _saved(build(), path, spark, {})
+
+
+def _saved(
+    frame: DataFrame, path: str, reader: SparkSession | None, options: dict[str, str]
+) -> DataFrame:
+    adopt_defaults(frame.sparkSession)
+    frame.write.options(**options).parquet(path)
+    return (reader or frame.sparkSession).read.schema(frame.schema).parquet(path)

@@ -14,7 +14,7 @@ from bridgeflow.functions.literals import literal, one_of
 from bridgeflow.functions.times import from_micros, utc_day
 from bridgeflow.operators.frames import aggregate, side_by_side
 from bridgeflow.operators.joins import having_keys, lookup_join, without_keys_of
-from bridgeflow.session import default_settings
+from bridgeflow.session import adopt_defaults
 from bridgeflow.sources.folders import Folder, OwnFolder
 from bridgeflow.sources.scratch import materialize
 
@@ -24,11 +24,6 @@ _JOURNALS = "_journals"
 _PLAN = "_plan.json"
 _APPLIED = "_applied"
 
-# Writing many small partitions waits on file creation, so a small write still gets several tasks.
-_WRITE_SETTINGS = {
-    "spark.sql.adaptive.coalescePartitions.minPartitionSize": "1k",
-    "spark.sql.parquet.outputTimestampType": "TIMESTAMP_MICROS",
-}
 # Outside object stores, listing some hundred folders is quicker than starting a job to do it.
 _QUICK_LISTING_SCHEMES = ("file", "hdfs")
 _QUICK_LISTING = {"spark.sql.sources.parallelPartitionDiscovery.threshold": "512"}
@@ -79,6 +74,9 @@ class StoredTable:
         self.layout = layout
         self.folder = Folder(spark, path)
         self.path = self.folder.path
+        adopt_defaults(spark)
+        if self.folder.scheme in _QUICK_LISTING_SCHEMES:
+            adopt_defaults(spark, _QUICK_LISTING)
 
     def exists(self) -> bool:
         """Whether a first write has been completed."""
@@ -189,9 +187,7 @@ class StoredTable:
         return f"concat_ws('/', {', '.join(self.layout.partitions)})"
 
     def _load(self, path: str) -> DataFrame:
-        listing = _QUICK_LISTING if self.folder.scheme in _QUICK_LISTING_SCHEMES else {}
-        with default_settings(self.spark, listing):
-            return self.spark.read.schema(self.layout.stored_schema).parquet(path)
+        return self.spark.read.schema(self.layout.stored_schema).parquet(path)
 
     def _scan(self) -> DataFrame:
         self._finish_stopped_swaps()
@@ -221,8 +217,7 @@ class StoredTable:
     def _rewrite(self, rows: DataFrame, shrinking: Mapping[str, str]) -> None:
         """Overwrite the partitions of `rows`, and empty the `shrinking` ones that have none."""
         journal = OwnFolder(self.spark, f"{self.path}/{_JOURNALS}")
-        with default_settings(self.spark, _WRITE_SETTINGS):
-            rows.write.parquet(journal.path)
+        rows.write.parquet(journal.path)
         emptied = []
         if shrinking:
             labels = self._load(journal.path).selectExpr(self._partition_label()).distinct()
@@ -248,10 +243,9 @@ class StoredTable:
     def _write(self, rows: DataFrame, mode: str) -> None:
         """Rebalancing gives few files per partition and still splits a hot day over many tasks."""
         partitions = self.layout.partitions
-        with default_settings(self.spark, _WRITE_SETTINGS):
-            (
-                rows.hint("rebalance", *partitions)
-                .sortWithinPartitions(*partitions, *self.layout.cluster_by)
-                .write.option("partitionOverwriteMode", "dynamic")
-                .parquet(self.path, mode=mode, partitionBy=partitions)
-            )
+        (
+            rows.hint("rebalance", *partitions)
+            .sortWithinPartitions(*partitions, *self.layout.cluster_by)
+            .write.option("partitionOverwriteMode", "dynamic")
+            .parquet(self.path, mode=mode, partitionBy=partitions)
+        )

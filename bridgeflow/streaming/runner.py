@@ -10,7 +10,7 @@ from pyspark.sql.streaming import StreamingQuery
 
 from bridgeflow.operators.frames import union_all
 from bridgeflow.plans.warehouse import Warehouse
-from bridgeflow.session import concurrently, default_settings
+from bridgeflow.session import adopt_defaults, concurrently
 from bridgeflow.sources.inputs import INPUT_SCHEMAS, Inputs
 from bridgeflow.sources.scratch import materialize, scratch_folder, scratch_scope
 from bridgeflow.sources.stored import StoredTable
@@ -67,16 +67,15 @@ class StreamingJob(ABC):
             for name in self.streams
         }
         trigger = {"processingTime": interval} if interval else {"availableNow": True}
-        stores = {"spark.sql.shuffle.partitions": str(spark.sparkContext.defaultParallelism)}
-        with default_settings(spark, _STATE_ON_DISK | stores):
-            return (
-                self.transform(self.inputs.with_tables(**sources))
-                .writeStream.outputMode("update")
-                .option("checkpointLocation", f"{self.table.path}_checkpoint")
-                .trigger(**trigger)
-                .foreachBatch(self._handle_batch)
-                .start()
-            )
+        adopt_defaults(spark, _STATE_ON_DISK)
+        return (
+            self.transform(self.inputs.with_tables(**sources))
+            .writeStream.outputMode("update")
+            .option("checkpointLocation", f"{self.table.path}_checkpoint")
+            .trigger(**trigger)
+            .foreachBatch(self._handle_batch)
+            .start()
+        )
 
     def replay(self, deliveries: int = REPLAY_DELIVERIES) -> DataFrame:
         """Feed the stored input tables through the job, and return its table.
