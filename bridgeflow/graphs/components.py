@@ -5,17 +5,24 @@ stars around each component's smallest node. Neither step adds links or gathers
 of a hub in one task.
 """
 
+import sys
 from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
+from pyspark import cloudpickle
 from pyspark.sql import DataFrame
 
 from bridgeflow.operators.frames import aggregate
 from bridgeflow.operators.joins import lookup_join
 from bridgeflow.sources.scratch import materialize
 
+MERGE_BYTES = 64 << 20
+
+# Tasks carry this module's functions with them, so executors need not have the library installed.
+cloudpickle.register_pickle_by_value(sys.modules[__name__])
+
 
 def connected_components(edges: DataFrame) -> DataFrame:
     """Every `node` of the two-column table `edges`, with the smallest one it is connected to.
@@ -51,23 +58,35 @@ def _merge_within_partitions(links: DataFrame) -> DataFrame:
     """Link each node to the smallest one that the links of its partition connect it to.
 
     Rebalancing brings the links of a node together and keeps every partition at the advisory size.
+    Should one be larger all the same, it is merged in sorted runs of `MERGE_BYTES`.
     """
 
     def merge(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        batches = list(batches)
-        if not batches:
-            return
-        ends = pa.chunked_array([batch[end] for end in ("node", "parent") for batch in batches])
-        names = pc.unique(ends).sort()
-        left, right = np.split(pc.index_in(ends, names).to_numpy(), 2)
-        smallest = np.arange(len(names))
-        while left.size:
-            np.minimum.at(smallest, np.maximum(left, right), np.minimum(left, right))
-            while not np.array_equal(jumped := smallest[smallest], smallest):
-                smallest = jumped
-            apart = smallest[left] != smallest[right]
-            left, right = smallest[left[apart]], smallest[right[apart]]
-        linked = np.flatnonzero(smallest != np.arange(len(names)))
-        yield pa.record_batch({"node": names.take(linked), "parent": names.take(smallest[linked])})
-
-    return links.hint("rebalance", "node").mapInArrow(merge, links.schema)
+        held, size = [], 0
+        for batch in batches:
+            held.append(batch)
+            size += batch.nbytes
+            if size >= MERGE_BYTES:
+                yield as_stars(pa.Table.from_batches(held))
+                held, size = [], 0
+        if held:
+            yield as_stars(pa.Table.from_batches(held))
+
+    by_node = links.hint("rebalance", "node").sortWithinPartitions("node")
+    return by_node.mapInArrow(merge, links.schema)
+
+
+def as_stars(links: pa.Table) -> pa.RecordBatch:
+    """The fewest links with the same components: from each `node` to the smallest it can reach."""
+    ends = pa.chunked_array([*links["node"].chunks, *links["parent"].chunks], links["node"].type)
+    names = pc.unique(ends).sort()
+    left, right = np.split(pc.index_in(ends, names).to_numpy(), 2)
+    smallest = np.arange(len(names))
+    while left.size:
+        np.minimum.at(smallest, np.maximum(left, right), np.minimum(left, right))
+        while not np.array_equal(jumped := smallest[smallest], smallest):
+            smallest = jumped
+        apart = smallest[left] != smallest[right]
+        left, right = smallest[left[apart]], smallest[right[apart]]
+    linked = np.flatnonzero(smallest != np.arange(len(names)))
+    return pa.record_batch({"node": names.take(linked), "parent": names.take(smallest[linked])})

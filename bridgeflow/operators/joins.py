@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 
 from bridgeflow.operators.frames import aggregate
 
+BROADCAST_LIMIT_ROWS = 200_000
 BROADCAST_LIMIT_BYTES = 16 << 20
 # A Bloom filter of this many words stays selective for about a gigabyte of keys.
 BLOOM_WORDS = 1 << 21
@@ -19,9 +20,18 @@ def estimated_bytes(frame: DataFrame) -> int:
     return int(str(frame._jdf.queryExecution().optimizedPlan().stats().sizeInBytes()))
 
 
+def is_small(frame: DataFrame) -> bool:
+    """Whether `frame` may be broadcast. It is run to find out, so it should be cheap to read.
+
+    Its rows are measured as text, because the size of compressed files says little about memory.
+    """
+    rows, size = frame.selectExpr("count(*)", "sum(octet_length(string(struct(*))))").first()
+    return rows <= BROADCAST_LIMIT_ROWS and (size or 0) <= BROADCAST_LIMIT_BYTES
+
+
 def broadcast_if_small(frame: DataFrame) -> DataFrame:
-    """Mark `frame` for broadcast if it is small; a larger one joins by shuffle."""
-    return F.broadcast(frame) if estimated_bytes(frame) <= BROADCAST_LIMIT_BYTES else frame
+    """Mark `frame` for broadcast if it `is_small`; a larger one joins by shuffle."""
+    return F.broadcast(frame) if is_small(frame) else frame.hint("merge")
 
 
 def lookup_join(
