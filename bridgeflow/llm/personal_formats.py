@@ -70,7 +70,7 @@ NORTH_AMERICAN_PHONE = Format(
 # An international number has 8 to 15 digits, and a country code up to three of them.
 INTERNATIONAL_PHONE = Format(
     kind="phone",
-    pattern=r"\+[2-9](?:[ .()-]{0,2}\d){7,14}",
+    pattern=r"\+[2-9]\d{7,14}|\+[2-9](?:[ .()-]{0,2}\d){7,14}(?![-/:]\d)",
     places=_digits_of("value"),
     radices=_decimal_after("3"),
     written=_refilled("value", "cipher"),
