@@ -199,7 +199,8 @@ def labelled_paragraphs(per_family: int, seed: int = 0) -> list[tuple[str, str]]
     """(family, paragraph) for `per_family` notices of each family, and for some that are none.
 
     Names are put into different grants, long statements lose their ends, and both get copyright
-    lines and unrelated sentences around them.
+    lines and unrelated sentences around them. Each template also comes bare, so that it is known
+    in surroundings that no example has.
     """
     chance = random.Random(seed)
 
@@ -220,6 +221,7 @@ def labelled_paragraphs(per_family: int, seed: int = 0) -> list[tuple[str, str]]
         owners = _OWNERS if family == "proprietary" else (*_OWNERS, _RESERVATION)
         notices = [notice(templates[number % len(templates)]) for number in range(per_family)]
         paragraphs += [(family, surrounded(text, owners)) for text in notices]
+        paragraphs += [(family, template.text) for template in templates for _ in range(2)]
     others = [grant.format(name) for grant, name in product(_GRANTS, _OTHER_NAMES)]
     paragraphs += [(UNKNOWN, surrounded(text, _OWNERS)) for text in (*others, *_LOOK_ALIKES * 6)]
     return paragraphs + [(UNKNOWN, "")] * per_family
