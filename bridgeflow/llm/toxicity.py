@@ -26,8 +26,8 @@ MAX_TERMS = 5_000
 REJECT_FROM = 0.5
 
 _STEM_LETTERS = 5
-_LASSO = 1.0
-_RIDGE = 10.0
+_LASSO = 0.3
+_RIDGE = 1.0
 # The likelihood-ratio statistic from which a term's excess in toxic texts counts as evidence.
 _MIN_EVIDENCE = 10.0
 
