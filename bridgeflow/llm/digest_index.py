@@ -64,7 +64,7 @@ class DigestIndex:
                 "monotonically_increasing_id() AS line",
             )
         )
-        with self._registered() as table:
+        with self.registered() as table:
             for load in _ascending_loads(digests, loads):
                 self.unseen(load, table).write.insertInto(table)
             groups = aggregate(
@@ -93,7 +93,7 @@ class DigestIndex:
         return bucketed.join(self.spark.table(table).hint("merge"), "digest", how)
 
     @contextmanager
-    def _registered(self) -> Iterator[str]:
+    def registered(self) -> Iterator[str]:
         """The index as an external table, since only the catalog can tell Spark about buckets."""
         table = f"digest_index_{hashlib.sha256(self.path.encode()).hexdigest()[:16]}"
         self.spark.sql(f"""
