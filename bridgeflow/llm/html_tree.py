@@ -80,7 +80,7 @@ class Page:
         self.sheets: list[str] = []
         self._open = [self.root]
 
-        html = html.removeprefix("﻿").replace("\r\n", "\n").replace("\0", "")
+        html = html.removeprefix("\ufeff").replace("\r\n", "\n").replace("\0", "")
         at = 0
         while markup := _MARKUP.search(html, at):
             self._text(html[at : markup.start()])
@@ -158,4 +158,4 @@ class Page:
 
 
 def _decoded(text: str) -> str:
-    return unescape(_OVERLONG_REFERENCE.sub("�", text)) if "&" in text else text
+    return unescape(_OVERLONG_REFERENCE.sub("\ufffd", text)) if "&" in text else text

@@ -31,7 +31,7 @@ class HuffmanCode:
         """
         used = np.flatnonzero(counts)
         if not 1 <= max_bits <= LONGEST_CODE or len(used) > 1 << max_bits:
-            raise ValueError(f"no code of up to {max_bits} bits is possible for {len(used)} symbols")
+            raise ValueError(f"cannot code {len(used)} symbols in up to {max_bits} bits")
         used = used[np.argsort(counts[used], kind="stable")]
         weights, merged, levels = counts[used], counts[:0], []
         for _ in range(max_bits):

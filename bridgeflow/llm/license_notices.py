@@ -66,7 +66,8 @@ def _names() -> Iterator[Template]:
         spelled_out = "-".join(_CC_TERMS[term] for term in terms.split("-"))
         names = (f"CC {terms}", f"Creative Commons {spelled_out}")
         yield from (Template(family, None, name) for name in names)
-        for name, version in product((*names, f"creativecommons.org/licenses/{terms}"), _CC_VERSIONS):
+        link = f"creativecommons.org/licenses/{terms}"
+        for name, version in product((*names, link), _CC_VERSIONS):
             yield Template(family, f"CC-{terms}-{version}", f"{name} {version}")
 
 
@@ -118,8 +119,8 @@ STATEMENTS = (
             family,
             f"{prefix}-{version}",
             f"you can redistribute it and/or modify it under the terms of the {names[0]} as "
-            f"published by the Free Software Foundation, either version {version.removesuffix('.0')} "
-            "of the License, or (at your option) any later version",
+            "published by the Free Software Foundation, either version "
+            f"{version.removesuffix('.0')} of the License, or (at your option) any later version",
         )
         for family, prefix, versions, names in _VERSIONED
         for version in versions

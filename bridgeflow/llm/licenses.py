@@ -76,15 +76,15 @@ class LicenseClassifier:
         and of equally restrictive ones the first counts. The three columns replace input columns
         of their names.
         """
+        compared = self._compared(min_similarity)
         notice = let(
-            f"if(label > 0 AND chance >= {min_probability}D, {self._compared(min_similarity)}, NULL)",
+            f"if(label > 0 AND chance >= {min_probability}D, {compared}, NULL)",
             grams=_grams("paragraph"),
             chances=self.probabilities("grams"),
             chance="array_max(chances)",
             label="int(array_position(chances, chance)) - 1",
         )
         rank = f"array_position({literal(list(FAMILIES))}, n.family)"
-        ranked = f"transform(filter(found, n -> n.confirmed), n -> named_struct('rank', {rank}, 'n', n))"
         result = let(
             f"""named_struct(
                 'license_family', coalesce(strictest.family, '{UNKNOWN}'),
@@ -92,14 +92,16 @@ class LicenseClassifier:
                 'notices', found
             )""",
             paragraphs=f"split(coalesce(text, ''), {_PARAGRAPH_END})",
-            found=f"filter(transform(paragraphs, (paragraph, number) -> {notice}), n -> n IS NOT NULL)",
-            strictest=f"array_min({ranked}).n",
+            judged=f"transform(paragraphs, (paragraph, number) -> {notice})",
+            found="filter(judged, n -> n IS NOT NULL)",
+            sure="filter(found, n -> n.confirmed)",
+            strictest=f"array_min(transform(sure, n -> named_struct('rank', {rank}, 'n', n))).n",
         )
         return with_fields(docs, F.expr(result))
 
     def _compared(self, min_similarity: float) -> str:
         """The notice for a paragraph with the n-grams `grams` that was put into class `label`."""
-        templates = constant(self.templates, "array<array<struct<id: string, grams: array<string>>>>")
+        templates = constant(self.templates, "array<array<struct<id string, grams array<string>>>>")
         comparison = let(
             f"""named_struct(
                 'held', if(share >= {min_similarity}D, shared, 0), 'share', share, 'id', template.id

@@ -86,18 +86,15 @@ def plan_mixture(
     units = materialize(
         aggregate(rows, ["key", "source"], copies="count(*)", size="sum(n)", n_tokens="max(n)")
     )
-    totals = materialize(
-        aggregate(
-            units, ["source", "key.source_hash AS stream"], documents="sum(copies)", tokens="sum(size)"
-        )
-    )
+    by_source = ["source", "key.source_hash AS stream"]
+    totals = materialize(aggregate(units, by_source, documents="sum(copies)", tokens="sum(size)"))
     exponent, sources = _weighted(totals, target)
     draws = materialize(_draws(units, sources, block_tokens, seed))
     return Mixture(exponent, sources.drop("stream"), draws)
 
 
 def choose_exponent(sizes: np.ndarray, counts: np.ndarray, target: MixTarget) -> float:
-    """The exponent that meets `target`, given `counts` sources with each of the positive `sizes`."""
+    """The exponent that meets `target`, for `counts` sources of each of the positive `sizes`."""
     total = sizes @ counts
     budget = total if target.budget is None else target.budget
     if not 0 <= budget <= target.max_epochs * total:
@@ -154,10 +151,9 @@ def _draws(units: DataFrame, sources: DataFrame, block_tokens: int, seed: int) -
     so a source may be of any size.
     """
     # Documents count too, so that those without tokens cannot crowd a block.
+    blocks = f"(tokens + documents) DIV {block_tokens} + 1 AS blocks"
     streams = broadcast_if_small(
-        sources.where("quota > 0").selectExpr(
-            "stream", "tokens", "weight", "quota", f"(tokens + documents) DIV {block_tokens} + 1 AS blocks"
-        )
+        sources.where("quota > 0").selectExpr("stream", "tokens", "weight", "quota", blocks)
     )
     placed = (
         units.selectExpr("key", "key.source_hash AS stream", "size", "n_tokens")
@@ -174,11 +170,10 @@ def _draws(units: DataFrame, sources: DataFrame, block_tokens: int, seed: int) -
         "stream", "block", "epoch", "epoch * tokens + before AS block_start"
     )
     inside = f"PARTITION BY stream, block ORDER BY xxhash64(key, {seed}), key"
+    middle = "(block_start + reached - size / 2)"
     return (
         placed.selectExpr("*", f"sum(size) OVER ({inside}) AS reached")
         .join(visits, ["stream", "block"])
         .where("block_start + reached <= quota")
-        .selectExpr(
-            "key", "epoch", "n_tokens", "weight", "(block_start + reached - size / 2) / quota AS position"
-        )
+        .selectExpr("key", "epoch", "n_tokens", "weight", f"{middle} / quota AS position")
     )

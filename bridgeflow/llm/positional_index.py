@@ -69,7 +69,8 @@ class PositionalIndex:
             raise ValueError("the window needs at least one word, and the slop cannot be negative")
         items = items.select("item_id", "text")
         (size,) = items.selectExpr("coalesce(sum(octet_length(text)), 0)").first()
-        blocks = _segments(items.repartition(size // block_bytes + 1), F.col("item_id"), block_bytes)
+        gathered = items.repartition(size // block_bytes + 1)
+        blocks = _segments(gathered, F.col("item_id"), block_bytes)
         blocks = materialize(blocks).toDF("block", "term", "item_postings", "item_directory")
         stored = self.spark.read.parquet(self.path)
 

@@ -41,7 +41,7 @@ def pseudonymize(docs: DataFrame, secret: str) -> DataFrame:
     """
     key = literal(hashlib.sha256(secret.encode()).hexdigest())
     rejoined = f"""array_join(zip_with(
-        split(text, {_CANDIDATE}), replaced, (between, next) -> concat_ws('', between, next.pseudonym)
+        split(text, {_CANDIDATE}), replaced, (gap, next) -> concat_ws('', gap, next.pseudonym)
     ), '')"""
     result = let(
         f"""named_struct(
@@ -57,10 +57,10 @@ def pseudonymize(docs: DataFrame, secret: str) -> DataFrame:
 
 
 def _replacement(key: str) -> str:
-    """The kind and pseudonym of `value` in the first format that accepts it; else null and itself."""
+    """The kind and pseudonym of `value` by the first format to accept it, or null and itself."""
     tests = " ".join(
-        f"WHEN if(value RLIKE {literal(f'^(?:{form.pattern})$')}, {form.valid}, false) THEN {number}"
-        for number, form in enumerate(_FORMATS)
+        f"WHEN if(value RLIKE {literal(f'^(?:{form.pattern})$')}, {form.valid}, false) THEN {n}"
+        for n, form in enumerate(_FORMATS)
     )
 
     def of_format(part: Callable[[Format], str]) -> str:

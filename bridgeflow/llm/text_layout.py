@@ -61,7 +61,7 @@ class Flow:
 def indented(lines: list[str], marker: str) -> list[str]:
     """`lines` with `marker` before the first, and as many spaces before each of the others."""
     margin = " " * len(marker)
-    return [(margin if number else marker) + line if line else "" for number, line in enumerate(lines)]
+    return [(margin if n else marker) + line if line else "" for n, line in enumerate(lines)]
 
 
 @dataclass
@@ -120,7 +120,8 @@ def _column_edges(cells: list[tuple[int, Cell]]) -> dict[int, int]:
         needs.setdefault(column + cell.columns, []).append((column, need))
     edges, position = {}, 0
     for edge in sorted(needs):
-        position = edges[edge] = max([position, *(edges[left] + need for left, need in needs[edge])])
+        position = max([position, *(edges[left] + need for left, need in needs[edge])])
+        edges[edge] = position
     return edges
 
 

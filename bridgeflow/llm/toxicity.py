@@ -31,6 +31,11 @@ _RIDGE = 1.0
 # The likelihood-ratio statistic from which a term's excess in toxic texts counts as evidence.
 _MIN_EVIDENCE = 10.0
 
+_ASSESSMENT = """
+    grade_probabilities array<double>, expected_severity double, grade long,
+    toxic_probability double, toxic boolean
+"""
+
 
 @dataclass(frozen=True)
 class SeverityModel:
@@ -128,19 +133,14 @@ class _Terms:
             columns = pc.index_in(forms, terms).fill_null(-1).to_numpy()[self._uses]
             pairs.append(texts[columns >= 0] << 32 | columns[columns >= 0])
         cells, counts = np.unique(np.concatenate(pairs), return_counts=True)
-        return SparseRows(cells >> 32, cells & 0xFFFF_FFFF, counts, (len(self._lengths), len(terms)))
+        shape = len(self._lengths), len(terms)
+        return SparseRows(cells >> 32, cells & 0xFFFF_FFFF, counts, shape)
 
 
 def _damped(counts: SparseRows) -> SparseRows:
     return replace(counts, values=np.log1p(counts.values))
 
 
-_ASSESSMENT = """
-    grade_probabilities array<double>, expected_severity double, grade long,
-    toxic_probability double, toxic boolean
-"""
-
-
 def _assessment(above: np.ndarray, reject_from: float) -> pa.StructArray:
     """The result for texts whose grade exceeds k with the probability in column k of `above`."""
     probabilities = -np.diff(above, prepend=1, append=0)

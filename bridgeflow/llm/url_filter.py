@@ -92,7 +92,8 @@ def judge_urls(pages: DataFrame, rules: DataFrame, default: str = ALLOW) -> Data
     candidates = tokens.join(broadcast_if_small(rule_index(rules, tokens)), "token")
 
     def best(kind: str, order: str) -> str:
-        return f"min_by(struct(rule, verdict), struct({order}, rule)) FILTER (WHERE kind = '{kind}')"
+        first = f"min_by(struct(rule, verdict), struct({order}, rule))"
+        return f"{first} FILTER (WHERE kind = '{kind}')"
 
     winners = aggregate(
         candidates.where("regexp_like(subject, expression)"),
@@ -110,7 +111,7 @@ def judge_urls(pages: DataFrame, rules: DataFrame, default: str = ALLOW) -> Data
 
 def rule_index(rules: DataFrame, tokens: DataFrame) -> DataFrame:
     """Each rule with its `expression`, under that `token` of its own that is rarest in `tokens`."""
-    options = materialize(_compiled(rules).selectExpr("* EXCEPT (tokens)", "explode(tokens) AS token"))
+    options = materialize(_compiled(rules))
     literals = broadcast_if_small(options.select("token").distinct())
     frequencies = aggregate(tokens.join(literals, "token", "semi"), ["token"], urls="count(*)")
     rarest = first_per(
@@ -122,7 +123,7 @@ def rule_index(rules: DataFrame, tokens: DataFrame) -> DataFrame:
 
 
 def _compiled(rules: DataFrame) -> DataFrame:
-    """The rules with their regular `expression` and the whole `tokens` that it demands."""
+    """Each rule with its regular `expression`, once for every whole `token` that this demands."""
     known = f"kind IN ('site', 'pattern') AND verdict IN ('{ALLOW}', '{BLOCK}')"
     complaint = "raise_error(concat('unknown kind or verdict of the URL rule ', rule))"
     # The path of a site rule may end inside a token.
@@ -133,7 +134,7 @@ def _compiled(rules: DataFrame) -> DataFrame:
         "rule",
         f"if({known}, verdict, {complaint}) AS verdict",
         f"if(kind = 'site', {_site_expression()}, {_pattern_expression()}) AS expression",
-        f"coalesce(nullif({tokens}, array()), array({_ANY_URL})) AS tokens",
+        f"explode(coalesce(nullif({tokens}, array()), array({_ANY_URL}))) AS token",
     )
 
 
@@ -160,7 +161,8 @@ def _pattern_expression() -> str:
     END"""
     anchors = literal(r"^\|\||\|\z")
     return let(
-        f"concat_ws('', '(?is)', {start}, {middle}, {end})", body=f"regexp_replace(rule, {anchors}, '')"
+        f"concat_ws('', '(?is)', {start}, {middle}, {end})",
+        body=f"regexp_replace(rule, {anchors}, '')",
     )
 
 

@@ -63,6 +63,6 @@ def in_order(frame: DataFrame, expression: str) -> list:
     return [result for _, result in sorted(rows, key=lambda row: row[0])]
 
 
-def assert_keeps_other_columns(frame: DataFrame) -> None:
+def assert_keeps_extras(frame: DataFrame) -> None:
     kept = frame.select(*(f"`{name}`" for name in CLASHING)).distinct().collect()
     assert [tuple(row) for row in kept] == [("mine",) * len(CLASHING)]

@@ -8,11 +8,12 @@ import numpy as np
 import pytest
 
 from bridgeflow.llm import queries
+from bridgeflow.llm.corpus import Corpus
 from bridgeflow.llm.decontamination import contamination, drop_contaminated, scratch_index
 from bridgeflow.llm.positional_index import PositionalIndex
 from bridgeflow.llm.postings import pack_lists, unpack_lists
 from tests.compare import values
-from tests.llm.samples import assert_keeps_other_columns, documents, items, odd_rows, prose
+from tests.llm.samples import assert_keeps_extras, documents, items, odd_rows, prose
 
 COUNTS = "* EXCEPT (n_near)"
 
@@ -76,8 +77,8 @@ def leaky():
 
 def test_the_query_on_sample_documents(spark, data_dir):
     folder = data_dir / "sf0.01"
-    tables = [spark.read.parquet(f"{folder}/{n}.parquet").collect() for n in ("documents", "benchmark")]
-    expected = plain_counts(*tables)
+    corpus = Corpus(spark, str(folder))
+    expected = plain_counts(corpus.documents.collect(), corpus.benchmark.collect())
     assert any(row[-1] for row in expected)
     assert values(queries.benchmark_contamination(spark, str(folder)), COUNTS) == expected
 
@@ -92,7 +93,7 @@ def test_only_contaminated_rows_are_dropped(spark, leaky):
     docs, benchmark = leaky
     kept = drop_contaminated(documents(spark, docs), items(spark, benchmark))
     assert values(kept, "doc_id") == [row[:1] for row in plain_counts(*leaky) if not row[-1]]
-    assert_keeps_other_columns(kept)
+    assert_keeps_extras(kept)
 
 
 @pytest.mark.parametrize("slop", [0, 2])

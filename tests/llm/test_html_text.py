@@ -9,7 +9,7 @@ from hypothesis import strategies as st
 
 from bridgeflow.llm import queries
 from bridgeflow.llm.html_text import extract_text, render
-from tests.llm.samples import assert_keeps_other_columns, in_order, texts
+from tests.llm.samples import assert_keeps_extras, in_order, texts
 
 PAGES = {
     "block spacing": (
@@ -21,17 +21,27 @@ PAGES = {
         "b\n\nc\n\nd\n  e\nf\n\ng\n\nh\n\ni",
     ),
     "misnesting": ("<b><p>a</b> b</p></span></td>c</p>d", "a b\n\nc\n\nd"),
-    "raw text": ("<script>x='</p><p>no'</script><style>p{}</STYLE >a < b<!-- <p>c --><?x?>", "a < b"),
-    "references": (f"&lt;b&gt; &amp;amp; &copy&#x41;&nbsp;&nbsp;z&#{'9' * 5000};", "<b> &amp; ©A  z\ufffd"),
+    "raw text": (
+        "<script>x='</p><p>no'</script><style>p{}</STYLE >a < b<!-- <p>c --><?x?>",
+        "a < b",
+    ),
+    "references": (
+        f"&lt;b&gt; &amp;amp; &copy&#x41;&nbsp;&nbsp;z&#{'9' * 5000};",
+        "<b> &amp; ©A  z\ufffd",
+    ),
     "attributes": ("<a title='1>2' href=x>a</a><p title=\"hidden\">b</p><i class=\"open", "a\n\nb"),
     "lists": (
         "<ol start=9><li>a<ul><li>b<li>c<br>d</ul><li hidden>x<li>e<li value=1>f</ol>",
         "9. a\n   - b\n   - c\n     d\n10. e\n1. f",
     ),
     "reversed list": ("<ol reversed><li>a<li>b</ol>", "2. a\n1. b"),
-    "preformatted": ("a<pre>\n  b  <i>c</i>\n\n d</pre><blockquote>e</blockquote>", "a\n\n  b  c\n\n d\n\n  e"),
+    "preformatted": (
+        "a<pre>\n  b  <i>c</i>\n\n d</pre><blockquote>e</blockquote>",
+        "a\n\n  b  c\n\n d\n\n  e",
+    ),
     "table": (
-        "<table><caption>Cap<tr><th>Name<th>Sum<tr><td>Al<td align=right>7<tr><td>漢字語<td>1234</table>",
+        "<table><caption>Cap<tr><th>Name<th>Sum<tr><td>Al<td align=right>7"
+        "<tr><td>漢字語<td>1234</table>",
         "Cap\nName    Sum\nAl         7\n漢字語  1234",
     ),
     "spans": (
@@ -42,17 +52,23 @@ PAGES = {
         "<table><tfoot><td>c<tbody><tr><td>b</td>out<tr hidden><td>x<thead><td>a</table>",
         "out\na\nb\nc",
     ),
-    "nested table": ("<table><td>a<td><table><td>b<td>c<tr><td>dd<td>e</table><td>f", "a  b   c  f\n   dd  e"),
+    "nested table": (
+        "<table><td>a<td><table><td>b<td>c<tr><td>dd<td>e</table><td>f",
+        "a  b   c  f\n   dd  e",
+    ),
     "hidden": (
-        "a<span style='DISPLAY: none'>x<b style='display:block'>x</b></span><template><p>x</template>"
-        "<dialog>x</dialog><noscript>x</noscript><svg><title>x</title><path/></svg>b"
+        "a<span style='DISPLAY: none'>x<b style='display:block'>x</b></span>"
+        "<template><p>x</template><dialog>x</dialog><noscript>x</noscript>"
+        "<svg><title>x</title><path/></svg>b"
         "<details><summary>c</summary>x</details><details open>d</details>",
         "ab\nc\nd",
     ),
     "visibility": ("<p style=visibility:hidden>x<b style='visibility: visible'>a</b>x", "a"),
     "style sheet": (
-        "<p class='k off'>x<p class=off id=on>a<p class=print>b<i>x</i><p class=off style=display:block>c"
-        "<style>#on{display:block} .off, i {display:none} @media print{.print{display:none}}</style>",
+        "<p class='k off'>x<p class=off id=on>a<p class=print>b<i>x</i>"
+        "<p class=off style=display:block>c"
+        "<style>#on{display:block} .off, i {display:none}"
+        "@media print{.print{display:none}}</style>",
         "a\n\nb\n\nc",
     ),
     "deep nesting": ("<div><b>" * 5000 + "a" + "<table><td>" * 500 + "b", "a\n\nb"),
@@ -78,7 +94,7 @@ def test_odd_rows(spark):
     result = extract_text(texts(spark, pages).selectExpr("*", "text AS html"))
     assert in_order(result, "text") == ["", "", "<", "x", "x", "\n\n".join(["word"] * 50_000)]
     assert in_order(result, "title") == [None, None, None, "A & B", "A & B", None]
-    assert_keeps_other_columns(result)
+    assert_keeps_extras(result)
     assert extract_text(texts(spark, []), html="text").isEmpty()
 
 

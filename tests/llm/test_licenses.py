@@ -8,7 +8,7 @@ from bridgeflow.llm import queries
 from bridgeflow.llm.license_notices import UNKNOWN, labelled_paragraphs
 from bridgeflow.llm.licenses import train_license_classifier
 from tests.compare import final_plan, values
-from tests.llm.samples import assert_keeps_other_columns, documents, in_order, odd_rows, prose, texts
+from tests.llm.samples import assert_keeps_extras, documents, in_order, odd_rows, prose, texts
 
 NOTICES = {
     "Our widget comes with the MIT licence, so do what you like.": ("mit", "MIT"),
@@ -54,7 +54,7 @@ def test_unseen_wordings(spark, classifier):
 def test_probabilities_match_the_accuracy_on_fresh_paragraphs(spark, classifier):
     families, paragraphs = zip(*labelled_paragraphs(40, seed=1), strict=True)
     notices = in_order(classifier.scan(texts(spark, list(paragraphs))), "get(notices, 0)")
-    right = [n["family"] == f if n else f == UNKNOWN for n, f in zip(notices, families, strict=True)]
+    right = [f == (n.family if n else UNKNOWN) for n, f in zip(notices, families, strict=True)]
     assert sum(right) / len(right) > 0.95
     gaps = [n["probability"] - hit for n, hit in zip(notices, right, strict=True) if n]
     assert abs(sum(gaps) / len(gaps)) < 0.06
@@ -71,13 +71,14 @@ def test_odd_rows_and_a_notice_at_the_end_of_a_long_text(spark, classifier):
     scanned = classifier.scan(documents(spark, rows).selectExpr("*", "1 AS notices"))
     assert scanned.count() == len(rows)
     assert values(scanned.where("size(notices) > 0"), "doc_id", "license_family") == [(5, "mit")]
-    assert_keeps_other_columns(scanned)
+    assert_keeps_extras(scanned)
     assert classifier.scan(texts(spark, [])).isEmpty()
 
 
 def test_the_query_finds_the_sample_notices_without_python_or_a_shuffle(spark, data_dir):
-    marks = {"cc-by-nc": "cc by nc", "gpl": "gnu general public license", "apache": "apache license"}
-    marks |= {"mit": "mit license", "proprietary": "all rights reserved", UNKNOWN: ""}
+    marks = {"cc-by-nc": "cc by nc", "gpl": "gnu general public license"}
+    marks |= {"apache": "apache license", "mit": "mit license"}
+    marks |= {"proprietary": "all rights reserved", UNKNOWN: ""}
     folder, expected = data_dir / "sf0.01", []
     for row in spark.read.parquet(f"{folder}/documents.parquet").collect():
         words = " ".join(re.findall(r"\w+", row.text.lower()))

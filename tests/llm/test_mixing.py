@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 from bridgeflow.llm import queries
 from bridgeflow.llm.mixing import MixTarget, choose_exponent, plan_mixture
 from tests.compare import values
-from tests.llm.samples import assert_keeps_other_columns, documents, odd_rows, prose
+from tests.llm.samples import assert_keeps_extras, documents, odd_rows, prose
 
 LONGEST = 20
 SOURCES = ["hot"] * 600 + ["warm"] * 150 + [None] * 30
@@ -65,7 +65,7 @@ def test_two_natural_epochs_repeat_every_odd_row_twice(spark):
     mixed = mixture.resample(docs)
     assert values(mixed, "doc_id", "text", "source") == sorted(odd_rows() * 2, key=repr)
     assert mixed.columns == docs.columns
-    assert_keeps_other_columns(mixed)
+    assert_keeps_extras(mixed)
 
 
 @pytest.mark.parametrize("rows", [[], [(1, None, "a"), (2, " ", None)]])

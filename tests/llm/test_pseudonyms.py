@@ -10,7 +10,7 @@ from bridgeflow.llm import queries
 from bridgeflow.llm.feistel import permuted
 from bridgeflow.llm.pseudonyms import pseudonymize
 from tests.compare import final_plan, values
-from tests.llm.samples import assert_keeps_other_columns, documents, in_order, odd_rows, prose, texts
+from tests.llm.samples import assert_keeps_extras, documents, in_order, odd_rows, prose, texts
 
 SECRET = "made up for the test"
 
@@ -50,8 +50,10 @@ def digits(text: str) -> str:
 
 @pytest.fixture(scope="module")
 def pseudonyms(spark) -> dict[str, str]:
-    plain = [value for kind in VALID.values() for value in kind] + ["February 29, 2024", "29 Feb 2024"]
-    return dict(zip(plain, in_order(pseudonymize(texts(spark, plain), SECRET), "text"), strict=True))
+    plain = [value for kind in VALID.values() for value in kind]
+    plain += ["February 29, 2024", "29 Feb 2024"]
+    replaced = in_order(pseudonymize(texts(spark, plain), SECRET), "text")
+    return dict(zip(plain, replaced, strict=True))
 
 
 @pytest.mark.parametrize("kind", VALID)
@@ -71,7 +73,8 @@ def test_pseudonyms_pass_the_checks_of_their_format(pseudonyms):
 
 
 def test_spellings_of_one_value_stay_linked(pseudonyms):
-    for one, other in (VALID["card"][:2], VALID["phone"][:2], VALID["phone"][2:], VALID["iban"][:2]):
+    cards, phones, ibans = VALID["card"], VALID["phone"], VALID["iban"]
+    for one, other in (cards[:2], phones[:2], phones[2:], ibans[:2]):
         assert digits(pseudonyms[one]).endswith(digits(pseudonyms[other]))
     layouts = ("%Y-%m-%d", "%d.%m.%Y", "%m/%d/%Y", "%B %d, %Y", "%d %b %Y")
     leap_day = datetime(2024, 2, 29)
@@ -97,7 +100,8 @@ def test_the_network_permutes_its_whole_domain(spark):
         "cast(array(id % 7, 5, id DIV 7 % 10, id DIV 70) AS array<int>) AS plain",
         "array(7, NULL, 10, 26) AS radices",
     )
-    plain, images = zip(*values(domain, "plain", permuted("plain", "radices", "'key'")), strict=True)
+    pairs = values(domain, "plain", permuted("plain", "radices", "'key'"))
+    plain, images = zip(*pairs, strict=True)
     assert sorted(images) == sorted(plain)
     assert sum(a == b for a, b in zip(plain, images, strict=True)) < 10
 
@@ -106,11 +110,11 @@ def test_odd_rows_stay_as_they_are(spark):
     result = pseudonymize(documents(spark, odd_rows()).selectExpr("*", "1 AS findings"), SECRET)
     expected = sorted(((doc_id, text, [], 0) for doc_id, text, _ in odd_rows()), key=repr)
     assert values(result, "doc_id", "text", "findings", "n_findings") == expected
-    assert_keeps_other_columns(result)
+    assert_keeps_extras(result)
     assert pseudonymize(texts(spark, []), SECRET).isEmpty()
 
 
 def test_the_query_needs_neither_python_nor_a_shuffle(spark, data_dir):
     result = queries.pseudonymized_documents(spark, str(data_dir / "sf0.01"))
     assert not re.search("Python|Arrow|Exchange", final_plan(result))
-    assert {"email", "ipv4", "phone"} <= {kind for (kind,) in values(result, "explode(findings.kind)")}
+    assert {("email",), ("ipv4",), ("phone",)} <= set(values(result, "explode(findings.kind)"))

@@ -10,7 +10,7 @@ from bridgeflow.llm import queries
 from bridgeflow.llm.hamming import near_links
 from bridgeflow.llm.simhash import drop_near_duplicates, near_duplicate_groups
 from tests.compare import values
-from tests.llm.samples import assert_keeps_other_columns, documents, odd_rows, prose
+from tests.llm.samples import assert_keeps_extras, documents, odd_rows, prose
 
 
 def plain_fingerprint(text: str | None) -> int:
@@ -78,7 +78,7 @@ def test_exactly_one_row_of_each_group_stays(spark):
     keepers = {(first, mark) for doc_id, mark, first, _ in plain_groups(rows) if doc_id == first}
     found = [(n, f"{plain_fingerprint(text):016x}") for n, text in values(kept, "doc_id", "text")]
     assert sorted(found, key=repr) == sorted(keepers, key=repr)
-    assert_keeps_other_columns(kept)
+    assert_keeps_extras(kept)
 
 
 def test_no_documents(spark):

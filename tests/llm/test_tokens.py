@@ -22,7 +22,8 @@ from bridgeflow.llm.tokenizing import TextEncoder, tokenize
 from tests.compare import values
 from tests.llm.samples import documents, odd_rows, prose
 
-FRAGMENTS = [*" \n\t\r\x0b\x1c\x00.,!*'s9Aé<€\u00a0\u0085\u2003\u3000\u1680中", "the", "<|endoftext|>"]
+FRAGMENTS = [*" \n\t\r\x0b\x1c\x00.,!*'s9Aé<€\u00a0\u0085\u2003\u3000\u1680中"]
+FRAGMENTS += ["the", "<|endoftext|>"]
 REPEATABLE = settings(max_examples=300, deadline=None, database=None, derandomize=True)
 
 

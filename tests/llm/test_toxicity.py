@@ -12,7 +12,7 @@ from bridgeflow.llm import queries
 from bridgeflow.llm.regression import SparseRows, fit_cumulative_link
 from bridgeflow.llm.toxicity import SeverityModel, train_severity
 from tests.compare import values
-from tests.llm.samples import assert_keeps_other_columns, documents, in_order, odd_rows, prose, texts
+from tests.llm.samples import assert_keeps_extras, documents, in_order, odd_rows, prose, texts
 
 INSULTS_BY_GRADE = [[""], ["blergh", "Snorf"], ["gronkle", "ZIBBET"], ["xyzzard", "quöxx"]]
 
@@ -52,11 +52,13 @@ def test_the_result_follows_from_score_and_thresholds(spark):
 
 
 def test_flags_alone_give_three_grades_and_find_held_out_toxic_documents(spark, data_dir):
-    docs, labels = (spark.read.parquet(f"{data_dir}/sf0.1/{n}.parquet") for n in ("documents", "labels"))
+    folder = data_dir / "sf0.1"
+    docs, labels = (spark.read.parquet(f"{folder}/{n}.parquet") for n in ("documents", "labels"))
     flags = labels.selectExpr("doc_id", "toxic AS grade")
     model = train_severity(docs, flags.where("doc_id % 3 > 0"), split_flags=True)
     assert len(model.thresholds) == 2
-    held_out = model.grade(docs.join(flags.where("doc_id % 3 = 0").toDF("doc_id", "flag"), "doc_id"))
+    unseen = flags.where("doc_id % 3 = 0").toDF("doc_id", "flag")
+    held_out = model.grade(docs.join(unseen, "doc_id"))
     measures = "avg(flag) FILTER (WHERE toxic)", "avg(int(toxic)) FILTER (WHERE flag = 1)"
     precision, recall = held_out.selectExpr(*measures).first()
     assert precision > 0.95 and recall > 0.8
@@ -72,7 +74,7 @@ def test_odd_rows_and_odd_labels(spark):
     harmless = [row[:2] for row in rows if row[0] not in range(200) or row[0] % 4 == 0]
     assert values(kept, "doc_id", "text") == sorted(harmless, key=repr)
     assert kept.schema == docs.schema
-    assert_keeps_other_columns(model.grade(docs))
+    assert_keeps_extras(model.grade(docs))
 
     padded = texts(spark, [f"{prose(1, 40_000)} xyzzard gronkle blergh"])
     assert in_order(model.grade(padded), "toxic") == [True]

@@ -9,7 +9,7 @@ from pyspark.errors import PySparkException
 from bridgeflow.llm import queries
 from bridgeflow.llm.url_filter import ALLOW, BLOCK, judge_urls, rule_index, rule_table
 from tests.compare import values
-from tests.llm.samples import assert_keeps_other_columns, in_order, texts
+from tests.llm.samples import assert_keeps_extras, in_order, texts
 
 ODD_URLS = [
     None,
@@ -88,7 +88,7 @@ def test_patterns_decide_where_no_site_rule_does(spark):
     rules = rule_table(spark, {"trusted.test": ALLOW}, patterns | {"/history": ALLOW})
     judged = judge_urls(urls(spark, list(cases)).selectExpr("*", "1 AS VERDICT"), rules)
     assert in_order(judged, "concat_ws(' ', pattern, verdict)") == list(cases.values())
-    assert_keeps_other_columns(judged)
+    assert_keeps_extras(judged)
 
 
 def test_a_rule_is_filed_under_its_rarest_whole_token(spark):
