@@ -1,68 +1,33 @@
 """Earliest arrival in a graph whose edges exist only at certain times."""
 
-from collections.abc import Iterator
+from itertools import count
 
-import numpy as np
-import pyarrow as pa
-import pyarrow.compute as pc
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
-from bridgeflow.functions.times import utc_day
 from bridgeflow.operators.frames import aggregate
-from bridgeflow.sources.scratch import materialize
+from bridgeflow.operators.joins import broadcast_if_small
+from bridgeflow.sources.scratch import materialize, scratch_folder
 
 
 def earliest_arrivals(edges: DataFrame, origins: DataFrame) -> DataFrame:
     """Every `node` that `origins` (node, reached_at) can reach, and its earliest `reached_at`.
 
     An edge (source, target, departs, arrives) can be taken if its source is reached by the time
-    it departs, and never arrives before it departs. Each pass sweeps every partition in time
-    order, so a path advances by many edges at once. Edges that were taken, or that can no longer
-    improve their target, drop out.
+    it departs, and never arrives before it departs. The edges are stored once. A pass follows only
+    those of the nodes that the pass before has improved, and writes only its own improvements.
     """
-    reached = materialize(origins)
-    edges = edges.selectExpr("source", "target", "departs", "arrives").dropna()
-    while True:
-        at_source = reached.selectExpr("node AS source", "reached_at AS source_reached")
-        at_target = reached.selectExpr("node AS target", "reached_at AS target_reached")
-        useful = (
-            edges.join(at_target, "target", "left")
-            .where("target_reached IS NULL OR arrives < target_reached")
-            .drop("target_reached")
-            .join(at_source, "source", "left")
-        )
-        swept = materialize(_sweep_partitions(useful))
-        arrivals = swept.where("taken").selectExpr("target AS node", "arrives AS reached_at")
-        if arrivals.isEmpty():
-            return reached
-        reached = materialize(
-            aggregate(reached.unionByName(arrivals), ["node"], reached_at="min(reached_at)")
-        )
-        edges = swept.where("NOT taken").selectExpr(*edges.columns)
-
-
-def _sweep_partitions(edges: DataFrame) -> DataFrame:
-    """Flag as `taken` the edges that can be reached through their own partition."""
-
-    def sweep(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        batches = list(batches)
-        if not batches:
-            return
-        table = pa.Table.from_batches(batches).sort_by("departs")
-        never = np.iinfo(np.int64).max
-        names = pc.unique(pa.chunked_array([*table["source"].chunks, *table["target"].chunks]))
-        sources = pc.index_in(table["source"], names).to_numpy()
-        targets = pc.index_in(table["target"], names).to_numpy()
-        departs, arrives, known = (
-            table[moment].cast(pa.int64()).fill_null(never).to_numpy()
-            for moment in ("departs", "arrives", "source_reached")
-        )
-        reached = np.full(len(names), never)
-        reached[sources] = known
-        for source, target, departure, arrival in zip(sources, targets, departs, arrives):
-            if reached[source] <= departure and arrival < reached[target]:
-                reached[target] = arrival
-        yield from table.append_column("taken", pa.array(reached[sources] <= departs)).to_batches()
-
-    by_day = edges.selectExpr("*", f"{utc_day('departs')} AS day").hint("rebalance", "day")
-    return by_day.mapInArrow(sweep, by_day.selectExpr("*", "true AS taken").schema)
+    spark = edges.sparkSession
+    edges = materialize(edges.selectExpr("source", "target", "departs", "arrives").dropna())
+    passes, reader = scratch_folder(spark), spark.read.schema(origins.schema)
+    improved = origins
+    for number in count():
+        improved.write.parquet(f"{passes}/{number}")
+        frontier, reached = reader.parquet(f"{passes}/{number}"), reader.parquet(f"{passes}/*")
+        if frontier.isEmpty():
+            return aggregate(reached, ["node"], reached_at="min(reached_at)")
+        in_time = F.expr("source = node AND reached_at <= departs")
+        usable = edges.join(broadcast_if_small(frontier), in_time)
+        offers = aggregate(usable, ["target"], arrives="min(arrives)")
+        no_better = F.expr("target = node AND reached_at <= arrives")
+        improved = offers.join(reached, no_better, "left_anti").toDF("node", "reached_at")
