@@ -1,7 +1,7 @@
 """Ready-made training and scoring runs over a folder of input tables.
 
-Each saves what it learned in `model_dir`, by default a new scratch folder, and scores with the
-copy that it loads back from there.
+Each saves what it learned as a new version in `model_dir`, by default a scratch folder, and scores
+with the copy that it loads back from there.
 """
 
 from datetime import UTC, datetime, timedelta
@@ -13,9 +13,10 @@ from bridgeflow.functions.literals import literal
 from bridgeflow.ledger.feeds import feed_flows
 from bridgeflow.models import anomalies, demand, segments, settlement
 from bridgeflow.models.metrics import report_metrics
+from bridgeflow.models.versions import new_version
 from bridgeflow.reports.wallets import daily_deposit_counts, wallet_activity
 from bridgeflow.sources.inputs import Inputs
-from bridgeflow.sources.scratch import materialize, scratch_folder
+from bridgeflow.sources.scratch import materialize
 
 # Models learn from before this moment and are scored on the days that follow.
 HOLDOUT_START = datetime(2026, 9, 21, tzinfo=UTC)
@@ -27,19 +28,20 @@ def _features(spark: SparkSession, data_dir: str) -> DataFrame:
     return materialize(settlement.deposit_features(feed_flows(inputs), inputs["dim_tokens"]))
 
 
-def _saved(model: PipelineModel, model_dir: str) -> PipelineModel:
-    model.save(f"{model_dir}/model")
-    return PipelineModel.load(f"{model_dir}/model")
+def _saved(model: PipelineModel, version: str) -> PipelineModel:
+    model.save(f"{version}/model")
+    return PipelineModel.load(f"{version}/model")
 
 
 def fill_time_model(spark: SparkSession, data_dir: str, model_dir: str | None = None) -> DataFrame:
     """Predicted and actual seconds to fill for the deposits of the holdout period."""
-    model_dir, features = model_dir or scratch_folder(spark), _features(spark, data_dir)
+    features = _features(spark, data_dir)
     training = features.where(f"fill_timestamp < {literal(HOLDOUT_START)}")
-    model = _saved(settlement.train_fill_time(training), model_dir)
     holdout = features.where(f"deposit_timestamp >= {literal(HOLDOUT_START)}")
-    predictions = settlement.predict_fill_time(model, holdout)
-    report_metrics(settlement.fill_time_error(predictions), model_dir)
+    with new_version(spark, model_dir) as version:
+        model = _saved(settlement.train_fill_time(training), version)
+        predictions = settlement.predict_fill_time(model, holdout)
+        report_metrics(settlement.fill_time_error(predictions), version)
     return predictions
 
 
@@ -48,16 +50,17 @@ def stuck_risk_model(spark: SparkSession, data_dir: str, model_dir: str | None =
 
     That is known only a day after the deposit, so both periods leave out their last day.
     """
-    model_dir, features = model_dir or scratch_folder(spark), _features(spark, data_dir)
+    features = _features(spark, data_dir)
     last_known = HOLDOUT_START - timedelta(seconds=settlement.SLOW_AFTER_SECONDS)
     training = features.where(f"deposit_timestamp < {literal(last_known)}")
-    model = _saved(settlement.train_stuck_risk(training), model_dir)
     holdout = features.where(
         f"deposit_timestamp >= {literal(HOLDOUT_START)}"
         f" AND deposit_timestamp < {literal(last_known + timedelta(HOLDOUT_DAYS))}"
     )
-    predictions = settlement.predict_stuck_risk(model, holdout)
-    report_metrics(settlement.stuck_risk_error(predictions), model_dir)
+    with new_version(spark, model_dir) as version:
+        model = _saved(settlement.train_stuck_risk(training), version)
+        predictions = settlement.predict_stuck_risk(model, holdout)
+        report_metrics(settlement.stuck_risk_error(predictions), version)
     return predictions
 
 
@@ -68,7 +71,8 @@ def deposit_count_forecast(
     counts = materialize(daily_deposit_counts(Inputs(spark, data_dir)["feed_deposits"]))
     forecasts = demand.forecast(counts, HOLDOUT_START.date(), HOLDOUT_DAYS)
     scored = demand.with_actual_counts(forecasts, counts)
-    report_metrics(demand.forecast_error(scored), model_dir or scratch_folder(spark))
+    with new_version(spark, model_dir) as version:
+        report_metrics(demand.forecast_error(scored), version)
     return scored
 
 
@@ -78,7 +82,8 @@ def wallet_segments(spark: SparkSession, data_dir: str, model_dir: str | None =
     features = materialize(segments.wallet_features(activity))
     if features.isEmpty():
         return features.selectExpr("wallet", "flow_count", "0 AS segment", "0L AS segment_size")
-    model = _saved(segments.train_segments(features), model_dir or scratch_folder(spark))
+    with new_version(spark, model_dir) as version:
+        model = _saved(segments.train_segments(features), version)
     return segments.assign_segments(model, features)
 
 
@@ -86,7 +91,8 @@ def flow_anomaly_scores(
     spark: SparkSession, data_dir: str, model_dir: str | None = None
 ) -> DataFrame:
     """How unusual each feed transfer is, overall and in size, payout, timing and route."""
-    inputs, path = Inputs(spark, data_dir), f"{model_dir or scratch_folder(spark)}/norms"
+    inputs = Inputs(spark, data_dir)
     described = materialize(anomalies.describe_flows(feed_flows(inputs), inputs["dim_tokens"]))
-    anomalies.learn_norms(described).write.parquet(path)
-    return anomalies.score_flows(described, spark.read.parquet(path))
+    with new_version(spark, model_dir) as version:
+        anomalies.learn_norms(described).write.parquet(f"{version}/norms")
+    return anomalies.score_flows(described, spark.read.parquet(f"{version}/norms"))

@@ -22,7 +22,7 @@ def folder(data_dir):
 
 
 def reported(model_dir):
-    return json.loads((model_dir / METRICS_FILE).read_text())
+    return json.loads((model_dir / "v1" / METRICS_FILE).read_text())
 
 
 def test_fill_times_are_predicted_far_better_than_by_the_median(spark, folder, tmp_path):
@@ -61,6 +61,32 @@ def test_the_forecast_beats_repeating_the_last_week(spark, folder):
     assert 0 < error < 0.85 * naive_error
 
 
+@pytest.mark.parametrize(
+    ("query", "prediction"),
+    [
+        (queries.fill_time_model, ("correlation_id", "round(predicted_seconds, 3)")),
+        (queries.stuck_risk_model, ("correlation_id", "round(risk, 6)")),
+        (queries.deposit_count_forecast, ("forecast_day", "round(forecast_count, 6)")),
+    ],
+)
+def test_predictions_do_not_depend_on_what_happens_in_the_holdout(
+    spark, make_inputs, query, prediction
+):
+    dice = random.Random(6)
+    times = {str(number): day(dice.uniform(0, 59)) for number in range(300)}
+    filled = {name: at + timedelta(hours=dice.expovariate(0.05)) for name, at in times.items()}
+    deposits = [feed_event(name, at) for name, at in times.items()]
+    fills = [feed_event(name, at) for name, at in filled.items()]
+    # In the other future nothing is filled any more, and a rush of deposits comes.
+    rush = [feed_event(None, day(50, seconds=second)) for second in range(200)]
+    known = [fill for fill in fills if fill["block_timestamp"] < queries.HOLDOUT_START]
+    first, second = (
+        values(query(spark, make_inputs(feed_deposits=d, feed_fills=f).folder), *prediction)
+        for d, f in [(deposits, fills), (deposits + rush, known)]
+    )
+    assert first and first == second
+
+
 def test_the_market_model_finds_trend_and_rhythm_despite_a_spike():
     def truth(number):
         return (1000 + 10 * number) * (0.5 if number % 7 > 4 else 1)
