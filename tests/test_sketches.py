@@ -64,3 +64,37 @@ def test_latency_estimates_are_within_one_percent_of_their_rank(spark, data_dir)
         assert estimate in seconds.to_numpy()
         assert (seconds < estimate).sum() <= (percent + 1) / 100 * count + 1
         assert (seconds <= estimate).sum() >= (percent - 1) / 100 * count - 1
+
+
+def test_the_sketch_queries_agree_with_exact_counts_of_the_sample_tables(spark, data_dir):
+    folder = str(data_dir / "sf0.1")
+
+    def exact(sql: str) -> dict[tuple, float]:
+        rows = (list(row.values()) for row in duck(folder, sql).to_pylist())
+        return {tuple(key): pytest.approx(count, rel=0.05) for *key, count in rows}
+
+    def estimated(frame, *columns: str) -> dict[tuple, float]:
+        return {tuple(key): count for *key, count in values(frame, *columns) if count}
+
+    active = queries.approx_active_wallets(spark, folder)
+    assert estimated(active, "bridge_name", "report_day", "daily_wallets") == exact("""
+        SELECT bridge_name, block_timestamp::DATE, count(DISTINCT lower(user_address))
+        FROM feed_deposits WHERE user_address IS NOT NULL GROUP BY ALL
+    """)
+
+    overlap = queries.approx_bridge_overlap(spark, folder)
+    assert estimated(overlap, *overlap.columns[:2], overlap.columns[-1]) == exact("""
+        WITH users AS (
+            SELECT DISTINCT bridge_name, lower(user_address) AS wallet FROM feed_deposits
+        )
+        SELECT a.bridge_name AS one, b.bridge_name AS other, count(*)
+        FROM users a JOIN users b USING (wallet) WHERE one < other GROUP BY ALL
+    """)
+
+    emitters = queries.approx_hot_contracts(spark, folder)
+    hot = estimated(emitters, "chain", "address", "estimated_rows")
+    heavy = exact("""
+        SELECT chain, lower(address), count(*) FROM raw_logs WHERE address IS NOT NULL GROUP BY ALL
+        HAVING count(*) >= 0.006 * (SELECT count(address) FROM raw_logs)
+    """)
+    assert heavy and {key: hot.get(key) for key in heavy} == heavy
