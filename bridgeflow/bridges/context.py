@@ -1,102 +1,123 @@
 """Giving each bridge log what its decoder needs from the rest of its transaction.
 
-However many decoders run together, the raw tables are reduced to one context row per transaction
-in a single aggregation, and the staged logs are joined to it once. A transaction with a thousand
-Transfers therefore never multiplies rows.
+However many decoders run together, the raw tables are cut to the few fields that they read and
+reduced to one context row per transaction in a single aggregation. The staged logs are joined to
+that once. A transaction with a thousand Transfers therefore never multiplies rows.
 """
 
 from collections.abc import Sequence
 
 from pyspark.sql import DataFrame
 
-from bridgeflow.bridges.definitions import Decoder, Sibling
+from bridgeflow.bridges.definitions import Decoder, Repeat, Sibling
 from bridgeflow.bridges.logs import HAS_KEY, NEWEST_FIRST, normalized
-from bridgeflow.bridges.selection import claimed, could_fit, labelled, raw_logs_for, staged_logs_for
-from bridgeflow.functions.abi import native_text
+from bridgeflow.bridges.selection import claimed, could_fit, labelled
+from bridgeflow.functions.abi import first_words, native_text, topic_address
 from bridgeflow.functions.literals import named
 from bridgeflow.operators.frames import aggregate, first_per, union_all
-from bridgeflow.operators.joins import KEY_HASH, estimated_bytes, having_keys, with_key_hash
+from bridgeflow.operators.joins import KEY_HASH, lookup_join, sieve, with_key_hash
 from bridgeflow.schemas import LOG_KEY, TRANSACTION_KEY
 from bridgeflow.sources.chain_config import ROLES
 from bridgeflow.sources.inputs import Inputs
-from bridgeflow.sources.scratch import materialize
 
-# Staged logs count as few below this share of the raw logs' size.
-FEW_LOGS_SHARE = 0.1
-
-# Structs sort by their members in order, so the smallest is the newest version of the first log.
 _AGE = ", ".join(NEWEST_FIRST)
-_SIBLING = f"struct(log_index, {_AGE}, address, topic1, topic2, data)"
 _TRANSACTION = f"struct({_AGE}, from_address, {native_text('value')} AS value)"
 
 
-def narrowed_inputs(inputs: Inputs, staged: DataFrame, decoders: Sequence[Decoder]) -> Inputs:
-    """The raw tables cut down to about the transactions in which `decoders` have a staged log.
-
-    A repeat reads the siblings again. If they are few, keeping them is cheaper than another scan.
-    """
-    wanted = staged_logs_for(inputs, staged, decoders).selectExpr(*TRANSACTION_KEY)
-    tables = {"raw_logs": raw_logs_for(inputs, decoders)}
-    if any(d.needs_transaction for d in decoders):
-        tables["raw_transactions"] = inputs.since_start("raw_transactions")
-    tables = {name: having_keys(rows, wanted, exact=False) for name, rows in tables.items()}
-
-    passes = sum(d.repeat is not None for d in decoders) + any(d.siblings for d in decoders)
-    are_few = estimated_bytes(staged) < FEW_LOGS_SHARE * estimated_bytes(inputs["raw_logs"])
-    if passes > 1 and are_few:
-        tables["raw_logs"] = materialize(tables["raw_logs"])
-    return inputs.with_tables(**tables)
-
-
-def logs_in_context(inputs: Inputs, staged: DataFrame, decoders: Sequence[Decoder]) -> DataFrame:
+def logs_in_context(
+    inputs: Inputs,
+    staged: DataFrame,
+    decoders: Sequence[Decoder],
+    repeat_logs: DataFrame | None = None,
+) -> DataFrame:
     """The labelled logs that `decoders` claim, with a struct for `tx` and for each sibling.
 
+    `staged` is read several times. Repeated siblings are sought in `repeat_logs`, if given.
+
     The join is a `lookup_join` that keeps its key hash, so that grouping by it and the transaction
     needs no further shuffle. The roles are cheaper to look up again than to carry through it.
     """
-    raw_logs = labelled(inputs, normalized(inputs.since_start("raw_logs").where(HAS_KEY)))
-    parts = [_repeated(claimed(staged, [d]), raw_logs, d) for d in decoders if d.repeat]
+    if raw_readers := [d for d in decoders if d.reads_raw_tables]:
+        sifted = sieve(claimed(staged, raw_readers).select(*TRANSACTION_KEY))
+        raw_tables = ("raw_logs", "raw_transactions")
+        inputs = inputs.with_tables(**{name: sifted(inputs[name]) for name in raw_tables})
+    repeat_inputs = inputs if repeat_logs is None else inputs.with_tables(raw_logs=repeat_logs)
+
+    repeating = [d for d in decoders if d.repeat]
+    parts = [_repeated(claimed(staged, [d]), repeat_inputs, d) for d in repeating]
     if single := [d for d in decoders if not d.repeat]:
         parts.append(claimed(staged, single))
 
     logs = with_key_hash(union_all(parts).drop(*ROLES), TRANSACTION_KEY)
-    if any(d.siblings or d.needs_transaction for d in decoders):
-        context = with_key_hash(_context(inputs, staged, raw_logs, decoders), TRANSACTION_KEY)
+    if any(d.reads_raw_tables or d.siblings for d in decoders):
+        context = with_key_hash(_context(inputs, staged, decoders), TRANSACTION_KEY)
         logs = logs.join(context, [KEY_HASH, *TRANSACTION_KEY], "left")
+    for name in (d.repeat.sibling.name for d in repeating):
+        logs = logs.selectExpr(f"* EXCEPT ({name})", f"coalesce(each_{name}, {name}) AS {name}")
     return inputs.config.with_roles(logs)
 
 
-def _context(
-    inputs: Inputs, staged: DataFrame, raw_logs: DataFrame, decoders: Sequence[Decoder]
-) -> DataFrame:
-    """One row per transaction, with its own newest row and the first of each kind of sibling."""
-    siblings = list(dict.fromkeys(sibling for d in decoders for sibling in d.siblings))
-    firsts = {s.name: f"min(candidate) FILTER (WHERE {s.name})" for s in siblings}
-    candidates = []
-    if among_raw := [sibling for sibling in siblings if not sibling.staged_only]:
-        candidates.append(_candidates(raw_logs, among_raw))
-    if among_staged := [sibling for sibling in siblings if sibling.staged_only]:
+def distinct_siblings(inputs: Inputs, repeat: Repeat) -> DataFrame:
+    """For each transaction and `value` of the repeat, the first sibling that has this value."""
+    name = repeat.sibling.name
+    versions = _raw_logs(inputs).where(repeat.sibling.condition)
+    newest = aggregate(versions, LOG_KEY, **{name: f"min({_carried([repeat.sibling])})"})
+    keys = [*TRANSACTION_KEY, f"{repeat.value} AS value"]
+    return aggregate(newest, keys, **{name: f"min({name})"})
+
+
+def _raw_logs(inputs: Inputs) -> DataFrame:
+    return labelled(inputs, normalized(inputs.since_start("raw_logs").where(HAS_KEY)))
+
+
+def _context(inputs: Inputs, staged: DataFrame, decoders: Sequence[Decoder]) -> DataFrame:
+    """One row per bridge transaction, with its own newest row and the first of each sibling.
+
+    The claimed logs take part as markers, so the aggregation's one shuffle is also the semi-join.
+    """
+    among_raw = list(dict.fromkeys(sibling for d in decoders for sibling in d.raw_siblings))
+    among_staged = list(dict.fromkeys(sibling for d in decoders for sibling in d.staged_siblings))
+    firsts = {s.name: f"min(candidate) FILTER (WHERE {s.name})" for s in among_raw + among_staged}
+    candidates = [claimed(staged, decoders).selectExpr(*TRANSACTION_KEY, "true AS wanted")]
+    if among_raw:
+        candidates.append(_candidates(_raw_logs(inputs), among_raw))
+    if among_staged:
         candidates.append(_candidates(staged, among_staged))
     if any(d.needs_transaction for d in decoders):
         transactions = inputs.since_start("raw_transactions")
         candidates.append(transactions.selectExpr(*TRANSACTION_KEY, f"{_TRANSACTION} AS tx"))
         firsts["tx"] = "min(tx)"
-    return aggregate(union_all(candidates), TRANSACTION_KEY, **firsts)
+    context = aggregate(union_all(candidates), TRANSACTION_KEY, wanted="bool_or(wanted)", **firsts)
+    return context.where("wanted").drop("wanted")
 
 
 def _candidates(logs: DataFrame, siblings: Sequence[Sibling]) -> DataFrame:
-    """The logs that could be one of `siblings`, with a flag for each."""
+    """The logs that are one of `siblings`, with a flag for each."""
     flags = named({sibling.name: sibling.condition for sibling in siblings})
-    return logs.where(could_fit(siblings)).selectExpr(
-        *TRANSACTION_KEY, f"{_SIBLING} AS candidate", *flags
+    flagged = logs.where(could_fit(siblings)).selectExpr(
+        *TRANSACTION_KEY, f"{_carried(siblings)} AS candidate", *flags
     )
+    return flagged.where(" OR ".join(sibling.name for sibling in siblings))
 
 
-def _repeated(logs: DataFrame, raw_logs: DataFrame, decoder: Decoder) -> DataFrame:
-    """Each transaction's chosen log, beside the first sibling with each distinct value."""
-    name, value = decoder.repeat.sibling.name, f"{decoder.repeat.value} AS _value"
-    versions = raw_logs.where(decoder.repeat.sibling.condition)
-    newest = aggregate(versions, LOG_KEY, **{name: f"min({_SIBLING})"})
-    distinct = aggregate(newest, [*TRANSACTION_KEY, value], **{name: f"min({name})"})
+def _carried(siblings: Sequence[Sibling]) -> str:
+    """What decoders may read of a sibling. The smallest is the newest version of the first log."""
+    longest_first = sorted(siblings, key=lambda sibling: -sibling.words)
+    words = " ".join(f"WHEN {could_fit([s])} THEN {s.words}" for s in longest_first)
+    parties = ", ".join(f"{topic_address(f'topic{n}')} AS party{n}" for n in (1, 2))
+    data = first_words(f"CASE {words} END")
+    return f"struct(log_index, {_AGE}, address, {parties}, {data} AS data)"
+
+
+def _repeated(logs: DataFrame, inputs: Inputs, decoder: Decoder) -> DataFrame:
+    """Each transaction's chosen log beside each of its distinct siblings, and once beside none.
+
+    That last row gets the first sibling from the context, if there is one, and is then dropped as a
+    repeat. So the join can be an inner one, whose many siblings of one transaction Spark can split.
+    """
+    name = decoder.repeat.sibling.name
+    siblings = distinct_siblings(inputs, decoder.repeat).selectExpr(
+        *TRANSACTION_KEY, f"{name} AS each_{name}"
+    )
     chosen = first_per(logs, TRANSACTION_KEY, [decoder.rank, "log_index"])
-    return chosen.join(distinct.drop("_value"), list(TRANSACTION_KEY), "left")
+    return union_all([chosen, lookup_join(siblings, chosen, TRANSACTION_KEY, "inner")])

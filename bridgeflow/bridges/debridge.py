@@ -20,7 +20,7 @@ _ORDER_ID = prefixed(word(1))
 _PAYMENT = Sibling("debridge_payment", TRANSFER, f"{PAYEE} = debridge_source")
 
 # A fulfiller may swap into the ordered token on the way; the router writes zero for native coin.
-_SWAP = Sibling("router_swap", ("RouterSwap",), "address = debridge_router")
+_SWAP = Sibling("router_swap", ("RouterSwap",), "address = debridge_router", words=4)
 _SWAP_OUTPUT = prefixed(f"substr({_SWAP.word(3)}, -40)")
 _SWAPPED_TOKEN = translate(_SWAP_OUTPUT, {ZERO_ADDRESS: NATIVE_TOKEN}, otherwise=_SWAP_OUTPUT)
 

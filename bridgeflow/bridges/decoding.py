@@ -5,7 +5,7 @@ from collections.abc import Iterable, Mapping
 
 from pyspark.sql import DataFrame
 
-from bridgeflow.bridges.context import logs_in_context, narrowed_inputs
+from bridgeflow.bridges.context import logs_in_context
 from bridgeflow.bridges.definitions import DEPOSIT, FILL, Amount, Bridge, Decoder, Side
 from bridgeflow.bridges.selection import claimed, labelled, staged_logs_for
 from bridgeflow.functions import abi
@@ -34,12 +34,18 @@ def decode(inputs: Inputs, staged: DataFrame, decoder: Decoder) -> DataFrame:
 
 
 def decode_legs(
-    inputs: Inputs, staged: DataFrame, bridges: Iterable[Bridge], *, every_fill: bool = False
+    inputs: Inputs,
+    staged: DataFrame,
+    bridges: Iterable[Bridge],
+    *,
+    every_fill: bool = False,
+    repeat_logs: DataFrame | None = None,
 ) -> DataFrame:
     """The deposits and fills of `bridges` in the common leg form.
 
     Where one fill log gives several rows, only the first can ever be matched. The others cost a
-    further pass over the raw logs and are left out unless `every_fill` asks for them.
+    further pass over the raw logs and are left out unless `every_fill` asks for them. A caller
+    who has made such a pass already can hand in the raw rows that it found as `repeat_logs`.
     """
     outputs = {}
     for bridge in bridges:
@@ -48,8 +54,8 @@ def decode_legs(
         outputs[fills] = _leg_columns(bridge, FILL, bridge.fills)
     # Reading an amount takes a long expression, so all decoders share one.
     amount = first_known(abi.first_amount("amount_words"), abi.decimal_amount("native_text"))
-    legs = _decode_all(inputs, staged, outputs).selectExpr("*", f"{amount} AS amount")
-    return conform(legs, LEG, "decoded legs")
+    legs = _decode_all(inputs, staged, outputs, repeat_logs)
+    return conform(legs.selectExpr("*", f"{amount} AS amount"), LEG, "decoded legs")
 
 
 def stated_ids(inputs: Inputs, staged: DataFrame, bridges: Iterable[Bridge]) -> DataFrame:
@@ -87,30 +93,28 @@ def _leg_columns(bridge: Bridge, kind: str, side: Side) -> dict[str, str]:
     }
 
 
-def _decode_all(inputs: Inputs, staged: DataFrame, outputs: Outputs) -> DataFrame:
+def _decode_all(
+    inputs: Inputs, staged: DataFrame, outputs: Outputs, repeat_logs: DataFrame | None = None
+) -> DataFrame:
     """Run decoders that give the same columns. Those that need only the log are not shuffled."""
     alone = {d: columns for d, columns in outputs.items() if d.reads_log_alone}
     joined = {d: columns for d, columns in outputs.items() if d not in alone}
-    raw_readers = [d for d in joined if d.reads_raw_tables]
-    narrow = bool(raw_readers) and inputs.is_large("raw_logs")
-    read_repeatedly = (joined and len(outputs) > 1) or any(d.staged_siblings for d in joined)
-    if narrow or read_repeatedly:
+    if joined:
         staged = materialize(staged_logs_for(inputs, staged, outputs))
-    if narrow:
-        inputs = narrowed_inputs(inputs, staged, raw_readers)
     staged = labelled(inputs, staged)
     parts = []
     if alone:
         parts.append(_read_fields(claimed(staged, list(alone)), alone))
     if joined:
-        parts.append(_read_fields(logs_in_context(inputs, staged, list(joined)), joined))
+        logs = logs_in_context(inputs, staged, list(joined), repeat_logs)
+        parts.append(_read_fields(logs, joined))
     return union_all(parts)
 
 
 def _read_fields(logs: DataFrame, outputs: Outputs) -> DataFrame:
     """Apply each log's own decoder: its requirement, its fields, and its rule against repeats."""
     accepted = logs.where(_per_decoder({d: d.requirement for d in outputs}))
-    if not any(d.once_per for d in outputs):
+    if not any(d.once_per or d.repeat for d in outputs):
         return accepted.selectExpr(*_output_columns(outputs))
     bookkeeping = {
         "_transaction": KEY_HASH,

@@ -35,10 +35,12 @@ class LogPattern:
 class Sibling(LogPattern):
     """The first log of the same transaction that fits a pattern; null if there is none.
 
-    Siblings are sought among all raw logs, or with `staged_only` among the staged ones.
+    Siblings are sought among all raw logs, or with `staged_only` among the staged ones. Only the
+    first `words` of the payload are carried to the decoder.
     """
 
     staged_only: bool = False
+    words: int = 1
 
     @property
     def present(self) -> str:
@@ -54,9 +56,11 @@ class Sibling(LogPattern):
 
     def topic_address(self, index: int) -> str:
         """The address in topic 1 or 2; a sibling carries no other topics."""
-        return abi.topic_address(f"{self.name}.topic{index}")
+        return f"{self.name}.party{index}"
 
     def word(self, index: int) -> str:
+        if index >= self.words:
+            raise ValueError(f"the sibling {self.name} carries only {self.words} words")
         return abi.word(index, f"{self.name}.data")
 
 
@@ -137,7 +141,8 @@ class Side:
 
     `scope` names further fields on which both sides must agree. `pending_chain` and
     `pending_token` are SQL for what a deposit reports about its other end while unfilled.
-    `position` orders rows inside a transaction. `id_in_log` is false if a sibling supplies the id.
+    `position` orders rows inside a transaction. `id_in_log` is false if the id is the value of the
+    decoder's repeat.
     """
 
     decoder: Decoder
@@ -170,10 +175,6 @@ class Bridge:
     def decoders(self) -> tuple[Decoder, Decoder]:
         return self.deposits.decoder, self.fills.decoder
 
-    @property
-    def states_ids(self) -> bool:
-        return self.deposits.id_in_log and self.fills.id_in_log
-
 
 NATIVE = literal(NATIVE_TOKEN)
 SENDER = "lower(tx.from_address)"

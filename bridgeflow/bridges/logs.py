@@ -7,6 +7,7 @@ from bridgeflow.functions import abi
 from bridgeflow.functions.literals import one_of
 from bridgeflow.functions.times import latest_first
 from bridgeflow.operators.frames import aggregate, first_per
+from bridgeflow.operators.joins import key_set
 from bridgeflow.schemas import LOG_KEY, TRANSACTION_KEY
 from bridgeflow.sources.inputs import Inputs
 
@@ -72,12 +73,17 @@ def decode_words(logs: DataFrame) -> DataFrame:
 
 def transaction_summaries(inputs: Inputs) -> DataFrame:
     """For each transaction with a staged log: sender, value, log counts and first Transfer."""
+    key = list(TRANSACTION_KEY)
     transfer = f"struct(log_index, {', '.join(NEWEST_FIRST)}, address, {abi.word(0)} AS word)"
+    rows = described_logs(inputs).selectExpr(
+        *LOG_KEY, "registered", f"if({_IS_TRANSFER}, {transfer}, NULL) AS transfer"
+    )
+    wanted = key_set(rows.where("registered").select(*key))
     logs = aggregate(
-        described_logs(inputs),
+        rows.join(wanted, key, "left_semi"),
         LOG_KEY,
         is_staged="bool_or(registered)",
-        transfer=f"min({transfer}) FILTER (WHERE {_IS_TRANSFER})",
+        transfer="min(transfer)",
     )
     counts = aggregate(
         logs,
@@ -87,20 +93,16 @@ def transaction_summaries(inputs: Inputs) -> DataFrame:
         transfer_logs="count(transfer)",
         transfer="min(transfer)",
     )
-    transactions = first_per(inputs.since_start("raw_transactions"), TRANSACTION_KEY, NEWEST_FIRST)
-    return (
-        counts.where("staged_logs > 0")
-        .join(transactions, list(TRANSACTION_KEY), "left")
-        .selectExpr(
-            "chain",
-            "transaction_hash",
-            "block_timestamp IS NOT NULL AS has_transaction",
-            "lower(from_address) AS sender",
-            f"{abi.decimal_amount(abi.native_text('value'))} AS native_value",
-            "staged_logs",
-            "all_logs",
-            "transfer_logs",
-            "transfer.address AS first_token",
-            f"{abi.amount('transfer.word')} AS first_amount",
-        )
+    deliveries = inputs.since_start("raw_transactions").join(wanted, key, "left_semi")
+    return counts.join(first_per(deliveries, key, NEWEST_FIRST), key, "left").selectExpr(
+        "chain",
+        "transaction_hash",
+        "block_timestamp IS NOT NULL AS has_transaction",
+        "lower(from_address) AS sender",
+        f"{abi.decimal_amount(abi.native_text('value'))} AS native_value",
+        "staged_logs",
+        "all_logs",
+        "transfer_logs",
+        "transfer.address AS first_token",
+        f"{abi.amount('transfer.word')} AS first_amount",
     )

@@ -40,13 +40,13 @@ def staged_logs_for(inputs: Inputs, staged: DataFrame, decoders: Iterable[Decode
 
 
 def raw_logs_for(
-    inputs: Inputs, decoders: Iterable[Decoder], *, with_registered: bool = False
+    inputs: Inputs, siblings: Sequence[LogPattern], *, with_registered: bool = False
 ) -> DataFrame:
-    """The raw rows from the start date on, unchanged, that could be siblings for `decoders`.
+    """The raw rows from the start date on, unchanged, that could be one of `siblings`.
 
     `with_registered` adds the rows that staging would keep.
     """
-    wanted = could_fit([sibling for decoder in decoders for sibling in decoder.raw_siblings])
+    wanted = could_fit(siblings)
     rows = inputs.since_start("raw_logs").selectExpr("*", "struct(*) AS raw")
     if with_registered:
         logs = normalized(inputs.config.with_registered_flag(rows), "raw", "registered")

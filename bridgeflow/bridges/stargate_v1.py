@@ -28,7 +28,7 @@ _SEND_WORDS = {
 }
 
 _FOLLOWED = "stargate_v1_bridge IS NOT NULL"
-_PACKET = Sibling("packet", ("Packet",))
+_PACKET = Sibling("packet", ("Packet",), words=3)
 _SENT_NONCE = f"coalesce({integer(f'substr({_PACKET.word(2)}, 1, 16)')}, 0)"
 
 
@@ -62,11 +62,11 @@ SENT = Decoder(
 
 # The events in which a pool reports what a received packet paid out, most telling first.
 _RECEIVE = Sibling("receive", ("Receive",))
-_FROM_CHAIN = Sibling("receive_from_chain", ("ReceiveFromChain",))
-_TOKEN = Sibling("receive_token", ("ReceiveToken",))
-_SWAP = Sibling("swap_remote", ("SwapRemote",))
-_REDEEM_REMOTE = Sibling("redeem_remote", ("RedeemRemoteCallback",))
-_REDEEM_LOCAL = Sibling("redeem_local", ("RedeemLocalCallback",))
+_FROM_CHAIN = Sibling("receive_from_chain", ("ReceiveFromChain",), words=3)
+_TOKEN = Sibling("receive_token", ("ReceiveToken",), words=3)
+_SWAP = Sibling("swap_remote", ("SwapRemote",), words=2)
+_REDEEM_REMOTE = Sibling("redeem_remote", ("RedeemRemoteCallback",), words=4)
+_REDEEM_LOCAL = Sibling("redeem_local", ("RedeemLocalCallback",), words=5)
 _DELIVERIES = (_RECEIVE, _FROM_CHAIN, _TOKEN, _SWAP, _REDEEM_REMOTE, _REDEEM_LOCAL)
 
 RECEIVED = Decoder(

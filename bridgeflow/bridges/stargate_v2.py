@@ -14,7 +14,7 @@ from bridgeflow.functions.abi import integer, topic_address, word
 
 _FROM_POOL = "array_contains(stargate_v2_pools, address)"
 _FROM_ROUTER = "address = stargate_v2_router"
-_ROUTER_LOG = Sibling("router_log", where=_FROM_ROUTER)
+_ROUTER_LOG = Sibling("router_log", where=_FROM_ROUTER, words=0)
 
 # A batched send has its guid in the payload, where it lacks the 0x that arrivals have.
 _SENT_GUID = f"coalesce(topic1, {word(3)})"

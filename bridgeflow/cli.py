@@ -6,18 +6,25 @@ import logging
 from collections.abc import Callable, Sequence
 from datetime import UTC, datetime, timedelta
 
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
 
 from bridgeflow import catalog
 from bridgeflow.bridges import BRIDGES
 from bridgeflow.functions.chains import UNKNOWN_CHAIN
-from bridgeflow.plans import feeds, layers, maintenance
+from bridgeflow.ledger.tokens import HAND_KEPT
+from bridgeflow.operators.assertions import enforce
+from bridgeflow.plans import deliveries, feeds, layers, maintenance
 from bridgeflow.plans.daily import DailyRun
+from bridgeflow.plans.layers import Refresh
 from bridgeflow.plans.warehouse import Warehouse
+from bridgeflow.reports import settlement, volume
+from bridgeflow.reports.periods import period_report
 from bridgeflow.session import build_session
 from bridgeflow.settings import START_DATE, STUCK_AFTER
 from bridgeflow.sources.inputs import Inputs
-from bridgeflow.sources.token_csv import write_token_csv
+from bridgeflow.sources.per_chain import ChainSource, read_chains
+from bridgeflow.sources.scratch import materialize
+from bridgeflow.sources.token_csv import read_token_csv, write_token_csv
 from bridgeflow.streaming.aggregates import HourlyVolume, TokenDiscovery, WalletSessions
 from bridgeflow.streaming.feeds import LiveFeedFlows, StuckAlerts
 from bridgeflow.streaming.logs import LiveLedger, LiveStaging
@@ -44,13 +51,16 @@ def days(text: str) -> timedelta:
     return timedelta(days=float(text))
 
 
+STORED_REPORTS = ("period", "volume", "latency", "status", "survival")
+QUERY_OPTIONS = {"now": moment, "start_date": moment, "model_dir": str, "origin": str}
+
+
 def daily(spark: SparkSession, args: argparse.Namespace) -> None:
     """Bring every layer up to date, from raw logs to the tested enriched ledger."""
     run = DailyRun(
         *_tables(spark, args),
         args.now,
-        full_refresh=args.full_refresh,
-        lookback=args.lookback_days,
+        refresh=args.refresh,
         retry_delay=timedelta(seconds=args.retry_delay),
     )
     run.run(stop_after=args.stop_after, resume=not args.start_over)
@@ -60,10 +70,25 @@ def flows(spark: SparkSession, args: argparse.Namespace) -> None:
     """Bring one bridge's flow table up to date from the stored staged logs."""
     chosen = [BRIDGES_BY_SLUG[args.bridge]]
     layers.FlowUpdate(
-        *_tables(spark, args), args.now, chosen, ledger=False, full_refresh=args.full_refresh
+        *_tables(spark, args), args.now, chosen, ledger=False, refresh=args.refresh
     ).run()
 
 
+def take_deliveries(spark: SparkSession, args: argparse.Namespace) -> None:
+    """Keep the exact ledger current from the raw rows delivered since the last run."""
+    deliveries.take_deliveries(*_tables(spark, args), args.now)
+
+
+def register_feeds(spark: SparkSession, args: argparse.Namespace) -> None:
+    """Add the flows of the feed bridges to the stored ledger and enrich them."""
+    maintenance.register_feed_bridges(*_tables(spark, args))
+
+
+def check_keys(spark: SparkSession, args: argparse.Namespace) -> None:
+    """Fail if a stored table holds one of its merge keys twice."""
+    enforce(maintenance.check_keys(Warehouse(spark, args.output)))
+
+
 def backfill(spark: SparkSession, args: argparse.Namespace) -> None:
     """Extend the staged logs and the ledger back to an earlier start date."""
     effects = maintenance.backfill(*_tables(spark, args), args.previous_start, UNKNOWN_CHAIN)
@@ -78,7 +103,7 @@ def catch_up(spark: SparkSession, args: argparse.Namespace) -> None:
 
 def stream(spark: SparkSession, args: argparse.Namespace) -> None:
     """Keep a table current from the files that arrive in a landing folder."""
-    job = STREAMING_JOBS[args.job](*_tables(spark, args))
+    job = STREAMING_JOBS[args.job](*_tables(spark, args), state_partitions=args.state_partitions)
     job.start(args.landing, args.interval, args.max_files).awaitTermination()
 
 
@@ -95,8 +120,9 @@ def load_tokens(spark: SparkSession, args: argparse.Namespace) -> None:
 
 
 def export_tokens(spark: SparkSession, args: argparse.Namespace) -> None:
-    """Write the stored token dimension as CSV, to be edited by hand."""
-    write_token_csv(Warehouse(spark, args.output).tokens.read(), args.csv)
+    """Write the hand-kept rows of the stored token dimension as CSV, to be edited."""
+    dimension = Warehouse(spark, args.output).tokens.read()
+    write_token_csv(dimension.where(f"origin = {HAND_KEPT}"), args.csv)
 
 
 def restate_tokens(spark: SparkSession, args: argparse.Namespace) -> None:
@@ -104,9 +130,31 @@ def restate_tokens(spark: SparkSession, args: argparse.Namespace) -> None:
     maintenance.restate_tokens(Warehouse(spark, args.output)).groupBy("changed_side").count().show()
 
 
+def report(spark: SparkSession, args: argparse.Namespace) -> None:
+    """Report on the deposits from the start date until now, from the stored tables alone."""
+    warehouse, period = Warehouse(spark, args.output), (args.start_date, args.now)
+    if not warehouse.ledger.exists():
+        raise SystemExit(f"{args.output} holds no ledger")
+    reports = {
+        "period": lambda: period_report(spark, args.output, *period),
+        "volume": lambda: volume.route_volumes(warehouse.enriched.read(*period)),
+        "latency": lambda: settlement.latency_summary(warehouse.ledger.read(*period)),
+        "status": lambda: settlement.status_shares(warehouse.ledger.read(*period)),
+        "survival": lambda: settlement.survival_curve(warehouse.ledger.read(*period), args.now),
+    }
+    _deliver(reports[args.name](), args)
+
+
 def query(spark: SparkSession, args: argparse.Namespace) -> None:
-    """Run a ready-made query, and show its first rows or save it as Parquet."""
-    result = catalog.queries()[args.name](spark, args.input)
+    """Run a ready-made query on the input tables."""
+    chosen = catalog.queries()[args.name]
+    options = {name: value for name in QUERY_OPTIONS if (value := getattr(args, name)) is not None}
+    if unused := options.keys() - inspect.signature(chosen).parameters.keys():
+        raise SystemExit(f"{args.name} takes no {' or '.join(sorted(unused))}")
+    _deliver(chosen(spark, args.input, **options), args)
+
+
+def _deliver(result: DataFrame, args: argparse.Namespace) -> None:
     if args.save:
         result.write.parquet(args.save)
     else:
@@ -114,15 +162,37 @@ def query(spark: SparkSession, args: argparse.Namespace) -> None:
 
 
 def _tables(spark: SparkSession, args: argparse.Namespace) -> tuple[Inputs, Warehouse]:
-    return Inputs(spark, args.input, args.start_date), Warehouse(spark, args.output)
+    tables = {}
+    if args.chain:
+        tables |= read_chains(spark, [ChainSource(*source) for source in args.chain])
+    if args.tokens_csv:
+        tables["dim_tokens"] = materialize(read_token_csv(spark, args.tokens_csv))
+    return Inputs(spark, args.input, args.start_date, **tables), Warehouse(spark, args.output)
 
 
 def build_parser() -> argparse.ArgumentParser:
-    reads, history, writes, clock = (argparse.ArgumentParser(add_help=False) for _ in range(4))
+    reads, history, writes, clock, depth, shows = (
+        argparse.ArgumentParser(add_help=False) for _ in range(6)
+    )
     reads.add_argument("--input", required=True, help="folder of the input tables")
+    reads.add_argument("--tokens-csv", help="the hand-kept token list, in place of dim_tokens")
+    reads.add_argument(
+        "--chain",
+        nargs=3,
+        action="append",
+        metavar=("NAME", "LOGS", "TRANSACTIONS"),
+        help="one chain's own raw tables, in place of the combined ones; repeat for each chain",
+    )
     history.add_argument("--start-date", type=moment, default=START_DATE)
     writes.add_argument("--output", required=True, help="folder of the stored tables")
     clock.add_argument("--now", type=moment, default=datetime.now(UTC))
+    shows.add_argument("--save", metavar="FOLDER", help="write Parquet instead of showing rows")
+    for flag, refresh, meaning in (
+        ("--full-refresh", Refresh.FULL, "rebuild instead of merging"),
+        ("--rematch", Refresh.REMATCH, "correct flows of any age, as needed for a new chain"),
+    ):
+        depth.add_argument(flag, dest="refresh", action="store_const", const=refresh, help=meaning)
+    depth.set_defaults(refresh=Refresh.INCREMENTAL)
 
     parser = argparse.ArgumentParser(prog="bridgeflow", description=__doc__)
     commands = parser.add_subparsers(required=True)
@@ -133,26 +203,28 @@ def build_parser() -> argparse.ArgumentParser:
         command.set_defaults(run=job)
         return command
 
-    command = add(daily, reads, history, writes, clock)
-    command.add_argument("--full-refresh", action="store_true", help="rebuild instead of merging")
+    command = add(daily, reads, history, writes, clock, depth)
     command.add_argument("--start-over", action="store_true", help="repeat finished stages")
-    command.add_argument("--lookback-days", type=days, help="raw history read before the windows")
     command.add_argument("--stop-after", metavar="STAGE")
     command.add_argument("--retry-delay", type=float, default=300, metavar="SECONDS")
 
-    command = add(flows, reads, history, writes, clock)
+    command = add(flows, reads, history, writes, clock, depth)
     command.add_argument("bridge", choices=BRIDGES_BY_SLUG)
-    command.add_argument("--full-refresh", action="store_true", help="rebuild instead of merging")
 
     command = add(stream, reads, history, writes)
     command.add_argument("job", choices=STREAMING_JOBS)
     command.add_argument("--landing", required=True, help="folder with one subfolder per stream")
     command.add_argument("--interval", help="such as '1 minute'; without it, end when caught up")
     command.add_argument("--max-files", type=int, help="files per stream and batch")
+    command.add_argument("--state-partitions", type=int, help="fixed by the first start")
 
-    command = add(query, reads)
+    command = add(query, shows)
     command.add_argument("name", choices=catalog.queries(), metavar="NAME")
-    command.add_argument("--save", metavar="FOLDER")
+    command.add_argument("--input", required=True, help="folder of the input tables")
+    for name, kind in QUERY_OPTIONS.items():
+        command.add_argument(f"--{name.replace('_', '-')}", type=kind, help="if the query takes it")
+
+    add(report, history, writes, clock, shows).add_argument("name", choices=STORED_REPORTS)
 
     command = add(backfill, reads, history, writes)
     command.add_argument("--previous-start", type=moment, required=True)
@@ -160,6 +232,9 @@ def build_parser() -> argparse.ArgumentParser:
     command = add(catch_up, reads, history, writes, clock)
     command.add_argument("--first-run", type=moment, required=True)
 
+    add(take_deliveries, reads, history, writes, clock)
+    add(register_feeds, reads, history, writes)
+    add(check_keys, writes)
     add(stuck, writes, clock).add_argument("--days", type=days, default=STUCK_AFTER)
     add(load_tokens, writes).add_argument("csv")
     add(export_tokens, writes).add_argument("csv")

@@ -12,6 +12,11 @@ def word(index: int, data: str = "data") -> str:
     return f"substr({data}, {3 + WORD_DIGITS * index}, {WORD_DIGITS})"
 
 
+def first_words(count: str, data: str = "data") -> str:
+    """A payload without whatever follows its first `count` words."""
+    return f"substr({data}, 1, 2 + {WORD_DIGITS} * {count})"
+
+
 def words(data: str = "data") -> str:
     """All words of a payload as an array; the last may be short."""
     return f"regexp_extract_all(substr({data}, 3), '(?s).{{1,{WORD_DIGITS}}}', 0)"

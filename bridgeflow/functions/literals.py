@@ -1,7 +1,7 @@
 """Python values as SQL text."""
 
 from collections.abc import Iterable, Mapping
-from datetime import UTC, datetime, timedelta
+from datetime import UTC, date, datetime, timedelta
 
 EPOCH = datetime(1970, 1, 1, tzinfo=UTC)
 MICROSECOND = timedelta(microseconds=1)
@@ -9,7 +9,7 @@ MICROSECOND = timedelta(microseconds=1)
 # A brace is escaped so that Spark does not take "${...}" for one of its settings.
 _ESCAPES = str.maketrans({"\\": "\\\\", "'": "\\'", "{": "\\{"})
 
-Value = str | int | datetime | list | None
+Value = str | int | date | datetime | list | None
 
 
 def literal(value: Value) -> str:
@@ -21,6 +21,8 @@ def literal(value: Value) -> str:
             return f"'{value.translate(_ESCAPES)}'"
         case datetime():
             return f"timestamp_micros({(value - EPOCH) // MICROSECOND})"
+        case date():
+            return f"DATE '{value}'"
         case int():
             return str(value)
         case list():

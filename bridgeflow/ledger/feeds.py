@@ -11,7 +11,7 @@ from bridgeflow.schemas import COMPLETED, FLOW_KEY, PENDING
 from bridgeflow.sources.inputs import Inputs
 
 TRANSFER_ID = ("correlation_id", "bridge_name")
-_EARLIEST = ("block_timestamp", "transaction_hash", "ingested_at")
+EARLIEST_EVENT = ("block_timestamp", "transaction_hash", "ingested_at")
 
 
 def match_feeds(deposits: DataFrame, fills: DataFrame) -> DataFrame:
@@ -19,8 +19,8 @@ def match_feeds(deposits: DataFrame, fills: DataFrame) -> DataFrame:
 
     Both sides are reduced before the join, which then sees at most one row per chain and id.
     """
-    deposits = first_per(deposits.where(HAS_ID), [*TRANSFER_ID, "source_chain"], _EARLIEST)
-    fills = first_per(fills.where(HAS_ID), TRANSFER_ID, _EARLIEST).selectExpr(
+    deposits = first_per(deposits.where(HAS_ID), [*TRANSFER_ID, "source_chain"], EARLIEST_EVENT)
+    fills = first_per(fills.where(HAS_ID), TRANSFER_ID, EARLIEST_EVENT).selectExpr(
         *TRANSFER_ID,
         "block_timestamp AS fill_timestamp",
         "transaction_hash AS destination_tx_hash",
@@ -58,8 +58,13 @@ def both_feeds(inputs: Inputs) -> DataFrame:
 
 
 def distinct_events(feed: DataFrame) -> DataFrame:
-    """A batch or streaming feed without its redeliveries."""
-    return feed.drop("ingested_at").dropDuplicates()
+    """A feed without its redeliveries. A stream remembers of each event only a 128-bit digest."""
+    events = feed.drop("ingested_at")
+    if not events.isStreaming:
+        return events.dropDuplicates()
+    content = "to_json(struct(*, unix_micros(block_timestamp)), map('timeZone', 'UTC'))"
+    digested = events.selectExpr("*", f"unhex(left(sha2({content}, 256), 32)) AS _digest")
+    return digested.dropDuplicates(["_digest"]).drop("_digest")
 
 
 def status_history(deposits: DataFrame, fills: DataFrame) -> DataFrame:

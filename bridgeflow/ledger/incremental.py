@@ -7,13 +7,14 @@ from typing import Self
 
 from pyspark.sql import DataFrame
 
-from bridgeflow.bridges.decoding import stated_ids
-from bridgeflow.bridges.definitions import Bridge
+from bridgeflow.bridges.context import distinct_siblings
+from bridgeflow.bridges.definitions import Bridge, Side
+from bridgeflow.bridges.selection import raw_logs_for
 from bridgeflow.functions.literals import literal, one_of
 from bridgeflow.ledger.feeds import TRANSFER_ID
-from bridgeflow.ledger.matching import IS_PENDING
-from bridgeflow.operators.frames import union_all
-from bridgeflow.operators.joins import having_keys
+from bridgeflow.ledger.matching import HAS_ID, IS_PENDING
+from bridgeflow.operators.frames import aggregate, union_all
+from bridgeflow.operators.joins import having_keys, key_set
 from bridgeflow.schemas import FLOW_KEY, TRANSACTION_KEY
 from bridgeflow.settings import OVERLAP, RECHECK
 from bridgeflow.sources.inputs import Inputs
@@ -77,32 +78,54 @@ def logs_behind(
     windows: Sequence[MergeWindow],
     inputs: Inputs,
     staged: DataFrame,
+    stated: DataFrame,
     bridges: Sequence[Bridge],
     in_full: Collection[Bridge] = (),
-) -> DataFrame:
-    """The staged logs that can bear on a row inside one of `windows`.
+) -> tuple[DataFrame, DataFrame | None]:
+    """The staged logs that can bear on a row inside one of `windows`, given the ids they `stated`.
 
     Ids are reused and fills may precede their deposit, so time alone does not tell. Kept is every
-    transaction, of any age, that states the id of a recent log or of a pending transfer. The
-    bridges `in_full`, and those whose flows do not follow from the stated ids, keep all of theirs.
+    transaction, of any age, that has the id of a recent log or of a pending transfer, or that has
+    an event without an id, which belongs in the quarantine. The bridges `in_full`, and those with
+    a flow per transaction, keep all of theirs.
+
+    The second result is the raw logs that had to be read because they supply ids, if there are any.
     """
+    ids, suppliers = stated.where(one_of("bridge_name", [b.name for b in bridges])), None
+    supplied = [(b, side) for b in bridges for side in (b.deposits, b.fills) if not side.id_in_log]
+    if supplied:
+        sides = [*(bridge.deposits for bridge in bridges), *(side for _, side in supplied)]
+        repeated = [side.decoder.repeat.sibling for side in sides if side.decoder.repeat]
+        suppliers = materialize(raw_logs_for(inputs, repeated))
+        for bridge, side in supplied:
+            ids = _with_supplied_ids(ids, inputs.with_tables(raw_logs=suppliers), bridge, side)
+
     is_recent = f"block_timestamp >= {literal(min(window.recent_from for window in windows))}"
-    whole = [b.name for b in bridges if b in in_full or b.flow_per_transaction or not b.states_ids]
-    logs = materialize(stated_ids(inputs, staged, bridges))
-    open_ids = union_all(
-        [logs.where(is_recent).selectExpr(*TRANSFER_ID), *(w.pending_ids for w in windows)]
+    whole = [b.name for b in bridges if b in in_full or b.flow_per_transaction]
+    open_ids = [ids.where(is_recent).select(*TRANSFER_ID), *(w.pending_ids for w in windows)]
+    needed = having_keys(ids, union_all(open_ids)).unionByName(
+        ids.where(f"{one_of('bridge_name', whole)} OR NOT ({HAS_ID})")
     )
-    needed = having_keys(logs, materialize(open_ids.distinct())).unionByName(
-        logs.where(f"{is_recent} OR {one_of('bridge_name', whole)}")
+    return having_keys(staged, needed.select(*TRANSACTION_KEY)), suppliers
+
+
+def _with_supplied_ids(ids: DataFrame, inputs: Inputs, bridge: Bridge, side: Side) -> DataFrame:
+    """Give the logs of `bridge` that state no id each one that their transaction's siblings do."""
+    lacks_id = f"bridge_name = {literal(bridge.name)} AND NOT ({HAS_ID})"
+    keys = [*TRANSACTION_KEY, "bridge_name"]
+    logs = aggregate(ids.where(lacks_id), keys, block_timestamp="max(block_timestamp)")
+    siblings = distinct_siblings(inputs, side.decoder.repeat)
+    supplied = logs.join(siblings, list(TRANSACTION_KEY), "left").selectExpr(
+        *logs.columns, f"cast({side.decoder.fields[side.id]} AS string) AS correlation_id"
     )
-    return having_keys(staged, materialize(needed.selectExpr(*TRANSACTION_KEY).distinct()))
+    return ids.where(f"NOT ({lacks_id})").unionByName(supplied)
 
 
 def feeds_behind(window: MergeWindow, inputs: Inputs) -> Inputs:
     """The feeds cut down to the ids, with all their rows, that can bear on `window`."""
-    deposits, fills = inputs["feed_deposits"], inputs["feed_fills"]
-    recent = deposits.where(f"block_timestamp >= {literal(window.recent_from)}")
-    open_ids = materialize(recent.selectExpr(*TRANSFER_ID).union(window.pending_ids).distinct())
+    recent = inputs["feed_deposits"].where(f"block_timestamp >= {literal(window.recent_from)}")
+    open_ids = key_set(recent.select(*TRANSFER_ID).union(window.pending_ids))
     return inputs.with_tables(
-        feed_deposits=having_keys(deposits, open_ids), feed_fills=having_keys(fills, open_ids)
+        feed_deposits=inputs["feed_deposits"].join(open_ids, open_ids.columns, "left_semi"),
+        feed_fills=inputs["feed_fills"].join(open_ids, open_ids.columns, "left_semi"),
     )

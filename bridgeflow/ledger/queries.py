@@ -9,7 +9,6 @@ from bridgeflow.functions.chains import CHAIN_IDS
 from bridgeflow.functions.literals import literal, one_of
 from bridgeflow.ledger import quality, reconciliation, tokens
 from bridgeflow.ledger.matching import (
-    DEPOSIT_KEY,
     HAS_ID,
     IS_DEPOSIT,
     all_legs,
@@ -20,14 +19,21 @@ from bridgeflow.ledger.matching import (
 from bridgeflow.ledger.staging import rows_since_start
 from bridgeflow.operators.assertions import key_uniqueness
 from bridgeflow.operators.frames import union_all
-from bridgeflow.schemas import FLOW_KEY, LOG_KEY, PENDING
+from bridgeflow.plans.daily import DailyRun
+from bridgeflow.plans.maintenance import check_keys
+from bridgeflow.plans.warehouse import Warehouse
+from bridgeflow.schemas import LOG_KEY, PENDING
+from bridgeflow.settings import NOW
 from bridgeflow.sources.inputs import Inputs
 
 
 def bridge_legs(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Every decoded deposit and fill of all seven bridges in one form, before any matching."""
+    """Every decoded deposit and fill of all seven bridges in one form, before any matching.
+
+    A fill belongs to a deposit if their bridge_name, correlation_id and scope are equal.
+    """
     legs = all_legs(Inputs(spark, data_dir), every_fill=True)
-    return legs.drop("scope", "wallet", "pending_chain", "pending_token")
+    return legs.drop("pending_chain", "pending_token")
 
 
 def distinct_tokens(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -65,16 +71,14 @@ def quality_gate_enriched(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def merge_key_uniqueness(spark: SparkSession, data_dir: str) -> DataFrame:
-    """How many rows share a merge key at each step from raw logs to the ledger."""
-    inputs = Inputs(spark, data_dir)
-    legs = all_legs(inputs)
-    reports = {
-        "registered_logs": key_uniqueness(rows_since_start(inputs).where(HAS_KEY), LOG_KEY),
-        "deposits": key_uniqueness(legs.where(f"{IS_DEPOSIT} AND {HAS_ID}"), DEPOSIT_KEY),
-        "bridge_flows": key_uniqueness(bridge_flows(legs), FLOW_KEY),
-        "ledger": key_uniqueness(ledger_flows(legs), FLOW_KEY),
-    }
-    return union_all(rows.selectExpr(f"'{step}' AS step", "*") for step, rows in reports.items())
+    """Whether each table of a daily run is unique by its own merge key.
+
+    Repeats among the raw logs are normal, so they are reported without a verdict.
+    """
+    inputs, warehouse = Inputs(spark, data_dir), Warehouse(spark)
+    DailyRun(inputs, warehouse, NOW).run()
+    raw = key_uniqueness(rows_since_start(inputs).where(HAS_KEY), LOG_KEY).drop("passed")
+    return union_all([check_keys(warehouse), raw.selectExpr("'raw_logs' AS subject", "*")])
 
 
 def flow_key_conflicts(spark: SparkSession, data_dir: str) -> DataFrame:

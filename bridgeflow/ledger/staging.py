@@ -1,18 +1,19 @@
 """Staging: keeping, of all logs of all chains, those that the bridge registry asks for."""
 
-from collections.abc import Mapping
+from collections.abc import Iterable, Mapping
 from datetime import datetime
 
 from pyspark.sql import DataFrame
 
 from bridgeflow.bridges.logs import newest_versions, normalized
 from bridgeflow.functions.literals import literal
-from bridgeflow.functions.times import from_micros, shifted
+from bridgeflow.functions.times import shifted
 from bridgeflow.operators.frames import aggregate, union_all
 from bridgeflow.operators.joins import having_keys
 from bridgeflow.schemas import LOG_KEY
 from bridgeflow.settings import OVERLAP
 from bridgeflow.sources.inputs import Inputs
+from bridgeflow.sources.stored import StoredTable
 
 
 def registered(inputs: Inputs, raw_logs: DataFrame) -> DataFrame:
@@ -25,10 +26,11 @@ def rows_since_start(inputs: Inputs) -> DataFrame:
     return registered(inputs, inputs.since_start("raw_logs"))
 
 
-def scan_starts(inputs: Inputs, stored: DataFrame) -> dict[str, datetime]:
-    """Where an incremental run begins on each chain, given the `stored` staged logs."""
-    starts = staged_ranges(inputs, stored).selectExpr("chain", "unix_micros(next_scan_from)")
-    return {chain: from_micros(start) for chain, start in starts.collect()}
+def scan_starts(
+    chains: Iterable[str], marks: Mapping[str, datetime], otherwise: datetime
+) -> dict[str, datetime]:
+    """Where to read on: three days behind a chain's high-water mark, or else from `otherwise`."""
+    return {chain: marks[chain] - OVERLAP if chain in marks else otherwise for chain in chains}
 
 
 def since(logs: DataFrame, starts: Mapping[str, datetime]) -> DataFrame:
@@ -40,6 +42,11 @@ def since(logs: DataFrame, starts: Mapping[str, datetime]) -> DataFrame:
     return logs.where(" OR ".join(bounds) or "false")
 
 
+def stored_since(table: StoredTable, starts: Mapping[str, datetime]) -> DataFrame:
+    """The same for a stored table, whose earlier days are not even opened."""
+    return since(table.read(since=min(starts.values(), default=None)), starts)
+
+
 def staged_ranges(inputs: Inputs, staged: DataFrame) -> DataFrame:
     """For each chain of the registry, what is staged and where its next scan begins."""
     chains = inputs["bridge_registry"].selectExpr("chain", "true AS listed")

@@ -1,14 +1,16 @@
 """The token dimension: looking tokens up, finding the missing ones, and resolving those."""
 
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
 from bridgeflow.functions.chains import NATIVE_TOKEN, coin_id
 from bridgeflow.functions.literals import literal, named
 from bridgeflow.operators.frames import first_per
-from bridgeflow.operators.joins import broadcast_if_small, lookup_join
+from bridgeflow.operators.joins import broadcast_if_small, is_small, lookup_join
 from bridgeflow.schemas import ENRICHED_FLOW
 
 UNKNOWN_SYMBOL = literal("UNKNOWN")
+HAND_KEPT = literal("existing")
 DEFAULT_DECIMALS = 18
 TOKEN_KEY = ("token_address", "blockchain")
 
@@ -22,34 +24,45 @@ def with_token(
     """Add a struct `name` with the `symbol` and `decimals` of a token, and whether it is `mapped`.
 
     The dimension is kept by hand, so case is ignored and repeated keys are settled by the
-    smallest symbol. Whatever is missing falls back to 'UNKNOWN' and 18 decimals.
+    smallest symbol. Whatever is missing falls back to 'UNKNOWN' and 18 decimals. If the dimension
+    is the stored one, the struct also has the `origin` of the row used.
     """
-    keys = ["_token", "_chain"]
+    return _looked_up(rows, _entries(dimension), name, token, chain)
+
+
+def with_both_tokens(flows: DataFrame, dimension: DataFrame) -> DataFrame:
+    """Add the token structs `deposited` and `received` to flows."""
+    entries = _entries(dimension)
+    for side, chain in SIDE_CHAINS.items():
+        flows = _looked_up(flows, entries, side, f"token_{side}", chain)
+    return flows
+
+
+def _entries(dimension: DataFrame) -> DataFrame:
     entries = dimension.selectExpr(
         "lower(token_address) AS _token",
         "lower(blockchain) AS _chain",
         "symbol AS _symbol",
         "decimals AS _decimals",
-        "true AS _mapped",
+        f"{'origin' if 'origin' in dimension.columns else HAND_KEPT} AS _origin",
     )
-    entries = first_per(entries, keys, ["_symbol NULLS LAST", "_decimals NULLS LAST"])
+    order = ["_symbol NULLS LAST", "_decimals NULLS LAST"]
+    chosen = first_per(entries, ["_token", "_chain"], order)
+    return F.broadcast(chosen) if is_small(entries) else chosen
+
+
+def _looked_up(rows: DataFrame, entries: DataFrame, name: str, token: str, chain: str) -> DataFrame:
     keyed = rows.selectExpr("*", f"lower({token}) AS _token", f"lower({chain}) AS _chain")
     details = f"""struct(
         coalesce(_symbol, {UNKNOWN_SYMBOL}) AS symbol,
         cast(coalesce(_decimals, {DEFAULT_DECIMALS}) AS bigint) AS decimals,
-        _mapped IS TRUE AS mapped
+        _origin IS NOT NULL AS mapped,
+        _origin AS origin
     )"""
-    found = lookup_join(keyed, broadcast_if_small(entries), keys)
+    found = lookup_join(keyed, entries, ["_token", "_chain"])
     return found.selectExpr(*rows.columns, f"{details} AS {name}")
 
 
-def with_both_tokens(flows: DataFrame, dimension: DataFrame) -> DataFrame:
-    """Add the token structs `deposited` and `received` to flows."""
-    for side, chain in SIDE_CHAINS.items():
-        flows = with_token(flows, dimension, side, f"token_{side}", chain)
-    return flows
-
-
 def whole_tokens(raw_amount: str, token: str) -> str:
     """An amount in smallest units as a number of whole tokens, given the token's struct."""
     return f"try_divide(cast({raw_amount} AS double), pow(10, {token}.decimals))"
@@ -126,4 +139,18 @@ def resolve(tokens: DataFrame, overrides: DataFrame, quotes: DataFrame) -> DataF
 
 def hand_kept(tokens: DataFrame) -> DataFrame:
     """Hand-kept tokens as rows of the stored dimension."""
-    return tokens.selectExpr("*", "'existing' AS origin")
+    return tokens.selectExpr("*", f"{HAND_KEPT} AS origin")
+
+
+def reloaded(dimension: DataFrame, listed: DataFrame) -> DataFrame:
+    """`dimension` with `listed` as its hand-kept rows, which win over discovered ones."""
+    discovered = dimension.where(f"origin != {HAND_KEPT}")
+    return hand_kept(listed).unionByName(unmapped(discovered, listed))
+
+
+def with_origins(enriched: DataFrame, dimension: DataFrame) -> DataFrame:
+    """Add for each side of enriched flows where its token's details came from; null if nowhere."""
+    addresses = {f"token_{side}": f"token_{side}_address" for side in SIDE_CHAINS}
+    flows = with_both_tokens(enriched.selectExpr("*", *named(addresses)), dimension)
+    origins = {f"{side}_origin": f"{side}.origin" for side in SIDE_CHAINS}
+    return flows.selectExpr(*enriched.columns, *named(origins))

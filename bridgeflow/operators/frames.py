@@ -40,6 +40,12 @@ def side_by_side(old: DataFrame, new: DataFrame, key: Sequence[str]) -> DataFram
     return pairs.selectExpr("*", "old IS DISTINCT FROM new AS differs")
 
 
+def same_rows(left: DataFrame, right: DataFrame) -> bool:
+    """Whether two tables hold the same rows equally often."""
+    both = left.selectExpr("*", "1 AS _sign").unionByName(right.selectExpr("*", "-1 AS _sign"))
+    return aggregate(both, left.columns, _sign="sum(_sign)").where("_sign != 0").isEmpty()
+
+
 def union_all(frames: Iterable[DataFrame]) -> DataFrame:
     """All rows of `frames`, aligned by column name; a column that a frame lacks is null."""
     return reduce(lambda left, right: left.unionByName(right, allowMissingColumns=True), frames)

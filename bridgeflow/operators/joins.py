@@ -1,25 +1,18 @@
-"""Joins that broadcast only what is known to be small and let Spark split hot keys otherwise."""
+"""Joins that broadcast only what was measured as small, and let Spark split hot keys otherwise."""
 
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from bridgeflow.operators.frames import aggregate
+from bridgeflow.sources.scratch import materialize
 
 BROADCAST_LIMIT_ROWS = 200_000
 BROADCAST_LIMIT_BYTES = 16 << 20
-# A Bloom filter of this many words stays selective for about a gigabyte of keys.
-BLOOM_WORDS = 1 << 21
-BLOOM_LIMIT_BYTES = 1 << 30
+BROADCAST_LIMIT_HASHES = 5_000_000
 KEY_HASH = "_key_hash"
 
 
-def estimated_bytes(frame: DataFrame) -> int:
-    """The planner's estimate, which starts from the size of the files behind `frame`."""
-    return int(str(frame._jdf.queryExecution().optimizedPlan().stats().sizeInBytes()))
-
-
 def is_small(frame: DataFrame) -> bool:
     """Whether `frame` may be broadcast. It is run to find out, so it should be cheap to read.
 
@@ -52,38 +45,28 @@ def with_key_hash(rows: DataFrame, keys: Sequence[str]) -> DataFrame:
     return rows.selectExpr("*", f"xxhash64({', '.join(keys)}) AS {KEY_HASH}")
 
 
-def bloom_filtered(rows: DataFrame, keys: DataFrame, words: int = BLOOM_WORDS) -> DataFrame:
-    """All `rows` that agree with some row of `keys`, and some others, without shuffling `rows`.
-
-    Each key sets three bits in one of `words` 64-bit words. The filter is a table of those words,
-    so what is broadcast is bounded however many keys there are.
-    """
-    key_hash = f"xxhash64({', '.join(keys.columns)})"
-    word = f"pmod({key_hash}, {words})"
-    bits = " | ".join(
-        f"shiftleft(1L, int(shiftright({key_hash}, {shift}) & 63))" for shift in (40, 46, 52)
-    )
-    bitmap = aggregate(keys, [f"{word} AS _word"], _bits=f"bit_or({bits})")
-    passes = F.expr(f"_word = {word} AND (~_bits & ({bits})) = 0")
-    return rows.join(F.broadcast(bitmap), passes, "left_semi")
-
+def key_set(keys: DataFrame) -> DataFrame:
+    """The distinct `keys`, stored for any number of semi- and anti-joins, and broadcast if few."""
+    return broadcast_if_small(materialize(keys.distinct()))
 
-def having_keys(rows: DataFrame, keys: DataFrame, *, exact: bool = True) -> DataFrame:
-    """The `rows` of a large table that agree with some row of `keys`, which may be read twice.
 
-    Few keys are broadcast. More go into a Bloom filter, and only the rows that pass it are
-    shuffled; without `exact` those are the result. Keys that would fill the filter are just joined.
-    """
-    size = estimated_bytes(keys)
-    if size <= BROADCAST_LIMIT_BYTES:
-        return rows.join(F.broadcast(keys), keys.columns, "left_semi")
-    if size <= BLOOM_LIMIT_BYTES:
-        rows = bloom_filtered(rows, keys)
-        if not exact:
-            return rows
-    return lookup_join(rows, keys.distinct(), keys.columns, "left_semi")
+def having_keys(rows: DataFrame, keys: DataFrame) -> DataFrame:
+    """The `rows` of a large table that agree with some row of `keys`."""
+    return rows.join(key_set(keys), keys.columns, "left_semi")
 
 
 def without_keys_of(rows: DataFrame, large: DataFrame, key: Sequence[str]) -> DataFrame:
     """The `rows` whose `key` does not occur in a much larger table. Reads `rows` twice."""
     return rows.join(having_keys(large, rows.selectExpr(*key)), list(key), "left_anti")
+
+
+def sieve(keys: DataFrame) -> Callable[[DataFrame], DataFrame]:
+    """A filter that needs no shuffle and keeps all rows with one of `keys`, and perhaps others.
+
+    It broadcasts the distinct 64-bit hashes of the keys. If those are too many, it keeps every row.
+    """
+    key_hash = F.xxhash64(*keys.columns)
+    hashes = materialize(keys.select(key_hash.alias(KEY_HASH)).distinct())
+    if hashes.count() > BROADCAST_LIMIT_HASHES:
+        return lambda rows: rows
+    return lambda rows: rows.join(F.broadcast(hashes), key_hash == F.col(KEY_HASH), "left_semi")

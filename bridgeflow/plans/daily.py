@@ -14,9 +14,11 @@ from bridgeflow.functions.chains import UNKNOWN_CHAIN
 from bridgeflow.ledger import quality
 from bridgeflow.operators.assertions import DataTestFailure, enforce
 from bridgeflow.plans import layers
+from bridgeflow.plans.layers import Refresh
 from bridgeflow.plans.progress import Progress
 from bridgeflow.plans.warehouse import Warehouse
 from bridgeflow.sources.inputs import Inputs
+from bridgeflow.sources.per_chain import ChainSource, read_chains
 from bridgeflow.sources.scratch import scratch_scope
 
 logger = logging.getLogger(__name__)
@@ -24,17 +26,13 @@ logger = logging.getLogger(__name__)
 
 @dataclass(frozen=True)
 class DailyRun:
-    """The run for the moment `now`. It is incremental wherever `warehouse` already has a table.
-
-    `lookback` bounds how much raw history an incremental run reads; see `layers.FlowUpdate`.
-    """
+    """The run for the moment `now`. By default it is incremental wherever a table exists."""
 
     inputs: Inputs
     warehouse: Warehouse
     now: datetime
     bridges: Sequence[Bridge] = BRIDGES
-    full_refresh: bool = False
-    lookback: timedelta | None = None
+    refresh: Refresh = Refresh.INCREMENTAL
     retry_delay: timedelta = timedelta(0)
 
     @property
@@ -57,8 +55,7 @@ class DailyRun:
         stages = self.stages
         if stop_after is not None and stop_after not in stages:
             raise ValueError(f"no stage {stop_after!r}; the stages are {', '.join(stages)}")
-        job = "full_refresh" if self.full_refresh else "daily"
-        progress = Progress(self.warehouse, job, self.now)
+        progress = Progress(self.warehouse, self.refresh, self.now)
         if not resume or progress.finished == list(stages):
             progress.start_over()
         for name, stage in stages.items():
@@ -69,7 +66,7 @@ class DailyRun:
                 return
 
     def stage_logs(self) -> None:
-        layers.update_staged_logs(self.inputs, self.warehouse, self.full_refresh)
+        layers.update_staged_logs(self.inputs, self.warehouse, self.refresh)
 
     def merge_flows(self) -> None:
         layers.FlowUpdate(
@@ -78,8 +75,7 @@ class DailyRun:
             self.now,
             self.bridges,
             unknown_destination=UNKNOWN_CHAIN,
-            full_refresh=self.full_refresh,
-            lookback=self.lookback,
+            refresh=self.refresh,
         ).run()
 
     def check_ledger(self) -> None:
@@ -88,11 +84,11 @@ class DailyRun:
         enforce(quality.check_layers(staged, flows, ledger, self.bridges))
 
     def extend_tokens(self) -> None:
-        layers.seed_tokens(self.inputs, self.warehouse)
+        layers.reload_tokens(self.inputs, self.warehouse)
         layers.extend_tokens(self.inputs, self.warehouse, self.warehouse.ledger.read())
 
     def enrich(self) -> None:
-        layers.update_enriched(self.warehouse, self.now, self.full_refresh)
+        layers.update_enriched(self.warehouse, self.now, self.refresh)
 
     def check_enriched(self) -> None:
         enforce(quality.check_enriched(self.warehouse.enriched.read()))
@@ -111,9 +107,22 @@ class DailyRun:
 
 
 def run_daily(
-    spark: SparkSession, input_dir: str, output_dir: str, start_date: datetime, now: datetime
+    spark: SparkSession,
+    input_dir: str,
+    output_dir: str,
+    start_date: datetime,
+    now: datetime,
+    *,
+    refresh: Refresh = Refresh.INCREMENTAL,
+    chains: Sequence[ChainSource] | None = None,
+    **tables: DataFrame,
 ) -> DataFrame:
-    """Run the whole job on the tables in `input_dir` and return the stored enriched ledger."""
-    warehouse = Warehouse(spark, output_dir)
-    DailyRun(Inputs(spark, input_dir, start_date), warehouse, now).run()
+    """Run the whole job on the tables in `input_dir` and return the stored enriched ledger.
+
+    With `chains`, the raw rows come from each chain's own tables. `tables` stand in for others.
+    """
+    if chains is not None:
+        tables |= read_chains(spark, chains)
+    inputs, warehouse = Inputs(spark, input_dir, start_date, **tables), Warehouse(spark, output_dir)
+    DailyRun(inputs, warehouse, now, refresh=refresh).run()
     return warehouse.enriched.read()

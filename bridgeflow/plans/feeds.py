@@ -40,8 +40,7 @@ def update_feed_ledger(inputs: Inputs, warehouse: Warehouse, now: datetime) -> N
     """One incremental run over the rows delivered before `now`; it stamps the rows it changes."""
     inputs, table = inputs.as_of(now), warehouse.feed_ledger
     if window := MergeWindow.of(table, now):
-        relevant = feeds_behind(window, inputs) if inputs.is_large("feed_deposits") else inputs
-        rows = window.changes(feed_flows(relevant))
+        rows = window.changes(feed_flows(feeds_behind(window, inputs)))
     else:
         rows = feed_flows(inputs)
     table.merge(rows.selectExpr("*", f"{literal(now)} AS changed_at"))

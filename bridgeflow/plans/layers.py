@@ -1,18 +1,19 @@
 """The update of each stored layer.
 
-Each builds its table if there is none or `full_refresh` is set, and otherwise merges what has
-changed. All of them can be run again after a failure.
+Each builds its table if there is none, and otherwise changes it as a `Refresh` says. All of them
+can be run again after a failure.
 """
 
 from collections.abc import Iterator, Sequence
 from dataclasses import KW_ONLY, dataclass
-from datetime import datetime, timedelta
+from datetime import datetime
+from enum import StrEnum
 from functools import partial
 
 from pyspark.sql import DataFrame
 
 from bridgeflow.bridges import BRIDGES
-from bridgeflow.bridges.decoding import decode_legs
+from bridgeflow.bridges.decoding import decode_legs, stated_ids
 from bridgeflow.bridges.definitions import Bridge
 from bridgeflow.bridges.logs import HAS_KEY
 from bridgeflow.functions.literals import literal
@@ -21,28 +22,44 @@ from bridgeflow.ledger.incremental import MergeWindow, logs_behind
 from bridgeflow.ledger.matching import HAS_ID, bridge_flows, ledger_flows
 from bridgeflow.ledger.quality import check_flows
 from bridgeflow.operators.assertions import enforce
-from bridgeflow.operators.joins import without_keys_of
+from bridgeflow.operators.frames import same_rows
+from bridgeflow.plans.stated_ids import current_ids, forget_ids
 from bridgeflow.plans.warehouse import Warehouse
-from bridgeflow.schemas import FLOW_KEY, LOG_KEY
+from bridgeflow.schemas import LOG_KEY
 from bridgeflow.session import concurrently
 from bridgeflow.sources.inputs import Inputs
 from bridgeflow.sources.scratch import materialize
 from bridgeflow.sources.stored import StoredTable
 
 
-def update_staged_logs(inputs: Inputs, warehouse: Warehouse, full_refresh: bool = False) -> None:
+class Refresh(StrEnum):
+    """How far a run may change what is stored."""
+
+    # Merge what lies in the windows behind each table's high-water mark.
+    INCREMENTAL = "daily"
+    # Stage incrementally, then match all staged logs and correct rows of any age.
+    REMATCH = "rematch"
+    # Build every table anew.
+    FULL = "full_refresh"
+
+
+def update_staged_logs(
+    inputs: Inputs, warehouse: Warehouse, refresh: Refresh = Refresh.INCREMENTAL
+) -> None:
     """Stage from the start date, or from three days behind each chain's newest stored log."""
     table = warehouse.staged_logs
-    if table.exists() and not full_refresh:
-        stored = table.read()
-        starts = staging.scan_starts(inputs, stored)
-        rows = staging.registered(inputs, staging.since(inputs["raw_logs"], starts))
+    if table.exists() and refresh != Refresh.FULL:
+        marks = table.high_water_marks()
+        starts = staging.scan_starts(inputs.config.chains, marks, inputs.start_date)
+        raw = inputs.since_start("raw_logs") if refresh == Refresh.REMATCH else inputs["raw_logs"]
+        rows = materialize(staging.registered(inputs, staging.since(raw, starts)))
         # Most of the overlap is stored already; leaving those versions out spares their days.
         version = [*LOG_KEY, "ingested_at"]
-        logs = staging.stage(rows).join(staging.since(stored, starts), version, "left_anti")
+        logs = staging.stage(rows).join(staging.stored_since(table, starts), version, "left_anti")
         store = partial(table.merge, logs)
     else:
-        rows = staging.rows_since_start(inputs)
+        forget_ids(warehouse)
+        rows = materialize(staging.rows_since_start(inputs))
         store = partial(table.replace, staging.stage(rows))
     concurrently(inputs.spark, [store, partial(set_aside_keyless_logs, warehouse, rows)])
 
@@ -59,14 +76,17 @@ class FlowTarget:
     bridges: Sequence[Bridge]
     window: MergeWindow | None
 
-    def merge(self, candidates: DataFrame, settled_before: datetime | None = None) -> None:
-        """Merge `candidates`; a key stored with a deposit before `settled_before` keeps its row."""
-        if self.window:
-            candidates = self.window.changes(candidates)
-            if settled_before:
-                settled = self.table.read(until=settled_before)
-                candidates = without_keys_of(materialize(candidates), settled, FLOW_KEY)
-        self.table.merge(candidates)
+    def store(self, candidates: DataFrame, refresh: Refresh) -> None:
+        if refresh == Refresh.FULL:
+            self.table.replace(candidates)
+        elif refresh == Refresh.REMATCH:
+            self.table.synchronize(candidates)
+        elif self.window:
+            self.table.merge(self.window.changes(candidates))
+        elif self.table.exists():
+            self.table.merge(candidates.subtract(self.table.read()))
+        else:
+            self.table.replace(candidates)
 
 
 @dataclass(frozen=True)
@@ -78,8 +98,8 @@ class FlowUpdate:
     `unknown_destination` fills the ledger's destination_chain where no fill has named it yet.
 
     Nothing bounds how far apart the logs of one transaction, or two uses of one id, can lie, so
-    the raw tables are searched from the start date on. With `lookback`, an incremental run reads
-    them only that far before its windows, and its cost stops growing with the history.
+    the raw tables are searched from the start date on. An incremental run decodes, and takes from
+    them, only the transactions that can bear on its windows.
     """
 
     inputs: Inputs
@@ -90,34 +110,29 @@ class FlowUpdate:
     per_bridge: bool = True
     ledger: bool = True
     unknown_destination: str | None = None
-    full_refresh: bool = False
-    lookback: timedelta | None = None
+    refresh: Refresh = Refresh.INCREMENTAL
 
     def run(self, staged: DataFrame | None = None) -> None:
         """Update from `staged` logs, by default the stored ones."""
-        inputs, targets, horizon = self.inputs, self._targets(), None
-        staged = self.warehouse.staged_logs.read() if staged is None else staged
-        windows = [target.window for target in targets if target.window]
-        if windows and all(target.table.exists() for target in targets):
-            if inputs.is_large("raw_logs"):
-                in_full = [bridge for t in targets if not t.window for bridge in t.bridges]
-                staged = logs_behind(windows, inputs, staged, self.bridges, in_full)
-            if self.lookback is not None:
-                horizon = min(window.begins for window in windows) - self.lookback
-                inputs = inputs.starting(max(horizon, inputs.start_date))
-
-        legs = materialize(decode_legs(inputs, staged, self.bridges))
-        writes = [partial(set_aside_unidentified_legs, self.warehouse, legs)]
+        inputs, targets, writes = self.inputs, self._targets(), []
+        update_index = partial(current_ids, inputs, self.warehouse, self.bridges)
+        logs, repeat_logs = self.warehouse.staged_logs.read() if staged is None else staged, None
+        if windows := [target.window for target in targets if target.window]:
+            ids = update_index() if staged is None else stated_ids(inputs, staged, self.bridges)
+            in_full = [bridge for t in targets if not t.window for bridge in t.bridges]
+            logs, repeat_logs = logs_behind(windows, inputs, logs, ids, self.bridges, in_full)
+        elif staged is None:
+            writes.append(update_index)
+
+        legs = materialize(decode_legs(inputs, logs, self.bridges, repeat_logs=repeat_logs))
+        writes.append(partial(set_aside_unidentified_legs, self.warehouse, legs))
         for target, rows in zip(targets, self._candidates(legs), strict=True):
-            if self.full_refresh:
-                writes.append(partial(target.table.replace, rows))
-            else:
-                writes.append(partial(target.merge, rows, horizon))
+            writes.append(partial(target.store, rows, self.refresh))
         concurrently(inputs.spark, writes)
 
     def _targets(self) -> list[FlowTarget]:
         def target(table: StoredTable, bridges: Sequence[Bridge], windowed: bool) -> FlowTarget:
-            has_window = windowed and not self.full_refresh
+            has_window = windowed and self.refresh == Refresh.INCREMENTAL
             window = MergeWindow.of(table, self.now) if has_window else None
             return FlowTarget(table, bridges, window)
 
@@ -145,10 +160,13 @@ def set_aside_unidentified_legs(warehouse: Warehouse, legs: DataFrame) -> None:
     warehouse.set_aside("legs", legs.where(f"NOT ({HAS_ID})"), "no_transfer_id", "block_time")
 
 
-def seed_tokens(inputs: Inputs, warehouse: Warehouse) -> None:
-    """Start the stored dimension as a copy of the hand-kept one, unless it is already there."""
-    if not warehouse.tokens.exists():
-        warehouse.tokens.replace(tokens.hand_kept(inputs["dim_tokens"]))
+def reload_tokens(inputs: Inputs, warehouse: Warehouse) -> None:
+    """Bring the hand-kept list into the stored dimension, unless that would change nothing."""
+    table = warehouse.tokens
+    if not table.exists():
+        table.replace(tokens.hand_kept(inputs["dim_tokens"]))
+    elif not same_rows(wanted := tokens.reloaded(table.read(), inputs["dim_tokens"]), table.read()):
+        table.replace(wanted)
 
 
 def extend_tokens(inputs: Inputs, warehouse: Warehouse, flows: DataFrame) -> None:
@@ -158,12 +176,11 @@ def extend_tokens(inputs: Inputs, warehouse: Warehouse, flows: DataFrame) -> Non
     table.append(tokens.resolve(new, inputs["pool_overrides"], inputs["coin_quotes"]))
 
 
-def update_enriched(warehouse: Warehouse, now: datetime, full_refresh: bool = False) -> None:
+def update_enriched(
+    warehouse: Warehouse, now: datetime, refresh: Refresh = Refresh.INCREMENTAL
+) -> None:
     """Enrich the stored ledger from the stored dimension, reading only the days that can change."""
-    table, dimension = warehouse.enriched, warehouse.tokens.read()
-    window = None if full_refresh else MergeWindow.of(table, now)
-    if window:
-        recent = warehouse.ledger.read(since=window.begins)
-        table.merge(window.changes(tokens.enrich(recent, dimension)))
-    else:
-        table.replace(tokens.enrich(warehouse.ledger.read(), dimension))
+    table = warehouse.enriched
+    window = MergeWindow.of(table, now) if refresh == Refresh.INCREMENTAL else None
+    flows = warehouse.ledger.read(since=window and window.begins)
+    FlowTarget(table, (), window).store(tokens.enrich(flows, warehouse.tokens.read()), refresh)

@@ -6,18 +6,33 @@ from pyspark.sql import DataFrame
 
 from bridgeflow.bridges import BRIDGES
 from bridgeflow.bridges.decoding import decode_legs
+from bridgeflow.functions.chains import UNKNOWN_CHAIN
 from bridgeflow.functions.literals import literal
 from bridgeflow.ledger import staging, tokens
+from bridgeflow.ledger.feeds import both_feeds, feed_flows
 from bridgeflow.ledger.matching import bridge_flows, ledger_flows
+from bridgeflow.ledger.quality import check_enriched, check_flows
 from bridgeflow.ledger.reconciliation import stuck
+from bridgeflow.operators.assertions import enforce, key_uniqueness
+from bridgeflow.operators.frames import side_by_side, union_all
+from bridgeflow.operators.joins import having_keys
 from bridgeflow.plans import layers
+from bridgeflow.plans.feeds import set_aside_unidentified_events
+from bridgeflow.plans.stated_ids import forget_ids
 from bridgeflow.plans.warehouse import Warehouse
-from bridgeflow.schemas import FLOW_KEY
+from bridgeflow.schemas import FLOW, FLOW_KEY
 from bridgeflow.settings import STUCK_AFTER
 from bridgeflow.sources.inputs import Inputs
 from bridgeflow.sources.scratch import materialize
 from bridgeflow.sources.token_csv import read_token_csv
 
+_EFFECT = """CASE
+    WHEN old IS NULL THEN 'inserted'
+    WHEN new IS NULL THEN 'withdrawn'
+    WHEN differs THEN 'updated'
+    ELSE 'unchanged'
+END"""
+
 
 def backfill(
     inputs: Inputs,
@@ -31,6 +46,7 @@ def backfill(
     again, but only rows that come out differently are written.
     """
     earlier = staging.rows_since_start(inputs).where(f"block_timestamp < {literal(previous_start)}")
+    forget_ids(warehouse)
     warehouse.staged_logs.insert_new(staging.stage(earlier))
     layers.set_aside_keyless_logs(warehouse, earlier)
 
@@ -44,10 +60,43 @@ def backfill(
         layers.extend_tokens(inputs, warehouse, ledger)
         warehouse.enriched.synchronize(tokens.enrich(ledger, warehouse.tokens.read()))
 
-    effect = """CASE
-        WHEN old IS NULL THEN 'inserted' WHEN new IS NULL THEN 'withdrawn' ELSE 'updated'
-    END"""
-    return changes.selectExpr(*FLOW_KEY, f"{effect} AS backfill_effect")
+    return changes.selectExpr(*FLOW_KEY, f"{_EFFECT} AS backfill_effect")
+
+
+def with_effects(before: DataFrame, after: DataFrame, name: str) -> DataFrame:
+    """The flows `after` a job, with a column `name` that says what it did to each."""
+    pairs = side_by_side(before, after, FLOW_KEY).where("new IS NOT NULL")
+    return pairs.selectExpr("new.*", f"{_EFFECT} AS {name}")
+
+
+def register_feed_bridges(inputs: Inputs, warehouse: Warehouse) -> None:
+    """Add the feeds' flows of any age to the stored ledger and enriched ledger; stored keys stay.
+
+    Nothing is stored unless the feeds have the common columns and their flows pass the data tests.
+    """
+    for name in ("feed_deposits", "feed_fills"):
+        inputs.verify(name)
+    flows = feed_flows(inputs).select(*FLOW.names).fillna(UNKNOWN_CHAIN, "destination_chain")
+    flows = materialize(flows)
+    enforce(check_flows(flows))
+    set_aside_unidentified_events(warehouse, both_feeds(inputs))
+    warehouse.ledger.insert_new(flows)
+
+    stored = having_keys(warehouse.ledger.read(), flows.select(*FLOW_KEY))
+    layers.extend_tokens(inputs, warehouse, stored)
+    warehouse.enriched.insert_new(tokens.enrich(stored, warehouse.tokens.read()))
+    enforce(check_enriched(warehouse.enriched.read()))
+
+
+def check_keys(warehouse: Warehouse) -> DataFrame:
+    """For each table of the daily job, whether the key by which it is merged is unique."""
+    flows = map(warehouse.flows, BRIDGES)
+    return union_all(
+        key_uniqueness(table.read(), table.layout.key).selectExpr(
+            f"{literal(table.path.removeprefix(f'{warehouse.root}/'))} AS subject", "*"
+        )
+        for table in (warehouse.staged_logs, *flows, warehouse.ledger, warehouse.enriched)
+    )
 
 
 def restate_tokens(warehouse: Warehouse) -> DataFrame:
@@ -61,7 +110,7 @@ def restate_tokens(warehouse: Warehouse) -> DataFrame:
 def load_tokens(warehouse: Warehouse, csv_path: str) -> None:
     """Replace the stored dimension with a hand-kept CSV file. A bad file changes nothing.
 
-    The next daily run appends again whatever tokens the file lacks.
+    A daily run reloads the list that it is given, so give it the same file from then on.
     """
     checked = materialize(read_token_csv(warehouse.spark, csv_path))
     warehouse.tokens.replace(tokens.hand_kept(checked))

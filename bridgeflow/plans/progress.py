@@ -3,7 +3,6 @@
 from datetime import UTC, datetime
 
 from bridgeflow.plans.warehouse import Warehouse
-from bridgeflow.sources.folders import Folder
 
 
 class Progress:
@@ -13,7 +12,7 @@ class Progress:
     """
 
     def __init__(self, warehouse: Warehouse, job: str, now: datetime):
-        self._folder = Folder(warehouse.spark, f"{warehouse.root}/runs/{job}")
+        self._folder = warehouse.runs.child(job)
         self._file = now.astimezone(UTC).strftime("%Y%m%dT%H%M%SZ")
         self.finished = self._folder.read_text(self._file).split()
 

@@ -16,6 +16,7 @@ from bridgeflow.ledger.matching import build_ledger
 from bridgeflow.ledger.staging import staged_logs
 from bridgeflow.plans import layers, maintenance
 from bridgeflow.plans.daily import DailyRun, run_daily
+from bridgeflow.plans.deliveries import take_deliveries
 from bridgeflow.plans.feeds import catch_up, rebuild_feed_flows
 from bridgeflow.plans.warehouse import Warehouse
 from bridgeflow.schemas import FLOW, FLOW_KEY
@@ -154,7 +155,7 @@ def unified_bridge_flows_enriched(spark: SparkSession, data_dir: str) -> DataFra
 def enriched_flows_incremental(spark: SparkSession, data_dir: str) -> DataFrame:
     """The enriched ledger when tokens are resolved between two runs: only merged rows profit."""
     inputs, warehouse = Inputs(spark, data_dir), Warehouse(spark)
-    layers.seed_tokens(inputs, warehouse)
+    layers.reload_tokens(inputs, warehouse)
     _update_ledger(inputs.as_of(PREVIOUS_RUN), warehouse, PREVIOUS_RUN)
     layers.update_enriched(warehouse, PREVIOUS_RUN)
     _update_ledger(inputs, warehouse, NOW)
@@ -175,6 +176,23 @@ def incremental_drift(spark: SparkSession, data_dir: str) -> DataFrame:
     return reconciliation.drift(stored, rebuilt)
 
 
+def bounded_incremental_ledger(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The exact ledger after three runs that each took in only newly delivered rows."""
+    inputs, warehouse = Inputs(spark, data_dir), Warehouse(spark)
+    for now in (PREVIOUS_RUN, NOW - timedelta(days=1)):
+        take_deliveries(inputs.as_of(now), warehouse, now)
+    take_deliveries(inputs, warehouse, NOW)
+    return warehouse.exact_ledger.read()
+
+
+def bridge_onboarding(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The enriched ledger of a daily run, after the feed bridges were registered in it."""
+    inputs, warehouse = Inputs(spark, data_dir), Warehouse(spark)
+    DailyRun(inputs, warehouse, NOW).run()
+    maintenance.register_feed_bridges(inputs, warehouse)
+    return warehouse.enriched.read()
+
+
 def ledger_backfill(
     spark: SparkSession, data_dir: str, start_date: datetime = BACKFILL_START
 ) -> DataFrame:
@@ -192,7 +210,7 @@ def ledger_backfill(
 def token_dim_refresh(spark: SparkSession, data_dir: str) -> DataFrame:
     """The token dimension after appending the ledger's unmapped tokens, each with its origin."""
     inputs, warehouse = Inputs(spark, data_dir), Warehouse(spark)
-    layers.seed_tokens(inputs, warehouse)
+    layers.reload_tokens(inputs, warehouse)
     layers.extend_tokens(inputs, warehouse, build_ledger(inputs))
     return warehouse.tokens.read()
 
@@ -209,7 +227,7 @@ def token_reenrichment(spark: SparkSession, data_dir: str) -> DataFrame:
     """The stored enriched rows that had to be restated once their tokens were resolved."""
     inputs, warehouse = Inputs(spark, data_dir), Warehouse(spark)
     ledger = materialize(build_ledger(inputs))
-    layers.seed_tokens(inputs, warehouse)
+    layers.reload_tokens(inputs, warehouse)
     warehouse.enriched.replace(tokens.enrich(ledger, warehouse.tokens.read()))
     layers.extend_tokens(inputs, warehouse, ledger)
     return maintenance.restate_tokens(warehouse)

@@ -10,6 +10,7 @@ from bridgeflow.functions.literals import literal
 from bridgeflow.operators.frames import union_all
 from bridgeflow.schemas import AMOUNT, BOOLEAN, FLOW_KEY, LOG_KEY, LONG, STRING, TIMESTAMP
 from bridgeflow.session import concurrently
+from bridgeflow.sources.folders import Folder
 from bridgeflow.sources.scratch import scratch_folder
 from bridgeflow.sources.stored import DayPartition, Layout, StoredTable
 
@@ -36,6 +37,23 @@ FEED_LEDGER = Layout(
     DEPOSIT_DAY,
     cluster_by=_ROUTE_ORDER,
 )
+EXACT_LEDGER = Layout(
+    schemas.struct(schemas.FLOW, changed_at=TIMESTAMP),
+    FLOW_KEY,
+    DEPOSIT_DAY,
+    cluster_by=_ROUTE_ORDER,
+)
+STATED_IDS = Layout(
+    schemas.struct(
+        transaction_hash=STRING,
+        chain=STRING,
+        block_timestamp=TIMESTAMP,
+        bridge_name=STRING,
+        correlation_id=STRING,
+    ),
+    partition_by=["chain"],
+    cluster_by=["block_timestamp"],
+)
 TOKENS = Layout(schemas.DIMENSION_TOKEN, partition_by=["origin"], cluster_by=["token_address"])
 STUCK_FLOWS = Layout(
     schemas.struct(
@@ -77,10 +95,19 @@ class Warehouse:
     def table(self, name: str, layout: Layout) -> StoredTable:
         return StoredTable(self.spark, f"{self.root}/{name}", layout)
 
+    @property
+    def runs(self) -> Folder:
+        """Where jobs record how far they have come."""
+        return Folder(self.spark, f"{self.root}/runs")
+
     @property
     def staged_logs(self) -> StoredTable:
         return self.table("staged_logs", STAGED_LOGS)
 
+    @property
+    def stated_ids(self) -> StoredTable:
+        return self.table("stated_ids", STATED_IDS)
+
     def flows(self, bridge: Bridge) -> StoredTable:
         layout = TRANSACTION_FLOWS if bridge.flow_per_transaction else FLOWS
         return self.table(f"flows/{bridge.slug}", layout)
@@ -93,6 +120,10 @@ class Warehouse:
     def ledger(self) -> StoredTable:
         return self.table("ledger", FLOWS)
 
+    @property
+    def exact_ledger(self) -> StoredTable:
+        return self.table("exact_ledger", EXACT_LEDGER)
+
     @property
     def tokens(self) -> StoredTable:
         return self.table("tokens", TOKENS)

@@ -1,5 +1,7 @@
 """Ready-made reports over a folder of input tables."""
 
+from datetime import UTC, datetime
+
 from pyspark.sql import DataFrame, SparkSession
 
 from bridgeflow.bridges import across
@@ -12,11 +14,23 @@ from bridgeflow.ledger.matching import build_ledger
 from bridgeflow.ledger.reconciliation import propose_pairs
 from bridgeflow.ledger.staging import staged_logs
 from bridgeflow.ledger.tokens import enrich
+from bridgeflow.operators.frames import union_all
+from bridgeflow.plans.daily import run_daily
 from bridgeflow.plans.warehouse import Warehouse
 from bridgeflow.reports import ingestion, relayers, settlement, sketches, volume, wallets
-from bridgeflow.settings import NOW
+from bridgeflow.reports.periods import period_report
+from bridgeflow.settings import NOW, PREVIOUS_RUN, START_DATE
 from bridgeflow.sources.inputs import Inputs
-from bridgeflow.sources.scratch import materialize
+from bridgeflow.sources.scratch import materialize, scratch_folder
+
+REPORT_PERIODS = ((START_DATE, NOW), (datetime(2026, 9, 1, tzinfo=UTC), PREVIOUS_RUN))
+
+
+def stored_ledger_report(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Volume, settlement time and open transfers in two periods, from one stored daily run."""
+    stored = scratch_folder(spark)
+    run_daily(spark, data_dir, stored, START_DATE, NOW)
+    return union_all(period_report(spark, stored, *period) for period in REPORT_PERIODS)
 
 
 def volume_by_route(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -86,9 +100,9 @@ def in_flight_peaks(spark: SparkSession, data_dir: str) -> DataFrame:
     return settlement.concurrency_peaks(feed_flows(Inputs(spark, data_dir)))
 
 
-def fill_survival_curve(spark: SparkSession, data_dir: str) -> DataFrame:
+def fill_survival_curve(spark: SparkSession, data_dir: str, now: datetime = NOW) -> DataFrame:
     """The chance that a feed transfer is still unfilled at horizons from a minute to a month."""
-    return settlement.survival_curve(feed_flows(Inputs(spark, data_dir)), NOW)
+    return settlement.survival_curve(feed_flows(Inputs(spark, data_dir)), now)
 
 
 def unlabelled_fill_matching(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -122,12 +136,12 @@ def across_relayer_share(spark: SparkSession, data_dir: str) -> DataFrame:
     return relayers.market_shares(across_fills(spark, data_dir))
 
 
-def across_deadline_audit(spark: SparkSession, data_dir: str) -> DataFrame:
+def across_deadline_audit(spark: SparkSession, data_dir: str, now: datetime = NOW) -> DataFrame:
     """Whether each Across deposit was filled within its deadline and its exclusivity terms."""
     inputs, decoders = Inputs(spark, data_dir), (across.DEPOSITS, across.FILLS)
     staged = materialize(staged_logs_for(inputs, staged_logs(inputs), decoders))
     deposits, fills = (decode(inputs, staged, decoder) for decoder in decoders)
-    return relayers.deadline_outcomes(deposits, fills, NOW)
+    return relayers.deadline_outcomes(deposits, fills, now)
 
 
 def staged_time_bounds(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -46,6 +46,19 @@ class ChainConfig:
         )
         return listed.where("address IS NOT NULL").distinct()
 
+    @cached_property
+    def chains(self) -> list[str]:
+        """The chains that the registry lists."""
+        listed = self._read_table("bridge_registry").select("chain").distinct()
+        return [chain for (chain,) in listed.collect()]
+
+    @cached_property
+    def labels_hash(self) -> int:
+        """A number that changes with the event names and the contract roles."""
+        tables = self._signatures.table, self._roles.table
+        names, roles = (table.selectExpr("to_json(struct(*))") for table in tables)
+        return names.union(roles).selectExpr("bit_xor(xxhash64(*))").first()[0]
+
     @cached_property
     def _registry(self) -> Lookup:
         key = _registry_key("kind", "chain", "entry")

@@ -8,13 +8,10 @@ from pyspark.sql import DataFrame, SparkSession
 
 from bridgeflow import schemas
 from bridgeflow.functions.literals import literal
-from bridgeflow.operators.joins import estimated_bytes
 from bridgeflow.session import adopt_defaults
 from bridgeflow.settings import START_DATE
 from bridgeflow.sources.chain_config import CONFIG_TABLES, ChainConfig
 
-LARGE_TABLE_BYTES = 64 << 20
-
 INPUT_SCHEMAS = {
     "raw_logs": schemas.RAW_LOG,
     "raw_transactions": schemas.RAW_TRANSACTION,
@@ -33,8 +30,7 @@ class Inputs:
     """What a job reads: `inputs["raw_logs"]` is the table `<folder>/raw_logs.parquet`.
 
     `start_date` is the first moment of chain history that the ledger covers. `tables` supplies
-    DataFrames from any other source in place of files. A table above `large_table_bytes` is worth
-    an extra pass that finds out which of its rows are needed before they are shuffled.
+    DataFrames from any other source in place of files.
     """
 
     def __init__(
@@ -42,14 +38,12 @@ class Inputs:
         spark: SparkSession,
         folder: str,
         start_date: datetime = START_DATE,
-        large_table_bytes: int = LARGE_TABLE_BYTES,
         **tables: DataFrame,
     ):
         adopt_defaults(spark)
         self.spark = spark
         self.folder = str(folder)
         self.start_date = start_date
-        self.large_table_bytes = large_table_bytes
         self.config = ChainConfig(self.__getitem__)
         self._tables = tables
         self._delivered_before: datetime | None = None
@@ -68,8 +62,12 @@ class Inputs:
         """The rows of a table whose block is not older than the start date."""
         return self[name].where(f"block_timestamp >= {literal(self.start_date)}")
 
-    def is_large(self, name: str) -> bool:
-        return estimated_bytes(self[name]) > self.large_table_bytes
+    def verify(self, name: str) -> None:
+        """Raise unless a table has all its declared columns; a plain read takes them for null."""
+        table = self._tables.get(name)
+        if table is None:
+            table = self.spark.read.parquet(f"{self.folder}/{name}.parquet")
+        schemas.conform(table, INPUT_SCHEMAS[name], name)
 
     def as_of(self, moment: datetime) -> Self:
         """The inputs without the rows delivered at or after `moment`, to reproduce a past run."""

@@ -1,8 +1,9 @@
 """Raw data that comes as one table per chain, as public blockchain datasets do."""
 
-from collections.abc import Mapping
+from collections.abc import Mapping, Sequence
+from typing import NamedTuple
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
@@ -11,6 +12,25 @@ from bridgeflow.schemas import conform
 from bridgeflow.sources.inputs import INPUT_SCHEMAS
 
 
+class ChainSource(NamedTuple):
+    """The Parquet tables of one chain."""
+
+    chain: str
+    raw_logs: str
+    raw_transactions: str
+
+
+def read_chains(spark: SparkSession, sources: Sequence[ChainSource]) -> dict[str, DataFrame]:
+    """The two raw tables by name, from `sources` that are read with the declared columns."""
+
+    def table(name: str) -> DataFrame:
+        reader = spark.read.schema(INPUT_SCHEMAS[name])
+        tables = {source.chain: reader.parquet(getattr(source, name)) for source in sources}
+        return combine_chains(name, tables) if tables else reader.parquet()
+
+    return {name: table(name) for name in ("raw_logs", "raw_transactions")}
+
+
 def combine_chains(name: str, tables: Mapping[str, DataFrame]) -> DataFrame:
     """The input table `name`, "raw_logs" or "raw_transactions", from the table of each chain.
 
@@ -24,9 +44,8 @@ def combine_chains(name: str, tables: Mapping[str, DataFrame]) -> DataFrame:
 
 
 def _completed(table: DataFrame, chain: str) -> DataFrame:
-    columns = {"chain": F.lit(chain)}
-    if "ingested_at" not in table.columns:
-        columns["ingested_at"] = F.col("block_timestamp")
+    times = [name for name in ("ingested_at", "block_timestamp") if name in table.columns]
+    columns = {"chain": F.lit(chain), "ingested_at": F.coalesce(*times)}
     if "value" in table.columns and not isinstance(table.schema["value"].dataType, StructType):
         text = F.regexp_replace(F.col("value").cast("string"), r"\.0+$", "")
         columns["value"] = F.struct(text.alias("string_value"), text.alias("bignumeric_value"))

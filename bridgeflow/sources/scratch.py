@@ -60,7 +60,7 @@ def materialize(frame: DataFrame, reader: SparkSession | None = None, **options:
 
 
 def materialize_only(spark: SparkSession, build: Callable[[], DataFrame]) -> DataFrame:
-    """Materialize the result of `build`, and give back the scratch space that it took on the way."""
+    """Materialize the result of `build`, and give back all other scratch space that it took."""
     path = scratch_folder(spark)
     with scratch_scope():
         return _saved(build(), path, spark, {})

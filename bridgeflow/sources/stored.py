@@ -1,9 +1,11 @@
 """Partitioned Parquet tables that are replaced, appended to, or merged by key."""
 
 import json
-from collections.abc import Mapping, Sequence
+from collections import defaultdict
+from collections.abc import Collection, Iterator, Mapping, Sequence
+from contextlib import contextmanager
 from dataclasses import dataclass
-from datetime import datetime
+from datetime import date, datetime
 from urllib.parse import unquote
 
 from pyspark.sql import DataFrame, SparkSession
@@ -13,11 +15,14 @@ from bridgeflow import schemas
 from bridgeflow.functions.literals import literal, one_of
 from bridgeflow.functions.times import from_micros, utc_day
 from bridgeflow.operators.frames import aggregate, side_by_side
-from bridgeflow.operators.joins import having_keys, lookup_join, without_keys_of
+from bridgeflow.operators.joins import broadcast_if_small, having_keys, key_set, without_keys_of
 from bridgeflow.session import adopt_defaults
 from bridgeflow.sources.folders import Folder, OwnFolder
 from bridgeflow.sources.scratch import materialize
 
+# Some UTC days, or None for all of them.
+Days = Collection[date] | None
+
 _STARTED = "_started"
 _COMPLETE = "_complete"
 _JOURNALS = "_journals"
@@ -56,15 +61,20 @@ class Layout:
         return schemas.struct(self.schema, **({self.day.name: schemas.DATE} if self.day else {}))
 
 
+def distinct_days(rows: DataFrame, day: str) -> list[date]:
+    """The dates that the SQL expression `day` gives for `rows`."""
+    return [found for (found,) in rows.selectExpr(day).distinct().collect() if found]
+
+
 class StoredTable:
     """An ordinary partitioned Parquet folder with one writer at a time.
 
     Changes go through Spark's dynamic partition overwrite, which leaves other partitions alone
     and the old files in place until all new ones are written. Its last step swaps the partitions
-    one by one, so their new content is first saved in a journal. If a job stops during the swap,
-    the next use of the table completes it from there.
+    one by one, so their new content is first saved in a journal. Until the swap is done, `read`
+    takes those partitions from the journal. If a job stops there, the next write completes it.
 
-    A DataFrame from `read` is valid until the next `replace` or `merge`.
+    Reading changes no file. A DataFrame from `read` is valid until a `replace` or `merge` ends.
     """
 
     def __init__(self, spark: SparkSession, path: str, layout: Layout):
@@ -82,15 +92,21 @@ class StoredTable:
         """Whether a first write has been completed."""
         return self.folder.has(_COMPLETE)
 
-    def read(self, since: datetime | None = None, until: datetime | None = None) -> DataFrame:
+    def read(
+        self, since: datetime | None = None, until: datetime | None = None, days: Days = None
+    ) -> DataFrame:
         """The stored rows; none if the table is missing.
 
-        `since` (inclusive) and `until` (exclusive) bound the timestamp that the table is
-        partitioned by, and only those days are read.
+        `since` (inclusive), `until` (exclusive) and `days` restrict the timestamp that the table
+        is partitioned by, and only those days are read.
         """
         if not self.exists():
             return self._no_rows()
-        rows, day = self._scan(), self.layout.day
+        rows, day = self._load(self.path), self.layout.day
+        for journal, plan in self._open_journals():
+            untouched = rows.where(f"NOT {one_of(self._partition_label(), plan['touched'])}")
+            rows = untouched.unionByName(self._load(journal.path))
+        rows = self._on_days(rows, days)
         if since:
             bound = literal(since)
             rows = rows.where(f"{day.name} >= {utc_day(bound)} AND {day.timestamp} >= {bound}")
@@ -100,40 +116,48 @@ class StoredTable:
         return rows.selectExpr(*self.layout.schema.names)
 
     def high_water_mark(self) -> datetime | None:
-        """The latest value of the partitioning timestamp, read from the newest day with rows."""
-        if not self.exists():
-            return None
-        self._finish_stopped_swaps()
-        day = self.layout.day
-        days = [name for name in self.folder.entries() if name.startswith(f"{day.name}=")]
-        for name in reversed(days):
-            rows = self._load(f"{self.path}/{name}")
-            (micros,) = rows.selectExpr(f"unix_micros(max({day.timestamp}))").first()
-            if micros is not None:
-                return from_micros(micros)
-        return None
+        """The latest value of the partitioning timestamp."""
+        return max(self.high_water_marks().values(), default=None)
+
+    def high_water_marks(self) -> dict[str, datetime]:
+        """The same for each value of a further partition column, read from its newest day alone."""
+        day, marks = self.layout.day, {}
+        group = next(iter(self.layout.partition_by), "''")
+
+        def note(rows: DataFrame) -> None:
+            latest = aggregate(rows, [group], micros=f"unix_micros(max({day.timestamp}))")
+            marks.update((name, from_micros(micros)) for name, micros in latest.dropna().collect())
+
+        if self._open_journals():
+            note(self.read())
+        elif self.exists():
+            # A day that lost all its rows still has a folder; then the one before it is asked.
+            waiting = self._day_folders()
+            while waiting := {n: paths for n, paths in waiting.items() if paths and n not in marks}:
+                note(self._load(*(paths.pop() for paths in waiting.values()), basePath=self.path))
+        return marks
 
     def replace(self, rows: DataFrame) -> None:
         """Make `rows` the whole content of the table."""
-        rows = self._with_partitions(rows)
         if self.folder.has(_STARTED):
-            rows = materialize(rows)
-            _, shrinking = self._affected_partitions(self._scan_with_paths(), rows)
-            self._rewrite(rows, shrinking)
+            with self._journal(rows) as (journal, arriving):
+                self._commit(journal, *self._affected_partitions(self._scan(), arriving))
         elif self.folder.entries():
             raise FileExistsError(f"{self.path} holds something other than this table")
         else:
             self.folder.write_text(_STARTED)
-            self._write(rows, "append")
+            self._write(self._with_partitions(rows), "append")
         self.folder.write_text(_COMPLETE)
 
     def append(self, rows: DataFrame) -> None:
         """Add `rows` without touching any stored file."""
-        if self.exists():
-            self._finish_stopped_swaps()
-            self._write(self._with_partitions(rows), "append")
-        else:
+        if not self.exists():
             self.replace(rows)
+            return
+        if self._open_journals():
+            rows = materialize(rows)
+            self._finish_stopped_swaps()
+        self._write(self._with_partitions(rows), "append")
 
     def insert_new(self, rows: DataFrame) -> None:
         """Append those `rows`, one per key, whose key is not stored yet."""
@@ -141,38 +165,56 @@ class StoredTable:
             rows = without_keys_of(materialize(rows), self.read(), self.layout.key)
         self.append(rows)
 
-    def merge(self, rows: DataFrame, replacing: DataFrame | None = None) -> None:
+    def merge(self, rows: DataFrame, replacing: DataFrame | None = None, days: Days = None) -> None:
         """Insert `rows`, one per key, in place of stored rows with the same key on any day.
 
         With `replacing`, a table of values of some key columns that covers all `rows`, every
         stored row with one of these values goes, even if `rows` has no successor for it.
-        Only partitions that gain or lose a row are rewritten; of the others, only keys are read.
+        Only partitions that gain or lose a row are rewritten. Of the others only keys are read,
+        and not even those if the key fixes the day or the caller knows the `days` of the old rows.
         """
         if not self.exists():
             self.replace(rows)
             return
-        rows = materialize(self._with_partitions(rows))
-        keys = rows.selectExpr(*self.layout.key) if replacing is None else replacing
-        stored = self._scan_with_paths()
-        touched, shrinking = self._affected_partitions(having_keys(stored, keys), rows)
-        if touched:
-            neighbours = stored.where(one_of(self._partition_label(), touched)).drop("_path")
-            staying = lookup_join(neighbours, keys, keys.columns, "left_anti")
-            self._rewrite(rows.unionByName(staying), shrinking)
-
-    def synchronize(self, rows: DataFrame, within: DataFrame | None = None) -> DataFrame:
+        keys, day = None if replacing is None else key_set(replacing), self.layout.day
+        with self._journal(rows) as (journal, arriving):
+            if keys is None:
+                keys = broadcast_if_small(arriving.select(*self.layout.key))
+            if days is None and day and day.timestamp in keys.columns:
+                days = distinct_days(keys, utc_day(day.timestamp))
+            stored = self._scan()
+            leaving = self._on_days(stored, days).join(keys, keys.columns, "left_semi")
+            touched, shrinking = self._affected_partitions(leaving, arriving)
+            if touched:
+                neighbours = stored.where(one_of(self._partition_label(), touched)).drop("_path")
+                staying = neighbours.join(keys, keys.columns, "left_anti")
+                staying.write.parquet(journal.path, mode="append")
+                self._commit(journal, touched, shrinking)
+
+    def synchronize(
+        self, rows: DataFrame, within: DataFrame | None = None, days: Days = None
+    ) -> DataFrame:
         """Make the table equal `rows`, writing only what differs; return those pairs of rows.
 
-        With `within`, a table of values of some key columns, other stored rows are left alone.
+        With `within`, a table of values of some key columns, other stored rows are left alone, and
+        so are those outside `days`.
         """
-        stored = self.read() if within is None else having_keys(self.read(), within)
+        stored = self.read(days=days)
+        if within is not None:
+            stored = having_keys(stored, within)
         rows = schemas.conform(rows, self.layout.schema, self.path)
         changes = materialize(side_by_side(stored, rows, self.layout.key).where("differs"))
+        self.apply(changes)
+        return changes
+
+    def apply(self, changes: DataFrame, *added: str) -> None:
+        """Turn the `old` row of each key in `changes` into its `new` one, plus the SQL `added`."""
+        day = self.layout.day
         self.merge(
-            changes.where("new IS NOT NULL").selectExpr("new.*"),
+            changes.where("new IS NOT NULL").selectExpr("new.*", *added),
             replacing=changes.selectExpr(*self.layout.key),
+            days=distinct_days(changes, utc_day(f"old.{day.timestamp}")) if day else None,
         )
-        return changes
 
     def _no_rows(self) -> DataFrame:
         fields = self.layout.schema.fields
@@ -186,15 +228,25 @@ class StoredTable:
     def _partition_label(self) -> str:
         return f"concat_ws('/', {', '.join(self.layout.partitions)})"
 
-    def _load(self, path: str) -> DataFrame:
-        return self.spark.read.schema(self.layout.stored_schema).parquet(path)
+    def _load(self, *paths: str, **options: str) -> DataFrame:
+        return self.spark.read.options(**options).schema(self.layout.stored_schema).parquet(*paths)
 
     def _scan(self) -> DataFrame:
-        self._finish_stopped_swaps()
-        return self._load(self.path)
-
-    def _scan_with_paths(self) -> DataFrame:
-        return self._scan().selectExpr("*", "_metadata.file_path AS _path")
+        """The stored files, as a writer sees them, with each row's `_path`."""
+        return self._load(self.path).selectExpr("*", "_metadata.file_path AS _path")
+
+    def _on_days(self, rows: DataFrame, days: Days) -> DataFrame:
+        return rows if days is None else rows.where(one_of(self.layout.day.name, days))
+
+    def _day_folders(self) -> dict[str, list[str]]:
+        """For each value of a further partition column, or else for '', its folders by day."""
+        folders = defaultdict(list)
+        for name in self.folder.entries():
+            if name.startswith(f"{self.layout.day.name}="):
+                day = self.folder.child(name)
+                for inner in day.entries() if self.layout.partition_by else [""]:
+                    folders[unquote(inner.partition("=")[2])].append(f"{day.path}/{inner}")
+        return folders
 
     def _affected_partitions(
         self, leaving: DataFrame, arriving: DataFrame
@@ -214,18 +266,30 @@ class StoredTable:
                 shrinking[partition.label] = unquote("/".join(folders))
         return touched, shrinking
 
-    def _rewrite(self, rows: DataFrame, shrinking: Mapping[str, str]) -> None:
-        """Overwrite the partitions of `rows`, and empty the `shrinking` ones that have none."""
+    @contextmanager
+    def _journal(self, rows: DataFrame) -> Iterator[tuple[Folder, DataFrame]]:
+        """A new journal that holds `rows`, and those as read from it.
+
+        It outlasts the block only if a swap was begun and not finished.
+        """
         journal = OwnFolder(self.spark, f"{self.path}/{_JOURNALS}")
-        rows.write.parquet(journal.path)
+        try:
+            self._with_partitions(rows).write.parquet(journal.path)
+            self._finish_stopped_swaps()
+            yield journal, self._load(journal.path)
+        finally:
+            if journal.has(_APPLIED) or not journal.has(_PLAN):
+                journal.remove()
+
+    def _commit(self, journal: Folder, touched: list[str], shrinking: Mapping[str, str]) -> None:
+        """Give the `touched` partitions the journal's rows; a `shrinking` one may be left empty."""
         emptied = []
         if shrinking:
             labels = self._load(journal.path).selectExpr(self._partition_label()).distinct()
             filled = {label for (label,) in labels.collect()}
             emptied = [folder for label, folder in shrinking.items() if label not in filled]
-        journal.write_text(_PLAN, json.dumps({"emptied": emptied}))
+        journal.write_text(_PLAN, json.dumps({"touched": touched, "emptied": emptied}))
         self._swap_in(journal, emptied)
-        journal.remove()
 
     def _swap_in(self, journal: Folder, emptied: list[str]) -> None:
         self._write(self._load(journal.path), "overwrite")
@@ -234,11 +298,18 @@ class StoredTable:
             blank.write.parquet(f"{self.path}/{partition}", mode="overwrite")
         journal.write_text(_APPLIED)
 
-    def _finish_stopped_swaps(self) -> None:
+    def _open_journals(self) -> list[tuple[Folder, dict]]:
+        """The journals whose swap has begun and not ended, each with its plan."""
         journals = self.folder.child(_JOURNALS)
-        for journal in map(journals.child, journals.entries()):
-            if (plan := journal.read_text(_PLAN)) and not journal.has(_APPLIED):
-                self._swap_in(journal, json.loads(plan)["emptied"])
+        return [
+            (journal, json.loads(plan))
+            for journal in map(journals.child, journals.entries())
+            if (plan := journal.read_text(_PLAN)) and not journal.has(_APPLIED)
+        ]
+
+    def _finish_stopped_swaps(self) -> None:
+        for journal, plan in self._open_journals():
+            self._swap_in(journal, plan["emptied"])
 
     def _write(self, rows: DataFrame, mode: str) -> None:
         """Rebalancing gives few files per partition and still splits a hot day over many tasks."""

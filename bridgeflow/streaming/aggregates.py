@@ -6,16 +6,17 @@ from datetime import timedelta
 from pyspark.sql import DataFrame
 
 from bridgeflow import schemas
-from bridgeflow.functions.times import shifted, time_bucket, utc_hour
+from bridgeflow.functions.times import from_micros, shifted, time_bucket, utc_day, utc_hour
 from bridgeflow.ledger import tokens
 from bridgeflow.ledger.feeds import both_feeds, distinct_events
 from bridgeflow.ledger.matching import IS_DEPOSIT
-from bridgeflow.operators.frames import aggregate
-from bridgeflow.operators.joins import having_keys
+from bridgeflow.operators.frames import aggregate, union_all
+from bridgeflow.operators.joins import broadcast_if_small
 from bridgeflow.reports.wallets import by_wallet
 from bridgeflow.schemas import DOUBLE, LONG, STRING, STRINGS, TIMESTAMP
 from bridgeflow.sources.inputs import Inputs
-from bridgeflow.sources.stored import DayPartition, Layout, StoredTable
+from bridgeflow.sources.scratch import materialize
+from bridgeflow.sources.stored import DayPartition, Layout, StoredTable, distinct_days
 from bridgeflow.streaming.runner import StreamingJob
 
 HOURLY_VOLUME = Layout(
@@ -45,20 +46,20 @@ SESSIONS = Layout(
         bridge_count=LONG,
     ),
     ["wallet", "session_start"],
-    DayPartition("start_day", "session_start"),
+    DayPartition("end_day", "session_end"),
     cluster_by=["wallet"],
 )
 _SESSION_SLOTS = Layout(
     schemas.struct(
         wallet=STRING,
-        slot=LONG,
+        slot=TIMESTAMP,
         first_at=TIMESTAMP,
         last_at=TIMESTAMP,
         deposits=LONG,
         bridges=STRINGS,
     ),
     ["wallet", "slot"],
-    DayPartition("day", "first_at"),
+    DayPartition("day", "slot"),
     cluster_by=["wallet"],
 )
 
@@ -118,7 +119,8 @@ class WalletSessions(StreamingJob):
 
     Deposits in one time slot of that length always share a session, so the stream sums them up
     per slot. Sessions are strung together from slots, of which even the busiest wallet has just
-    a few dozen a day, and a late deposit can still join two of them.
+    a few dozen a day, and a late deposit can still join two of them. A batch strings together
+    again only the sessions within `gap` of its deposits, and reads no day before those.
     """
 
     gap: timedelta = timedelta(minutes=30)
@@ -129,9 +131,10 @@ class WalletSessions(StreamingJob):
         return self.warehouse.table("wallet_sessions", SESSIONS)
 
     def transform(self, streaming: Inputs) -> DataFrame:
+        slot = f"{time_bucket('block_timestamp', self.gap)} * {int(self.gap.total_seconds())}"
         return aggregate(
             by_wallet(distinct_events(streaming["feed_deposits"])),
-            ["wallet", f"{time_bucket('block_timestamp', self.gap)} AS slot"],
+            ["wallet", f"timestamp_seconds({slot}) AS slot"],
             first_at="min(block_timestamp)",
             last_at="max(block_timestamp)",
             deposits="count(*)",
@@ -141,8 +144,23 @@ class WalletSessions(StreamingJob):
     def apply(self, batch: DataFrame) -> None:
         slots = self.warehouse.table("live/session_slots", _SESSION_SLOTS)
         slots.merge(batch)
-        wallets = batch.select("wallet")
-        self.table.synchronize(self._sessions(having_keys(slots.read(), wallets)), within=wallets)
+        reach = aggregate(
+            batch,
+            ["wallet"],
+            begins=shifted("min(first_at)", -self.gap),
+            ends=shifted("max(last_at)", self.gap),
+        )
+        near = _overlapping(self.table, reach, "session_start", "session_end")
+        near = materialize(near.select("wallet", "session_start", "session_end"))
+        spans = aggregate(reach.union(near), ["wallet"], begins="min(begins)", ends="max(ends)")
+        sessions = materialize(
+            self._sessions(_overlapping(slots, spans, "first_at", "last_at", self.gap))
+        )
+        self.table.merge(
+            sessions,
+            replacing=union_all(rows.select(*SESSIONS.key) for rows in (near, sessions)),
+            days=distinct_days(near, utc_day("session_end")),
+        )
 
     def _sessions(self, slots: DataFrame) -> DataFrame:
         in_order = "OVER (PARTITION BY wallet ORDER BY slot)"
@@ -158,3 +176,16 @@ class WalletSessions(StreamingJob):
             deposit_count="sum(deposits)",
             bridge_count="bigint(size(array_distinct(flatten(collect_set(bridges)))))",
         )
+
+
+def _overlapping(
+    table: StoredTable, spans: DataFrame, first: str, last: str, lead: timedelta = timedelta(0)
+) -> DataFrame:
+    """The rows whose time from `first` to `last` meets their wallet's span (begins, ends).
+
+    The timestamp that partitions `table` lies at most `lead` before `last`.
+    """
+    spans = materialize(spans)
+    (earliest,) = spans.selectExpr("coalesce(unix_micros(min(begins)), 0)").first()
+    rows = table.read(since=from_micros(earliest) - lead).join(broadcast_if_small(spans), "wallet")
+    return rows.where(f"{last} >= begins AND {first} <= ends").drop("begins", "ends")

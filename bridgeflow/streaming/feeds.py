@@ -1,32 +1,29 @@
 """Streaming jobs that match the deposit feed with the fill feed."""
 
-from dataclasses import dataclass
-from datetime import datetime, timedelta
+from collections.abc import Sequence
+from dataclasses import dataclass, field
+from datetime import date, datetime, timedelta
 from functools import partial
 
 from pyspark.sql import DataFrame
 
 from bridgeflow import schemas
-from bridgeflow.functions.literals import literal
-from bridgeflow.functions.times import shifted
-from bridgeflow.ledger.feeds import TRANSFER_ID, both_feeds, match_feeds
-from bridgeflow.ledger.matching import IS_DEPOSIT, IS_FILL, IS_PENDING
-from bridgeflow.operators.joins import having_keys
+from bridgeflow.functions.chains import CHAIN_IDS
+from bridgeflow.functions.literals import literal, one_of
+from bridgeflow.functions.times import from_micros, shifted, utc_day
+from bridgeflow.ledger.feeds import EARLIEST_EVENT, TRANSFER_ID, both_feeds, match_feeds
+from bridgeflow.ledger.matching import HAS_ID, IS_DEPOSIT, IS_FILL, IS_PENDING
+from bridgeflow.operators.frames import aggregate, union_all
 from bridgeflow.plans.feeds import set_aside_unidentified_events
-from bridgeflow.plans.warehouse import BLOCK_DAY, DEPOSIT_DAY, FLOW_KEY_FIELDS
+from bridgeflow.plans.warehouse import DEPOSIT_DAY, FLOW_KEY_FIELDS
 from bridgeflow.schemas import FLOW_KEY, STRING, TIMESTAMP
 from bridgeflow.session import concurrently
 from bridgeflow.settings import STUCK_AFTER
 from bridgeflow.sources.inputs import Inputs
 from bridgeflow.sources.scratch import materialize
-from bridgeflow.sources.stored import Layout, StoredTable
-from bridgeflow.streaming.runner import StreamingJob
+from bridgeflow.sources.stored import Layout, StoredTable, distinct_days
+from bridgeflow.streaming.runner import StreamingJob, packed, unpacked
 
-_EVENTS = Layout(
-    schemas.struct(schemas.FEED_DEPOSIT, side=STRING),
-    day=BLOCK_DAY,
-    cluster_by=["side", "correlation_id"],
-)
 ALERTS = Layout(
     schemas.struct(
         FLOW_KEY_FIELDS,
@@ -42,41 +39,59 @@ ALERTS = Layout(
 _CHECKED_UNTIL = "_checked_until"
 
 
+@dataclass
 class LiveFeedFlows(StreamingJob):
-    """The feed flows. Each batch matches again the ids it brings, from all their rows so far."""
+    """The feed flows, matched from a state that holds each id's earliest deposits and fill.
 
+    The state has one place for a deposit from each of `chains`, which are fixed for the life of
+    the checkpoint. Of any other chain it keeps all distinct deposits.
+    """
+
+    chains: Sequence[str] = field(default=tuple(CHAIN_IDS), kw_only=True)
     streams = ("feed_deposits", "feed_fills")
 
     @property
     def table(self) -> StoredTable:
         return self.warehouse.feed_flows
 
-    @property
-    def events(self) -> StoredTable:
-        """All rows so far. A repeated batch adds its rows twice, which matching does not mind."""
-        return self.warehouse.table("live/feed_events", _EVENTS)
-
     def transform(self, streaming: Inputs) -> DataFrame:
-        return both_feeds(streaming)
+        events = both_feeds(streaming)
+        details = [name for name in events.columns if name not in (*EARLIEST_EVENT, *TRANSFER_ID)]
+        event = f"struct({', '.join([*EARLIEST_EVENT, *details])})"
+        places = [IS_FILL, *(f"source_chain = {literal(chain)}" for chain in self.chains)]
+        earliest = ", ".join(f"min({event}) FILTER (WHERE {place})" for place in places)
+        elsewhere = f"{IS_DEPOSIT} AND NOT {one_of('source_chain', self.chains)}"
+        transfers = aggregate(
+            events.where(HAS_ID),
+            TRANSFER_ID,
+            events=f"concat(array({earliest}), collect_set({event}) FILTER (WHERE {elsewhere}))",
+            days=f"collect_set({utc_day('block_timestamp')}) FILTER (WHERE {IS_DEPOSIT})",
+            latest="max(block_timestamp)",
+        )
+        return union_all([transfers, packed(events.where(f"NOT ({HAS_ID})"), "unidentified")])
 
     def apply(self, batch: DataFrame) -> None:
-        def update() -> None:
-            self.events.append(batch)
-            rows = materialize(having_keys(self.events.read(), batch.selectExpr(*TRANSFER_ID)))
-            self.store(match_feeds(rows.where(IS_DEPOSIT), rows.where(IS_FILL)))
-
-        set_aside = partial(set_aside_unidentified_events, self.warehouse, batch)
-        concurrently(self.inputs.spark, [update, set_aside])
+        events = batch.selectExpr(*TRANSFER_ID, "inline(array_compact(events))")
+        flows = match_feeds(events.where(IS_DEPOSIT), events.where(IS_FILL))
+        unidentified = unpacked(batch, "unidentified")
+        concurrently(
+            self.inputs.spark,
+            [
+                partial(self.store, flows, distinct_days(batch, "explode(days)"), batch),
+                partial(set_aside_unidentified_events, self.warehouse, unidentified),
+            ],
+        )
 
-    def store(self, flows: DataFrame) -> None:
-        self.warehouse.feed_flows.merge(flows)
+    def store(self, flows: DataFrame, days: list[date], batch: DataFrame) -> None:
+        """Write those of the `flows` of a `batch` that changed; their old rows lie on `days`."""
+        self.warehouse.feed_flows.synchronize(flows, batch.select(*TRANSFER_ID), days)
 
 
 @dataclass
 class StuckAlerts(LiveFeedFlows):
     """Keeps the feed flows, and an alert for each one that is unfilled `limit` after its deposit.
 
-    The clock is the latest block time seen. A batch looks at the flows it changed and those that
+    The clock is the latest block time seen. A batch looks at the flows it touched and those that
     fell due since the batch before, so it reads only a few days of the flow table.
     """
 
@@ -86,17 +101,24 @@ class StuckAlerts(LiveFeedFlows):
     def table(self) -> StoredTable:
         return self.warehouse.table("stuck_alerts", ALERTS)
 
-    def store(self, flows: DataFrame) -> None:
+    def store(self, flows: DataFrame, days: list[date], batch: DataFrame) -> None:
         flows = materialize(flows)
-        super().store(flows)
-        clock = self.events.high_water_mark()
+        super().store(flows, days, batch)
+        latest = "unix_micros(max(coalesce(latest, unidentified.block_timestamp)))"
+        (clock,) = batch.selectExpr(latest).first()
         if clock is None:
             return
-        alerts, due_before = self.table, clock - self.limit
+        alerts, due_before = self.table, from_micros(clock) - self.limit
         checked = alerts.folder.read_text(_CHECKED_UNTIL)
         since = datetime.fromisoformat(checked) if checked else None
-        examined = flows.unionByName(self.warehouse.feed_flows.read(since, until=due_before))
-        alerts.merge(self._alerts(examined, due_before), replacing=examined.select(*FLOW_KEY))
+        due_before = max(due_before, since or due_before)
+        fallen_due = self.warehouse.feed_flows.read(since, until=due_before)
+        examined = flows.unionByName(fallen_due)
+        alerts.merge(
+            self._alerts(examined, due_before),
+            replacing=examined.select(*FLOW_KEY),
+            days=days + distinct_days(fallen_due, utc_day("deposit_timestamp")),
+        )
         alerts.folder.write_text(_CHECKED_UNTIL, due_before.isoformat())
 
     def _alerts(self, flows: DataFrame, due_before: datetime) -> DataFrame:

@@ -5,27 +5,24 @@ from dataclasses import dataclass
 from functools import partial
 
 from pyspark.sql import DataFrame
+from pyspark.sql.streaming import StreamingQuery
 
-from bridgeflow import schemas
 from bridgeflow.bridges import BRIDGES
-from bridgeflow.bridges.decoding import decode_legs
-from bridgeflow.bridges.definitions import Bridge, Decoder
-from bridgeflow.bridges.selection import raw_logs_for
+from bridgeflow.bridges.definitions import Bridge
+from bridgeflow.bridges.logs import HAS_KEY
 from bridgeflow.ledger import staging
 from bridgeflow.ledger.feeds import TRANSFER_ID
-from bridgeflow.ledger.matching import EARLIEST, MATCH_KEY, ledger_flows, matchable_legs
-from bridgeflow.operators.frames import first_per, union_all
-from bridgeflow.operators.joins import having_keys
-from bridgeflow.plans.layers import set_aside_keyless_logs, set_aside_unidentified_legs
+from bridgeflow.operators.frames import union_all
+from bridgeflow.plans.deliveries import CHANGED_LEG, KeptHistory
+from bridgeflow.plans.layers import set_aside_keyless_logs
+from bridgeflow.plans.stated_ids import forget_ids
+from bridgeflow.schemas import LOG_KEY
 from bridgeflow.session import concurrently
-from bridgeflow.sources.inputs import INPUT_SCHEMAS, Inputs
-from bridgeflow.sources.scratch import materialize
-from bridgeflow.sources.stored import DayPartition, Layout, StoredTable
-from bridgeflow.streaming.runner import StreamingJob
-
-_LEGS = Layout(
-    schemas.LEG, day=DayPartition("block_day", "block_time"), cluster_by=["correlation_id"]
-)
+from bridgeflow.sources.folders import Folder
+from bridgeflow.sources.inputs import Inputs
+from bridgeflow.sources.stored import StoredTable
+from bridgeflow.streaming.runner import StreamingJob, packed, unpacked
+from bridgeflow.streaming.state import days_by_kind, remembered_days, sightings
 
 
 class LiveStaging(StreamingJob):
@@ -38,81 +35,70 @@ class LiveStaging(StreamingJob):
         return self.warehouse.staged_logs
 
     def transform(self, streaming: Inputs) -> DataFrame:
-        return staging.rows_since_start(streaming)
+        rows = staging.rows_since_start(streaming)
+        versions = sightings("log", rows.where(HAS_KEY), LOG_KEY, "block_timestamp")
+        return union_all([packed(rows, "row"), remembered_days(versions)])
 
     def apply(self, batch: DataFrame) -> None:
-        newer = staging.not_yet_stored(staging.stage(batch), self.table.read())
-        set_aside = partial(set_aside_keyless_logs, self.warehouse, batch)
-        concurrently(self.inputs.spark, [partial(self.table.merge, newer), set_aside])
+        rows, days = unpacked(batch, "row"), days_by_kind(batch).get("log", [])
+        forget_ids(self.warehouse)
+        newer = staging.not_yet_stored(staging.stage(rows), self.table.read(days=days))
+        set_aside = partial(set_aside_keyless_logs, self.warehouse, rows)
+        concurrently(self.inputs.spark, [partial(self.table.merge, newer, days=days), set_aside])
 
 
 @dataclass
 class LiveLedger(StreamingJob):
-    """The ledger of `bridges`, without the daily job's windows.
+    """The ledger of `bridges`, without the daily job's windows; see `plans.deliveries`.
 
-    A log, its siblings and its transaction may come in any order. So each batch decodes again the
-    transactions it touches, from all their rows so far, and then matches again every id that
-    these transactions have now or had before. That adds, corrects and withdraws flows alike.
+    A batch of raw rows updates the legs. The notes on those that changed are a further source of
+    the same query, whose next batch matches their ids again. So the state can remember the days of
+    every transaction and of every id, and no batch reads any other day of the kept tables.
     """
 
     bridges: Sequence[Bridge] = BRIDGES
 
     @property
-    def decoders(self) -> list[Decoder]:
-        return [decoder for bridge in self.bridges for decoder in bridge.decoders]
+    def history(self) -> KeptHistory:
+        return KeptHistory(self.inputs, self.warehouse, self.bridges)
 
     @property
     def streams(self) -> Sequence[str]:
-        needs_transactions = any(d.needs_transaction for d in self.decoders)
-        return ("raw_logs", "raw_transactions") if needs_transactions else ("raw_logs",)
+        return self.history.raw_tables
 
     @property
     def table(self) -> StoredTable:
         return self.warehouse.ledger
 
+    @property
+    def _notes(self) -> Folder:
+        return Folder(self.inputs.spark, f"{self.warehouse.root}/live/changed_legs")
+
+    def start(
+        self, landing_dir: str, interval: str | None = None, max_files: int | None = None
+    ) -> StreamingQuery:
+        """Without an `interval`, one query decodes what is there and the returned one matches."""
+        self._notes.write_text("_created")
+        if not interval:
+            super().start(landing_dir, interval, max_files).awaitTermination()
+        return super().start(landing_dir, interval, max_files)
+
     def transform(self, streaming: Inputs) -> DataFrame:
-        rows = {name: streaming.since_start(name) for name in self.streams}
-        rows["raw_logs"] = raw_logs_for(streaming, self.decoders, with_registered=True)
-        return union_all(
-            stream.selectExpr("transaction_hash", f"struct(*) AS {name}")
-            for name, stream in rows.items()
+        tables = self.history.worth_keeping(streaming)
+        session = tables["raw_logs"].sparkSession
+        changed = session.readStream.schema(CHANGED_LEG).parquet(self._notes.path)
+        named = union_all(tables.values()).where("transaction_hash IS NOT NULL")
+        days = remembered_days(
+            sightings("transaction", named, ["transaction_hash"], "block_timestamp"),
+            sightings("id", changed, TRANSFER_ID, "block_time"),
         )
+        return union_all([*map(packed, tables.values(), tables), packed(changed, "changed"), days])
 
     def apply(self, batch: DataFrame) -> None:
-        spark, stored_legs = self.inputs.spark, self.warehouse.table("live/legs", _LEGS)
-        touched = batch.select("transaction_hash")
-        histories = concurrently(
-            spark, [partial(self._history, name, batch, touched) for name in self.streams]
-        )
-        seen = self.inputs.with_tables(**dict(zip(self.streams, histories, strict=True)))
-        decoded = materialize(decode_legs(seen, staging.staged_logs(seen), self.bridges))
-        current, hashes = matchable_legs(decoded, self.bridges), touched.toDF("tx_hash")
-
-        def update_tables() -> None:
-            # The stored legs go last: until then they tell a repeated batch which ids to revisit.
-            self._match_again(stored_legs.read(), current, hashes)
-            stored_legs.merge(current, replacing=hashes)
-
-        new_logs = staging.registered(self.inputs, batch.select("raw_logs.*"))
-        concurrently(
-            spark,
-            [
-                update_tables,
-                partial(set_aside_keyless_logs, self.warehouse, new_logs),
-                partial(set_aside_unidentified_legs, self.warehouse, decoded),
-            ],
-        )
-
-    def _history(self, name: str, batch: DataFrame, touched: DataFrame) -> DataFrame:
-        """Keep the batch's rows of one stream, and return all rows of the touched transactions."""
-        layout = Layout(INPUT_SCHEMAS[name], partition_by=["chain"], cluster_by=touched.columns)
-        kept = self.warehouse.table(f"live/{name}", layout)
-        kept.append(batch.where(f"{name} IS NOT NULL").select(f"{name}.*"))
-        return materialize(having_keys(kept.read(), touched))
-
-    def _match_again(self, stored: DataFrame, current: DataFrame, hashes: DataFrame) -> None:
-        involved = having_keys(stored, hashes).unionByName(current)
-        ids = materialize(involved.selectExpr(*TRANSFER_ID).distinct())
-        legs = having_keys(stored, ids).join(hashes, "tx_hash", "left_anti").unionByName(current)
-        contenders = materialize(first_per(legs, [*MATCH_KEY, "side", "chain"], EARLIEST))
-        self.table.merge(ledger_flows(contenders, self.bridges), replacing=ids)
+        days = days_by_kind(batch)
+        if "id" in days:
+            changed = unpacked(batch, "changed")
+            self.table.apply(self.history.flow_changes(self.table, changed, days["id"]))
+        arrived = {name: unpacked(batch, name) for name in self.streams}
+        if "transaction" in days or not arrived["raw_logs"].isEmpty():
+            self.history.take_in(arrived, days.get("transaction", []), self._notes.path)

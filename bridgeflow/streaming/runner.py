@@ -2,10 +2,10 @@
 
 from abc import ABC, abstractmethod
 from collections.abc import Sequence
-from dataclasses import dataclass
+from dataclasses import dataclass, field, replace
 from functools import partial
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import StreamingQuery
 
 from bridgeflow.operators.frames import union_all
@@ -17,6 +17,7 @@ from bridgeflow.sources.stored import StoredTable
 
 REPLAY_DELIVERIES = 3
 
+_PARTITIONS = "spark.sql.shuffle.partitions"
 _STATE_ON_DISK = {
     "spark.sql.streaming.stateStore.providerClass": (
         "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
@@ -25,12 +26,27 @@ _STATE_ON_DISK = {
 }
 
 
+def packed(rows: DataFrame, name: str) -> DataFrame:
+    """`rows` as one struct column, so that they can share a stream with rows of another form."""
+    return rows.selectExpr(f"struct(*) AS {name}")
+
+
+def unpacked(batch: DataFrame, name: str) -> DataFrame:
+    """The rows of `batch` that were `packed` under `name`."""
+    return batch.where(f"{name} IS NOT NULL").select(f"{name}.*")
+
+
 @dataclass
 class StreamingJob(ABC):
-    """Keeps `table` current from the input tables named in `streams`; the others are static."""
+    """Keeps `table` current from the input tables named in `streams`; the others are static.
+
+    The first start fixes the number of `state_partitions`, by default the session's shuffle
+    partitions, for the life of the checkpoint. Choose it for the state that the job will grow to.
+    """
 
     inputs: Inputs
     warehouse: Warehouse
+    state_partitions: int | None = field(default=None, kw_only=True)
 
     @property
     @abstractmethod
@@ -58,8 +74,7 @@ class StreamingJob(ABC):
         With an `interval` such as "1 minute" the query runs until it is stopped. Without one it
         works off what is there, `max_files` per batch, and ends.
         """
-        spark = self.inputs.spark
-        reader = spark.readStream
+        reader = self._own_session().readStream
         if max_files:
             reader = reader.option("maxFilesPerTrigger", max_files)
         sources = {
@@ -67,7 +82,6 @@ class StreamingJob(ABC):
             for name in self.streams
         }
         trigger = {"processingTime": interval} if interval else {"availableNow": True}
-        adopt_defaults(spark, _STATE_ON_DISK)
         return (
             self.transform(self.inputs.with_tables(**sources))
             .writeStream.outputMode("update")
@@ -94,11 +108,26 @@ class StreamingJob(ABC):
             rows = self.inputs[name].where(f"{period} = {number}")
             rows.write.parquet(f"{landing_dir}/{name}", mode="append")
 
+        # This state ends with the replay, so it need not be spread wider than today's cores.
+        width = spark.conf.get(_PARTITIONS, None) or spark.sparkContext.defaultParallelism
+        job = replace(self, state_partitions=self.state_partitions or int(width))
         for number in range(deliveries):
             concurrently(spark, [partial(deliver, name, number) for name in self.streams])
-            self.start(landing_dir).awaitTermination()
+            job.start(landing_dir).awaitTermination()
         return self.table.read()
 
+    def _own_session(self) -> SparkSession:
+        """A copy of the session, so that the settings of the state concern no other job."""
+        spark = self.inputs.spark
+        session = spark.newSession()
+        for key, value in spark.conf.getAll.items():
+            if session.conf.isModifiable(key):
+                session.conf.set(key, value)
+        adopt_defaults(session, _STATE_ON_DISK)
+        if self.state_partitions:
+            session.conf.set(_PARTITIONS, self.state_partitions)
+        return session
+
     def _handle_batch(self, batch: DataFrame, _number: int) -> None:
         """A batch is read several times, and must join tables of the job's own session."""
         with scratch_scope():

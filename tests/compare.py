@@ -70,3 +70,11 @@ def final_plan(frame: DataFrame) -> str:
     """The physical plan with which `frame` was actually run."""
     frame.collect()
     return frame._jdf.queryExecution().executedPlan().toString().partition("Initial Plan")[0]
+
+
+def spoil(folder: str | Path, day: str) -> None:
+    """Corrupt every stored file of one day on purpose, so that a job that opens it fails."""
+    files = list(Path(folder).rglob(f"*={day}/**/*.parquet"))
+    assert files
+    for file in files:
+        file.write_bytes(b"made up for the test")

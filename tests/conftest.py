@@ -7,7 +7,7 @@ import pytest
 from pyspark.sql import SparkSession
 
 from bridgeflow.plans.warehouse import Warehouse
-from bridgeflow.session import build_session
+from bridgeflow.session import JOB_SETTINGS, build_session
 from bridgeflow.sources.inputs import Inputs
 from tests.hostile import Hostile
 from tests.rows import write_tables
@@ -32,21 +32,35 @@ def spark(tmp_path_factory) -> SparkSession:
 @pytest.fixture
 def configure(spark):
     """Change session settings until the test ends."""
-    changed = []
+    earlier = {}
 
     def change(settings: dict[str, str]) -> None:
         for key, value in settings.items():
-            changed.append(key)
+            earlier.setdefault(key, spark.conf.get(key, None))
             spark.conf.set(key, value)
 
     yield change
-    for key in changed:
-        spark.conf.unset(key)
+    for key, value in earlier.items():
+        if value is None:
+            spark.conf.unset(key)
+        else:
+            spark.conf.set(key, value)
+
+
+@pytest.fixture
+def plain_session(spark) -> SparkSession:
+    """A session whose owner has chosen none of the settings that the jobs rely on."""
+    session = spark.newSession()
+    for key in JOB_SETTINGS:
+        session.conf.unset(key)
+    return session
 
 
 @pytest.fixture(scope="session")
 def data_dir() -> Path:
     """The folder that holds sf0.001, sf0.01 and sf0.1."""
+    if "TEST_DATA_DIR" not in os.environ:
+        pytest.fail("set TEST_DATA_DIR to the folder that holds sf0.001, sf0.01 and sf0.1")
     return Path(os.environ["TEST_DATA_DIR"])
 
 

@@ -4,18 +4,29 @@ from datetime import timedelta
 
 import pytest
 
-from bridgeflow.bridges import ACROSS, BRIDGES, debridge, mayan, stargate_v1, stargate_v2, wormhole
+from bridgeflow.bridges import (
+    ACROSS,
+    BRIDGES,
+    allbridge,
+    debridge,
+    mayan,
+    stargate_v1,
+    stargate_v2,
+    wormhole,
+)
 from bridgeflow.bridges.decoding import decode, decode_legs
 from bridgeflow.bridges.definitions import Amount, Bridge, Decoder, Side
+from bridgeflow.bridges.logs import transaction_summaries
 from bridgeflow.functions import abi
 from bridgeflow.functions.chains import NATIVE_TOKEN, ZERO_ADDRESS
 from bridgeflow.ledger.matching import all_legs, build_ledger, ledger_flows
+from bridgeflow.ledger.queries import bridge_legs
 from bridgeflow.ledger.staging import staged_logs
 from bridgeflow.operators import joins
 from bridgeflow.sources.inputs import Inputs
 from bridgeflow.sql_models import sql_for
 from tests.compare import assert_same_rows, duck, final_plan, values
-from tests.rows import across_deposit, across_fill, address, day, log, transaction, transfer
+from tests.rows import across_deposit, across_fill, address, day, log, transaction, transfer, word
 
 
 @pytest.fixture
@@ -90,6 +101,109 @@ def test_a_redemption_gives_one_row_per_token_and_ignores_burns(decoded):
     assert decoded(wormhole.RECEIVED, logs, "sequence", "amount_received") == [(77, 2), (77, 4)]
 
 
+def test_a_fulfilment_names_the_swapped_token_else_the_first_transfer(decoded):
+    logs = [
+        *(transfer("usd", "bot", "bob", 1, tx=tx) for tx in ("0xt1", "0xt2")),
+        log("RouterSwap", "debridge_router", words=[0, 0, 0, ZERO_ADDRESS], index=1),
+        log("FulfilledOrder", "debridge_destination", words=[0, 5, 900], index=2),
+        log("RouterSwap", "stranger", words=[0, 0, 0, address("gold")], index=1, tx="0xt2"),
+        log("FulfilledOrder", "debridge_destination", words=[0, 6], index=2, tx="0xt2"),
+    ]
+    columns = "order_id", "fulfiller", "token_received_address", "amount_received"
+    assert decoded(debridge.FULFILLED, logs, *columns) == [
+        (f"0x{word(5)}", address("sender"), NATIVE_TOKEN, 900),
+        (f"0x{word(6)}", address("sender"), address("usd"), 6),
+    ]
+
+
+def test_a_mayan_order_counts_once_and_is_paid_by_a_transfer_to_the_contract(decoded):
+    logs = [
+        transfer("usd", "ann", "mayan_source", 30),
+        *(log("OrderCreated", "mayan_source", words=[1], index=index) for index in (1, 2)),
+        transfer("usd", "ann", "broker", 40, tx="0xt2"),
+        log("OrderCreated", "mayan_source", words=[2], index=1, tx="0xt2"),
+    ]
+    columns = "order_key", "log_index", "token_sent_address", "amount_sent"
+    assert decoded(mayan.SENT, logs, *columns) == [
+        (word(1), 1, address("usd"), 30),
+        (word(2), 1, NATIVE_TOKEN, 7),
+    ]
+
+
+def message(application: str, sequence: int, **place) -> dict:
+    topics = [address(application)]
+    return log("LogMessagePublished", "wormhole_core", topics, [sequence, 3], **place)
+
+
+def test_only_the_portals_messages_are_sends_and_their_sequence_has_64_bits(decoded):
+    logs = [
+        message("wormhole_portal", 2**64 + 77),
+        message("oracle", 78, index=1),
+        transfer("usd", "ann", "anyone", 50, index=2),
+        message("wormhole_portal", 79, tx="0xt2"),
+    ]
+    columns = "sequence", "nonce", "token_sent_address", "amount_sent"
+    assert decoded(wormhole.SENT, logs, *columns) == [
+        (77, 3, address("usd"), 50),
+        (79, 3, NATIVE_TOKEN, 7),
+    ]
+
+
+def test_a_single_send_states_its_amount_and_a_batched_one_its_guid_in_the_payload(decoded):
+    logs = [
+        transfer("usd", "ann", "pool", 99),
+        log("OFTSent", "pool", [5, address("ann")], [30110, 98], index=1),
+        log("BusDriven", "stargate_v2_router", words=[30111, 97, 0, 6], tx="0xt2"),
+        log("OFTSent", "stranger", [7], [1, 2], index=1, tx="0xt2"),
+    ]
+    columns = "destination_endpoint_id", "guid", "sender", "token_sent_address", "amount_sent"
+    assert decoded(stargate_v2.SENT, logs, *columns) == [
+        (30110, f"0x{word(5)}", address("ann"), address("usd"), 98),
+        (30111, word(6), address("sender"), address("stargate_v2_router"), 7),
+    ]
+
+
+def test_each_allbridge_transport_has_its_own_layout_of_a_send(decoded):
+    words = [10, address("ann"), 12, 13, 14]
+    logs = [
+        transfer("unstaged", "ann", "pool", 99),
+        log("CctpSent", "allbridge_cctp", words=words, index=1),
+        log("CoreSent", "allbridge_core", words=words, index=2),
+        log("OFTSent", "any", [15, address("allbridge_oft")], [16, 17], index=3),
+    ]
+    columns = "correlation_id", "depositor", "token_address", "raw_amount", "destination_chain_id"
+    assert decoded(allbridge.SENT, logs, "log_index", *columns) == [
+        (1, f"0x{word(14)}", address("ann"), None, 10, 13),
+        (2, f"0x{word(14)}", address("ann"), None, 10, 12),
+        (3, f"0x{word(15)}", address("allbridge_oft"), None, 17, 16),
+    ]
+
+
+def test_each_allbridge_transport_has_its_own_layout_of_an_arrival(decoded):
+    logs = [
+        log("CctpReceived", "allbridge_cctp", [0, address("id")], [0] * 5 + [address("bob"), 21]),
+        log("CoreReceived", "allbridge_core", words=[22, address("cy"), 23], index=1),
+        log("OFTReceived", "allbridge_oft", [24, address("dee")], [0, 25], index=2),
+        log("OFTReceived", "stranger", [26, address("eve")], [0, 27], index=3),
+    ]
+    assert decoded(allbridge.RECEIVED, logs, "raw_amount", "correlation_id", "recipient") == [
+        (21, address("id"), address("bob")),
+        (22, f"0x{word(23)}", address("cy")),
+        (25, f"0x{word(24)}", address("dee")),
+    ]
+
+
+def test_a_wormhole_transfer_can_be_traced_from_the_legs_alone(spark, make_inputs):
+    logs = [message("wormhole_portal", 77)]
+    for tx, portal in {"0xours": "wormhole_portal", "0xtheirs": "other_portal"}.items():
+        logs.append(log("TransferRedeemed", "wormhole_portal", [2, address(portal), 77], tx=tx))
+        logs.append(transfer("usd", "portal", "bob", 2, index=1, tx=tx))
+    legs = bridge_legs(spark, make_inputs(raw_logs=logs, raw_transactions=[transaction()]).folder)
+    key = ["bridge_name", "correlation_id", "scope"]
+    deposits = legs.where(f"wallet = '{address('sender')}'").select(key)
+    assert values(legs.where("side = 'fill'").join(deposits, key), "tx_hash") == [("0xours",)]
+
+
 def test_the_earliest_deposit_meets_the_earliest_fill(make_inputs):
     logs = [
         across_deposit(1, at=day(2)),
@@ -119,18 +233,62 @@ def test_a_new_bridge_needs_only_a_declaration(make_inputs):
     assert values(flows, *columns) == [("Ferry", "4", "polygon", 9)]
 
 
-@pytest.mark.parametrize(("bloom_limit", "keep_share"), [(0, 100), (joins.BLOOM_LIMIT_BYTES, 0)])
-def test_the_plans_for_large_tables_give_the_same_ledger(
-    spark, configure, monkeypatch, hostile_dir, bloom_limit, keep_share
-):
+@pytest.fixture
+def nothing_is_small(configure, monkeypatch):
     configure({"spark.sql.autoBroadcastJoinThreshold": "-1"})
-    monkeypatch.setattr(joins, "BROADCAST_LIMIT_BYTES", 0)
-    monkeypatch.setattr(joins, "BLOOM_LIMIT_BYTES", bloom_limit)
-    monkeypatch.setattr("bridgeflow.bridges.context.FEW_LOGS_SHARE", keep_share)
-    ledger = build_ledger(Inputs(spark, hostile_dir, large_table_bytes=0))
+    monkeypatch.setattr(joins, "BROADCAST_LIMIT_ROWS", 0)
+    monkeypatch.setattr(joins, "BROADCAST_LIMIT_HASHES", 0)
+
+
+def test_without_any_broadcast_the_ledger_is_the_same(spark, nothing_is_small, hostile_dir):
+    ledger = build_ledger(Inputs(spark, hostile_dir))
     assert_same_rows(ledger, duck(hostile_dir, sql_for("unified_bridge_flows")))
 
 
+def test_the_raw_tables_share_one_shuffle_into_the_context(spark, nothing_is_small, hostile_dir):
+    inputs = Inputs(spark, hostile_dir)
+    plan = final_plan(decode(inputs, staged_logs(inputs), mayan.SENT))
+    assert plan.count("Exchange hashpartitioning(transaction_hash") == 1
+    assert plan.count("Exchange") == 3
+
+
+def test_summaries_shuffle_only_the_rows_of_bridge_transactions(spark, hostile_dir):
+    plan = final_plan(transaction_summaries(Inputs(spark, hostile_dir)))
+    semi_joins = [line for line in plan.splitlines() if "LeftSemi" in line]
+    assert len(semi_joins) == 2 and all("BroadcastHashJoin" in line for line in semi_joins)
+    assert plan.count("Exchange hashpartitioning") == 3
+
+
+@pytest.mark.parametrize(
+    "decoder", [mayan.SENT, wormhole.RECEIVED, stargate_v1.SENT], ids=lambda d: d.name
+)
+def test_a_hot_transaction_is_split_in_a_plain_session(plain_session, make_inputs, decoder):
+    def logs_of(tx: str, count: int) -> list[dict]:
+        logs = [log("Swap", "pool", tx=tx)]
+        logs.append(log("TransferRedeemed", "wormhole_portal", tx=tx, index=1))
+        for n in range(1, count + 1):
+            logs.append(log("OrderCreated", "mayan_source", words=[n], tx=tx, index=3 * n))
+            logs.append(log("Packet", "relay", words=[0, 0, n << 192], tx=tx, index=3 * n + 1))
+            logs.append(transfer(f"token {n}", "portal", "bob", n, tx=tx, index=3 * n + 2))
+        return logs
+
+    counts = {"0xhot": 3000} | {f"0x{n}": 1 for n in range(30)}
+    folder = make_inputs(
+        raw_logs=[row for tx, count in counts.items() for row in logs_of(tx, count)],
+        raw_transactions=list(map(transaction, counts)),
+    ).folder
+    for setting in ("skewJoin.skewedPartitionThresholdInBytes", "advisoryPartitionSizeInBytes"):
+        plain_session.conf.set(f"spark.sql.adaptive.{setting}", "10k")
+    plain_session.conf.set("spark.sql.adaptive.coalescePartitions.enabled", "false")
+    plain_session.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
+    inputs = Inputs(plain_session, folder)
+    rows = decode(inputs, staged_logs(inputs), decoder)
+    plan = final_plan(rows)
+    joins_made = [line for line in plan.splitlines() if "SortMergeJoin" in line]
+    assert joins_made and all("skew=true" in line for line in joins_made), plan
+    assert len(rows.collect()) == 3030
+
+
 def test_fourteen_decoders_share_their_scans_and_stay_in_the_jvm(spark, configure, hostile_dir):
     configure({"spark.sql.maxMetadataStringLength": "2000"})
     inputs = Inputs(spark, hostile_dir)

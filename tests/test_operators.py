@@ -15,9 +15,10 @@ from bridgeflow.operators.assertions import (
     not_null,
 )
 from bridgeflow.operators.frames import aggregate, first_per
-from bridgeflow.operators.joins import bloom_filtered, broadcast_if_small, having_keys, lookup_join
+from bridgeflow.operators.joins import broadcast_if_small, having_keys, key_set, lookup_join, sieve
 from bridgeflow.operators.lookups import Lookup
 from bridgeflow.operators.quantiles import quantile, ranked_values
+from bridgeflow.sources.scratch import materialize
 from tests.compare import final_plan, values
 
 NO_AUTOMATIC_BROADCAST = {"spark.sql.autoBroadcastJoinThreshold": "-1"}
@@ -51,28 +52,32 @@ def test_only_small_tables_are_broadcast(spark, configure):
     assert "Broadcast" not in final_plan(rows.join(broadcast_if_small(large), "id"))
 
 
-@pytest.mark.parametrize(("words", "at_most"), [(1, 20_000), (64, 600), (1 << 20, 201)])
-def test_bloom_filter_keeps_every_wanted_row(spark, words, at_most):
-    sifted = bloom_filtered(spark.range(20_000), spark.range(0, 20_000, 100), words)
-    passed = {row.id for row in sifted.collect()}
-    assert passed >= set(range(0, 20_000, 100))
-    assert len(passed) <= at_most
+def test_a_table_that_is_small_only_when_compressed_is_not_broadcast(spark):
+    wide = materialize(spark.range(100).selectExpr("id", "repeat('x', 200000) AS text"))
+    joined = spark.range(5).join(broadcast_if_small(wide), "id", "left")
+    assert "Broadcast" not in final_plan(joined)
 
 
-@pytest.mark.parametrize(
-    ("limits", "shuffles_rows", "uses_bloom"),
-    [((1000, 1000), False, False), ((0, 1000), True, True), ((0, 0), True, False)],
-)
-def test_having_keys_is_exact_at_every_size(
-    spark, configure, monkeypatch, limits, shuffles_rows, uses_bloom
-):
+def test_millions_of_copies_of_a_key_are_broadcast_as_one_row(spark, configure):
     configure(NO_AUTOMATIC_BROADCAST)
-    monkeypatch.setattr(joins, "BROADCAST_LIMIT_BYTES", limits[0])
-    monkeypatch.setattr(joins, "BLOOM_LIMIT_BYTES", limits[1])
+    keys = key_set(spark.range(5_000_000).selectExpr("7L AS id"))
+    assert keys.count() == 1
+    assert "Broadcast" in final_plan(spark.range(10).join(keys, "id", "left_semi"))
+
+
+@pytest.mark.parametrize(("limit", "shuffles_rows"), [(1000, False), (0, True)])
+def test_having_keys_is_exact_at_every_size(spark, monkeypatch, limit, shuffles_rows):
+    monkeypatch.setattr(joins, "BROADCAST_LIMIT_ROWS", limit)
     kept = having_keys(spark.range(-5, 15), spark.range(0, 40, 2))
     assert sorted(row.id for row in kept.collect()) == list(range(0, 15, 2))
-    plan = final_plan(kept)
-    assert ("SortMergeJoin" in plan, "bit_or" in plan) == (shuffles_rows, uses_bloom)
+    assert ("SortMergeJoin" in final_plan(kept)) == shuffles_rows
+
+
+@pytest.mark.parametrize(("limit", "passing"), [(200, range(0, 20_000, 100)), (199, range(20_000))])
+def test_a_sieve_keeps_every_wanted_row(spark, monkeypatch, limit, passing):
+    monkeypatch.setattr(joins, "BROADCAST_LIMIT_HASHES", limit)
+    sifted = sieve(spark.range(0, 20_000, 100))(spark.range(20_000))
+    assert sorted(row.id for row in sifted.collect()) == list(passing)
 
 
 @pytest.mark.parametrize("max_inline_rows", [0, 10])

@@ -1,25 +1,35 @@
 """How the batch jobs treat their stored tables: windows, restarts, gates and quarantine."""
 
 from dataclasses import replace
+from pathlib import Path
 from unittest.mock import Mock
 
+import pyarrow.parquet as pq
 import pytest
 
-from bridgeflow import cli
-from bridgeflow.bridges import ACROSS, BRIDGES, DEBRIDGE
+from bridgeflow.bridges import ACROSS, BRIDGES, DEBRIDGE, STARGATE_V1
 from bridgeflow.functions.chains import NATIVE_TOKEN
-from bridgeflow.ledger.staging import staged_logs
 from bridgeflow.operators.assertions import DataTestFailure
 from bridgeflow.plans import feeds, layers
 from bridgeflow.plans.daily import DailyRun
-from bridgeflow.plans.maintenance import backfill
+from bridgeflow.plans.deliveries import KeptHistory, take_deliveries
+from bridgeflow.plans.layers import Refresh
+from bridgeflow.plans.maintenance import backfill, check_keys, register_feed_bridges
 from bridgeflow.plans.queries import feed_ledger_catch_up
-from bridgeflow.schemas import FLOW_KEY
+from bridgeflow.plans.stated_ids import current_ids
+from bridgeflow.plans.warehouse import Warehouse
+from bridgeflow.schemas import FLOW_KEY, SchemaMismatch
 from bridgeflow.settings import NOW, OVERLAP, PREVIOUS_RUN, RECHECK
 from bridgeflow.sources.inputs import Inputs
 from bridgeflow.sql_models import sql_for
-from tests.compare import assert_same_rows, data_files, duck, values
-from tests.rows import across_deposit, across_fill, address, day, log, transaction
+from tests.compare import assert_same_rows, data_files, duck, spoil, values
+from tests.rows import across_deposit, across_fill, address, day, log, token, transaction
+
+
+def merge_twice(inputs, warehouse, bridges):
+    """The staged logs and flows as of the previous run, then brought up to now."""
+    for seen, now in [(inputs.as_of(PREVIOUS_RUN), PREVIOUS_RUN), (inputs, NOW)]:
+        DailyRun(seen, warehouse, now, bridges).run(stop_after="merge_flows")
 
 
 def test_a_run_keeps_to_its_windows_and_a_repeat_writes_nothing(make_inputs, warehouse):
@@ -54,7 +64,7 @@ def test_a_run_keeps_to_its_windows_and_a_repeat_writes_nothing(make_inputs, war
     second.run()
     assert data_files(warehouse.root) == files
 
-    replace(second, full_refresh=True).run()
+    replace(second, refresh=Refresh.FULL).run()
     assert statuses() == {1: "COMPLETED", 2: "COMPLETED", 3: "PENDING", 4: "PENDING", 5: "PENDING"}
 
 
@@ -92,9 +102,7 @@ def test_a_failed_gate_stops_the_later_stages(make_inputs, warehouse):
 
 
 def test_decoding_only_the_relevant_logs_gives_the_same_tables(spark, hostile_dir, warehouse):
-    inputs = Inputs(spark, hostile_dir, large_table_bytes=0)
-    DailyRun(inputs.as_of(PREVIOUS_RUN), warehouse, PREVIOUS_RUN).run(stop_after="merge_flows")
-    DailyRun(inputs, warehouse, NOW).run(stop_after="merge_flows")
+    merge_twice(Inputs(spark, hostile_dir), warehouse, BRIDGES)
     ledger = f"""SELECT * REPLACE (coalesce(destination_chain, 'unknown') AS destination_chain)
         FROM ({sql_for("unified_bridge_flows_incremental")})"""
     flows = f"""({sql_for("protocol_flows_incremental")})
@@ -103,20 +111,104 @@ def test_decoding_only_the_relevant_logs_gives_the_same_tables(spark, hostile_di
     assert_same_rows(warehouse.read_flows(BRIDGES), duck(hostile_dir, flows))
 
 
-def test_a_lookback_skips_old_raw_rows_and_keeps_old_flows(make_inputs, warehouse):
-    def order(order_id, tx, at):
-        return log("CreatedOrder", "debridge_source", words=[0, order_id], tx=tx, at=at)
+def test_rows_of_any_age_still_count_in_an_incremental_run(make_inputs, warehouse):
+    def order(event, role, order_id, tx, at):
+        return log(event, f"debridge_{role}", words=[0, order_id], tx=tx, at=at)
 
-    times = {"0xold": day(1), "0xmark": day(49), "0xreused": day(55), "0xnew": day(55)}
+    times = {"0xold": day(1), "0xmark": day(49), "0xreused": day(55), "0xfill": day(2)}
     inputs = make_inputs(
-        raw_logs=[*map(order, [1, 2, 1, 3], times, times.values()), order(4, "0xfar", day(55))],
+        raw_logs=[
+            order("CreatedOrder", "source", 1, "0xold", day(1)),
+            order("CreatedOrder", "source", 1, "0xreused", day(55)),
+            order("CreatedOrder", "source", 2, "0xmark", day(49)),
+            order("FulfilledOrder", "destination", 2, "0xfill", day(2)),
+            order("CreatedOrder", "source", 3, "0xfar", day(55)),
+        ],
         raw_transactions=[transaction(tx, at=at) for tx, at in (times | {"0xfar": day(2)}).items()],
     )
-    for seen, now in [(inputs.as_of(PREVIOUS_RUN), PREVIOUS_RUN), (inputs, NOW)]:
-        update = layers.FlowUpdate(seen, warehouse, now, [DEBRIDGE], ledger=False, lookback=OVERLAP)
-        update.run(staged_logs(seen))
-    stored = values(warehouse.flows(DEBRIDGE).read(), "deposit_tx_hash")
-    assert stored == [("0xmark",), ("0xnew",), ("0xold",)]
+    merge_twice(inputs, warehouse, [DEBRIDGE])
+    assert values(warehouse.ledger.read(), "deposit_tx_hash", "status") == [
+        ("0xfar", "PENDING"),
+        ("0xmark", "COMPLETED"),
+        ("0xold", "PENDING"),
+    ]
+
+
+def test_an_event_without_an_id_on_a_lagging_chain_is_quarantined(make_inputs, warehouse):
+    lagging = {"chain": "polygon", "at": day(10), "delivered": day(55)}
+    logs = [across_deposit(1, at=day(49)), log("AcrossDeposit", "across_spoke", **lagging)]
+    merge_twice(make_inputs(raw_logs=logs), warehouse, [ACROSS])
+    assert values(warehouse.quarantine("legs").read(), "reason") == [("no_transfer_id",)]
+
+
+def test_a_late_packet_gives_an_old_send_the_first_claim_to_its_nonce(make_inputs, warehouse):
+    def packet(nonce, tx, **times):
+        return log("Packet", "relay", words=[0, 0, nonce << 192], tx=tx, index=1, **times)
+
+    times = {"0xold": day(1), "0xmark": day(49), "0xreused": day(55), "0xnew": day(55)}
+    logs = [log("Swap", "pool", tx=tx, at=at) for tx, at in times.items()]
+    nonces = {"0xmark": 7, "0xreused": 8, "0xnew": 9}
+    logs += [packet(nonce, tx, at=times[tx]) for tx, nonce in nonces.items()]
+    inputs = make_inputs(
+        raw_logs=[*logs, packet(8, "0xold", at=day(1), delivered=day(55))],
+        raw_transactions=[transaction(tx, at=at) for tx, at in times.items()],
+    )
+    merge_twice(inputs, warehouse, [STARGATE_V1])
+    stored = values(warehouse.ledger.read(), "correlation_id", "deposit_tx_hash")
+    assert stored == [("0", "0xold"), ("7", "0xmark"), ("9", "0xnew")]
+
+
+def test_the_id_index_grows_from_recent_days_and_follows_the_contracts(make_inputs, warehouse):
+    logs = [across_deposit(n, at=day(days)) for n, days in [(1, 1), (2, 49), (3, 55)]]
+    inputs = make_inputs(raw_logs=logs)
+    layers.update_staged_logs(inputs.as_of(PREVIOUS_RUN), warehouse)
+    assert current_ids(make_inputs(bridge_contracts=[]), warehouse, BRIDGES).isEmpty()
+    assert current_ids(inputs, warehouse, BRIDGES).count() == 2
+    layers.update_staged_logs(inputs, warehouse)
+    spoil(warehouse.root, "2026-08-07")
+    index = current_ids(inputs, warehouse, BRIDGES)
+    assert values(index, "int(correlation_id)") == [(1,), (2,), (3,)]
+
+
+def test_every_timestamp_is_stored_so_that_filters_reach_it(plain_session, hostile_dir, tmp_path):
+    DailyRun(Inputs(plain_session, hostile_dir), Warehouse(plain_session, tmp_path), NOW).run()
+    schemas = [pq.read_metadata(file).schema for file in Path(tmp_path).rglob("*.parquet")]
+    types = {column.physical_type for s in schemas for column in s if "timestamp" in column.name}
+    assert types == {"INT64"}
+
+
+def test_each_table_is_checked_by_its_own_merge_key(make_inputs, warehouse):
+    same_id = [log("CoreSent", "allbridge_core", words=[1] * 5, tx=tx) for tx in ("0xa", "0xb")]
+    DailyRun(make_inputs(raw_logs=same_id), warehouse, NOW).run(stop_after="merge_flows")
+    warehouse.ledger.append(warehouse.ledger.read())
+    report = check_keys(warehouse).where("checked_rows > 0")
+    assert values(report, "subject", "checked_rows", "passed") == [
+        ("flows/allbridge", 2, True),
+        ("ledger", 2, False),
+        ("staged_logs", 2, True),
+    ]
+
+
+def test_a_stopped_delivery_run_is_made_good_and_a_repeat_writes_nothing(
+    make_inputs, warehouse, monkeypatch
+):
+    inputs = make_inputs(raw_logs=[across_deposit(1), across_fill(1, delivered=day(55))])
+    with monkeypatch.context() as patch, pytest.raises(OSError):
+        patch.setattr(KeptHistory, "flow_changes", Mock(side_effect=OSError))
+        take_deliveries(inputs.as_of(PREVIOUS_RUN), warehouse, PREVIOUS_RUN)
+    take_deliveries(inputs.as_of(PREVIOUS_RUN), warehouse, PREVIOUS_RUN)
+    assert values(warehouse.exact_ledger.read(), "status") == [("PENDING",)]
+    files = data_files(warehouse.root)
+    take_deliveries(inputs.as_of(PREVIOUS_RUN), warehouse, PREVIOUS_RUN)
+    assert data_files(warehouse.root) == files
+
+
+def test_a_feed_without_the_common_columns_is_not_registered(make_inputs, warehouse):
+    inputs = make_inputs()
+    inputs = inputs.with_tables(feed_fills=inputs["feed_fills"].drop("raw_amount"))
+    with pytest.raises(SchemaMismatch, match="raw_amount"):
+        register_feed_bridges(inputs, warehouse)
+    assert not warehouse.ledger.exists()
 
 
 def test_a_backfill_reaches_every_stored_layer(make_inputs, warehouse):
@@ -144,6 +236,28 @@ def test_a_missing_token_dimension_counts_as_empty(spark, make_inputs, warehouse
     assert values(stored, "token_address", "origin") == [(address("usd"), "default")]
 
 
+def test_the_hand_kept_list_is_reloaded_and_wins_over_discovered_tokens(
+    spark, make_inputs, warehouse
+):
+    flows = spark.createDataFrame(
+        [(address("gold"), "ethereum", address("tin"), "ethereum")],
+        ["token_deposited", "source_chain", "token_received", "destination_chain"],
+    )
+    layers.reload_tokens(make_inputs(), warehouse)
+    layers.extend_tokens(make_inputs(), warehouse, flows)
+    listed = [token("usd", "ethereum", "USD", 8), token("gold", "ETHEREUM", "AU", 9)]
+    edited = make_inputs(dim_tokens=listed)
+    layers.reload_tokens(edited, warehouse)
+    assert values(warehouse.tokens.read(), "symbol", "decimals", "origin") == [
+        ("AU", 9, "existing"),
+        ("UNKNOWN", 18, "default"),
+        ("USD", 8, "existing"),
+    ]
+    files = data_files(warehouse.root)
+    layers.reload_tokens(edited, warehouse)
+    assert data_files(warehouse.root) == files
+
+
 def flow_key(row: dict) -> tuple:
     return tuple(row[name] for name in FLOW_KEY)
 
@@ -174,8 +288,8 @@ def test_catching_up_equals_merging_row_by_row(spark, hostile_dir):
     assert sorted(rows, key=flow_key) == sorted(expected.values(), key=flow_key)
 
 
-def test_catching_up_on_large_feeds_skips_finished_runs(spark, hostile_dir, warehouse, monkeypatch):
-    inputs, run_times = Inputs(spark, hostile_dir, large_table_bytes=0), [PREVIOUS_RUN, NOW]
+def test_catching_up_skips_finished_runs(spark, hostile_dir, warehouse, monkeypatch):
+    inputs, run_times = Inputs(spark, hostile_dir), [PREVIOUS_RUN, NOW]
     update = Mock(wraps=feeds.update_feed_ledger)
     monkeypatch.setattr(feeds, "update_feed_ledger", update)
     feeds.catch_up(inputs, warehouse, run_times[:1])
@@ -184,12 +298,3 @@ def test_catching_up_on_large_feeds_skips_finished_runs(spark, hostile_dir, ware
     rows = warehouse.feed_ledger.read().toArrow().to_pylist()
     expected = replay_feed_runs(hostile_dir, run_times)
     assert sorted(rows, key=flow_key) == sorted(expected.values(), key=flow_key)
-
-
-def test_the_command_line_runs_single_layers(spark, make_inputs, warehouse):
-    folder = make_inputs(raw_logs=[across_deposit(1), across_deposit(2, at=day(9))]).folder
-    places = ["--input", folder, "--output", warehouse.root, "--start-date", "2026-08-10"]
-    cli.main(["daily", *places, "--stop-after", "stage_logs"], spark)
-    cli.main(["flows", "across", *places], spark)
-    assert values(warehouse.read_flows(BRIDGES), "correlation_id") == [("2",)]
-    assert not warehouse.ledger.exists()

@@ -1,5 +1,6 @@
 """Stored tables, scratch space and the token CSV."""
 
+from dataclasses import replace
 from pathlib import Path
 from unittest.mock import Mock
 
@@ -12,7 +13,7 @@ from bridgeflow.plans.maintenance import load_tokens
 from bridgeflow.sources.per_chain import combine_chains
 from bridgeflow.sources.scratch import materialize, scratch_scope, shared_folder
 from bridgeflow.sources.stored import DayPartition, Layout, StoredTable
-from tests.compare import data_files, values
+from tests.compare import data_files, spoil, values
 from tests.rows import day, transaction
 
 SCHEMA = schemas.struct(
@@ -95,7 +96,7 @@ def test_a_failing_write_leaves_the_table_as_it_was(table, rows, change):
     assert content(table) == before
 
 
-def test_a_merge_stopped_between_two_partitions_is_completed(table, rows, monkeypatch):
+def test_a_half_swapped_table_reads_whole_and_the_next_write_completes_it(table, rows, monkeypatch):
     write = StoredTable._write
 
     def write_one_day_and_stop(self, frame, mode):
@@ -105,9 +106,24 @@ def test_a_merge_stopped_between_two_partitions_is_completed(table, rows, monkey
     with monkeypatch.context() as patch, pytest.raises(OSError, match="stopped"):
         patch.setattr(StoredTable, "_write", write_one_day_and_stop)
         table.merge(rows((1, 2, "moved"), (4, 1, "moved")))
+    files = set(Path(table.path).rglob("*"))
     assert values(table.read(), "id", "note") == [(1, "moved"), (2, "a"), (3, "old"), (4, "moved")]
-    table.merge(rows((1, 2, "later")))
-    assert content(table)[1] == "later"
+    assert table.high_water_mark() == day(2)
+    assert set(Path(table.path).rglob("*")) == files
+
+    table.merge(table.read().where("id = 1").replace("moved", "later"))
+    plainly_read = values(table.spark.read.parquet(table.path), "id", "note")
+    assert plainly_read == [(1, "later"), (2, "a"), (3, "old"), (4, "moved")]
+
+
+def test_marks_and_merges_open_only_the_days_that_matter(spark, table, rows):
+    table.append(spark.createDataFrame([(9, "lagging", day(2, hours=1), "")], SCHEMA))
+    spoil(table.path, "2026-08-07")
+    assert table.high_water_marks() == {ODD_CHAIN: day(3), "lagging": day(2, hours=1)}
+    table.merge(rows((4, 2, "moved")), days=[day(3).date()])
+    by_time = StoredTable(spark, table.path, replace(LAYOUT, key=["id", "at"]))
+    by_time.merge(rows((3, 2, "new")))
+    assert values(table.read(since=day(2)), "id", "note") == [(3, "new"), (4, "moved"), (9, "")]
 
 
 def test_rows_of_a_wrong_type_are_refused(table, rows):

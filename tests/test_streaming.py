@@ -1,17 +1,19 @@
 """What the streaming jobs show between batches, and after a failure inside one."""
 
 from decimal import Decimal
+from functools import partial
 from itertools import count
+from pathlib import Path
 
 import pytest
 from pyspark.errors import StreamingQueryException
 
-from bridgeflow.bridges import STARGATE_V1
+from bridgeflow.bridges import ACROSS, STARGATE_V1
 from bridgeflow.streaming.aggregates import HourlyVolume, WalletSessions
-from bridgeflow.streaming.feeds import StuckAlerts
-from bridgeflow.streaming.logs import LiveLedger
-from tests.compare import values
-from tests.rows import day, feed_event, log, transaction, write_table
+from bridgeflow.streaming.feeds import LiveFeedFlows, StuckAlerts
+from bridgeflow.streaming.logs import LiveLedger, LiveStaging
+from tests.compare import spoil, values
+from tests.rows import across_deposit, across_fill, day, feed_event, log, transaction, write_table
 
 
 @pytest.fixture
@@ -84,3 +86,39 @@ def test_neither_a_redelivery_nor_a_repeated_batch_counts_twice(
     deliver_and_fail(job, feed_deposits=[deposit])
     later = [deposit | {"ingested_at": day(40)}, feed_event("b", day(1, minutes=59))]
     assert values(deliver(job, feed_deposits=later), "deposit_count", "volume") == [(2, 3.5)]
+
+
+@pytest.mark.parametrize(
+    "make_job",
+    [LiveStaging, partial(LiveLedger, bridges=[ACROSS]), StuckAlerts, HourlyVolume, WalletSessions],
+    ids=["staging", "ledger", "alerts", "volume", "sessions"],
+)
+def test_a_batch_opens_no_stored_day_that_it_does_not_concern(
+    make_inputs, warehouse, deliver, make_job
+):
+    def events(*days: int) -> dict[str, list[dict]]:
+        return {
+            "raw_logs": [leg(n, at=day(n)) for n in days for leg in (across_deposit, across_fill)],
+            "feed_deposits": [feed_event(str(n), day(n)) for n in days],
+        }
+
+    job = make_job(make_inputs(), warehouse, state_partitions=1)
+    deliver(job, **events(1, 20))
+    spoil(warehouse.root, "2026-08-07")
+    deliver(job, **events(30, 40))
+    assert not job.table.read(since=day(30)).isEmpty()
+    stores = Path(f"{job.table.path}_checkpoint/state/0").glob("[0-9]*")
+    assert [store.name for store in stores] == ["0"]
+
+
+def test_an_earlier_deposit_takes_over_also_on_a_chain_that_has_no_place_in_the_state(
+    make_inputs, warehouse, deliver
+):
+    def deposits(at) -> list[dict]:
+        return [feed_event("a", at, source_chain=chain) for chain in ("ethereum", "far", "further")]
+
+    job = LiveFeedFlows(make_inputs(), warehouse)
+    deliver(job, feed_deposits=deposits(day(5)), feed_fills=[feed_event("a", day(6))])
+    flows = deliver(job, feed_deposits=deposits(day(4))[:2])
+    waits = values(flows, "source_chain", "time_to_fill_seconds DIV 86400")
+    assert waits == [("ethereum", 2), ("far", 2), ("further", 1)]
