@@ -29,7 +29,7 @@ _STEM_LETTERS = 5
 _LASSO = 0.3
 _RIDGE = 1.0
 # The likelihood-ratio statistic from which a term's excess in toxic texts counts as evidence.
-_MIN_EVIDENCE = 10.0
+_MIN_EVIDENCE = 7.0
 
 _ASSESSMENT = """
     grade_probabilities array<double>, expected_severity double, grade long,
