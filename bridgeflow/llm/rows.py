@@ -40,10 +40,13 @@ def with_fields(rows: DataFrame, result: Column) -> DataFrame:
 
 
 def attach(rows: DataFrame, key: Column, results: DataFrame, how: str = "left") -> DataFrame:
-    """Add the other columns of the stored table `results` where its first one equals `key`."""
+    """Add the other columns of `results` where its first one equals `key`.
+
+    There are about as many results as rows, so both are shuffled, and Spark splits a hot key.
+    """
     key_name, *names = results.columns
     name = unused_name(rows)
-    packed = broadcast_if_small(results).select(F.struct(*results.columns).alias(name))
+    packed = results.select(F.struct(*results.columns).alias(name)).hint("merge")
     return _unpacked(rows.join(packed, key.eqNullSafe(F.col(name)[key_name]), how), name, names)
 
 
