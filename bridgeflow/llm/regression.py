@@ -21,6 +21,11 @@ class SparseRows:
     def transposed_times(self, residuals: np.ndarray) -> np.ndarray:
         return np.bincount(self.columns, self.values * residuals[self.rows], self.shape[1])
 
+    def only(self, wanted: np.ndarray) -> "SparseRows":
+        """The matrix with zeros in the columns that are not `wanted`."""
+        kept = wanted[self.columns]
+        return SparseRows(self.rows[kept], self.columns[kept], self.values[kept], self.shape)
+
 
 def sigmoid(values: np.ndarray) -> np.ndarray:
     return 0.5 + 0.5 * np.tanh(values / 2)

@@ -28,6 +28,7 @@ REJECT_FROM = 0.5
 _STEM_LETTERS = 5
 _LASSO = 0.3
 _RIDGE = 1.0
+_SCREENING_STEPS = 120
 # The likelihood-ratio statistic from which a term's excess in toxic texts counts as evidence.
 _MIN_EVIDENCE = 7.0
 
@@ -101,6 +102,9 @@ def train_severity(
     # Scaling a term by its log ratio (Wang and Manning, 2012) penalises the clearest ones least.
     features = _damped(counts)
     features = replace(features, values=features.values * ratios[features.columns])
+    # Most terms only keep company with abusive ones. A short fit finds and drops them.
+    screened, _ = fit_cumulative_link(features, grades, _LASSO, _RIDGE, _SCREENING_STEPS)
+    features = features.only(screened > 0)
     weights, thresholds = fit_cumulative_link(features, grades, _LASSO, _RIDGE)
     if split_flags and grades.max() == 1:
         abuse = counts.times(weights * ratios)
@@ -195,13 +199,14 @@ def _collected(sample: DataFrame, terms: pa.Array, max_rows: int) -> tuple[Spars
         for batch in regrouped(batches, "text"):
             counts = _Terms(batch["text"]).counts(terms)
             offsets = bounds_of(np.bincount(counts.rows, minlength=len(batch))).astype(np.int32)
-            lists = [pa.ListArray.from_arrays(offsets, v) for v in (counts.columns, counts.values)]
+            cells = counts.columns.astype(np.int32), counts.values.astype(np.int32)
+            lists = [pa.ListArray.from_arrays(offsets, part) for part in cells]
             yield pa.record_batch([batch["lot"], batch["grade"], *lists], names)
 
     names = ["lot", "grade", "columns", "counts"]
     rows = (
         sample.selectExpr("*", "xxhash64(text, grade) AS lot")
-        .mapInArrow(count, "lot long, grade int, columns array<long>, counts array<long>")
+        .mapInArrow(count, "lot long, grade int, columns array<int>, counts array<int>")
         .orderBy("lot")
         .limit(max_rows)
         .toArrow()
