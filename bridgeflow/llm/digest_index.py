@@ -70,7 +70,7 @@ class DigestIndex:
             groups = aggregate(
                 digests, ["digest"], group_size="count(*)", first=f"min(struct({_RANK}, line)).line"
             )
-            groups = materialize(self._merged(groups, table, "inner"))
+            groups = materialize(self._merged(materialize(groups), table, "inner"))
         return lookup_join(digests, groups, ["digest"]).selectExpr(
             "doc_id",
             "keep_id",
@@ -80,17 +80,20 @@ class DigestIndex:
         )
 
     def unseen(self, digests: DataFrame, table: str) -> DataFrame:
-        """One entry for each of the `digests` that the registered `table` lacks."""
-        return self._merged(aggregate(digests, ["digest"], keep_id="min(doc_id)"), table, "anti")
+        """One entry for each of the `digests` that the registered `table` lacks.
+
+        Copies are combined and stored first. Otherwise Spark would move the anti-join before the
+        aggregation, and send every copy of a text to one task.
+        """
+        firsts = materialize(aggregate(digests, ["digest"], keep_id="min(doc_id)"))
+        return self._merged(firsts, table, "anti")
 
     def entries(self) -> DataFrame:
         """The content of the index."""
         return self.spark.read.schema("digest binary, keep_id long").parquet(self.path)
 
     def _merged(self, groups: DataFrame, table: str, how: str) -> DataFrame:
-        """Copies were combined on the map side, so a text with many of them is one row here."""
-        bucketed = groups.repartition(self.buckets, "digest")
-        return bucketed.join(self.spark.table(table).hint("merge"), "digest", how)
+        return groups.join(self.spark.table(table).hint("merge"), "digest", how)
 
     @contextmanager
     def registered(self) -> Iterator[str]:

@@ -2,9 +2,12 @@
 
 import random
 
+import duckdb
 import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 
+from bridgeflow.sql_models import sql_for
+
 DOCUMENT = pa.schema({"doc_id": pa.int64(), "text": pa.string(), "source": pa.string()})
 
 # Names that the operators use for their own columns and lambda variables.
@@ -66,3 +69,11 @@ def in_order(frame: DataFrame, expression: str) -> list:
 def assert_keeps_extras(frame: DataFrame) -> None:
     kept = frame.select(*(f"`{name}`" for name in CLASHING)).distinct().collect()
     assert [tuple(row) for row in kept] == [("mine",) * len(CLASHING)]
+
+
+def stated_in_sql(query: str, **tables: pa.Table) -> pa.Table:
+    """The result of a query's DuckDB statement over `tables`."""
+    with duckdb.connect() as connection:
+        for name, table in tables.items():
+            connection.register(name, table)
+        return pa.table(connection.sql(sql_for(query)))

@@ -1,26 +1,18 @@
 """Exact deduplication, within one batch and against what earlier ones left in the index."""
 
-import duckdb
-import pyarrow as pa
 import pyarrow.parquet as pq
 import pytest
 
 from bridgeflow.llm import queries
 from bridgeflow.llm.digest_index import DigestIndex
-from bridgeflow.sql_models import sql_for
 from tests.compare import assert_same_rows, data_files, final_plan, values
-from tests.llm.samples import documents, odd_rows
-
-
-def stated_in_sql(table: pa.Table) -> pa.Table:
-    with duckdb.connect() as connection:
-        connection.register("documents", table)
-        return pa.table(connection.sql(sql_for("exact_duplicates")))
+from tests.llm.samples import documents, odd_rows, stated_in_sql
 
 
 def test_the_query_agrees_with_its_sql(spark, data_dir):
     folder = data_dir / "sf0.01"
-    expected = stated_in_sql(pq.read_table(folder / "documents.parquet"))
+    table = pq.read_table(folder / "documents.parquet")
+    expected = stated_in_sql("exact_duplicates", documents=table)
     assert_same_rows(queries.exact_duplicates(spark, str(folder)), expected)
 
 
@@ -28,7 +20,7 @@ def test_odd_rows_and_every_kind_of_white_space(spark, tmp_path):
     spaced = ["a b", "a \t\n\x0b\x0c\r b", " a b", "a\u00a0b", "a\x1cb", "A b", "a\u2003b"]
     docs = documents(spark, [*enumerate(spaced), (2000, "a  b"), *odd_rows()])
     result = DigestIndex(spark, str(tmp_path), 3).add(docs, loads=3)
-    assert_same_rows(result, stated_in_sql(docs.toArrow()))
+    assert_same_rows(result, stated_in_sql("exact_duplicates", documents=docs.toArrow()))
 
 
 def test_a_later_batch_appends_only_new_texts_and_can_be_repeated(spark, tmp_path):
@@ -54,6 +46,7 @@ def test_the_index_is_sorted_and_merged_without_being_shuffled(spark, tmp_path):
     index_side = plan[plan.rindex("Sort [digest") :]
     assert "SortMergeJoin" in plan and "LeftAnti" in plan
     assert "Bucketed: true" in index_side and "Exchange" not in index_side
+    assert plan.count("Exchange") == 1 and "Aggregate" not in plan
 
 
 def test_no_documents(spark, tmp_path):
