@@ -1,6 +1,7 @@
-"""Small marker files on whatever file system Spark writes to."""
+"""Listings, moves and small marker files on whatever file system Spark writes to."""
 
 import uuid
+from collections.abc import Container
 
 from pyspark.sql import SparkSession
 
@@ -56,6 +57,20 @@ class Folder:
         finally:
             stream.close()
 
+    def move_into(self, target: "Folder", staying: Container[str], below: str = "") -> None:
+        """Move the data files to the same places in `target`, except the subfolders `staying`.
+
+        A subfolder that `target` lacks moves as a whole. Nothing in `target` is replaced.
+        """
+        for name in self.child(below).entries():
+            if name.startswith(("_", ".")) or (name := below + name) in staying:
+                continue
+            source, place = (self._new_path(root, name) for root in (self._root, target._root))
+            if self._fs.isDirectory(place):
+                self.move_into(target, staying, f"{name}/")
+            elif target.has(name) or not self._fs.rename(source, place):
+                raise OSError(f"could not move {name} from {self.path} to {target.path}")
+
 
 class OwnFolder(Folder):
     """A folder under a fresh random name. Being ours alone, it is the only kind ever removed."""

@@ -2,7 +2,7 @@
 
 import json
 from collections import defaultdict
-from collections.abc import Collection, Iterator, Mapping, Sequence
+from collections.abc import Collection, Iterator, Sequence
 from contextlib import contextmanager
 from dataclasses import dataclass
 from datetime import date, datetime
@@ -14,7 +14,7 @@ from pyspark.sql.types import StructType
 from bridgeflow import schemas
 from bridgeflow.functions.literals import literal, one_of
 from bridgeflow.functions.times import from_micros, utc_day
-from bridgeflow.operators.frames import aggregate, side_by_side
+from bridgeflow.operators.frames import aggregate, side_by_side, union_all
 from bridgeflow.operators.joins import broadcast_if_small, having_keys, key_set, without_keys_of
 from bridgeflow.session import adopt_defaults
 from bridgeflow.sources.folders import Folder, OwnFolder
@@ -26,6 +26,8 @@ Days = Collection[date] | None
 _STARTED = "_started"
 _COMPLETE = "_complete"
 _JOURNALS = "_journals"
+_PLACED = "placed"
+_LOOSE = "loose"
 _PLAN = "_plan.json"
 _APPLIED = "_applied"
 
@@ -69,10 +71,11 @@ def distinct_days(rows: DataFrame, day: str) -> list[date]:
 class StoredTable:
     """An ordinary partitioned Parquet folder with one writer at a time.
 
-    Changes go through Spark's dynamic partition overwrite, which leaves other partitions alone
-    and the old files in place until all new ones are written. Its last step swaps the partitions
-    one by one, so their new content is first saved in a journal. Until the swap is done, `read`
-    takes those partitions from the journal. If a job stops there, the next write completes it.
+    A merge writes its rows to a journal, already in the table's layout. Where a partition only
+    gains rows, those files are then moved in. A partition that loses rows is written again by
+    Spark's dynamic overwrite, from the journal, which also gets its remaining rows. Neither step is
+    atomic, so until both are done `read` completes the table from the journal. If a job stops
+    there, the next write finishes its work.
 
     Reading changes no file. A DataFrame from `read` is valid until a `replace` or `merge` ends.
     """
@@ -102,10 +105,12 @@ class StoredTable:
         """
         if not self.exists():
             return self._no_rows()
+        # Journals are listed first, so that a file moved in meanwhile cannot be missed in silence.
+        pending = [(self._journal_rows(journal), plan) for journal, plan in self._open_journals()]
         rows, day = self._load(self.path), self.layout.day
-        for journal, plan in self._open_journals():
-            untouched = rows.where(f"NOT {one_of(self._partition_label(), plan['touched'])}")
-            rows = untouched.unionByName(self._load(journal.path))
+        for journalled, plan in pending:
+            rewritten = one_of(self._partition_label(), plan["losing"])
+            rows = rows.where(f"NOT {rewritten}").unionByName(journalled)
         rows = self._on_days(rows, days)
         if since:
             bound = literal(since)
@@ -140,13 +145,15 @@ class StoredTable:
     def replace(self, rows: DataFrame) -> None:
         """Make `rows` the whole content of the table."""
         if self.folder.has(_STARTED):
-            with self._journal(rows) as (journal, arriving):
-                self._commit(journal, *self._affected_partitions(self._scan(), arriving))
+            with self._journal() as journal:
+                self._with_partitions(rows).write.parquet(f"{journal.path}/{_LOOSE}")
+                self._finish_stopped_swaps()
+                self._commit(journal, self._partitions_of(self._scan()))
         elif self.folder.entries():
             raise FileExistsError(f"{self.path} holds something other than this table")
         else:
             self.folder.write_text(_STARTED)
-            self._write(self._with_partitions(rows), "append")
+            self._write(self._with_partitions(rows), self.path, "append")
         self.folder.write_text(_COMPLETE)
 
     def append(self, rows: DataFrame) -> None:
@@ -157,7 +164,7 @@ class StoredTable:
         if self._open_journals():
             rows = materialize(rows)
             self._finish_stopped_swaps()
-        self._write(self._with_partitions(rows), "append")
+        self._write(self._with_partitions(rows), self.path, "append")
 
     def insert_new(self, rows: DataFrame) -> None:
         """Append those `rows`, one per key, whose key is not stored yet."""
@@ -170,26 +177,27 @@ class StoredTable:
 
         With `replacing`, a table of values of some key columns that covers all `rows`, every
         stored row with one of these values goes, even if `rows` has no successor for it.
-        Only partitions that gain or lose a row are rewritten. Of the others only keys are read,
-        and not even those if the key fixes the day or the caller knows the `days` of the old rows.
+        Only partitions that lose a row are rewritten. Of the others only keys are read, and not
+        even those if the key fixes the day or the caller knows the `days` of the old rows.
         """
         if not self.exists():
             self.replace(rows)
             return
         keys, day = None if replacing is None else key_set(replacing), self.layout.day
-        with self._journal(rows) as (journal, arriving):
+        with self._journal() as journal:
+            self._write(self._with_partitions(rows), f"{journal.path}/{_PLACED}", "append")
+            self._finish_stopped_swaps()
             if keys is None:
-                keys = broadcast_if_small(arriving.select(*self.layout.key))
+                keys = broadcast_if_small(self._journal_rows(journal).select(*self.layout.key))
             if days is None and day and day.timestamp in keys.columns:
                 days = distinct_days(keys, utc_day(day.timestamp))
             stored = self._scan()
             leaving = self._on_days(stored, days).join(keys, keys.columns, "left_semi")
-            touched, shrinking = self._affected_partitions(leaving, arriving)
-            if touched:
-                neighbours = stored.where(one_of(self._partition_label(), touched)).drop("_path")
+            if losing := self._partitions_of(leaving):
+                neighbours = stored.where(one_of(self._partition_label(), losing)).drop("_path")
                 staying = neighbours.join(keys, keys.columns, "left_anti")
-                staying.write.parquet(journal.path, mode="append")
-                self._commit(journal, touched, shrinking)
+                staying.write.parquet(f"{journal.path}/{_LOOSE}")
+            self._commit(journal, losing)
 
     def synchronize(
         self, rows: DataFrame, within: DataFrame | None = None, days: Days = None
@@ -248,54 +256,51 @@ class StoredTable:
                     folders[unquote(inner.partition("=")[2])].append(f"{day.path}/{inner}")
         return folders
 
-    def _affected_partitions(
-        self, leaving: DataFrame, arriving: DataFrame
-    ) -> tuple[list[str], dict[str, str]]:
-        """The labels of all partitions that change, and the folders of those that only lose."""
-        partitions = self.layout.partitions
-        moves = leaving.selectExpr(*partitions, "_path").unionByName(
-            arriving.selectExpr(*partitions), allowMissingColumns=True
-        )
-        label = f"{self._partition_label()} AS label"
-        affected = aggregate(moves, [label], gains="bool_or(_path IS NULL)", file="max(_path)")
-        touched, shrinking = [], {}
-        for partition in affected.collect():
-            touched.append(partition.label)
-            if not partition.gains:
-                folders = partition.file.split("/")[-len(partitions) - 1 : -1]
-                shrinking[partition.label] = unquote("/".join(folders))
-        return touched, shrinking
+    def _partitions_of(self, scanned: DataFrame) -> dict[str, str]:
+        """By label, the folder of each partition that holds one of the `scanned` rows."""
+        depth = len(self.layout.partitions)
+        files = aggregate(scanned, [self._partition_label()], file="max(_path)").collect()
+        return {label: unquote("/".join(file.split("/")[-depth - 1 : -1])) for label, file in files}
 
     @contextmanager
-    def _journal(self, rows: DataFrame) -> Iterator[tuple[Folder, DataFrame]]:
-        """A new journal that holds `rows`, and those as read from it.
-
-        It outlasts the block only if a swap was begun and not finished.
-        """
+    def _journal(self) -> Iterator[Folder]:
+        """A new journal. It outlasts the block only if its swap was begun and not finished."""
         journal = OwnFolder(self.spark, f"{self.path}/{_JOURNALS}")
         try:
-            self._with_partitions(rows).write.parquet(journal.path)
-            self._finish_stopped_swaps()
-            yield journal, self._load(journal.path)
+            yield journal
         finally:
             if journal.has(_APPLIED) or not journal.has(_PLAN):
                 journal.remove()
 
-    def _commit(self, journal: Folder, touched: list[str], shrinking: Mapping[str, str]) -> None:
-        """Give the `touched` partitions the journal's rows; a `shrinking` one may be left empty."""
-        emptied = []
-        if shrinking:
-            labels = self._load(journal.path).selectExpr(self._partition_label()).distinct()
-            filled = {label for (label,) in labels.collect()}
-            emptied = [folder for label, folder in shrinking.items() if label not in filled]
-        journal.write_text(_PLAN, json.dumps({"touched": touched, "emptied": emptied}))
-        self._swap_in(journal, emptied)
-
-    def _swap_in(self, journal: Folder, emptied: list[str]) -> None:
-        self._write(self._load(journal.path), "overwrite")
+    def _journal_rows(self, journal: Folder, placed_in: str = "true") -> DataFrame:
+        """A journal's loose rows, and those of its placed ones that meet `placed_in`."""
+        parts = {_PLACED: placed_in, _LOOSE: "true"}
+        return union_all(
+            self._load(f"{journal.path}/{part}").where(condition)
+            for part, condition in parts.items()
+            if journal.has(part)
+        )
+
+    def _commit(self, journal: Folder, losing: dict[str, str]) -> None:
+        """Give the `losing` partitions just the journal's rows, and add its others to the table."""
+        placed = journal.child(_PLACED)
+        emptied = {label: folder for label, folder in losing.items() if not placed.has(folder)}
+        if emptied:
+            labels = self._load(f"{journal.path}/{_LOOSE}").selectExpr(self._partition_label())
+            for (label,) in labels.distinct().collect():
+                emptied.pop(label, None)
+        plan = {"losing": losing, "emptied": list(emptied.values())}
+        journal.write_text(_PLAN, json.dumps(plan))
+        self._swap_in(journal, **plan)
+
+    def _swap_in(self, journal: Folder, losing: dict[str, str], emptied: list[str]) -> None:
+        if journal.has(_LOOSE):
+            rows = self._journal_rows(journal, one_of(self._partition_label(), losing))
+            self._write(rows, self.path, "overwrite")
         for partition in emptied:
             blank = self._no_rows().drop(*self.layout.partitions)
             blank.write.parquet(f"{self.path}/{partition}", mode="overwrite")
+        journal.child(_PLACED).move_into(self.folder, staying=set(losing.values()))
         journal.write_text(_APPLIED)
 
     def _open_journals(self) -> list[tuple[Folder, dict]]:
@@ -309,14 +314,14 @@ class StoredTable:
 
     def _finish_stopped_swaps(self) -> None:
         for journal, plan in self._open_journals():
-            self._swap_in(journal, plan["emptied"])
+            self._swap_in(journal, **plan)
 
-    def _write(self, rows: DataFrame, mode: str) -> None:
+    def _write(self, rows: DataFrame, path: str, mode: str) -> None:
         """Rebalancing gives few files per partition and still splits a hot day over many tasks."""
         partitions = self.layout.partitions
         (
             rows.hint("rebalance", *partitions)
             .sortWithinPartitions(*partitions, *self.layout.cluster_by)
             .write.option("partitionOverwriteMode", "dynamic")
-            .parquet(self.path, mode=mode, partitionBy=partitions)
+            .parquet(path, mode=mode, partitionBy=partitions)
         )

@@ -10,6 +10,7 @@ from bridgeflow import schemas
 from bridgeflow.functions.abi import native_text
 from bridgeflow.functions.times import seconds_between
 from bridgeflow.plans.maintenance import load_tokens
+from bridgeflow.sources.folders import Folder
 from bridgeflow.sources.per_chain import combine_chains
 from bridgeflow.sources.scratch import materialize, scratch_scope, shared_folder
 from bridgeflow.sources.stored import DayPartition, Layout, StoredTable
@@ -99,8 +100,10 @@ def test_a_failing_write_leaves_the_table_as_it_was(table, rows, change):
 def test_a_half_swapped_table_reads_whole_and_the_next_write_completes_it(table, rows, monkeypatch):
     write = StoredTable._write
 
-    def write_one_day_and_stop(self, frame, mode):
-        write(self, frame.where("day = '2026-08-07'"), mode)
+    def write_one_day_and_stop(self, frame, path, mode):
+        if path != self.path:
+            return write(self, frame, path, mode)
+        write(self, frame.where("day = '2026-08-07'"), path, mode)
         raise OSError("stopped")
 
     with monkeypatch.context() as patch, pytest.raises(OSError, match="stopped"):
@@ -116,6 +119,22 @@ def test_a_half_swapped_table_reads_whole_and_the_next_write_completes_it(table,
     assert plainly_read == [(1, "later"), (2, "a"), (3, "old"), (4, "moved")]
 
 
+def test_new_keys_are_moved_in_beside_the_stored_files_even_after_a_stop(table, rows, monkeypatch):
+    files, move = data_files(table.path), Folder.move_into
+
+    def move_one_day_and_stop(self, target, staying):
+        move(self, target, {"day=2026-08-07"})
+        raise OSError("stopped")
+
+    with monkeypatch.context() as patch, pytest.raises(OSError, match="stopped"):
+        patch.setattr(Folder, "move_into", move_one_day_and_stop)
+        table.merge(rows((5, 1, "known day"), (6, 9, "new day")))
+    assert values(table.read(), "id") == [(number,) for number in range(1, 7)]
+    table.append(rows((7, 9, "later")))
+    assert values(table.spark.read.parquet(table.path), "id") == [(n,) for n in range(1, 8)]
+    assert files < data_files(table.path)
+
+
 def test_marks_and_merges_open_only_the_days_that_matter(spark, table, rows):
     table.append(spark.createDataFrame([(9, "lagging", day(2, hours=1), "")], SCHEMA))
     spoil(table.path, "2026-08-07")
