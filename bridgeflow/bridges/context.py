@@ -11,7 +11,7 @@ from pyspark.sql import DataFrame
 
 from bridgeflow.bridges.definitions import Decoder, Repeat, Sibling
 from bridgeflow.bridges.logs import HAS_KEY, NEWEST_FIRST, normalized
-from bridgeflow.bridges.selection import claimed, could_fit, labelled
+from bridgeflow.bridges.selection import claimed, could_fit, fits_any, labelled
 from bridgeflow.functions.abi import first_words, native_text, topic_address
 from bridgeflow.functions.literals import named
 from bridgeflow.operators.frames import aggregate, first_per, union_all
@@ -38,7 +38,7 @@ def logs_in_context(
     needs no further shuffle. The roles are cheaper to look up again than to carry through it.
     """
     if raw_readers := [d for d in decoders if d.reads_raw_tables]:
-        sifted = sieve(claimed(staged, raw_readers).select(*TRANSACTION_KEY))
+        sifted = sieve(staged.where(could_fit(raw_readers)).select(*TRANSACTION_KEY))
         raw_tables = ("raw_logs", "raw_transactions")
         inputs = inputs.with_tables(**{name: sifted(inputs[name]) for name in raw_tables})
     repeat_inputs = inputs if repeat_logs is None else inputs.with_tables(raw_logs=repeat_logs)
@@ -73,12 +73,12 @@ def _raw_logs(inputs: Inputs) -> DataFrame:
 def _context(inputs: Inputs, staged: DataFrame, decoders: Sequence[Decoder]) -> DataFrame:
     """One row per bridge transaction, with its own newest row and the first of each sibling.
 
-    The claimed logs take part as markers, so the aggregation's one shuffle is also the semi-join.
+    The staged logs take part as markers, so the aggregation's one shuffle is also the semi-join.
     """
     among_raw = list(dict.fromkeys(sibling for d in decoders for sibling in d.raw_siblings))
     among_staged = list(dict.fromkeys(sibling for d in decoders for sibling in d.staged_siblings))
     firsts = {s.name: f"min(candidate) FILTER (WHERE {s.name})" for s in among_raw + among_staged}
-    candidates = [claimed(staged, decoders).selectExpr(*TRANSACTION_KEY, "true AS wanted")]
+    candidates = [staged.selectExpr(*TRANSACTION_KEY, "true AS wanted")]
     if among_raw:
         candidates.append(_candidates(_raw_logs(inputs), among_raw))
     if among_staged:
@@ -94,10 +94,9 @@ def _context(inputs: Inputs, staged: DataFrame, decoders: Sequence[Decoder]) ->
 def _candidates(logs: DataFrame, siblings: Sequence[Sibling]) -> DataFrame:
     """The logs that are one of `siblings`, with a flag for each."""
     flags = named({sibling.name: sibling.condition for sibling in siblings})
-    flagged = logs.where(could_fit(siblings)).selectExpr(
+    return logs.where(fits_any(siblings)).selectExpr(
         *TRANSACTION_KEY, f"{_carried(siblings)} AS candidate", *flags
     )
-    return flagged.where(" OR ".join(sibling.name for sibling in siblings))
 
 
 def _carried(siblings: Sequence[Sibling]) -> str:

@@ -22,6 +22,16 @@ def could_fit(patterns: Sequence[LogPattern]) -> str:
     return " OR ".join([one_of("event_name", events), *others])
 
 
+def fits_any(patterns: Sequence[LogPattern]) -> str:
+    """Whether a labelled log fits one of `patterns`, with as few of their conditions as possible.
+
+    Spark's planning time doubles with each condition that is also selected as a column.
+    """
+    always = {event for pattern in patterns if pattern.where == "true" for event in pattern.events}
+    others = [p.condition for p in patterns if not (p.events and always.issuperset(p.events))]
+    return " OR ".join([one_of("event_name", sorted(always)), *others])
+
+
 def claimed(logs: DataFrame, decoders: Sequence[Decoder]) -> DataFrame:
     """Each labelled log once for every one of `decoders` that reads it, named in `decoder`."""
     claims = ", ".join(f"if({d.condition}, {literal(d.name)}, NULL)" for d in decoders)
