@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 from bridgeflow.llm.arrays import in_chunks
 from bridgeflow.llm.html_styles import Styles
 from bridgeflow.llm.html_tree import BLOCKS, CELLS, HEADINGS, LISTS, ROW_GROUPS, Element, Page, tags
-from bridgeflow.llm.rows import valid_text, with_fields
+from bridgeflow.llm.rows import use_small_batches, valid_text, with_fields
 from bridgeflow.llm.text_layout import Cell, Flow, indented, table_lines
 
 _BULLET = "- "
@@ -43,6 +43,7 @@ def extract_text(pages: DataFrame, html: str = "html") -> DataFrame:
     def rendered(values: pa.Array) -> pa.Array:
         return in_chunks(render_all, values)
 
+    use_small_batches(pages)
     return with_fields(pages, rendered(valid_text(html)))
 
 

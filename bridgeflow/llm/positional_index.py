@@ -19,7 +19,7 @@ from pyspark.sql import functions as F
 
 from bridgeflow.llm.arrays import NOT_ALPHANUMERIC, bounds_of, ranges, regrouped, split_words
 from bridgeflow.llm.postings import PostingLists, pack_lists, unpack_lists
-from bridgeflow.llm.rows import row_key
+from bridgeflow.llm.rows import row_key, use_small_batches
 from bridgeflow.operators.joins import broadcast_if_small
 from bridgeflow.sources.scratch import materialize
 
@@ -87,6 +87,7 @@ class PositionalIndex:
 
 
 def _segments(texts: DataFrame, key: Column, segment_bytes: int) -> DataFrame:
+    use_small_batches(texts)
     keyed = texts.select(key.alias("key"), F.coalesce("text", F.lit("")).alias("text"))
 
     def invert(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:

@@ -10,6 +10,15 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from bridgeflow.operators.joins import broadcast_if_small
+from bridgeflow.session import adopt_defaults
+
+# By default Spark sends Python 10,000 texts at once, and both sides keep buffers of that size.
+_SMALL_BATCHES = {"spark.sql.execution.arrow.maxBytesPerBatch": "4m"}
+
+
+def use_small_batches(rows: DataFrame) -> None:
+    """Have the session of `rows` pass them to Python a few megabytes at a time."""
+    adopt_defaults(rows.sparkSession, _SMALL_BATCHES)
 
 
 def valid_text(column: str = "text") -> Column:

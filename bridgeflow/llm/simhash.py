@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 from bridgeflow.graphs.components import connected_components
 from bridgeflow.llm.arrays import WHITE_SPACE, bounds_of, flat_bytes, in_chunks, ranges, split_words
 from bridgeflow.llm.hamming import BITS, near_links
-from bridgeflow.llm.rows import matching, row_key, unused_name, without
+from bridgeflow.llm.rows import matching, row_key, unused_name, use_small_batches, without
 from bridgeflow.operators.frames import aggregate
 from bridgeflow.operators.joins import lookup_join
 from bridgeflow.sources.scratch import materialize, materialize_only
@@ -90,6 +90,7 @@ def _memberships(docs: DataFrame, shingle_words: int, max_distance: int) -> Data
 
     Rows with the same fingerprint are combined before the search, so copies cost it nothing.
     """
+    use_small_batches(docs)
     signature = fingerprint(F.col("text"), shingle_words).alias("fingerprint")
     prints = materialize(docs.select(row_key().alias("key"), signature))
     first = "min(struct(key.doc_id IS NULL AS nameless, key))"

@@ -24,6 +24,7 @@ from pyspark.sql import functions as F
 
 from bridgeflow.llm.arrays import binary_array, bounds_of, flat_bytes, regrouped
 from bridgeflow.llm.huffman import HuffmanCode
+from bridgeflow.llm.rows import use_small_batches
 from bridgeflow.llm.tokenizing import WIDE_IDS, id_type
 from bridgeflow.operators.frames import aggregate
 from bridgeflow.operators.joins import broadcast_if_small
@@ -73,6 +74,7 @@ class TokenFiles:
         """
         if self.folder.entries():
             raise FileExistsError(f"{self.path} is not empty")
+        use_small_batches(tokens)
         packing = id_type(tokens)
         rows = tokens.selectExpr(
             "cast(doc_id AS long) AS doc_id",
@@ -111,6 +113,7 @@ class TokenFiles:
 
         shards = broadcast_if_small(self.spark.read.parquet(f"{self.path}/shards"))
         blocks = self._blocks().join(shards, "shard").selectExpr("*", "before + offset AS start")
+        use_small_batches(blocks)
         return blocks.where(f"start < {stop} AND start + {_BLOCK_SIZE} >= {start}").mapInArrow(
             decode, "doc_id long, start long, n_tokens long, ids binary"
         )

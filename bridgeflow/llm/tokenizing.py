@@ -1,6 +1,7 @@
 """Turning texts into token ids with the tokenizers library."""
 
 import json
+import os
 from itertools import chain
 from pathlib import Path
 
@@ -12,7 +13,7 @@ from pyspark.sql import functions as F
 from tokenizers import Tokenizer
 
 from bridgeflow.llm.arrays import WHITE_SPACE, binary_array, bounds_of, flat_bytes, in_chunks
-from bridgeflow.llm.rows import valid_text
+from bridgeflow.llm.rows import use_small_batches, valid_text
 
 # Ids are packed into a binary value, which Spark moves far faster than an array of numbers.
 NARROW_IDS = "<u2"
@@ -33,6 +34,7 @@ def tokenize(docs: DataFrame, tokenizer_file: str, end_id: int | None = None) ->
     No special tokens are added. A null text is empty, and a long one is never truncated. The file
     is broadcast, so executors need no copy of it. An input column `ids` is replaced.
     """
+    use_small_batches(docs)
     definition = Path(tokenizer_file).read_text("utf-8")
     ending = [] if end_id is None else [end_id]
     largest = max([*Tokenizer.from_str(definition).get_vocab().values(), *ending])
@@ -43,6 +45,8 @@ def tokenize(docs: DataFrame, tokenizer_file: str, end_id: int | None = None) ->
     @F.arrow_udf("binary")
     def encode(texts: pa.Array) -> pa.Array:
         if "encoder" not in shared.value:
+            # A task has one core, and each further thread would keep a heap of its own.
+            os.environ.setdefault("TOKENIZERS_PARALLELISM", "false")
             shared.value["encoder"] = TextEncoder(shared.value["definition"], packing)
         return in_chunks(shared.value["encoder"].encode, texts)
 

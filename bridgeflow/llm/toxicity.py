@@ -16,7 +16,7 @@ from pyspark.sql import functions as F
 
 from bridgeflow.llm.arrays import NOT_ALPHANUMERIC, bounds_of, in_chunks, regrouped, split_words
 from bridgeflow.llm.regression import SparseRows, fit_cumulative_link, sigmoid
-from bridgeflow.llm.rows import valid_text, with_fields
+from bridgeflow.llm.rows import use_small_batches, valid_text, with_fields
 from bridgeflow.operators.frames import aggregate
 from bridgeflow.operators.joins import broadcast_if_small
 from bridgeflow.sources.scratch import materialize, scratch_scope
@@ -63,6 +63,7 @@ class SeverityModel:
         def severity(texts: pa.Array) -> pa.Array:
             return in_chunks(assess, texts)
 
+        use_small_batches(docs)
         return with_fields(docs, severity(valid_text()))
 
     def drop_toxic(self, docs: DataFrame, reject_from: float = REJECT_FROM) -> DataFrame:
@@ -88,6 +89,7 @@ def train_severity(
     Null ids and null or negative grades are no labels, and of several grades the highest counts.
     Copies of a text count once. Without a toxic example the model calls nothing toxic.
     """
+    use_small_batches(docs)
     usable = labels.selectExpr("doc_id", "int(grade) AS grade").dropna().where("grade >= 0")
     chosen = aggregate(usable, ["doc_id"], grade="max(grade)").orderBy(F.xxhash64("doc_id"))
     with scratch_scope():
