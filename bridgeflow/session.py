@@ -1,5 +1,6 @@
 """Spark session helpers: recommended settings and concurrent actions."""
 
+import sys
 from collections.abc import Callable, Iterable, Mapping
 from concurrent.futures import ThreadPoolExecutor
 from contextvars import copy_context
@@ -23,9 +24,19 @@ RECOMMENDED_SETTINGS = {
     "spark.sql.adaptive.enabled": "true",
     # Decoding generates more classes than the default cache holds, and streams repeat it often.
     "spark.sql.codegen.cache.maxEntries": "5000",
+    # With a class loader for each session, every micro-batch compiles those classes again.
+    "spark.sql.artifact.isolation.enabled": "false",
+    # Adaptive execution describes the whole plan anew after each stage, and decoding's is long.
+    "spark.sql.ui.explainMode": "simple",
     "spark.ui.enabled": "false",
 }
 
+# On one machine the jobs want throughput more than short pauses. And without its native library,
+# Hadoop starts a process for each local file that it creates.
+LOCAL_SETTINGS = {
+    "spark.driver.extraJavaOptions": "-XX:+UseParallelGC -Djdk.lang.Process.launchMechanism=vfork",
+}
+
 MAX_CONCURRENT_ACTIONS = 12
 
 Result = TypeVar("Result")
@@ -38,9 +49,16 @@ def build_session(
     builder = SparkSession.builder.appName("bridgeflow")
     if master:
         builder = builder.master(master)
+        if is_local(master) and sys.platform == "linux":
+            builder = builder.config(map=LOCAL_SETTINGS)
     return builder.config(map={**RECOMMENDED_SETTINGS, **(settings or {})}).getOrCreate()
 
 
+def is_local(master: str) -> bool:
+    """Whether `master` runs all tasks in one process."""
+    return master.partition("[")[0] == "local"
+
+
 def adopt_defaults(spark: SparkSession, settings: Mapping[str, str] = JOB_SETTINGS) -> None:
     """Give the session those `settings` that its owner left open.
 
