@@ -6,28 +6,34 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from bridgeflow.operators.frames import aggregate
-from bridgeflow.operators.joins import broadcast_if_small
+from bridgeflow.operators.joins import ROWS_AND_BYTES, fits_broadcast
 from bridgeflow.sources.scratch import materialize, scratch_folder
 
+_SOONEST = "unix_micros(min(reached_at))"
+
 
 def earliest_arrivals(edges: DataFrame, origins: DataFrame) -> DataFrame:
     """Every `node` that `origins` (node, reached_at) can reach, and its earliest `reached_at`.
 
     An edge (source, target, departs, arrives) can be taken if its source is reached by the time
-    it departs, and never arrives before it departs. The edges are stored once. A pass follows only
-    those of the nodes that the pass before has improved, and writes only its own improvements.
+    it departs, and never arrives before it departs. A pass follows only the edges of the nodes that
+    the pass before has improved, and writes only its own improvements. The edges are stored once,
+    by departure, so that each pass skips those that leave before any of its nodes is reached.
     """
     spark = edges.sparkSession
-    edges = materialize(edges.selectExpr("source", "target", "departs", "arrives").dropna())
+    edges = edges.select("source", "target", "departs", "arrives").dropna()
+    edges = materialize(edges.where("source != target").sortWithinPartitions("departs"))
     passes, reader = scratch_folder(spark), spark.read.schema(origins.schema)
     improved = origins
     for number in count():
         improved.write.parquet(f"{passes}/{number}")
         frontier, reached = reader.parquet(f"{passes}/{number}"), reader.parquet(f"{passes}/*")
-        if frontier.isEmpty():
+        *size, soonest = frontier.selectExpr(*ROWS_AND_BYTES, _SOONEST).first()
+        if soonest is None:
             return aggregate(reached, ["node"], reached_at="min(reached_at)")
         in_time = F.expr("source = node AND reached_at <= departs")
-        usable = edges.join(broadcast_if_small(frontier), in_time)
+        frontier = frontier.hint("broadcast" if fits_broadcast(*size) else "merge")
+        usable = edges.where(f"departs >= timestamp_micros({soonest})").join(frontier, in_time)
         offers = aggregate(usable, ["target"], arrives="min(arrives)")
         no_better = F.expr("target = node AND reached_at <= arrives")
         improved = offers.join(reached, no_better, "left_anti").toDF("node", "reached_at")

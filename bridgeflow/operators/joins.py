@@ -12,14 +12,18 @@ BROADCAST_LIMIT_BYTES = 16 << 20
 BROADCAST_LIMIT_HASHES = 5_000_000
 KEY_HASH = "_key_hash"
 
+# Rows are measured as text, because the size of compressed files says little about memory.
+ROWS_AND_BYTES = ("count(*)", "coalesce(sum(octet_length(string(struct(*)))), 0)")
 
-def is_small(frame: DataFrame) -> bool:
-    """Whether `frame` may be broadcast. It is run to find out, so it should be cheap to read.
 
-    Its rows are measured as text, because the size of compressed files says little about memory.
-    """
-    rows, size = frame.selectExpr("count(*)", "sum(octet_length(string(struct(*))))").first()
-    return rows <= BROADCAST_LIMIT_ROWS and (size or 0) <= BROADCAST_LIMIT_BYTES
+def fits_broadcast(rows: int, size: int) -> bool:
+    """Whether a table with these `ROWS_AND_BYTES` may be broadcast."""
+    return rows <= BROADCAST_LIMIT_ROWS and size <= BROADCAST_LIMIT_BYTES
+
+
+def is_small(frame: DataFrame) -> bool:
+    """Whether `frame` may be broadcast. It is run to find out, so it should be cheap to read."""
+    return fits_broadcast(*frame.selectExpr(*ROWS_AND_BYTES).first())
 
 
 def broadcast_if_small(frame: DataFrame) -> DataFrame:

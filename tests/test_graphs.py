@@ -59,6 +59,20 @@ def test_earliest_arrivals_equal_relaxing_until_nothing_changes(spark, several_p
     assert sorted(found) == sorted(expected.items())
 
 
+@pytest.mark.parametrize(
+    ("start", "expected"),
+    [(5, [("a", 5), ("b", 5), ("c", 9)]), (6, [("a", 6)]), ("NULL", [("a", None)])],
+)
+def test_an_edge_can_be_taken_up_to_the_moment_it_departs(spark, start, expected):
+    edges = spark.sql("""
+        SELECT source, target, timestamp_seconds(d) AS departs, timestamp_seconds(a) AS arrives
+        FROM VALUES ('a', 'a', 7, 7), ('a', 'b', 5, 5), ('b', 'c', 4, 4), ('b', 'c', 5, 9)
+            AS edges(source, target, d, a)
+    """)
+    origin = spark.sql(f"SELECT 'a' AS node, timestamp_seconds(int({start})) AS reached_at")
+    assert values(earliest_arrivals(edges, origin), "node", "unix_seconds(reached_at)") == expected
+
+
 def dense_pagerank(edges: list[tuple[str, str]]) -> dict[str, float]:
     nodes = {name: index for index, name in enumerate({end for edge in edges for end in edge})}
     moves = np.zeros((len(nodes), len(nodes)))
