@@ -6,8 +6,10 @@ from contextlib import contextmanager
 from itertools import pairwise
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from bridgeflow.functions.literals import literal
+from bridgeflow.llm.rows import attach, one_row_per
 from bridgeflow.operators.frames import aggregate
 from bridgeflow.operators.joins import lookup_join
 from bridgeflow.sources.folders import Folder
@@ -79,6 +81,26 @@ class DigestIndex:
             "lower(hex(digest)) AS text_sha256",
         )
 
+    def drop_copies(self, docs: DataFrame, loads: int = 1) -> DataFrame:
+        """`add` the batch `docs`, and return the rows that stay, with all their columns."""
+        kept = self.add(docs, loads).where("kept")
+        keys = kept.selectExpr("struct(doc_id, unhex(text_sha256) AS digest) AS key")
+        key = F.expr(f"struct(cast(doc_id AS long) AS doc_id, {_DIGEST} AS digest)")
+        return one_row_per(attach(docs, key, keys, "inner"), key)
+
+    def compacted(self, path: str, buckets: int | None = None) -> "DigestIndex":
+        """A copy in the new folder `path`, with one sorted file for each of its `buckets`.
+
+        Every load adds a file to each bucket, and an index may outgrow its first number of buckets.
+        This index stays as it is, so it can be used until the copy is complete.
+        """
+        if Folder(self.spark, path).entries():
+            raise FileExistsError(f"{path} is not empty")
+        copy = DigestIndex(self.spark, path, buckets or self.buckets)
+        with copy.registered() as table:
+            self.entries().repartition(copy.buckets, "digest").write.insertInto(table)
+        return copy
+
     def unseen(self, digests: DataFrame, table: str) -> DataFrame:
         """One entry for each of the `digests` that the registered `table` lacks.
 

@@ -6,7 +6,7 @@ A result column replaces an input column of the same name; no other column is to
 
 from itertools import count
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from bridgeflow.operators.joins import broadcast_if_small
@@ -70,5 +70,15 @@ def without(rows: DataFrame, keys: DataFrame) -> DataFrame:
     return matching(rows, keys, "left_anti")
 
 
+def one_row_per(rows: DataFrame, key: Column) -> DataFrame:
+    """One of the rows with each `key`, chosen by a hash of the row and so the same in every run.
+
+    Each task drops all but its own choice before the shuffle, so a key may have any number of rows.
+    """
+    place = unused_name(rows)
+    order = Window.partitionBy(key).orderBy(F.xxhash64(F.to_json(F.struct("*"))))
+    return rows.withColumn(place, F.row_number().over(order)).where(f"{place} = 1").drop(place)
+
+
 def _unpacked(rows: DataFrame, struct: str, fields: list[str]) -> DataFrame:
     return rows.drop(*fields).select("*", *(f"{struct}.{name}" for name in fields)).drop(struct)

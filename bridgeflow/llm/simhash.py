@@ -7,13 +7,13 @@ import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
 import xxhash
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from bridgeflow.graphs.components import connected_components
 from bridgeflow.llm.arrays import WHITE_SPACE, bounds_of, flat_bytes, in_chunks, ranges, split_words
 from bridgeflow.llm.hamming import BITS, near_links
-from bridgeflow.llm.rows import matching, row_key, unused_name, use_small_batches, without
+from bridgeflow.llm.rows import matching, one_row_per, row_key, use_small_batches, without
 from bridgeflow.operators.frames import aggregate
 from bridgeflow.operators.joins import lookup_join
 from bridgeflow.sources.scratch import materialize, materialize_only
@@ -63,10 +63,7 @@ def drop_near_duplicates(
     tied = keys.where("stays").select("key")
     if tied.isEmpty():
         return unique
-    place = unused_name(docs)
-    order = Window.partitionBy(row_key()).orderBy(F.xxhash64(F.to_json(F.struct("*"))))
-    ranked = matching(docs, tied).withColumn(place, F.row_number().over(order))
-    return unique.union(ranked.where(f"{place} = 1").drop(place))
+    return unique.union(one_row_per(matching(docs, tied), row_key()))
 
 
 def fingerprint(text: Column, shingle_words: int = SHINGLE_WORDS) -> Column:

@@ -49,8 +49,34 @@ def test_the_index_is_sorted_and_merged_without_being_shuffled(spark, tmp_path):
     assert plan.count("Exchange") == 1 and "Aggregate" not in plan
 
 
+def test_dropping_copies_leaves_one_whole_row_for_each_new_text(spark, tmp_path):
+    index = DigestIndex(spark, str(tmp_path), 2)
+    index.add(documents(spark, [(7, "old")]))
+    docs = documents(spark, [(1, "old"), (3, "a b"), (2, "a\tb"), (2, "a  b"), *odd_rows()])
+    kept = index.drop_copies(docs)
+    ids = [None, -1, 2, 1000, 1002, 1004, 1005, 1006, 1006]
+    assert values(kept, "doc_id") == sorted(((doc_id,) for doc_id in ids), key=repr)
+    assert kept.schema == docs.schema and set(kept.collect()) <= set(docs.collect())
+
+
+def test_a_compacted_index_has_one_file_per_bucket_and_knows_the_same_texts(spark, tmp_path):
+    index = DigestIndex(spark, str(tmp_path / "old"), 2)
+    index.add(documents(spark, [(n, f"text {n}") for n in range(60)]), loads=3)
+    before = data_files(tmp_path / "old")
+    compact = index.compacted(str(tmp_path / "new"), buckets=3)
+    assert len(data_files(tmp_path / "new")) == 3 < len(before)
+    assert data_files(tmp_path / "old") == before
+
+    later = compact.add(documents(spark, [(100 + n, f"text {n}") for n in range(61)]))
+    assert values(later.where("kept"), "doc_id") == [(160,)]
+    with pytest.raises(FileExistsError):
+        index.compacted(compact.path)
+
+
 def test_no_documents(spark, tmp_path):
-    assert DigestIndex(spark, str(tmp_path)).add(documents(spark, []), loads=2).isEmpty()
+    index = DigestIndex(spark, str(tmp_path))
+    assert index.add(documents(spark, []), loads=2).isEmpty()
+    assert index.drop_copies(documents(spark, [])).isEmpty()
 
 
 def test_other_buckets_and_foreign_folders_are_refused(spark, tmp_path):
