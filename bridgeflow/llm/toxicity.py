@@ -1,12 +1,14 @@
 """Grading how toxic a text is, by cumulative-link ordinal regression on its terms.
 
 A text has one score, the weighted sum of log(1 + count) over its terms, and ordered thresholds on
-that score separate the grades. Terms are lower-cased words and their stems. No weight is negative,
-so padding a text with harmless words does not make it less toxic.
+that score separate the grades. Terms are lower-cased words and their stems. A term that harmless
+texts use too counts only beyond an allowance for the text's length, so that a long text is not
+condemned by chance. Other terms have no allowance and no weight is negative, so padding a text with
+harmless words hides no plain insult.
 """
 
 from collections.abc import Iterator
-from dataclasses import dataclass, replace
+from dataclasses import dataclass, field, replace
 
 import numpy as np
 import pyarrow as pa
@@ -25,7 +27,9 @@ MAX_TRAINING_ROWS = 40_000
 MAX_TERMS = 5_000
 REJECT_FROM = 0.5
 
-_STEM_LETTERS = 5
+_STEM_LETTERS = (4, 5, 6, 7)
+# Words come in bursts, so a term's allowance is this multiple of its rate in harmless texts.
+_BURST = 10.0
 _LASSO = 0.3
 _RIDGE = 1.0
 _SCREENING_STEPS = 120
@@ -40,10 +44,14 @@ _ASSESSMENT = """
 
 @dataclass(frozen=True)
 class SeverityModel:
-    """The `weights` of terms, and the ascending `thresholds` above grade 0, grade 1 and so on."""
+    """The `weights` of terms, and the ascending `thresholds` above grade 0, grade 1 and so on.
+
+    `allowances` has the uses per word of text up to which a term counts for nothing.
+    """
 
     weights: dict[str, float]
     thresholds: list[float]
+    allowances: dict[str, float] = field(default_factory=dict)
 
     def grade(self, docs: DataFrame, reject_from: float = REJECT_FROM) -> DataFrame:
         """Add what the model says about each whole text, without a shuffle.
@@ -54,9 +62,11 @@ class SeverityModel:
         """
         terms = pa.array(list(self.weights), pa.large_string())
         weights, thresholds = np.array(list(self.weights.values())), np.array(self.thresholds)
+        allowances = np.array([self.allowances.get(term, 0.0) for term in self.weights])
 
         def assess(texts: pa.Array) -> pa.Array:
-            scores = _damped(_Terms(texts).counts(terms)).times(weights)
+            found = _Terms(texts)
+            scores = _excess(found.counts(terms), found.lengths, allowances).times(weights)
             return _assessment(sigmoid(scores[:, None] - thresholds), reject_from)
 
         @F.arrow_udf(_ASSESSMENT)
@@ -99,10 +109,12 @@ def train_severity(
         terms, ratios = _telling_terms(sample, max_terms)
         if not len(terms):
             return SeverityModel({}, [np.inf])
-        counts, grades = _collected(sample, terms, max_rows)
+        counts, lengths, grades = _collected(sample, terms, max_rows)
 
+    harmless = grades == 0
+    allowances = _BURST * counts.transposed_times(harmless) / max(lengths[harmless].sum(), 1)
+    features = _excess(counts, lengths, allowances)
     # Scaling a term by its log ratio (Wang and Manning, 2012) penalises the clearest ones least.
-    features = _damped(counts)
     features = replace(features, values=features.values * ratios[features.columns])
     # Most terms only keep company with abusive ones. A short fit finds and drops them.
     screened, _ = fit_cumulative_link(features, grades, _LASSO, _RIDGE, _SCREENING_STEPS)
@@ -112,39 +124,49 @@ def train_severity(
         abuse = counts.times(weights * ratios)
         grades = grades * (1 + (abuse > np.median(abuse[grades > 0])))
         weights, thresholds = fit_cumulative_link(features, grades, _LASSO, _RIDGE)
-    weighted = zip(terms.to_pylist(), (weights * ratios).tolist(), strict=True)
-    return SeverityModel({term: weight for term, weight in weighted if weight}, thresholds.tolist())
+
+    def by_term(values: np.ndarray) -> dict[str, float]:
+        used = weights > 0
+        return dict(zip(terms.filter(used).to_pylist(), values[used].tolist(), strict=True))
+
+    return SeverityModel(by_term(weights * ratios), thresholds.tolist(), by_term(allowances))
 
 
 class _Terms:
-    """The terms of a batch of texts. A stem is the first letters of a longer word, and a star."""
+    """The terms of a batch of texts, which have `lengths` words.
+
+    A stem is the first letters of a longer word, and a star.
+    """
 
     def __init__(self, texts: pa.Array):
         spaced = pc.replace_substring_regex(texts, r"[^\x00-\x7f\pL\pM\pN]", " ")
-        words, self._lengths = split_words(pc.utf8_lower(spaced), NOT_ALPHANUMERIC)
+        words, self.lengths = split_words(pc.utf8_lower(spaced), NOT_ALPHANUMERIC)
         encoded = words.dictionary_encode()
         self._uses = encoded.indices.to_numpy()
         whole = encoded.dictionary.cast(pa.large_string())
-        stems = pc.utf8_replace_slice(whole, _STEM_LETTERS, 2**31, "*")
-        is_longer = pc.greater(pc.utf8_length(whole), _STEM_LETTERS)
-        self._forms = [whole, pc.if_else(is_longer, stems, None)]
+        self._forms, sizes = [whole], pc.utf8_length(whole)
+        for letters in _STEM_LETTERS:
+            stems = pc.utf8_replace_slice(whole, letters, 2**31, "*")
+            self._forms.append(pc.if_else(pc.greater(sizes, letters), stems, None))
 
     def distinct(self) -> pa.Array:
         return pc.unique(pa.concat_arrays(self._forms)).drop_null()
 
     def counts(self, terms: pa.Array) -> SparseRows:
         """How often each of `terms` occurs in each text."""
-        texts, pairs = np.arange(len(self._lengths)).repeat(self._lengths), []
+        texts, pairs = np.arange(len(self.lengths)).repeat(self.lengths), []
         for forms in self._forms:
             columns = pc.index_in(forms, terms).fill_null(-1).to_numpy()[self._uses]
             pairs.append(texts[columns >= 0] << 32 | columns[columns >= 0])
         cells, counts = np.unique(np.concatenate(pairs), return_counts=True)
-        shape = len(self._lengths), len(terms)
+        shape = len(self.lengths), len(terms)
         return SparseRows(cells >> 32, cells & 0xFFFF_FFFF, counts, shape)
 
 
-def _damped(counts: SparseRows) -> SparseRows:
-    return replace(counts, values=np.log1p(counts.values))
+def _excess(counts: SparseRows, lengths: np.ndarray, allowances: np.ndarray) -> SparseRows:
+    """By how much, on a log scale, each count exceeds what is allowed in a text of its length."""
+    allowed = lengths[counts.rows] * allowances[counts.columns]
+    return replace(counts, values=np.maximum(np.log1p(counts.values) - np.log1p(allowed), 0))
 
 
 def _assessment(above: np.ndarray, reject_from: float) -> pa.StructArray:
@@ -194,25 +216,30 @@ def _telling_terms(sample: DataFrame, max_terms: int) -> tuple[pa.Array, np.ndar
     return best["term"].cast(pa.large_string()).combine_chunks(), best["ratio"].to_numpy()
 
 
-def _collected(sample: DataFrame, terms: pa.Array, max_rows: int) -> tuple[SparseRows, np.ndarray]:
-    """The counts of `terms` and the grades, for at most `max_rows` texts even if ids repeat."""
+def _collected(
+    sample: DataFrame, terms: pa.Array, max_rows: int
+) -> tuple[SparseRows, np.ndarray, np.ndarray]:
+    """The counts of `terms`, lengths and grades of at most `max_rows` texts, even if ids repeat."""
 
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in regrouped(batches, "text"):
-            counts = _Terms(batch["text"]).counts(terms)
+            found = _Terms(batch["text"])
+            counts = found.counts(terms)
             offsets = bounds_of(np.bincount(counts.rows, minlength=len(batch))).astype(np.int32)
             cells = counts.columns.astype(np.int32), counts.values.astype(np.int32)
             lists = [pa.ListArray.from_arrays(offsets, part) for part in cells]
-            yield pa.record_batch([batch["lot"], batch["grade"], *lists], names)
+            yield pa.record_batch([batch["lot"], batch["grade"], found.lengths, *lists], names)
 
-    names = ["lot", "grade", "columns", "counts"]
+    names = ["lot", "grade", "words", "columns", "counts"]
+    schema = "lot long, grade int, words long, columns array<int>, counts array<int>"
     rows = (
         sample.selectExpr("*", "xxhash64(text, grade) AS lot")
-        .mapInArrow(count, "lot long, grade int, columns array<int>, counts array<int>")
+        .mapInArrow(count, schema)
         .orderBy("lot")
         .limit(max_rows)
         .toArrow()
     )
     texts = np.arange(len(rows)).repeat(pc.list_value_length(rows["columns"]).to_numpy())
-    columns, counts = (pc.list_flatten(rows[name]).to_numpy() for name in names[2:])
-    return SparseRows(texts, columns, counts, (len(rows), len(terms))), rows["grade"].to_numpy()
+    columns, counts = (pc.list_flatten(rows[name]).to_numpy() for name in names[3:])
+    matrix = SparseRows(texts, columns, counts, (len(rows), len(terms)))
+    return matrix, rows["words"].to_numpy(), rows["grade"].to_numpy()

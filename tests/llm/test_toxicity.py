@@ -51,6 +51,12 @@ def test_the_result_follows_from_score_and_thresholds(spark):
     assert (row.expected_severity, row.grade, row.toxic) == (pytest.approx(mild + severe), 1, True)
 
 
+def test_a_term_with_an_allowance_counts_only_where_it_is_dense(spark):
+    model = SeverityModel({"snorf": 2.0, "blergh": 2.0}, [1.0], {"blergh": 0.002})
+    samples = [f"{word * 3}{prose(1, n)}" for word in ("snorf ", "blergh ") for n in (30, 3000)]
+    assert in_order(model.grade(texts(spark, samples)), "toxic") == [True, True, True, False]
+
+
 def test_flags_alone_give_three_grades_and_find_held_out_toxic_documents(spark, data_dir):
     folder = data_dir / "sf0.1"
     docs, labels = (spark.read.parquet(f"{folder}/{n}.parquet") for n in ("documents", "labels"))
@@ -61,7 +67,7 @@ def test_flags_alone_give_three_grades_and_find_held_out_toxic_documents(spark,
     held_out = model.grade(docs.join(unseen, "doc_id"))
     measures = "avg(flag) FILTER (WHERE toxic)", "avg(int(toxic)) FILTER (WHERE flag = 1)"
     precision, recall = held_out.selectExpr(*measures).first()
-    assert precision > 0.95 and recall > 0.8
+    assert precision > 0.95 and recall > 0.88
 
 
 def test_odd_rows_and_odd_labels(spark):
