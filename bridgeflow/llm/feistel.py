@@ -7,20 +7,21 @@ ROUNDS = 10
 MAX_PLACES = 64
 
 
-def permuted(digits: str, radices: str, key: str) -> str:
+def permuted(digits: str, radices: str, key: str, inverse: bool = False) -> str:
     """The image of the array `digits`, in which place i runs from 0 to `radices[i]` - 1.
 
     This is an alternating Feistel network with place-wise addition, as in the FFX mode of Bellare,
     Rogaway and Spies. Its halves are the even and the odd places. Each round adds to one half a
-    keyed hash of the other, which can be undone, so different inputs have different images. A place
-    with a null radix keeps its digit. All three arguments should be names, not long expressions.
+    keyed hash of the other, and the `inverse` subtracts these again, last round first. A place
+    with a null radix keeps its digit. The three SQL arguments should be names, not expressions.
     """
+    turns, sign = (f"sequence({ROUNDS}, 1)", "-") if inverse else (f"sequence(1, {ROUNDS})", "+")
     moves = "place % 2 = turn % 2"
     resting = f"string(filter(state, (digit, place) -> NOT {moves}))"
     shift = "int(conv(substr(stream, place DIV 2 * 4 + 1, 4), 16, 10))"
-    moved = f"coalesce(if({moves}, (digit + {shift}) % {radices}[place], NULL), digit)"
+    moved = f"coalesce(if({moves}, pmod(digit {sign} {shift}, {radices}[place]), NULL), digit)"
     one_round = let(
         f"transform(state, (digit, place) -> {moved})",
         stream=f"sha2(concat_ws('|', {key}, string({radices}), string(turn), {resting}), 512)",
     )
-    return f"aggregate(sequence(1, {ROUNDS}), {digits}, (state, turn) -> {one_round})"
+    return f"aggregate({turns}, {digits}, (state, turn) -> {one_round})"

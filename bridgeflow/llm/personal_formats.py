@@ -155,19 +155,25 @@ _DATE_LAYOUTS = {
     rf"{_MONTH} \d\d?, \d{{4}}": ("MMMM d, yyyy", "MMM d, yyyy"),
     rf"\d\d? {_MONTH} \d{{4}}": ("d MMMM yyyy", "d MMM yyyy"),
 }
+# Up to the twelfth of a month, a date with slashes is read month first, so it must be written so.
+_MONTH_FIRST = {"dd/MM/yyyy": "MM/dd/yyyy", "d/M/yyyy": "M/d/yyyy"}
 
 
 def _date(pattern: str, layout: str) -> Format:
     """A date is permuted as the number of its day, so that all its spellings stay linked."""
     high, low = _DAY_RADICES
     day = f"datediff(try_to_date(value, '{layout}'), {_FIRST_DAY})"
+    moved = f"date_add({_FIRST_DAY}, cipher[0] * {low} + cipher[1])"
+    written = f"date_format({moved}, '{layout}')"
+    if early := _MONTH_FIRST.get(layout):
+        written = f"if(dayofmonth({moved}) > 12, {written}, date_format({moved}, '{early}'))"
     return Format(
         kind="date",
         pattern=pattern,
         valid=let(f"day >= 0 AND day < {high * low}", day=day),
         places=let(f"array(int(day DIV {low}), day % {low})", day=day),
         radices=f"array({high}, {low})",
-        written=f"date_format(date_add({_FIRST_DAY}, cipher[0] * {low} + cipher[1]), '{layout}')",
+        written=written,
     )
 
 

@@ -34,11 +34,24 @@ def pseudonymize(docs: DataFrame, secret: str) -> DataFrame:
 
     A finding is the `kind` and the `pseudonym` of a value, in the order of the text. A candidate
     that fails its check, such as a card number with a wrong last digit or 30 February, is left
-    alone. Whoever has `secret`, or the query plan that holds its hash, can undo the pseudonyms.
+    alone. Whoever has `secret`, or the query plan that holds its hash, can `restore` the values.
 
     Each row is handled by itself and a long text whole. A null text stays null and has no findings.
     The result columns replace input columns of their names.
     """
+    return _substituted(docs, secret, inverse=False)
+
+
+def restore(docs: DataFrame, secret: str) -> DataFrame:
+    """Put back into `text` the values that `pseudonymize` replaced under the same `secret`.
+
+    A date returns as the same day, but in another spelling if its pseudonym fits two, as "10.11."
+    and "May" do. A null text stays null. The columns `findings` and `n_findings` are dropped.
+    """
+    return _substituted(docs, secret, inverse=True).drop("findings", "n_findings")
+
+
+def _substituted(docs: DataFrame, secret: str, inverse: bool) -> DataFrame:
     key = literal(hashlib.sha256(secret.encode()).hexdigest())
     rejoined = f"""array_join(zip_with(
         split(text, {_CANDIDATE}), replaced, (gap, next) -> concat_ws('', gap, next.pseudonym)
@@ -50,13 +63,13 @@ def pseudonymize(docs: DataFrame, secret: str) -> DataFrame:
             'n_findings', bigint(size(found))
         )""",
         candidates=f"regexp_extract_all(coalesce(text, ''), {_CANDIDATE}, 0)",
-        replaced=f"transform(candidates, value -> {_replacement(key)})",
+        replaced=f"transform(candidates, value -> {_replacement(key, inverse)})",
         found="filter(replaced, candidate -> candidate.kind IS NOT NULL)",
     )
     return with_fields(docs, F.expr(result))
 
 
-def _replacement(key: str) -> str:
+def _replacement(key: str, inverse: bool) -> str:
     """The kind and pseudonym of `value` by the first format to accept it, or null and itself."""
     tests = " ".join(
         f"WHEN if(value RLIKE {literal(f'^(?:{form.pattern})$')}, {form.valid}, false) THEN {n}"
@@ -71,7 +84,7 @@ def _replacement(key: str) -> str:
         plain=of_format(lambda form: form.places),
         radices=of_format(lambda form: form.radices),
         tweaked=f"concat({key}, kind)",
-        cipher=permuted("plain", "radices", "tweaked"),
+        cipher=permuted("plain", "radices", "tweaked", inverse),
     )
     return let(
         f"named_struct('kind', kind, 'pseudonym', if(kind IS NULL, value, {pseudonym}))",

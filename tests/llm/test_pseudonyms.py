@@ -1,14 +1,14 @@
 """Pseudonyms keep format and validity, and are one-to-one. All personal data here is made up."""
 
 import re
-from datetime import datetime
+from datetime import datetime, timedelta
 from ipaddress import ip_address
 
 import pytest
 
 from bridgeflow.llm import queries
 from bridgeflow.llm.feistel import permuted
-from bridgeflow.llm.pseudonyms import pseudonymize
+from bridgeflow.llm.pseudonyms import pseudonymize, restore
 from tests.compare import final_plan, values
 from tests.llm.samples import assert_keeps_extras, documents, in_order, odd_rows, prose, texts
 
@@ -95,6 +95,24 @@ def test_only_valid_values_in_a_text_change_and_the_key_decides_how(spark, pseud
     assert set(rekeyed).isdisjoint(pseudonyms.values())
 
 
+def test_the_secret_restores_every_text(spark):
+    plain = [value for kind in VALID.values() for value in kind if value != "31/12/2099"]
+    docs = documents(spark, [(1, "; ".join([*plain, *INVALID])), *odd_rows()])
+    restored = restore(pseudonymize(docs, SECRET), SECRET)
+    assert values(restored, "doc_id", "text") == values(docs, "doc_id", "text")
+    assert sorted(restored.columns) == sorted(docs.columns)
+
+
+def test_a_pseudonym_with_slashes_is_read_back_as_the_day_that_it_stands_for(spark):
+    def read(date: str) -> datetime:
+        return datetime.strptime(date, "%d/%m/%Y" if int(date[:2]) > 12 else "%m/%d/%Y")
+
+    days = [datetime(2024, 1, 13) + timedelta(n) for n in range(19)]
+    spellings = [" ".join(day.strftime(f) for day in days) for f in ("%d/%m/%Y", "%m/%d/%Y")]
+    day_first, month_first = in_order(pseudonymize(texts(spark, spellings), SECRET), "text")
+    assert list(map(read, day_first.split())) == list(map(read, month_first.split()))
+
+
 def test_the_network_permutes_its_whole_domain(spark):
     domain = spark.range(7 * 10 * 26).selectExpr(
         "cast(array(id % 7, 5, id DIV 7 % 10, id DIV 70) AS array<int>) AS plain",
