@@ -51,6 +51,16 @@ class Folder:
             stream.close()
 
     def write_text(self, name: str, text: str = "") -> None:
+        """Write a small file. A new one is written under another name, and so appears whole."""
+        if not text or self.has(name):
+            self._put(name, text)
+            return
+        draft = f"_draft-{uuid.uuid4().hex}"
+        self._put(draft, text)
+        if not self._fs.rename(*(self._new_path(self._root, file) for file in (draft, name))):
+            raise OSError(f"could not write {name} in {self.path}")
+
+    def _put(self, name: str, text: str) -> None:
         stream = self._fs.create(self._new_path(self._root, name), True)
         try:
             stream.write(text.encode())

@@ -135,6 +135,21 @@ def test_new_keys_are_moved_in_beside_the_stored_files_even_after_a_stop(table,
     assert files < data_files(table.path)
 
 
+def test_a_reader_never_meets_half_of_a_merge_plan(table, rows, monkeypatch):
+    before, seen, put = values(table.read(), "id", "note"), [], Folder._put
+
+    def put_in_two_parts(self, name, text):
+        if text:
+            put(self, name, text[: len(text) // 2])
+            seen.append(values(table.read(), "id", "note"))
+        put(self, name, text)
+
+    monkeypatch.setattr(Folder, "_put", put_in_two_parts)
+    table.merge(rows((1, 1, "changed")))
+    assert seen == [before]
+    assert (1, "changed") in values(table.read(), "id", "note")
+
+
 def test_marks_and_merges_open_only_the_days_that_matter(spark, table, rows):
     table.append(spark.createDataFrame([(9, "lagging", day(2, hours=1), "")], SCHEMA))
     spoil(table.path, "2026-08-07")
