@@ -9,7 +9,8 @@ from datetime import UTC, datetime, timedelta
 from pyspark.sql import DataFrame, SparkSession
 
 from bridgeflow import catalog
-from bridgeflow.bridges import BRIDGES
+from bridgeflow.bridges import BRIDGES, across
+from bridgeflow.bridges.decoding import decode
 from bridgeflow.functions.chains import UNKNOWN_CHAIN
 from bridgeflow.ledger.tokens import HAND_KEPT
 from bridgeflow.operators.assertions import enforce
@@ -17,7 +18,7 @@ from bridgeflow.plans import deliveries, feeds, layers, maintenance
 from bridgeflow.plans.daily import DailyRun
 from bridgeflow.plans.layers import Refresh
 from bridgeflow.plans.warehouse import Warehouse
-from bridgeflow.reports import settlement, volume
+from bridgeflow.reports import relayers, settlement, volume
 from bridgeflow.reports.periods import period_report
 from bridgeflow.session import build_session
 from bridgeflow.settings import START_DATE, STUCK_AFTER
@@ -145,6 +146,20 @@ def report(spark: SparkSession, args: argparse.Namespace) -> None:
     _deliver(reports[args.name](), args)
 
 
+def relayer_report(spark: SparkSession, args: argparse.Namespace) -> None:
+    """Report on the Across relayers from the start date until now, from the stored staged logs."""
+    inputs, warehouse = _tables(spark, args)
+    if not warehouse.staged_logs.exists():
+        raise SystemExit(f"{args.output} holds no staged logs")
+    staged = warehouse.staged_logs.read(args.start_date, args.now)
+    fills = decode(inputs, staged, across.FILLS)
+    if args.name == "shares":
+        _deliver(relayers.market_shares(fills), args)
+    else:
+        deposits = decode(inputs, staged, across.DEPOSITS)
+        _deliver(relayers.deadline_outcomes(deposits, fills, args.now), args)
+
+
 def query(spark: SparkSession, args: argparse.Namespace) -> None:
     """Run a ready-made query on the input tables."""
     chosen = catalog.queries()[args.name]
@@ -226,6 +241,9 @@ def build_parser() -> argparse.ArgumentParser:
 
     add(report, history, writes, clock, shows).add_argument("name", choices=STORED_REPORTS)
 
+    command = add(relayer_report, reads, history, writes, clock, shows)
+    command.add_argument("name", choices=("deadlines", "shares"))
+
     command = add(backfill, reads, history, writes)
     command.add_argument("--previous-start", type=moment, required=True)
 

@@ -44,6 +44,24 @@ def test_a_daily_run_on_tables_per_chain_and_reports_from_what_it_stored(
     assert not any(report(name, "2026-09-01").isEmpty() for name in cli.STORED_REPORTS)
 
 
+def test_relayer_reports_need_no_raw_log(spark, make_inputs, warehouse, tmp_path):
+    folder = make_inputs(raw_logs=[across_deposit(1), across_fill(1, at=day(3))]).folder
+    staging = ["daily", "--input", folder, "--output", warehouse.root, "--stop-after", "stage_logs"]
+    places = ["--input", make_inputs().folder, "--output", warehouse.root]
+
+    def report(name: str, now: str):
+        saved = str(tmp_path / f"{name}-{now}")
+        cli.main(["relayer-report", name, *places, "--now", now, "--save", saved], spark)
+        return spark.read.parquet(saved)
+
+    with pytest.raises(SystemExit, match="holds no staged logs"):
+        report("shares", "2026-08-20")
+    cli.main(staging, spark)
+    assert values(report("deadlines", "2026-08-08"), "relayer") == [(None,)]
+    assert values(report("deadlines", "2026-08-20"), "relayer") == [(address("bot"),)]
+    assert values(report("shares", "2026-08-20"), "relayer", "share") == [(address("bot"), 1)]
+
+
 def test_a_report_needs_a_stored_ledger(spark, warehouse):
     with pytest.raises(SystemExit, match="holds no ledger"):
         cli.main(["report", "status", "--output", warehouse.root], spark)
