@@ -5,11 +5,11 @@ from datetime import datetime
 
 from pyspark.sql import DataFrame
 
-from bridgeflow.bridges.logs import newest_versions, normalized
+from bridgeflow.bridges.logs import HAS_KEY, newest_versions, normalized
 from bridgeflow.functions.literals import literal
 from bridgeflow.functions.times import shifted
 from bridgeflow.operators.frames import aggregate, union_all
-from bridgeflow.operators.joins import having_keys
+from bridgeflow.operators.joins import having_keys, split_off_repeats
 from bridgeflow.schemas import LOG_KEY
 from bridgeflow.settings import OVERLAP
 from bridgeflow.sources.inputs import Inputs
@@ -68,6 +68,13 @@ def stage(rows: DataFrame) -> DataFrame:
     return normalized(newest_versions(rows))
 
 
+def stage_in_place(rows: DataFrame) -> DataFrame:
+    """The same for `rows` that are cheap to read. Only logs with several rows are `shuffled`."""
+    single, others = split_off_repeats(rows.where(HAS_KEY), LOG_KEY)
+    in_place = normalized(single).selectExpr("*", "false AS shuffled")
+    return in_place.unionByName(stage(others).selectExpr("*", "true AS shuffled"))
+
+
 def not_yet_stored(logs: DataFrame, stored: DataFrame) -> DataFrame:
     """The staged `logs` that are new, or newer than their `stored` version. Reads `logs` twice."""
     version = "struct(block_timestamp, ingested_at)"

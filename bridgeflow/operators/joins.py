@@ -5,6 +5,7 @@ from collections.abc import Callable, Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from bridgeflow.operators.frames import aggregate
 from bridgeflow.sources.scratch import materialize
 
 BROADCAST_LIMIT_ROWS = 200_000
@@ -74,3 +75,46 @@ def sieve(keys: DataFrame) -> Callable[[DataFrame], DataFrame]:
     if hashes.count() > BROADCAST_LIMIT_HASHES:
         return lambda rows: rows
     return lambda rows: rows.join(F.broadcast(hashes), key_hash == F.col(KEY_HASH), "left_semi")
+
+
+class HashedKeys:
+    """The `keys` without nulls as 64-bit hashes, for jobs to which a further key does no harm.
+
+    A key that shares its hash with a wanted one is found too, and then with all of its rows.
+    """
+
+    def __init__(self, keys: DataFrame):
+        self._columns = keys.columns
+        self._hashes = materialize(_distinct_hashes(keys.dropna(), keys.columns))
+        self._are_few = self._hashes.count() <= BROADCAST_LIMIT_ROWS
+
+    def rows_in(self, table: DataFrame, *columns: str) -> DataFrame:
+        """The rows of `table` that have one of the keys, under their own names or in `columns`.
+
+        Many keys are first cut to those that occur, by a shuffle of hashes alone. The table itself
+        is shuffled only if even those are too many to broadcast.
+        """
+        columns, hashes, fit = columns or self._columns, self._hashes, self._are_few
+        if not fit:
+            present = _distinct_hashes(table, columns).hint("merge")
+            hashes = materialize(hashes.join(present, KEY_HASH, "left_semi"))
+            fit = hashes.count() <= BROADCAST_LIMIT_HASHES
+        hashes = F.broadcast(hashes) if fit else hashes.hint("merge")
+        return table.join(hashes, F.xxhash64(*columns) == F.col(KEY_HASH), "left_semi")
+
+
+def split_off_repeats(rows: DataFrame, key: Sequence[str]) -> tuple[DataFrame, DataFrame]:
+    """Rows that are sure to be alone with their `key`, and all others. Only hashes are shuffled.
+
+    If too many hashes repeat to broadcast them, all rows count as others. Reads `rows` three times.
+    """
+    counts = aggregate(with_key_hash(rows, key), [KEY_HASH], _rows="count(*)")
+    hashes = materialize(counts.where("_rows > 1").select(KEY_HASH))
+    if hashes.count() > BROADCAST_LIMIT_HASHES:
+        return rows.limit(0), rows
+    hashes, is_listed = F.broadcast(hashes), F.xxhash64(*key) == F.col(KEY_HASH)
+    return rows.join(hashes, is_listed, "left_anti"), rows.join(hashes, is_listed, "left_semi")
+
+
+def _distinct_hashes(rows: DataFrame, key: Sequence[str]) -> DataFrame:
+    return with_key_hash(rows, key).select(KEY_HASH).distinct()

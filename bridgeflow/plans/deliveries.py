@@ -25,12 +25,12 @@ from bridgeflow.ledger import staging
 from bridgeflow.ledger.feeds import TRANSFER_ID
 from bridgeflow.ledger.matching import ledger_flows, matchable_legs
 from bridgeflow.operators.frames import aggregate, side_by_side, union_all
-from bridgeflow.operators.joins import key_set
+from bridgeflow.operators.joins import HashedKeys, having_keys, key_set
 from bridgeflow.plans.layers import set_aside_keyless_logs, set_aside_unidentified_legs
 from bridgeflow.plans.warehouse import BLOCK_DAY, Warehouse
 from bridgeflow.schemas import FLOW_KEY, STRING, TIMESTAMP
 from bridgeflow.session import concurrently
-from bridgeflow.sources.inputs import INPUT_SCHEMAS, Inputs
+from bridgeflow.sources.inputs import CAME_LATE, INPUT_SCHEMAS, Inputs
 from bridgeflow.sources.scratch import materialize, scratch_scope
 from bridgeflow.sources.stored import DayPartition, Days, Layout, StoredTable
 
@@ -77,20 +77,23 @@ class KeptHistory:
         even if the job stops in between.
         """
         spark = self.inputs.spark
-        hashes = key_set(union_all(rows.select("transaction_hash") for rows in arrived.values()))
+        named = {name: rows.dropna(subset="transaction_hash") for name, rows in arrived.items()}
+        touched = HashedKeys(union_all(rows.select("transaction_hash") for rows in named.values()))
 
         def all_rows(name: str) -> DataFrame:
-            self.kept(name).append(arrived[name])
-            return materialize(self.kept(name).read(days=days).join(hashes, hashes.columns, "semi"))
+            earlier = materialize(touched.rows_in(self.kept(name).read(days=days)))
+            self.kept(name).append(arrived[name], scattered=CAME_LATE)
+            return named[name].unionByName(earlier)
 
         histories = concurrently(spark, [partial(all_rows, name) for name in arrived])
         seen = self.inputs.with_tables(**dict(zip(arrived, histories, strict=True)))
-        decoded = materialize(decode_legs(seen, staging.staged_logs(seen), self.bridges))
+        staged = staging.stage_in_place(staging.rows_since_start(seen)).drop("shuffled")
+        decoded = materialize(decode_legs(seen, staged, self.bridges))
         new_logs = staging.registered(self.inputs, arrived["raw_logs"])
         concurrently(
             spark,
             [
-                partial(self._update_legs, decoded, hashes.toDF("tx_hash"), days, notes),
+                partial(self._update_legs, decoded, touched, days, notes),
                 partial(set_aside_keyless_logs, self.warehouse, new_logs),
                 partial(set_aside_unidentified_legs, self.warehouse, decoded),
             ],
@@ -98,19 +101,23 @@ class KeptHistory:
 
     def flow_changes(self, ledger: StoredTable, ids: DataFrame, days: Days) -> DataFrame:
         """The `old` and `new` flows, if unequal, of `ids` whose legs and flows lie on `days`."""
-        ids = key_set(ids.select(*TRANSFER_ID))
-        legs = materialize(self.legs.read(days=days).join(ids, ids.columns, "semi"))
-        stored = ledger.read(days=days).join(ids, ids.columns, "semi")
+        wanted = HashedKeys(ids.select(*TRANSFER_ID))
+        legs = materialize(wanted.rows_in(self.legs.read(days=days)))
+        stored = wanted.rows_in(ledger.read(days=days))
         pairs = side_by_side(stored, ledger_flows(legs, self.bridges), FLOW_KEY)
         return materialize(pairs.where("differs"))
 
-    def _update_legs(self, decoded: DataFrame, hashes: DataFrame, days: Days, notes: str) -> None:
+    def _update_legs(self, decoded: DataFrame, touched: HashedKeys, days: Days, notes: str) -> None:
+        """Only transactions that had legs before are compared, and replaced if they differ."""
         current = matchable_legs(decoded, self.bridges)
-        earlier = self.legs.read(days=days).join(hashes, "tx_hash", "semi")
-        both = aggregate(current.unionByName(earlier), schemas.LEG.names, versions="count(*)")
+        earlier = materialize(touched.rows_in(self.legs.read(days=days), "tx_hash"))
+        known = key_set(earlier.select("tx_hash"))
+        first, again = (current.join(known, "tx_hash", how) for how in ("anti", "semi"))
+        both = aggregate(again.unionByName(earlier), schemas.LEG.names, versions="count(*)")
         changed = materialize(both.where("versions = 1"))
-        changed.select(*CHANGED_LEG.names).write.parquet(notes, mode="append")
-        self.legs.merge(current, replacing=hashes, days=days)
+        union_all([first, changed]).select(*CHANGED_LEG.names).write.parquet(notes, mode="append")
+        altered = changed.select("tx_hash")
+        self.legs.merge(first.unionByName(having_keys(current, altered)), altered, days)
 
 
 def take_deliveries(inputs: Inputs, warehouse: Warehouse, now: datetime) -> None:

@@ -18,6 +18,14 @@ JOB_SETTINGS = {
     "spark.sql.adaptive.coalescePartitions.minPartitionSize": "64k",
 }
 
+# Chain data is mostly hex text, which zstd stores in half the space that snappy needs. A task
+# therefore takes half the usual bytes, so that it has no more rows to sort.
+LEDGER_SETTINGS = {
+    **JOB_SETTINGS,
+    "spark.sql.parquet.compression.codec": "zstd",
+    "spark.sql.files.maxPartitionBytes": "64m",
+}
+
 RECOMMENDED_SETTINGS = {
     **JOB_SETTINGS,
     "spark.sql.session.timeZone": "UTC",

@@ -8,7 +8,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from bridgeflow import schemas
 from bridgeflow.functions.literals import literal
-from bridgeflow.session import adopt_defaults
+from bridgeflow.session import LEDGER_SETTINGS, adopt_defaults
 from bridgeflow.settings import START_DATE
 from bridgeflow.sources.chain_config import CONFIG_TABLES, ChainConfig
 
@@ -25,6 +25,9 @@ INPUT_SCHEMAS = {
     "pool_overrides": schemas.TOKEN,
 }
 
+# In a table that grows by deliveries, such a row lies among those of other block days.
+CAME_LATE = "ingested_at > block_timestamp + INTERVAL 24 HOURS"
+
 
 class Inputs:
     """What a job reads: `inputs["raw_logs"]` is the table `<folder>/raw_logs.parquet`.
@@ -40,7 +43,7 @@ class Inputs:
         start_date: datetime = START_DATE,
         **tables: DataFrame,
     ):
-        adopt_defaults(spark)
+        adopt_defaults(spark, LEDGER_SETTINGS)
         self.spark = spark
         self.folder = str(folder)
         self.start_date = start_date

@@ -9,6 +9,7 @@ from datetime import date, datetime
 from urllib.parse import unquote
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from bridgeflow import schemas
@@ -16,7 +17,8 @@ from bridgeflow.functions.literals import literal, one_of
 from bridgeflow.functions.times import from_micros, utc_day
 from bridgeflow.operators.frames import aggregate, side_by_side, union_all
 from bridgeflow.operators.joins import broadcast_if_small, having_keys, key_set, without_keys_of
-from bridgeflow.session import adopt_defaults
+from bridgeflow.operators.placement import ALL_ROWS, NO_ROWS, gather
+from bridgeflow.session import LEDGER_SETTINGS, adopt_defaults
 from bridgeflow.sources.folders import Folder, OwnFolder
 from bridgeflow.sources.scratch import materialize
 
@@ -87,7 +89,7 @@ class StoredTable:
         self.layout = layout
         self.folder = Folder(spark, path)
         self.path = self.folder.path
-        adopt_defaults(spark)
+        adopt_defaults(spark, LEDGER_SETTINGS)
         if self.folder.scheme in _QUICK_LISTING_SCHEMES:
             adopt_defaults(spark, _QUICK_LISTING)
 
@@ -142,29 +144,33 @@ class StoredTable:
                 note(self._load(*(paths.pop() for paths in waiting.values()), basePath=self.path))
         return marks
 
-    def replace(self, rows: DataFrame) -> None:
-        """Make `rows` the whole content of the table."""
+    def replace(self, rows: DataFrame, scattered: str = ALL_ROWS) -> None:
+        """Make `rows` the whole content of the table.
+
+        A caller who expects most rows to lie by partition already names the `scattered` ones, which
+        can spare the others a shuffle; see `gather`.
+        """
         if self.folder.has(_STARTED):
             with self._journal() as journal:
-                self._with_partitions(rows).write.parquet(f"{journal.path}/{_LOOSE}")
+                self._by_partition(rows, scattered).write.parquet(f"{journal.path}/{_LOOSE}")
                 self._finish_stopped_swaps()
                 self._commit(journal, self._partitions_of(self._scan()))
         elif self.folder.entries():
             raise FileExistsError(f"{self.path} holds something other than this table")
         else:
             self.folder.write_text(_STARTED)
-            self._write(self._with_partitions(rows), self.path, "append")
+            self._write(self._by_partition(rows, scattered), self.path, "append")
         self.folder.write_text(_COMPLETE)
 
-    def append(self, rows: DataFrame) -> None:
-        """Add `rows` without touching any stored file."""
+    def append(self, rows: DataFrame, scattered: str = ALL_ROWS) -> None:
+        """Add `rows` without touching any stored file. For `scattered`, see `replace`."""
         if not self.exists():
-            self.replace(rows)
+            self.replace(rows, scattered)
             return
         if self._open_journals():
             rows = materialize(rows)
             self._finish_stopped_swaps()
-        self._write(self._with_partitions(rows), self.path, "append")
+        self._write(self._by_partition(rows, scattered), self.path, "append")
 
     def insert_new(self, rows: DataFrame) -> None:
         """Append those `rows`, one per key, whose key is not stored yet."""
@@ -175,8 +181,8 @@ class StoredTable:
     def merge(self, rows: DataFrame, replacing: DataFrame | None = None, days: Days = None) -> None:
         """Insert `rows`, one per key, in place of stored rows with the same key on any day.
 
-        With `replacing`, a table of values of some key columns that covers all `rows`, every
-        stored row with one of these values goes, even if `rows` has no successor for it.
+        With `replacing`, a table of values of some key columns, exactly the stored rows with one of
+        these values go, even if `rows` has no successor for them.
         Only partitions that lose a row are rewritten. Of the others only keys are read, and not
         even those if the key fixes the day or the caller knows the `days` of the old rows.
         """
@@ -185,7 +191,7 @@ class StoredTable:
             return
         keys, day = None if replacing is None else key_set(replacing), self.layout.day
         with self._journal() as journal:
-            self._write(self._with_partitions(rows), f"{journal.path}/{_PLACED}", "append")
+            self._write(self._by_partition(rows), f"{journal.path}/{_PLACED}", "append")
             self._finish_stopped_swaps()
             if keys is None:
                 keys = broadcast_if_small(self._journal_rows(journal).select(*self.layout.key))
@@ -220,7 +226,7 @@ class StoredTable:
         day = self.layout.day
         self.merge(
             changes.where("new IS NOT NULL").selectExpr("new.*", *added),
-            replacing=changes.selectExpr(*self.layout.key),
+            replacing=changes.where("old IS NOT NULL").selectExpr(*self.layout.key),
             days=distinct_days(changes, utc_day(f"old.{day.timestamp}")) if day else None,
         )
 
@@ -229,9 +235,13 @@ class StoredTable:
         nulls = [f"cast(NULL AS {f.dataType.simpleString()}) AS {f.name}" for f in fields]
         return self.spark.sql(f"SELECT {', '.join(nulls)} WHERE false")
 
-    def _with_partitions(self, rows: DataFrame) -> DataFrame:
-        rows, day = schemas.conform(rows, self.layout.schema, self.path), self.layout.day
-        return rows.selectExpr("*", f"{utc_day(day.timestamp)} AS {day.name}") if day else rows
+    def _by_partition(self, rows: DataFrame, scattered: str = ALL_ROWS) -> DataFrame:
+        """`rows` in the stored columns, gathered. `scattered` may look at further columns."""
+        layout = self.layout
+        schemas.conform(rows, layout.schema, self.path)
+        if layout.day:
+            rows = rows.withColumn(layout.day.name, F.expr(utc_day(layout.day.timestamp)))
+        return gather(rows, layout.partitions, scattered).selectExpr(*layout.stored_schema.names)
 
     def _partition_label(self) -> str:
         return f"concat_ws('/', {', '.join(self.layout.partitions)})"
@@ -296,7 +306,7 @@ class StoredTable:
     def _swap_in(self, journal: Folder, losing: dict[str, str], emptied: list[str]) -> None:
         if journal.has(_LOOSE):
             rows = self._journal_rows(journal, one_of(self._partition_label(), losing))
-            self._write(rows, self.path, "overwrite")
+            self._write(gather(rows, self.layout.partitions, NO_ROWS), self.path, "overwrite")
         for partition in emptied:
             blank = self._no_rows().drop(*self.layout.partitions)
             blank.write.parquet(f"{self.path}/{partition}", mode="overwrite")
@@ -317,11 +327,10 @@ class StoredTable:
             self._swap_in(journal, **plan)
 
     def _write(self, rows: DataFrame, path: str, mode: str) -> None:
-        """Rebalancing gives few files per partition and still splits a hot day over many tasks."""
+        """Each task makes a file for each of its partitions, so `rows` should be gathered."""
         partitions = self.layout.partitions
         (
-            rows.hint("rebalance", *partitions)
-            .sortWithinPartitions(*partitions, *self.layout.cluster_by)
+            rows.sortWithinPartitions(*partitions, *self.layout.cluster_by)
             .write.option("partitionOverwriteMode", "dynamic")
             .parquet(path, mode=mode, partitionBy=partitions)
         )
