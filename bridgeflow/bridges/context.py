@@ -14,12 +14,16 @@ from bridgeflow.bridges.logs import HAS_KEY, NEWEST_FIRST, normalized
 from bridgeflow.bridges.selection import claimed, could_fit, fits_any, labelled
 from bridgeflow.functions.abi import first_words, native_text, topic_address
 from bridgeflow.functions.literals import named
+from bridgeflow.functions.packing import to_bytes, to_text
 from bridgeflow.operators.frames import aggregate, first_per, union_all
 from bridgeflow.operators.joins import KEY_HASH, lookup_join, sieve, with_key_hash
 from bridgeflow.schemas import LOG_KEY, TRANSACTION_KEY
 from bridgeflow.sources.chain_config import ROLES
 from bridgeflow.sources.inputs import Inputs
 
+HASH_BYTES = "transaction_hash_bytes"
+
+_SHORT_KEY = (HASH_BYTES, "chain")
 _AGE = ", ".join(NEWEST_FIRST)
 _TRANSACTION = f"struct({_AGE}, from_address, {native_text('value')} AS value)"
 
@@ -29,13 +33,15 @@ def logs_in_context(
     staged: DataFrame,
     decoders: Sequence[Decoder],
     repeat_logs: DataFrame | None = None,
+    with_parties: bool = True,
 ) -> DataFrame:
     """The labelled logs that `decoders` claim, with a struct for `tx` and for each sibling.
 
     `staged` is read several times. Repeated siblings are sought in `repeat_logs`, if given.
+    Unless `with_parties`, the addresses in the topics of first siblings are left null.
 
-    The join is a `lookup_join` that keeps its key hash, so that grouping by it and the transaction
-    needs no further shuffle. The roles are cheaper to look up again than to carry through it.
+    The join is a `lookup_join` that keeps its key hash, so that grouping by it, `HASH_BYTES` and
+    chain needs no further shuffle. The roles are cheaper to look up again than to carry through it.
     """
     if raw_readers := [d for d in decoders if d.reads_raw_tables]:
         sifted = sieve(staged.where(could_fit(raw_readers)).select(*TRANSACTION_KEY))
@@ -48,10 +54,11 @@ def logs_in_context(
     if single := [d for d in decoders if not d.repeat]:
         parts.append(claimed(staged, single))
 
-    logs = with_key_hash(union_all(parts).drop(*ROLES), TRANSACTION_KEY)
+    logs = with_key_hash(_with_short_key(union_all(parts).drop(*ROLES)), _SHORT_KEY)
     if any(d.reads_raw_tables or d.siblings for d in decoders):
-        context = with_key_hash(_context(inputs, staged, decoders), TRANSACTION_KEY)
-        logs = logs.join(context, [KEY_HASH, *TRANSACTION_KEY], "left")
+        context = with_key_hash(_context(inputs, staged, decoders, with_parties), _SHORT_KEY)
+        logs = logs.join(context, [KEY_HASH, *_SHORT_KEY], "left")
+    logs = logs.selectExpr("*", f"{to_text(HASH_BYTES)} AS transaction_hash")
     for name in (d.repeat.sibling.name for d in repeating):
         logs = logs.selectExpr(f"* EXCEPT ({name})", f"coalesce(each_{name}, {name}) AS {name}")
     return inputs.config.with_roles(logs)
@@ -70,40 +77,51 @@ def _raw_logs(inputs: Inputs) -> DataFrame:
     return labelled(inputs, normalized(inputs.since_start("raw_logs").where(HAS_KEY)))
 
 
-def _context(inputs: Inputs, staged: DataFrame, decoders: Sequence[Decoder]) -> DataFrame:
+def _with_short_key(rows: DataFrame) -> DataFrame:
+    hash_bytes = f"{to_bytes('transaction_hash')} AS {HASH_BYTES}"
+    return rows.selectExpr("* EXCEPT (transaction_hash)", hash_bytes)
+
+
+def _context(
+    inputs: Inputs, staged: DataFrame, decoders: Sequence[Decoder], with_parties: bool
+) -> DataFrame:
     """One row per bridge transaction, with its own newest row and the first of each sibling.
 
-    The staged logs take part as markers, so the aggregation's one shuffle is also the semi-join.
+    The bridge logs take part as markers, so the aggregation's one shuffle is also the semi-join.
     """
     among_raw = list(dict.fromkeys(sibling for d in decoders for sibling in d.raw_siblings))
     among_staged = list(dict.fromkeys(sibling for d in decoders for sibling in d.staged_siblings))
     firsts = {s.name: f"min(candidate) FILTER (WHERE {s.name})" for s in among_raw + among_staged}
-    candidates = [staged.selectExpr(*TRANSACTION_KEY, "true AS wanted")]
+    candidates = [staged.where(could_fit(decoders)).selectExpr(*TRANSACTION_KEY, "true AS wanted")]
     if among_raw:
-        candidates.append(_candidates(_raw_logs(inputs), among_raw))
+        candidates.append(_candidates(_raw_logs(inputs), among_raw, with_parties))
     if among_staged:
-        candidates.append(_candidates(staged, among_staged))
+        asking = staged.where(could_fit([d for d in decoders if d.staged_siblings]))
+        sifted = sieve(asking.select(*TRANSACTION_KEY))
+        candidates.append(_candidates(sifted(staged), among_staged, with_parties))
     if any(d.needs_transaction for d in decoders):
         transactions = inputs.since_start("raw_transactions")
         candidates.append(transactions.selectExpr(*TRANSACTION_KEY, f"{_TRANSACTION} AS tx"))
         firsts["tx"] = "min(tx)"
-    context = aggregate(union_all(candidates), TRANSACTION_KEY, wanted="bool_or(wanted)", **firsts)
+    rows = _with_short_key(union_all(candidates))
+    context = aggregate(rows, _SHORT_KEY, wanted="bool_or(wanted)", **firsts)
     return context.where("wanted").drop("wanted")
 
 
-def _candidates(logs: DataFrame, siblings: Sequence[Sibling]) -> DataFrame:
+def _candidates(logs: DataFrame, siblings: Sequence[Sibling], with_parties: bool) -> DataFrame:
     """The logs that are one of `siblings`, with a flag for each."""
     flags = named({sibling.name: sibling.condition for sibling in siblings})
     return logs.where(fits_any(siblings)).selectExpr(
-        *TRANSACTION_KEY, f"{_carried(siblings)} AS candidate", *flags
+        *TRANSACTION_KEY, f"{_carried(siblings, with_parties)} AS candidate", *flags
     )
 
 
-def _carried(siblings: Sequence[Sibling]) -> str:
+def _carried(siblings: Sequence[Sibling], with_parties: bool = True) -> str:
     """What decoders may read of a sibling. The smallest is the newest version of the first log."""
     longest_first = sorted(siblings, key=lambda sibling: -sibling.words)
     words = " ".join(f"WHEN {could_fit([s])} THEN {s.words}" for s in longest_first)
-    parties = ", ".join(f"{topic_address(f'topic{n}')} AS party{n}" for n in (1, 2))
+    topics = {n: f"topic{n}" if with_parties else "cast(NULL AS string)" for n in (1, 2)}
+    parties = ", ".join(f"{topic_address(topic)} AS party{n}" for n, topic in topics.items())
     data = first_words(f"CASE {words} END")
     return f"struct(log_index, {_AGE}, address, {parties}, {data} AS data)"
 

@@ -5,7 +5,7 @@ from collections.abc import Iterable, Mapping
 
 from pyspark.sql import DataFrame
 
-from bridgeflow.bridges.context import logs_in_context
+from bridgeflow.bridges.context import HASH_BYTES, logs_in_context
 from bridgeflow.bridges.definitions import DEPOSIT, FILL, Amount, Bridge, Decoder, Side
 from bridgeflow.bridges.selection import claimed, labelled, staged_logs_for
 from bridgeflow.functions import abi
@@ -106,7 +106,8 @@ def _decode_all(
     if alone:
         parts.append(_read_fields(claimed(staged, list(alone)), alone))
     if joined:
-        logs = logs_in_context(inputs, staged, list(joined), repeat_logs)
+        with_parties = any(d.reads_parties(columns.values()) for d, columns in joined.items())
+        logs = logs_in_context(inputs, staged, list(joined), repeat_logs, with_parties)
         parts.append(_read_fields(logs, joined))
     return union_all(parts)
 
@@ -118,13 +119,14 @@ def _read_fields(logs: DataFrame, outputs: Outputs) -> DataFrame:
         return accepted.selectExpr(*_output_columns(outputs))
     bookkeeping = {
         "_transaction": KEY_HASH,
+        "_hash": HASH_BYTES,
         "_decoder": "decoder",
         "_identity": _per_decoder({d: f"cast({d.identity} AS string)" for d in outputs}),
         "_rank": _per_decoder({d: d.rank for d in outputs}),
         "_index": "log_index",
     }
     rows = accepted.selectExpr(*_output_columns(outputs), *named(bookkeeping))
-    repeats = ["_transaction", "tx_hash", "chain", "_decoder", "_identity"]
+    repeats = ["_transaction", "_hash", "chain", "_decoder", "_identity"]
     return first_per(rows, repeats, ["_rank", "_index"]).drop(*bookkeeping)
 
 

@@ -5,7 +5,7 @@ Conditions and fields are SQL over one lower-cased log. They see `address`, `top
 column. A decoder also sees the siblings that it asks for, and its transaction as `tx`.
 """
 
-from collections.abc import Mapping
+from collections.abc import Iterable, Mapping
 from dataclasses import dataclass, replace
 from typing import Self
 
@@ -127,6 +127,11 @@ class Decoder(LogPattern):
     def reads_log_alone(self) -> bool:
         return not (self.reads_raw_tables or self.siblings or self.once_per)
 
+    def reads_parties(self, outputs: Iterable[str | Amount]) -> bool:
+        """Whether its rules or the SQL of `outputs` look at an address in a sibling's topics."""
+        rules = [self.requires, self.identity, self.rank]
+        return any(".party" in str(sql) for sql in (*rules, *outputs))
+
     def first_row_only(self) -> Self:
         """The decoder that gives just the first of each transaction's repeated rows."""
         if not self.repeat:

@@ -6,13 +6,18 @@ from threading import Lock
 import pytest
 from pyspark.sql import DataFrameWriter
 
-from bridgeflow.bridges import ACROSS
+from bridgeflow.bridges import ACROSS, allbridge
+from bridgeflow.bridges.decoding import decode
+from bridgeflow.bridges.logs import normalized
 from bridgeflow.operators import joins, placement
+from bridgeflow.sources.scratch import materialize
 from bridgeflow.streaming.logs import LiveLedger
 from tests.compare import final_plan, values
-from tests.rows import across_deposit, across_fill, day
+from tests.rows import across_deposit, across_fill, address, day, log, transfer
 
 MANY = 40
+# Made up for the test: hashes that are hex text, nearly so, or not at all.
+ODD_HASHES = ["0x0a1b", "0x0A1B", "0xa1b", "0a1b", "0x", "", "0xzz", "0xé1", "0x0a1b "]
 
 
 def transfers(first: int = 0, **place) -> list[dict]:
@@ -80,3 +85,15 @@ def test_rows_stay_in_place_only_if_that_makes_few_files(spark, shuffled, part,
     gathered = placement.gather(rows, ["part"], placement.NO_ROWS)
     assert ("Exchange" in final_plan(gathered)) == is_shuffled
     assert values(gathered, "*") == values(rows, "*")
+
+
+def test_decoding_shuffles_nothing_of_other_transactions(make_inputs, shuffled):
+    sends = [log("CoreSent", "allbridge_core", words=[1] * 5, tx=tx) for tx in ODD_HASHES]
+    hashes = [*ODD_HASHES, *(f"0xother{n}" for n in range(10 * MANY))]
+    payments = [transfer(f"coin {tx}", "ann", "bob", 5, tx=tx, index=1) for tx in hashes]
+    inputs = make_inputs(raw_logs=sends + payments)
+    sent = materialize(decode(inputs, normalized(inputs["raw_logs"]), allbridge.SENT))
+    tokens = sorted(((tx, address(f"coin {tx}")) for tx in ODD_HASHES), key=repr)
+    assert values(sent, "tx_hash", "token_address") == tokens
+    assert shuffled["chain"] <= 4 * len(sends)
+    assert shuffled["transaction_hash"] == 0
