@@ -27,7 +27,7 @@ from bridgeflow.plans.stated_ids import current_ids, forget_ids
 from bridgeflow.plans.warehouse import Warehouse
 from bridgeflow.schemas import LOG_KEY
 from bridgeflow.session import concurrently
-from bridgeflow.sources.inputs import Inputs
+from bridgeflow.sources.inputs import CAME_LATE, Inputs
 from bridgeflow.sources.scratch import materialize
 from bridgeflow.sources.stored import StoredTable
 
@@ -60,7 +60,7 @@ def update_staged_logs(
     else:
         forget_ids(warehouse)
         rows = materialize(staging.rows_since_start(inputs))
-        store = partial(table.replace, staging.stage(rows))
+        store = partial(table.replace, staging.stage_in_place(rows), f"shuffled OR {CAME_LATE}")
     concurrently(inputs.spark, [store, partial(set_aside_keyless_logs, warehouse, rows)])
 
 

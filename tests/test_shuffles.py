@@ -10,6 +10,7 @@ from bridgeflow.bridges import ACROSS, allbridge
 from bridgeflow.bridges.decoding import decode
 from bridgeflow.bridges.logs import normalized
 from bridgeflow.operators import joins, placement
+from bridgeflow.plans import layers
 from bridgeflow.sources.scratch import materialize
 from bridgeflow.streaming.logs import LiveLedger
 from tests.compare import final_plan, values
@@ -97,3 +98,11 @@ def test_decoding_shuffles_nothing_of_other_transactions(make_inputs, shuffled):
     assert values(sent, "tx_hash", "token_address") == tokens
     assert shuffled["chain"] <= 4 * len(sends)
     assert shuffled["transaction_hash"] == 0
+
+
+def test_staging_shuffles_only_late_and_repeated_logs(make_inputs, warehouse, shuffled):
+    late, moved = across_deposit(MANY, delivered=day(9)), across_deposit(0, at=day(2))
+    layers.update_staged_logs(make_inputs(raw_logs=[*transfers(), late, moved]), warehouse)
+    assert warehouse.staged_logs.read().count() == 2 * MANY + 1
+    assert values(warehouse.staged_logs.read(since=day(2)), "transaction_hash") == [("0xd0",)]
+    assert shuffled["data"] == 3
