@@ -60,13 +60,22 @@ def ledger_deposits(legs: DataFrame, bridges: Iterable[Bridge] = BRIDGES) -> Dat
 
 
 def ledger_flows(
-    legs: DataFrame, bridges: Iterable[Bridge] = BRIDGES, unknown_destination: str | None = None
+    legs: DataFrame,
+    bridges: Iterable[Bridge] = BRIDGES,
+    unknown_destination: str | None = None,
+    matched: DataFrame | None = None,
 ) -> DataFrame:
     """One row per (bridge_name, correlation_id, source_chain).
 
     Most deposits do not name their destination, so a pending row shows `unknown_destination`.
+    A caller who has the `bridge_flows` of these legs hands them in as `matched`. Then only the
+    bridges with a flow per transaction are matched again, since the others have the ledger's grain.
     """
-    flows = settle(ledger_deposits(legs, bridges), legs.where(IS_FILL))
+    ready = []
+    if matched is not None:
+        ready.append(matched.where(f"NOT {counts_by_transaction(bridges)}"))
+        legs = legs.where(counts_by_transaction(bridges))
+    flows = union_all([*ready, settle(ledger_deposits(legs, bridges), legs.where(IS_FILL))])
     return flows.fillna(unknown_destination, "destination_chain") if unknown_destination else flows
 
 
@@ -103,9 +112,14 @@ def settle(deposits: DataFrame, fills: DataFrame) -> DataFrame:
     return conform(flows, FLOW, "matched flows")
 
 
+def counts_by_transaction(bridges: Iterable[Bridge]) -> str:
+    """Whether a leg or flow belongs to one of those `bridges` that have a flow per transaction."""
+    return one_of("bridge_name", [b.name for b in bridges if b.flow_per_transaction])
+
+
 def _deposits_by_grain(legs: DataFrame, bridges: Iterable[Bridge]) -> tuple[DataFrame, DataFrame]:
     """All deposits of bridges that count by id; the earliest per transaction of the others."""
-    per_transaction = one_of("bridge_name", [b.name for b in bridges if b.flow_per_transaction])
+    per_transaction = counts_by_transaction(bridges)
     deposits = legs.where(f"{IS_DEPOSIT} AND {HAS_ID}")
     return (
         deposits.where(f"NOT {per_transaction}"),

@@ -17,12 +17,14 @@ from bridgeflow.bridges.decoding import decode_legs, stated_ids
 from bridgeflow.bridges.definitions import Bridge
 from bridgeflow.bridges.logs import HAS_KEY
 from bridgeflow.functions.literals import literal
+from bridgeflow.functions.times import utc_day
 from bridgeflow.ledger import staging, tokens
 from bridgeflow.ledger.incremental import MergeWindow, logs_behind
-from bridgeflow.ledger.matching import HAS_ID, bridge_flows, ledger_flows
+from bridgeflow.ledger.matching import HAS_ID, bridge_flows, counts_by_transaction, ledger_flows
 from bridgeflow.ledger.quality import check_flows
 from bridgeflow.operators.assertions import enforce
 from bridgeflow.operators.frames import same_rows
+from bridgeflow.operators.placement import ALL_ROWS, NO_ROWS, gather
 from bridgeflow.plans.stated_ids import current_ids, forget_ids
 from bridgeflow.plans.warehouse import Warehouse
 from bridgeflow.schemas import LOG_KEY
@@ -76,9 +78,9 @@ class FlowTarget:
     bridges: Sequence[Bridge]
     window: MergeWindow | None
 
-    def store(self, candidates: DataFrame, refresh: Refresh) -> None:
+    def store(self, candidates: DataFrame, refresh: Refresh, scattered: str = ALL_ROWS) -> None:
         if refresh == Refresh.FULL:
-            self.table.replace(candidates)
+            self.table.replace(candidates, scattered)
         elif refresh == Refresh.REMATCH:
             self.table.synchronize(candidates)
         elif self.window:
@@ -86,7 +88,7 @@ class FlowTarget:
         elif self.table.exists():
             self.table.merge(candidates.subtract(self.table.read()))
         else:
-            self.table.replace(candidates)
+            self.table.replace(candidates, scattered)
 
 
 @dataclass(frozen=True)
@@ -126,8 +128,9 @@ class FlowUpdate:
 
         legs = materialize(decode_legs(inputs, logs, self.bridges, repeat_logs=repeat_logs))
         writes.append(partial(set_aside_unidentified_legs, self.warehouse, legs))
-        for target, rows in zip(targets, self._candidates(legs), strict=True):
-            writes.append(partial(target.store, rows, self.refresh))
+        anew = not windows and self.refresh != Refresh.REMATCH
+        for target, (rows, scattered) in zip(targets, self._candidates(legs, anew), strict=True):
+            writes.append(partial(target.store, rows, self.refresh, scattered))
         concurrently(inputs.spark, writes)
 
     def _targets(self) -> list[FlowTarget]:
@@ -145,15 +148,25 @@ class FlowUpdate:
             opening.append(partial(target, stored.ledger, self.bridges, True))
         return concurrently(stored.spark, opening)
 
-    def _candidates(self, legs: DataFrame) -> Iterator[DataFrame]:
-        """The tested rows for each of the targets, in their order."""
+    def _candidates(self, legs: DataFrame, anew: bool) -> Iterator[tuple[DataFrame, str]]:
+        """The tested rows for each of the targets, in their order, and which of them are scattered.
+
+        Tables that are all written `anew` share one shuffle by day.
+        """
+        flows, by_day = None, anew and self.per_bridge and self.ledger
         if self.per_bridge:
-            flows = materialize(bridge_flows(legs, self.bridges))
+            flows = bridge_flows(legs, self.bridges)
+            if by_day:
+                dated = flows.selectExpr("*", f"{utc_day('deposit_timestamp')} AS _day")
+                flows = gather(dated, ["_day"]).drop("_day")
+            flows = materialize(flows)
             enforce(check_flows(flows))
             for bridge in self.bridges:
-                yield flows.where(f"bridge_name = {literal(bridge.name)}")
+                rows = flows.where(f"bridge_name = {literal(bridge.name)}")
+                yield rows, NO_ROWS if by_day else ALL_ROWS
         if self.ledger:
-            yield ledger_flows(legs, self.bridges, self.unknown_destination)
+            rows = ledger_flows(legs, self.bridges, self.unknown_destination, matched=flows)
+            yield rows, counts_by_transaction(self.bridges) if by_day else ALL_ROWS
 
 
 def set_aside_unidentified_legs(warehouse: Warehouse, legs: DataFrame) -> None:
@@ -183,4 +196,5 @@ def update_enriched(
     table = warehouse.enriched
     window = MergeWindow.of(table, now) if refresh == Refresh.INCREMENTAL else None
     flows = warehouse.ledger.read(since=window and window.begins)
-    FlowTarget(table, (), window).store(tokens.enrich(flows, warehouse.tokens.read()), refresh)
+    enriched = tokens.enrich(flows, warehouse.tokens.read())
+    FlowTarget(table, (), window).store(enriched, refresh, scattered=NO_ROWS)

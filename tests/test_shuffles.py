@@ -11,6 +11,8 @@ from bridgeflow.bridges.decoding import decode
 from bridgeflow.bridges.logs import normalized
 from bridgeflow.operators import joins, placement
 from bridgeflow.plans import layers
+from bridgeflow.plans.daily import DailyRun
+from bridgeflow.settings import NOW
 from bridgeflow.sources.scratch import materialize
 from bridgeflow.streaming.logs import LiveLedger
 from tests.compare import final_plan, values
@@ -106,3 +108,10 @@ def test_staging_shuffles_only_late_and_repeated_logs(make_inputs, warehouse, sh
     assert warehouse.staged_logs.read().count() == 2 * MANY + 1
     assert values(warehouse.staged_logs.read(since=day(2)), "transaction_hash") == [("0xd0",)]
     assert shuffled["data"] == 3
+
+
+def test_a_full_run_matches_once_and_shuffles_its_flows_once(make_inputs, warehouse, shuffled):
+    DailyRun(make_inputs(raw_logs=transfers()), warehouse, NOW, [ACROSS]).run()
+    assert values(warehouse.enriched.read(), "status") == [("COMPLETED",)] * MANY
+    assert shuffled["wallet"] == 2 * MANY
+    assert shuffled["time_to_fill_seconds"] == MANY
