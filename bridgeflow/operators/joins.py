@@ -62,7 +62,8 @@ def having_keys(rows: DataFrame, keys: DataFrame) -> DataFrame:
 
 def without_keys_of(rows: DataFrame, large: DataFrame, key: Sequence[str]) -> DataFrame:
     """The `rows` whose `key` does not occur in a much larger table. Reads `rows` twice."""
-    return rows.join(having_keys(large, rows.selectExpr(*key)), list(key), "left_anti")
+    taken = HashedKeys(rows.selectExpr(*key)).rows_in(large.selectExpr(*key))
+    return rows.join(key_set(taken), list(key), "left_anti")
 
 
 def sieve(keys: DataFrame) -> Callable[[DataFrame], DataFrame]:

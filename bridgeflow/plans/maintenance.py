@@ -15,7 +15,7 @@ from bridgeflow.ledger.quality import check_enriched, check_flows
 from bridgeflow.ledger.reconciliation import stuck
 from bridgeflow.operators.assertions import enforce, key_uniqueness
 from bridgeflow.operators.frames import side_by_side, union_all
-from bridgeflow.operators.joins import having_keys
+from bridgeflow.operators.joins import HashedKeys
 from bridgeflow.plans import layers
 from bridgeflow.plans.feeds import set_aside_unidentified_events
 from bridgeflow.plans.stated_ids import forget_ids
@@ -82,7 +82,7 @@ def register_feed_bridges(inputs: Inputs, warehouse: Warehouse) -> None:
     set_aside_unidentified_events(warehouse, both_feeds(inputs))
     warehouse.ledger.insert_new(flows)
 
-    stored = having_keys(warehouse.ledger.read(), flows.select(*FLOW_KEY))
+    stored = HashedKeys(flows.select(*FLOW_KEY)).rows_in(warehouse.ledger.read())
     layers.extend_tokens(inputs, warehouse, stored)
     warehouse.enriched.insert_new(tokens.enrich(stored, warehouse.tokens.read()))
     enforce(check_enriched(warehouse.enriched.read()))

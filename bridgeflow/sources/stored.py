@@ -175,8 +175,9 @@ class StoredTable:
     def insert_new(self, rows: DataFrame) -> None:
         """Append those `rows`, one per key, whose key is not stored yet."""
         if self.exists():
-            rows = without_keys_of(materialize(rows), self.read(), self.layout.key)
-        self.append(rows)
+            self.append(without_keys_of(materialize(rows), self.read(), self.layout.key), NO_ROWS)
+        else:
+            self.replace(rows)
 
     def merge(self, rows: DataFrame, replacing: DataFrame | None = None, days: Days = None) -> None:
         """Insert `rows`, one per key, in place of stored rows with the same key on any day.

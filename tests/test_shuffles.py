@@ -14,6 +14,7 @@ from bridgeflow.plans import layers
 from bridgeflow.plans.daily import DailyRun
 from bridgeflow.settings import NOW
 from bridgeflow.sources.scratch import materialize
+from bridgeflow.sources.stored import Layout
 from bridgeflow.streaming.logs import LiveLedger
 from tests.compare import final_plan, values
 from tests.rows import across_deposit, across_fill, address, day, log, transfer
@@ -115,3 +116,22 @@ def test_a_full_run_matches_once_and_shuffles_its_flows_once(make_inputs, wareho
     assert values(warehouse.enriched.read(), "status") == [("COMPLETED",)] * MANY
     assert shuffled["wallet"] == 2 * MANY
     assert shuffled["time_to_fill_seconds"] == MANY
+
+
+def notes(spark, start: int, end: int, note: str):
+    return spark.range(start, end, 1, 1).selectExpr("id", "'a' AS part", f"{note} AS note")
+
+
+@pytest.fixture
+def table(spark, warehouse, shuffled):
+    rows = notes(spark, 0, MANY, "'old'")
+    stored = warehouse.table("notes", Layout(rows.schema, ["id"], partition_by=["part"]))
+    stored.replace(rows)
+    shuffled.clear()
+    return stored
+
+
+def test_new_rows_are_not_shuffled_to_find_the_few_stored_ones(spark, table, shuffled):
+    table.insert_new(notes(spark, MANY - 2, 2 * MANY, "'new'"))
+    assert values(table.read(), "note") == [("new",)] * MANY + [("old",)] * MANY
+    assert shuffled["note"] == 0
