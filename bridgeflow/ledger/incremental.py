@@ -14,7 +14,7 @@ from bridgeflow.functions.literals import literal, one_of
 from bridgeflow.ledger.feeds import TRANSFER_ID
 from bridgeflow.ledger.matching import HAS_ID, IS_PENDING
 from bridgeflow.operators.frames import aggregate, union_all
-from bridgeflow.operators.joins import having_keys, key_set
+from bridgeflow.operators.joins import HashedKeys, key_set
 from bridgeflow.schemas import FLOW_KEY, TRANSACTION_KEY
 from bridgeflow.settings import OVERLAP, RECHECK
 from bridgeflow.sources.inputs import Inputs
@@ -103,10 +103,9 @@ def logs_behind(
     is_recent = f"block_timestamp >= {literal(min(window.recent_from for window in windows))}"
     whole = [b.name for b in bridges if b in in_full or b.flow_per_transaction]
     open_ids = [ids.where(is_recent).select(*TRANSFER_ID), *(w.pending_ids for w in windows)]
-    needed = having_keys(ids, union_all(open_ids)).unionByName(
-        ids.where(f"{one_of('bridge_name', whole)} OR NOT ({HAS_ID})")
-    )
-    return having_keys(staged, needed.select(*TRANSACTION_KEY)), suppliers
+    always = ids.where(f"{one_of('bridge_name', whole)} OR NOT ({HAS_ID})")
+    needed = HashedKeys(union_all(open_ids)).rows_in(ids).unionByName(always)
+    return HashedKeys(needed.select(*TRANSACTION_KEY)).rows_in(staged), suppliers
 
 
 def _with_supplied_ids(ids: DataFrame, inputs: Inputs, bridge: Bridge, side: Side) -> DataFrame:

@@ -12,7 +12,7 @@ from bridgeflow.bridges.logs import normalized
 from bridgeflow.operators import joins, placement
 from bridgeflow.plans import layers
 from bridgeflow.plans.daily import DailyRun
-from bridgeflow.settings import NOW
+from bridgeflow.settings import NOW, PREVIOUS_RUN
 from bridgeflow.sources.scratch import materialize
 from bridgeflow.sources.stored import Layout
 from bridgeflow.streaming.logs import LiveLedger
@@ -135,3 +135,13 @@ def test_new_rows_are_not_shuffled_to_find_the_few_stored_ones(spark, table, shu
     table.insert_new(notes(spark, MANY - 2, 2 * MANY, "'new'"))
     assert values(table.read(), "note") == [("new",)] * MANY + [("old",)] * MANY
     assert shuffled["note"] == 0
+
+
+def test_an_increment_picks_its_staged_logs_without_a_shuffle(make_inputs, warehouse, shuffled):
+    inputs = make_inputs(raw_logs=transfers() + transfers(MANY, at=day(55)))
+    for seen, now in [(inputs.as_of(PREVIOUS_RUN), PREVIOUS_RUN), (inputs, NOW)]:
+        layers.update_staged_logs(seen, warehouse)
+        shuffled.clear()
+        layers.FlowUpdate(seen, warehouse, now, [ACROSS], per_bridge=False).run()
+    assert values(warehouse.ledger.read(), "status") == [("COMPLETED",)] * 2 * MANY
+    assert shuffled["data"] == 0
