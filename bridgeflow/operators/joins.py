@@ -66,6 +66,17 @@ def without_keys_of(rows: DataFrame, large: DataFrame, key: Sequence[str]) -> Da
     return rows.join(key_set(taken), list(key), "left_anti")
 
 
+def keys_against(keys: DataFrame, large: DataFrame) -> DataFrame:
+    """Cheaply read `keys`, made ready for semi- and anti-joins of a `large` table.
+
+    If they are too many to broadcast, they are cut to those that occur in it, which may be few.
+    """
+    if is_small(keys):
+        return F.broadcast(keys)
+    likely = HashedKeys(keys).rows_in(large.selectExpr(*keys.columns))
+    return key_set(likely.join(keys.hint("merge"), keys.columns, "left_semi"))
+
+
 def sieve(keys: DataFrame) -> Callable[[DataFrame], DataFrame]:
     """A filter that needs no shuffle and keeps all rows with one of `keys`, and perhaps others.
 

@@ -16,7 +16,7 @@ from bridgeflow import schemas
 from bridgeflow.functions.literals import literal, one_of
 from bridgeflow.functions.times import from_micros, utc_day
 from bridgeflow.operators.frames import aggregate, side_by_side, union_all
-from bridgeflow.operators.joins import broadcast_if_small, having_keys, key_set, without_keys_of
+from bridgeflow.operators.joins import having_keys, keys_against, without_keys_of
 from bridgeflow.operators.placement import ALL_ROWS, NO_ROWS, gather
 from bridgeflow.session import LEDGER_SETTINGS, adopt_defaults
 from bridgeflow.sources.folders import Folder, OwnFolder
@@ -190,15 +190,17 @@ class StoredTable:
         if not self.exists():
             self.replace(rows)
             return
-        keys, day = None if replacing is None else key_set(replacing), self.layout.day
+        keys = None if replacing is None else materialize(replacing.distinct())
+        day = self.layout.day
         with self._journal() as journal:
             self._write(self._by_partition(rows), f"{journal.path}/{_PLACED}", "append")
             self._finish_stopped_swaps()
             if keys is None:
-                keys = broadcast_if_small(self._journal_rows(journal).select(*self.layout.key))
+                keys = self._journal_rows(journal).select(*self.layout.key)
             if days is None and day and day.timestamp in keys.columns:
                 days = distinct_days(keys, utc_day(day.timestamp))
             stored = self._scan()
+            keys = keys_against(keys, self._on_days(stored, days))
             leaving = self._on_days(stored, days).join(keys, keys.columns, "left_semi")
             if losing := self._partitions_of(leaving):
                 neighbours = stored.where(one_of(self._partition_label(), losing)).drop("_path")

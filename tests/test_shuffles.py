@@ -145,3 +145,9 @@ def test_an_increment_picks_its_staged_logs_without_a_shuffle(make_inputs, wareh
         layers.FlowUpdate(seen, warehouse, now, [ACROSS], per_bridge=False).run()
     assert values(warehouse.ledger.read(), "status") == [("COMPLETED",)] * 2 * MANY
     assert shuffled["data"] == 0
+
+
+def test_a_merge_of_mostly_new_keys_shuffles_no_stored_row(spark, table, shuffled):
+    table.merge(notes(spark, MANY - 2, 2 * MANY, "'new'"))
+    assert values(table.read(), "note") == [("new",)] * (MANY + 2) + [("old",)] * (MANY - 2)
+    assert shuffled["note"] == MANY + 2
