@@ -3,6 +3,21 @@
 Any text comes back unchanged, and equal texts give equal bytes. Their order is not kept.
 """
 
+from collections.abc import Callable, Sequence
+
+from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
+
+# The text columns of legs and flows that differ from row to row.
+_RANDOM_HEX = (
+    "correlation_id",
+    "tx_hash",
+    "wallet",
+    "deposit_tx_hash",
+    "destination_tx_hash",
+    "user_address",
+)
+
 
 def to_bytes(text: str) -> str:
     """Half as long if `text` is '0x' and pairs of lower-case digits; else one byte longer."""
@@ -15,3 +30,13 @@ def to_text(packed: str) -> str:
     """The text behind a result of `to_bytes`."""
     rest = f"substr({packed}, 2)"
     return f"if(substr({packed}, 1, 1) = X'01', concat('0x', lower(hex({rest}))), string({rest}))"
+
+
+def worth_packing(rows: DataFrame) -> list[str]:
+    """The columns of `rows` that hold the ids, hashes and wallets of legs or flows."""
+    return [name for name, kind in rows.dtypes if name in _RANDOM_HEX and kind == "string"]
+
+
+def converted(rows: DataFrame, columns: Sequence[str], to: Callable[[str], str]) -> DataFrame:
+    """`rows` with `columns` put through `to_bytes` or `to_text`."""
+    return rows.withColumns({name: F.expr(to(name)) for name in columns}) if columns else rows

@@ -11,6 +11,7 @@ from bridgeflow.bridges.context import distinct_siblings
 from bridgeflow.bridges.definitions import Bridge, Side
 from bridgeflow.bridges.selection import raw_logs_for
 from bridgeflow.functions.literals import literal, one_of
+from bridgeflow.functions.packing import converted, to_bytes, to_text, worth_packing
 from bridgeflow.ledger.feeds import TRANSFER_ID
 from bridgeflow.ledger.matching import HAS_ID, IS_PENDING
 from bridgeflow.operators.frames import aggregate, union_all
@@ -57,17 +58,20 @@ class MergeWindow:
     def changes(self, candidates: DataFrame) -> DataFrame:
         """The `candidates` inside the window that differ from what is stored."""
         row = f"struct({', '.join(candidates.columns)})"
-        stored = self.stored.selectExpr(
+        packed = worth_packing(candidates)
+        stored = converted(self.stored, packed, to_bytes).selectExpr(
             *FLOW_KEY, f"{row} AS _stored", f"{_awaits_fill(self.recheck_from)} AS _awaits_fill"
         )
         is_recent = f"deposit_timestamp >= {literal(self.recent_from)}"
         is_rechecked = f"deposit_timestamp >= {literal(self.recheck_from)}"
-        return (
-            candidates.where(f"{is_recent} OR {is_rechecked}")
+        changed = (
+            converted(candidates, packed, to_bytes)
+            .where(f"{is_recent} OR {is_rechecked}")
             .join(stored, list(FLOW_KEY), "left")
             .where(f"({is_recent} OR _awaits_fill) AND _stored IS DISTINCT FROM {row}")
             .selectExpr(*candidates.columns)
         )
+        return converted(changed, packed, to_text)
 
 
 def _awaits_fill(recheck_from: datetime) -> str:

@@ -4,6 +4,7 @@ from collections.abc import Sequence
 
 from pyspark.sql import DataFrame
 
+from bridgeflow.functions.packing import converted, to_bytes, to_text, worth_packing
 from bridgeflow.operators.frames import aggregate
 
 ALL_ROWS = "true"
@@ -27,7 +28,9 @@ def gather(rows: DataFrame, partitions: Sequence[str], scattered: str = ALL_ROWS
         settled = rows.where(f"({scattered}) IS NOT TRUE")
         if _lie_together(settled, partitions):
             return settled.unionByName(gather(rows.where(scattered), partitions))
-    return rows.hint("rebalance", *partitions)
+    packed = worth_packing(rows)
+    rebalanced = converted(rows, packed, to_bytes).hint("rebalance", *partitions)
+    return converted(rebalanced, packed, to_text)
 
 
 def _lie_together(rows: DataFrame, partitions: Sequence[str]) -> bool:

@@ -8,6 +8,7 @@ from bridgeflow.bridges import BRIDGES
 from bridgeflow.bridges.decoding import decode_legs
 from bridgeflow.functions.chains import UNKNOWN_CHAIN
 from bridgeflow.functions.literals import literal
+from bridgeflow.functions.packing import converted, to_bytes, to_text, worth_packing
 from bridgeflow.ledger import staging, tokens
 from bridgeflow.ledger.feeds import both_feeds, feed_flows
 from bridgeflow.ledger.matching import bridge_flows, ledger_flows
@@ -65,8 +66,10 @@ def backfill(
 
 def with_effects(before: DataFrame, after: DataFrame, name: str) -> DataFrame:
     """The flows `after` a job, with a column `name` that says what it did to each."""
+    packed = worth_packing(after)
+    before, after = (converted(flows, packed, to_bytes) for flows in (before, after))
     pairs = side_by_side(before, after, FLOW_KEY).where("new IS NOT NULL")
-    return pairs.selectExpr("new.*", f"{_EFFECT} AS {name}")
+    return converted(pairs.selectExpr("new.*", f"{_EFFECT} AS {name}"), packed, to_text)
 
 
 def register_feed_bridges(inputs: Inputs, warehouse: Warehouse) -> None:

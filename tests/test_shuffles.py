@@ -151,3 +151,12 @@ def test_a_merge_of_mostly_new_keys_shuffles_no_stored_row(spark, table, shuffle
     table.merge(notes(spark, MANY - 2, 2 * MANY, "'new'"))
     assert values(table.read(), "note") == [("new",)] * (MANY + 2) + [("old",)] * (MANY - 2)
     assert shuffled["note"] == MANY + 2
+
+
+def test_hashes_are_shuffled_as_bytes_and_come_back_unchanged(spark):
+    hashes = [(text, 1) for text in (*ODD_HASHES, None)]
+    rows = spark.createDataFrame(hashes, "deposit_tx_hash string, part int")
+    gathered = placement.gather(rows, ["part"])
+    assert sorted(map(tuple, gathered.collect()), key=repr) == sorted(hashes, key=repr)
+    (exchange,) = exchanges(gathered._jdf.queryExecution().executedPlan())
+    assert "deposit_tx_hash:binary" in exchange.schema().simpleString()
