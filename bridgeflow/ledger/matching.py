@@ -75,24 +75,35 @@ def ledger_flows(
     if matched is not None:
         ready.append(matched.where(f"NOT {counts_by_transaction(bridges)}"))
         legs = legs.where(counts_by_transaction(bridges))
-    flows = union_all([*ready, settle(ledger_deposits(legs, bridges), legs.where(IS_FILL))])
+    settled = settle(ledger_deposits(legs, bridges), legs.where(IS_FILL), hot_ids=False)
+    flows = union_all([*ready, settled])
     return flows.fillna(unknown_destination, "destination_chain") if unknown_destination else flows
 
 
 def bridge_flows(legs: DataFrame, bridges: Iterable[Bridge] = BRIDGES) -> DataFrame:
     """Each bridge's flows at its own grain: per id and chain, or per deposit transaction."""
     by_id, by_transaction = _deposits_by_grain(legs, bridges)
-    deposits = first_per(by_id, DEPOSIT_KEY, EARLIEST).unionByName(by_transaction)
-    return settle(deposits, legs.where(IS_FILL))
+    deposits, fills = first_per(by_id, DEPOSIT_KEY, EARLIEST), legs.where(IS_FILL)
+    per_transaction = counts_by_transaction(bridges)
+    flows = settle(deposits, fills.where(f"NOT {per_transaction}"), hot_ids=False)
+    return flows.unionByName(settle(by_transaction, fills.where(per_transaction)))
+
 
+def settle(deposits: DataFrame, fills: DataFrame, *, hot_ids: bool = True) -> DataFrame:
+    """One flow for each deposit leg, with its earliest fill on any chain and at any time.
 
-def settle(deposits: DataFrame, fills: DataFrame) -> DataFrame:
-    """One flow for each deposit leg, with its earliest fill on any chain and at any time."""
+    Deposits that were reduced to one per id and chain have no `hot_ids`. Their join never needs
+    splitting, so the fills are not shuffled a second time for it.
+    """
     fill = "struct(chain, tx_hash, log_index, block_time, token, amount) AS fill"
     earliest = first_per(
         fills.selectExpr(*MATCH_KEY, fill), MATCH_KEY, [f"fill.{name}" for name in EARLIEST]
     )
-    flows = lookup_join(deposits, earliest, MATCH_KEY).selectExpr(
+    if hot_ids:
+        pairs = lookup_join(deposits, earliest, MATCH_KEY)
+    else:
+        pairs = deposits.join(earliest, list(MATCH_KEY), "left")
+    flows = pairs.selectExpr(
         "bridge_name",
         "correlation_id",
         "chain AS source_chain",

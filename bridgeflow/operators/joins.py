@@ -115,6 +115,28 @@ class HashedKeys:
         return table.join(hashes, F.xxhash64(*columns) == F.col(KEY_HASH), "left_semi")
 
 
+def without_equal_rows(
+    old: DataFrame, new: DataFrame, key: Sequence[str]
+) -> tuple[DataFrame, DataFrame]:
+    """Two cheaply read tables with one row per `key`, less the keys on which they agree.
+
+    Only the hash of each key and the SHA-256 of its row are shuffled to find out. If too many keys
+    differ to broadcast their hashes, all rows are kept.
+    """
+    exact_times = "map('timeZone', 'UTC', 'timestampFormat', 'G yyyy-MM-dd HH:mm:ss.SSSSSS')"
+    digest = f"unhex(sha2(to_json(struct({', '.join(new.columns)}), {exact_times}), 256))"
+    left, right = (
+        with_key_hash(rows, key).selectExpr(KEY_HASH, f"{digest} AS _digest", f"{sign} AS _sign")
+        for rows, sign in ((old, -1), (new, 1))
+    )
+    balances = aggregate(left.union(right), [KEY_HASH, "_digest"], _sign="sum(_sign)")
+    hashes = materialize(balances.where("_sign != 0").select(KEY_HASH).distinct())
+    if hashes.count() > BROADCAST_LIMIT_HASHES:
+        return old, new
+    hashes, is_listed = F.broadcast(hashes), F.xxhash64(*key) == F.col(KEY_HASH)
+    return old.join(hashes, is_listed, "left_semi"), new.join(hashes, is_listed, "left_semi")
+
+
 def split_off_repeats(rows: DataFrame, key: Sequence[str]) -> tuple[DataFrame, DataFrame]:
     """Rows that are sure to be alone with their `key`, and all others. Only hashes are shuffled.
 

@@ -52,7 +52,8 @@ def backfill(
     layers.set_aside_keyless_logs(warehouse, earlier)
 
     legs = materialize(decode_legs(inputs, warehouse.staged_logs.read(), BRIDGES))
-    changes = warehouse.ledger.synchronize(ledger_flows(legs, BRIDGES, unknown_destination))
+    flows = materialize(ledger_flows(legs, BRIDGES, unknown_destination))
+    changes = warehouse.ledger.synchronize(flows)
     for bridge in BRIDGES:
         if (table := warehouse.flows(bridge)).exists():
             table.synchronize(bridge_flows(legs.where(f"bridge_name = {literal(bridge.name)}")))

@@ -16,7 +16,12 @@ from bridgeflow import schemas
 from bridgeflow.functions.literals import literal, one_of
 from bridgeflow.functions.times import from_micros, utc_day
 from bridgeflow.operators.frames import aggregate, side_by_side, union_all
-from bridgeflow.operators.joins import having_keys, keys_against, without_keys_of
+from bridgeflow.operators.joins import (
+    having_keys,
+    keys_against,
+    without_equal_rows,
+    without_keys_of,
+)
 from bridgeflow.operators.placement import ALL_ROWS, NO_ROWS, gather
 from bridgeflow.session import LEDGER_SETTINGS, adopt_defaults
 from bridgeflow.sources.folders import Folder, OwnFolder
@@ -214,12 +219,14 @@ class StoredTable:
         """Make the table equal `rows`, writing only what differs; return those pairs of rows.
 
         With `within`, a table of values of some key columns, other stored rows are left alone, and
-        so are those outside `days`.
+        so are those outside `days`. Without it, `rows` are read twice.
         """
         stored = self.read(days=days)
-        if within is not None:
-            stored = having_keys(stored, within)
         rows = schemas.conform(rows, self.layout.schema, self.path)
+        if within is None:
+            stored, rows = without_equal_rows(stored, rows, self.layout.key)
+        else:
+            stored = having_keys(stored, within)
         changes = materialize(side_by_side(stored, rows, self.layout.key).where("differs"))
         self.apply(changes)
         return changes

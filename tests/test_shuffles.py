@@ -160,3 +160,11 @@ def test_hashes_are_shuffled_as_bytes_and_come_back_unchanged(spark):
     assert sorted(map(tuple, gathered.collect()), key=repr) == sorted(hashes, key=repr)
     (exchange,) = exchanges(gathered._jdf.queryExecution().executedPlan())
     assert "deposit_tx_hash:binary" in exchange.schema().simpleString()
+
+
+def test_synchronizing_shuffles_only_the_rows_that_differ(spark, table, shuffled):
+    rows = notes(spark, 1, MANY + 1, "if(id = 5, NULL, 'old')")
+    changes = values(table.synchronize(rows), "id", "old.note", "new.note")
+    assert sorted(changes) == [(0, "old", None), (5, "old", None), (MANY, None, "old")]
+    assert values(table.read(), "*") == values(rows, "*")
+    assert (shuffled["old"], shuffled["new"]) == (2, 2)
