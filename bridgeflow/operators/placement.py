@@ -9,6 +9,8 @@ from bridgeflow.operators.frames import aggregate
 
 ALL_ROWS = "true"
 NO_ROWS = "false"
+# In place of a condition: the caller knows that the rows make few files where they lie.
+IN_PLACE = ""
 
 # Rows may be written where they lie if, on average, the files are this few or this large.
 FILES_PER_PARTITION = 4
@@ -24,6 +26,8 @@ def gather(rows: DataFrame, partitions: Sequence[str], scattered: str = ALL_ROWS
     over many tasks. The others are run once to see how they lie, so they should be cheap to read,
     and are shuffled only if they would make many small files.
     """
+    if scattered == IN_PLACE:
+        return rows
     if scattered != ALL_ROWS:
         settled = rows.where(f"({scattered}) IS NOT TRUE")
         if _lie_together(settled, partitions):

@@ -57,8 +57,8 @@ def update_staged_logs(
         rows = materialize(staging.registered(inputs, staging.since(raw, starts)))
         # Most of the overlap is stored already; leaving those versions out spares their days.
         version = [*LOG_KEY, "ingested_at"]
-        logs = staging.stage(rows).join(staging.stored_since(table, starts), version, "left_anti")
-        store = partial(table.merge, logs)
+        logs, stored = staging.stage_in_place(rows), staging.stored_since(table, starts)
+        store = partial(table.merge, logs.join(stored, version, "left_anti"))
     else:
         forget_ids(warehouse)
         rows = materialize(staging.rows_since_start(inputs))

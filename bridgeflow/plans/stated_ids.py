@@ -12,6 +12,7 @@ from bridgeflow.bridges.decoding import stated_ids
 from bridgeflow.bridges.definitions import Bridge
 from bridgeflow.functions.literals import EPOCH
 from bridgeflow.ledger import staging
+from bridgeflow.operators.placement import IN_PLACE
 from bridgeflow.plans.warehouse import Warehouse
 from bridgeflow.sources.inputs import Inputs
 
@@ -35,7 +36,8 @@ def current_ids(inputs: Inputs, warehouse: Warehouse, bridges: Sequence[Bridge])
         table.append(recent.subtract(staging.since(table.read(), starts).select(recent.columns)))
     else:
         forget_ids(warehouse)
-        table.replace(stated_ids(inputs, staged.read(), bridges))
+        # Each staged file is of one chain, so the index gets no more files than were read.
+        table.replace(stated_ids(inputs, staged.read(), bridges), IN_PLACE)
     coverage = {"setup": setup, "marks": {chain: mark.isoformat() for chain, mark in marks.items()}}
     warehouse.runs.write_text(_COVERAGE, json.dumps(coverage))
     return table.read()

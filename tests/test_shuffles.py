@@ -12,6 +12,7 @@ from bridgeflow.bridges.logs import normalized
 from bridgeflow.operators import joins, placement
 from bridgeflow.plans import layers
 from bridgeflow.plans.daily import DailyRun
+from bridgeflow.plans.stated_ids import current_ids
 from bridgeflow.settings import NOW, PREVIOUS_RUN
 from bridgeflow.sources.scratch import materialize
 from bridgeflow.sources.stored import Layout
@@ -168,3 +169,10 @@ def test_synchronizing_shuffles_only_the_rows_that_differ(spark, table, shuffled
     assert sorted(changes) == [(0, "old", None), (5, "old", None), (MANY, None, "old")]
     assert values(table.read(), "*") == values(rows, "*")
     assert (shuffled["old"], shuffled["new"]) == (2, 2)
+
+
+def test_the_id_index_is_built_without_a_shuffle(make_inputs, warehouse, shuffled):
+    inputs = make_inputs(raw_logs=transfers())
+    layers.update_staged_logs(inputs, warehouse)
+    assert current_ids(inputs, warehouse, [ACROSS]).count() == 2 * MANY
+    assert shuffled["correlation_id"] == 0
